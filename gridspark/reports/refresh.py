@@ -1,0 +1,183 @@
+"""Refreshing all saved cells of a report over one large frame, without a scan per cell.
+
+`cells` has `cell_id` and the JSON `settings`. The settings become the plan, so they are read into
+the calling process, `CELLS_PER_SCAN` at a time; the frame never is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridspark.charts.base import EMPTY, MAX_CELLS, OVERLOADED, SUCCESS
+from gridspark.charts.measures import AGGREGATES, group_name, measure, preparation
+from gridspark.charts.settings import Encoding, SeriesSettings, parse_chart
+from gridspark.errors import CellError
+from gridspark.functions.columns import TEMPORAL_TYPES, column, column_types, union_all, without_nan
+from gridspark.functions.dates import HOUR, MINUTE, SECOND, as_utc_time, time_bucket
+from gridspark.functions.json_text import as_text
+from gridspark.operators.aggregation import aggregate
+from gridspark.operators.table import TableView
+from gridspark.settings import parse_settings
+
+CELLS_PER_SCAN = 40
+
+_MARKS = "cell_id bigint, series_no int, x string, color string, value double"
+
+
+def refresh_tables(frame: DataFrame, cells: DataFrame, summed: str) -> DataFrame:
+    """Per table cell: how many conditions were `skipped`, its `row_count`, and `total` of a column.
+
+    A cell whose settings are invalid has no filters. Only cells with a unique filter, which needs
+    an aggregation of its own, scan the frame separately.
+    """
+
+    def outcome(cell_id: int, view: TableView, kept: Column) -> Column:
+        return F.struct(
+            F.lit(cell_id).cast("bigint").alias("cell_id"),
+            F.lit(len(view.skipped)).alias("skipped"),
+            F.count_if(kept).alias("row_count"),
+            F.coalesce(F.sum(F.when(kept, column(summed))), F.lit(0)).alias("total"),
+        )
+
+    def totals(rows: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
+        return rows.agg(F.array(*outcomes).alias("cells")).select(F.inline("cells"))
+
+    parts = []
+    for some in batched(_stored_settings(cells), CELLS_PER_SCAN):
+        flags, shared = {}, []
+        for cell_id, settings in some:
+            view = TableView(frame, {"filters": settings.get("filters")}, promote_dates=False)
+            if view.unique_columns:
+                parts.append(totals(view.rows, [outcome(cell_id, view, F.lit(True))]))
+            else:
+                flags[name := f"__kept_{len(flags)}"] = view.row_filter
+                shared.append(outcome(cell_id, view, F.col(name)))
+        if shared:
+            parts.append(totals(frame.withColumns(flags), shared))
+    return union_all(parts or [totals(frame, [outcome(0, TableView(frame), F.lit(True))]).limit(0)])
+
+
+class _Grouping(NamedTuple):
+    axis: Encoding
+    color: str | None
+
+
+class _StoredSeries(NamedTuple):
+    cell_id: int
+    number: int
+    grouping: _Grouping
+    field: str
+    aggregate: str
+
+
+class ChartRefresh:
+    """The data of a report's chart cells. Fields are taken as they are stored: text stays text.
+
+    A series that names an unknown column or aggregate is left out.
+    """
+
+    def __init__(self, frame: DataFrame, cells: DataFrame):
+        self._frame = frame
+        self._cells = cells
+        self._types = column_types(frame)
+
+    def marks(self) -> DataFrame:
+        """One row per `cell_id`, `series_no`, `x` and `color`, with its `value`."""
+        parts = []
+        for some in batched(_stored_settings(self._cells), CELLS_PER_SCAN):
+            if series := [item for cell in some for item in self._series_of(*cell)]:
+                parts.append(self._scan(series))
+        return union_all(parts or [self._frame.sparkSession.createDataFrame([], _MARKS)])
+
+    def statuses(self) -> DataFrame:
+        """Per cell its `mark_count` and `status`, which is EMPTY if it has nothing to draw."""
+        marks = self.marks()
+        count = F.count("series_no")
+        status = (
+            F.when(count == 0, EMPTY).when(count * len(marks.columns) > MAX_CELLS, OVERLOADED).otherwise(SUCCESS)
+        )
+        everything = union_all([marks, self._cells.select("cell_id")])
+        return everything.groupBy("cell_id").agg(status.alias("status"), count.alias("mark_count"))
+
+    def _series_of(self, cell_id: int, settings: Mapping[str, Any]) -> Iterator[_StoredSeries]:
+        try:
+            chart = parse_chart(settings)
+        except CellError:
+            return
+        for number, series in enumerate(chart.series if isinstance(chart, SeriesSettings) else ()):
+            color = series.color.field if series.color_is_group else None
+            field, how = series.value.field, series.value.aggregate
+            named = {chart.axis.field, field, color or field}
+            if named <= self._types.keys() and self._is_measurable(field, how):
+                yield _StoredSeries(cell_id, number, _Grouping(chart.axis, color), field, how)
+
+    def _is_measurable(self, field: str, how: str) -> bool:
+        if how in ("count", "missing", "distinct", "valid"):
+            return True
+        numeric = (T.NumericType, T.BooleanType, T.StringType)
+        return how in AGGREGATES and isinstance(self._types[field], numeric)
+
+    def _scan(self, series: Sequence[_StoredSeries]) -> DataFrame:
+        """Each row enters one aggregation once per distinct grouping, not once per series."""
+        groupings = list(dict.fromkeys(item.grouping for item in series))
+        users: dict[tuple[str, str], set[int]] = {}
+        for item in series:
+            users.setdefault((item.field, item.aggregate), set()).add(groupings.index(item.grouping))
+        names = {needed: f"measure_{number}" for number, needed in enumerate(users)}
+
+        prepared = [
+            preparation(how)(column(field), self._types[field]).alias(name)
+            for (field, how), name in names.items()
+        ]
+        keys = F.posexplode(F.array(*map(self._keys, groupings))).alias("grouping_no", "keys")
+        grouping_no = F.col("grouping_no")
+        inputs = [
+            F.when(grouping_no.isin(*users[needed]), F.col(name)).alias(name)
+            for needed, name in names.items()
+        ]
+        rows = self._frame.select(*prepared, keys).select(grouping_no, "keys.*", *inputs)
+        measures = {name: measure(how, name) for (_, how), name in names.items()}
+        grouped = aggregate(rows, ["grouping_no", "day", "text", "color"], measures)
+
+        outputs = [
+            F.struct(
+                F.lit(item.cell_id).cast("bigint").alias("cell_id"),
+                F.lit(item.number).alias("series_no"),
+                (grouping_no == groupings.index(item.grouping)).alias("applies"),
+                F.col(names[item.field, item.aggregate]).cast("double").alias("value"),
+            )
+            for item in series
+        ]
+        x = F.coalesce(F.col("day").cast("string"), "text").alias("x")
+        return (
+            grouped.select(x, "color", F.inline(F.array(*outputs)))
+            .where("applies AND x IS NOT NULL")
+            .select("cell_id", "series_no", "x", "color", "value")
+        )
+
+    def _keys(self, grouping: _Grouping) -> Column:
+        """Days stay dates while they are keys, and are printed once per group afterwards."""
+        (axis, color), nothing = grouping, F.lit(None)
+        value, dtype = column(axis.field), self._types[axis.field]
+        if isinstance(dtype, TEMPORAL_TYPES) and axis.time_unit:
+            value, dtype = time_bucket(as_utc_time(value, dtype), axis.time_unit), T.TimestampNTZType()
+        is_day = isinstance(dtype, TEMPORAL_TYPES) and axis.time_unit not in (None, HOUR, MINUTE, SECOND)
+        return F.struct(
+            value if is_day else nothing,
+            nothing if is_day else as_text(without_nan(value, dtype), dtype),
+            group_name(column(color), self._types[color]) if color else nothing,
+        ).cast("struct<day date, text string, color string>")
+
+
+def _stored_settings(cells: DataFrame) -> Iterator[tuple[int, Mapping[str, Any]]]:
+    for cell_id, text in cells.select("cell_id", "settings").toLocalIterator():
+        try:
+            yield cell_id, parse_settings(text)
+        except CellError:
+            yield cell_id, {}

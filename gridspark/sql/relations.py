@@ -1,0 +1,266 @@
+"""Parts of a statement that are computed with DataFrame operators and put back as tables."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridspark.errors import CellError
+from gridspark.functions.columns import column, quote
+from gridspark.operators import windows
+from gridspark.operators.asof import asof_join
+from gridspark.sql.clauses import Clauses
+from gridspark.sql.fragments import DOTTED_NAME, HIDDEN, NAME, Fragments, split_list, string_literal
+
+OpenFile = Callable[..., DataFrame]
+
+# The named arguments of the read_csv table function, and Spark's options for them.
+CSV_OPTIONS = {"delim": "sep", "sep": "sep", "header": "header", "quote": "quote", "nullstr": "nullValue"}
+
+RUNNING_FUNCTIONS = {
+    "row_number": windows.running_count,
+    "count": windows.running_count,
+    "sum": windows.running_sum,
+    "min": windows.running_min,
+    "max": windows.running_max,
+    "last_known": windows.last_known,
+    "total": windows.group_total,
+    "lag": windows.previous,
+}
+
+_JOIN_WORDS = r"(?:ASOF|NATURAL|INNER|LEFT|RIGHT|FULL|CROSS|SEMI|ANTI|OUTER|JOIN)\b"
+_RELATION = (
+    rf"(?:\w*\({HIDDEN}\)|(?:{NAME}\.)*(?P<table>{NAME}))"
+    rf"(?:\s+(?:AS\s+)?(?!{_JOIN_WORDS}|ON\b|USING\b)(?P<alias>{NAME})(?:\s*\({HIDDEN}\))?)?"
+)
+_ASOF = re.compile(
+    rf"(?P<left>.*?)\bASOF\s+(?P<outer>LEFT\s+(?:OUTER\s+)?)?(?:INNER\s+)?JOIN\s*(?P<right>{_RELATION})\s*"
+    rf"(?:USING\s*\((?P<using>{HIDDEN})\)|ON\b(?P<on>.*?)(?=\b(?:{_JOIN_WORDS}\s+)*JOIN\b|,|\Z))",
+    re.IGNORECASE | re.DOTALL,
+)
+_MIRRORED = {"=": "=", ">=": "<=", ">": "<", "<=": ">=", "<": ">"}
+
+
+@dataclass(frozen=True)
+class Scope:
+    """What a part of a statement can name: the bound frames and the WITH clauses around it."""
+
+    spark: SparkSession
+    parts: Fragments
+    frames: dict[str, DataFrame]
+    open_file: OpenFile
+    with_clauses: tuple[str, ...] = ()
+
+    def inside(self, with_clause: str) -> Scope:
+        return replace(self, with_clauses=(*self.with_clauses, with_clause))
+
+    def bind(self, frame: DataFrame) -> str:
+        """A new table name for `frame`."""
+        self.frames[name := f"__frame_{uuid.uuid4().hex}"] = frame
+        return name
+
+    def frame(self, query: str) -> DataFrame:
+        """A query as a lazy frame.
+
+        Frames get their names from a WITH clause rather than from views of those names, so cells
+        that share a session cannot disturb each other.
+        """
+        for with_clause in reversed(self.with_clauses):
+            query = f"{with_clause} ({query})"
+        sql = self.parts.unfold(query)
+        views = {name: f"__view_{uuid.uuid4().hex}" for name in self.frames if name.lower() in sql.lower()}
+        named = ", ".join(f"{quote(name)} AS (SELECT * FROM {view})" for name, view in views.items())
+        try:
+            for name, view in views.items():
+                # Dropping a view uncaches its plan; the filter makes that differ from the user's.
+                self.frames[name].where(F.lit(True)).createTempView(view)
+            return self.spark.sql(f"WITH {named} ({sql})" if named else sql)
+        finally:
+            for view in views.values():
+                self.spark.catalog.dropTempView(view)
+
+
+def bind_tables(from_clause: str, scope: Scope) -> str:
+    """Replace file paths, `read_csv(...)` and its kin, and `running_window(...)` by tables."""
+    parts = scope.parts
+
+    def table(found: re.Match) -> str:
+        if found["path"]:
+            frame = scope.open_file(parts.string(found["path"]))
+        elif found["format"]:
+            frame = _file_function(found["format"].lower(), split_list(parts[found["arguments"]]), scope)
+        else:
+            frame = _running_window(split_list(parts[found["arguments"]]), scope)
+        return f"{found['before']} {scope.bind(frame)}"
+
+    function = r"read_(?P<format>csv|json|parquet|xlsx)(?:_auto)?|running_window"
+    source = rf"(?P<path>'{HIDDEN}')|(?:{function})\s*\((?P<arguments>{HIDDEN})\)"
+    if re.match(r"(?i)\s*VALUES\b", from_clause):
+        return from_clause
+    return re.sub(rf"(?i)(?P<before>\A|,|\bJOIN)\s*(?:{source})", table, from_clause)
+
+
+def bind_asof_joins(clauses: Clauses, scope: Scope) -> None:
+    """Replace each `ASOF [LEFT] JOIN` by the result of `asof_join`.
+
+    That result holds one struct per joined table. Lateral subqueries unpack them under their old
+    aliases, which Catalyst reduces to a projection.
+    """
+    helpers = []
+    while join := _ASOF.match(clauses["FROM"]):
+        joined, aliases = _asof_frame(join, " ".join(clauses.values()), scope)
+        helpers = joined.columns
+        unpacked = " ".join(f"JOIN LATERAL (SELECT {row}.*) {alias}" for row, alias in zip(helpers, aliases))
+        clauses["FROM"] = scope.parts.fold(f"{scope.bind(joined)} {unpacked} {join.string[join.end():]}")
+
+    def without_helpers(star: re.Match) -> str:
+        left_out = [*helpers, *split_list(scope.parts[star[2]] if star[2] else "")]
+        return f"{star[1]} * EXCEPT ({', '.join(left_out)})"
+
+    if helpers:
+        bare_star = rf"(?i)(\A|,|\bDISTINCT)\s*\*(?:\s*EXCEPT\s*\(({HIDDEN})\))?"
+        clauses["SELECT"] = scope.parts.fold(re.sub(bare_star, without_helpers, clauses["SELECT"]))
+
+
+def pivot(source: DataFrame, on: str, using: str | None, group_by: str | None, scope: Scope) -> DataFrame:
+    """`PIVOT source ON column [IN (...)] [USING aggregates] [GROUP BY columns]`."""
+    parts = scope.parts
+    key, listed = re.fullmatch(rf"(?is)(.*?)(?:\s+IN\s*\(({HIDDEN})\))?\s*", on).groups()
+    measures = [parts.unfold(item) for item in split_list(using or "count(*)")]
+    if group_by:
+        groups = [parts.name(item) for item in split_list(group_by)]
+    else:
+        used = re.findall(r"`([^`]+)`|(\w+)", " ".join([parts.unfold(key), *measures]).lower())
+        groups = [name for name in source.columns if name.lower() not in map("".join, used)]
+
+    labelled = source.withColumn("__label", F.expr(parts.unfold(key)).cast("string"))
+    labels = [parts.string(item) for item in split_list(parts[listed])] if listed else _labels(labelled)
+    cells = []
+    for label in labels:
+        for measure in measures:
+            how, alias = re.fullmatch(r"(?is)(.*?)(?:\s+AS\s+`?([^`)]+)`?)?", measure).groups()
+            suffix = f"_{alias or how}" if alias or len(measures) > 1 else ""
+            only = f"{how} FILTER (WHERE __label = {string_literal(label)})"
+            cells.append(F.expr(only).alias(label + suffix))
+    return labelled.groupBy(*map(column, groups)).agg(F.lit(0).alias("__label"), *cells).drop("__label")
+
+
+def replace_columns(frame: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    """Move helper columns into the places of the columns that `* REPLACE` named."""
+    return frame.withColumns({name: F.col(new) for name, new in replacements.items()}).drop(
+        *replacements.values()
+    )
+
+
+def _labels(labelled: DataFrame) -> list[str]:
+    most = int(labelled.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    labels = labelled.select("__label").dropna().distinct().take(most + 1)
+    if len(labels) > most:
+        raise CellError(f"PIVOT would make more than {most:,} columns")
+    return sorted(label for (label,) in labels)
+
+
+def _file_function(extension: str, arguments: list[str], scope: Scope) -> DataFrame:
+    path, *named = arguments
+    pairs = (re.split(r"\s*(?::=|=>|=)\s*", item, maxsplit=1) for item in named)
+    given = {key.lower(): scope.parts.string(value) for key, value in pairs}
+    if unknown := given.keys() - {*CSV_OPTIONS, "sheet", "ignore_errors", "auto_detect"}:
+        raise CellError(f"read_{extension} does not take {', '.join(sorted(unknown))}")
+    options = {CSV_OPTIONS[key]: value for key, value in given.items() if key in CSV_OPTIONS}
+    return scope.open_file(scope.parts.string(path), given.get("sheet"), options, extension)
+
+
+def _running_window(arguments: list[str], scope: Scope) -> DataFrame:
+    """`running_window(table, (PARTITION BY ... ORDER BY ...), sum(x) AS name, ...)`."""
+    parts = scope.parts
+    calls = [re.fullmatch(rf"(?i)(\w+)\s*\(({HIDDEN})\)\s+AS\s+({NAME})", item) for item in arguments[2:]]
+    layout = r"(?is)\s*(?:PARTITION\s+BY\b(.*?))?\bORDER\s+BY\b(.*)"
+    window = calls and arguments[1].startswith("(") and re.fullmatch(layout, parts[arguments[1][1:-1]])
+    if not window or not all(call and call[1].lower() in RUNNING_FUNCTIONS for call in calls):
+        raise CellError(
+            "running_window takes a table, (PARTITION BY ... ORDER BY ...) and calls like "
+            f"sum(x) AS name, out of {', '.join(RUNNING_FUNCTIONS)}"
+        )
+    functions = {}
+    for call in calls:
+        given = [item for item in split_list(parts[call[2]]) if item != "*"]
+        values = [F.expr(parts.unfold(item)) for item in given[:1]] + list(map(int, given[1:]))
+        functions[parts.name(call[3])] = RUNNING_FUNCTIONS[call[1].lower()](*values)
+    keys = [parts.name(item) for item in split_list(window[1] or "")]
+    order = [_sort_order(parts.unfold(item)) for item in split_list(window[2])]
+    source = scope.frame(f"SELECT * FROM {bind_tables(arguments[0], scope)}")
+    return windows.with_running(source, keys, order, functions)
+
+
+def _sort_order(item: str) -> Column:
+    value, way, nulls = re.fullmatch(r"(?is)(.*?)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(\w+))?", item).groups()
+    key = F.expr(value)
+    if (way or "").upper() == "DESC":
+        return key.desc_nulls_first() if (nulls or "").upper() == "FIRST" else key.desc()
+    return key.asc_nulls_last() if (nulls or "").upper() == "LAST" else key.asc()
+
+
+def _asof_frame(join: re.Match, statement: str, scope: Scope) -> tuple[DataFrame, list[str]]:
+    """The joined rows with one struct per table, and the tables' aliases."""
+    parts, right_alias = scope.parts, join["alias"] or join["table"]
+    operands = re.split(r"(?i)\bJOIN\b(?:\s+LATERAL\b)?|,", join["left"])
+    tables = [re.match(_RELATION, operand.strip(), re.IGNORECASE) for operand in operands]
+    aliases = [table and (table["alias"] or table["table"]) for table in tables]
+    if not right_alias or not all(aliases):
+        raise CellError("Every subquery in an ASOF JOIN needs an alias")
+    right_columns = scope.frame(f"SELECT * FROM {join['right']}").columns
+
+    if join["using"]:
+        shared = split_list(parts[join["using"]])
+        tests = [(name, "=", name) for name in shared[:-1]] + [(shared[-1], ">=", shared[-1])]
+        text = parts.unfold(statement).lower()
+        merged = [name for name in shared if parts.unfold(f"{right_alias}.{name}").lower() not in text]
+        right_columns = [name for name in right_columns if name not in map(parts.name, merged)]
+    else:
+        tests = _asof_tests(join["on"], parts.name(right_alias), right_columns, parts)
+    *equal, (_, comparison, _) = tests = sorted(tests, key=lambda test: test[1] != "=")
+    if comparison == "=" or any(sign != "=" for _, sign, _ in equal):
+        raise CellError("An ASOF JOIN needs exactly one inequality")
+
+    keys, rows = [f"__key_{n}" for n in range(len(tests))], [f"__row_{n}" for n in range(len(aliases))]
+    left = [f"{test[0]} AS {key}" for test, key in zip(tests, keys)]
+    left += [f"struct({alias}.*) AS {row}" for alias, row in zip(aliases, rows)]
+    right = [f"{test[2]} AS {key}" for test, key in zip(tests, keys)] + list(map(quote, right_columns))
+    joined = asof_join(
+        scope.frame(f"SELECT {', '.join(left)} FROM {join['left']}"),
+        scope.frame(f"SELECT {', '.join(right)} FROM {join['right']}"),
+        keys[:-1],
+        keys[-1],
+        comparison,
+        "__match",
+    ).drop(*keys)
+    return joined if join["outer"] else joined.dropna(subset="__match"), [*aliases, right_alias]
+
+
+def _asof_tests(
+    condition: str, right_alias: str, right_columns: list[str], parts: Fragments
+) -> list[tuple[str, str, str]]:
+    """The comparisons of an ON condition, each turned so that the right table is on the right."""
+
+    def rightness(side: str) -> int:
+        names = [name.split(".") for name in re.findall(DOTTED_NAME, parts.unfold(side).replace("`", ""))]
+        if any(name[0].lower() == right_alias.lower() for name in names if len(name) > 1):
+            return 2
+        return any(name[0] in right_columns for name in names if len(name) == 1)
+
+    tests = []
+    for test in re.split(r"(?i)\bAND\b", condition):
+        if enclosed := re.fullmatch(rf"\s*\(({HIDDEN})\)\s*", test):
+            tests += _asof_tests(parts[enclosed[1]], right_alias, right_columns, parts)
+            continue
+        if not (compared := re.fullmatch(r"([^<>=!]+)(=|>=|>|<=|<)([^<>=!]+)", test)):
+            raise CellError(f"An ASOF JOIN cannot use the condition {parts.unfold(test).strip()}")
+        first, sign, second = compared.groups()
+        is_mirrored = rightness(first) > rightness(second)
+        tests.append((second, _MIRRORED[sign], first) if is_mirrored else (first, sign, second))
+    return tests
