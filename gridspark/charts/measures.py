@@ -29,7 +29,7 @@ _COUNTING = {
 _OVER_VALID = {
     "valid": F.count,
     "sum": lambda name: F.coalesce(F.sum(name), F.lit(0)),
-    "product": F.product,
+    "product": lambda name: F.when(F.bool_or(F.col(name) == 0), 0.0).otherwise(F.product(name)),
     "mean": lambda name: F.avg(F.col(name).cast("double")),
     "average": lambda name: F.avg(F.col(name).cast("double")),
     "min": F.min,

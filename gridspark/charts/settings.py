@@ -142,9 +142,10 @@ def _with_series(
     axis = Encoding.parse(axis_entry, time_unit=DAY)
     if axis.field is None:
         return None
-    chosen = [layer for layer in layers if layer.get("field")] or [{"aggregate": NO_AGGREGATE}]
+    if not any(layer.get("field") for layer in layers):
+        layers = [{"aggregate": NO_AGGREGATE}]
     series = []
-    for number, layer in enumerate(chosen, start=1):
+    for number, layer in enumerate(layers, start=1):
         mark = layer.get("mark") or default_mark
         name = layer.get("name") or f"{mark} layer {number}"
         color = Encoding.parse(section(layer, "color_by"))

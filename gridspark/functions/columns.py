@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +87,16 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_unique_names(frame: DataFrame) -> DataFrame:
+    """The frame with repeated column names numbered: `n`, `n_1`, `n_2`."""
+    names, taken = [], set()
+    for name in frame.columns:
+        candidates = chain([name], (f"{name}_{number}" for number in count(1)))
+        names.append(next(free for free in candidates if free.lower() not in taken))
+        taken.add(names[-1].lower())
+    return frame if names == frame.columns else frame.toDF(*names)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

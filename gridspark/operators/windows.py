@@ -38,7 +38,7 @@ class Running:
     """
 
     own: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     result: Callable[[Column, Column | None], Column]
 
@@ -71,7 +71,7 @@ def group_total(value: Column) -> Running:
     """The sum over the row's whole group."""
     return Running(
         own=lambda rows: F.sum(value).over(_whole(rows)),
-        summary=lambda _: F.sum(value),
+        summary=F.sum(value),
         carry=lambda summary, parts: F.sum(summary).over(_whole(parts)),
         result=lambda own, carry: own if carry is None else F.coalesce(carry, own),
     )
@@ -93,7 +93,14 @@ def previous(value: Column, steps: int = 1) -> Running:
             recent = F.coalesce(F.concat(recent, earlier), recent)
         return F.get(recent, steps)
 
-    return Running(own, lambda recent: F.max_by(recent, _PLACE), carry, result)
+    # Places are consecutive, so the last few rows are the last one of each remainder.
+    place = F.col(_PLACE)
+    last_rows = [
+        F.max(F.when(place % steps == remainder, F.struct(place, value.alias("value"))))
+        for remainder in range(steps)
+    ]
+    latest_first = F.sort_array(F.array_compact(F.array(*last_rows)), asc=False)
+    return Running(own, latest_first["value"], carry, result)
 
 
 def with_running(
@@ -110,25 +117,29 @@ def with_running(
     has counted the rows passes `row_count`, which spares small frames the sort and checkpoint.
     """
     keys = [column(name) for name in partition_by]
+
+    def with_own_parts(slices: DataFrame, order: Sequence[Column]) -> DataFrame:
+        part = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+        return slices.select("*", *(fn.own(part).alias(name) for name, fn in functions.items()))
+
+    uncarried = {name: fn.result(column(name), None) for name, fn in functions.items()}
     if _fits_one_slice(row_count):
-        rows, order, slice_count = _single_slice(frame), order_by, 1
-    else:
-        rows, order = _sorted_slices(frame, [*keys, *order_by]), [F.col(_PLACE)]
-        slice_count = rows.rdd.getNumPartitions()
-
-    in_part = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    rows = rows.select("*", *(fn.own(in_part).alias(name) for name, fn in functions.items()))
-    alone = rows.withColumns({name: fn.result(column(name), None) for name, fn in functions.items()})
-    if slice_count <= 1:
-        return alone.drop(_SLICE, _PLACE)
-
-    types = column_types(alone)
+        return with_own_parts(_single_slice(frame), order_by).withColumns(uncarried).drop(_SLICE)
+
+    slices = _sorted_slices(frame, [*keys, *order_by])
+    slice_count = max(1, slices.rdd.getNumPartitions())
+    # Left to itself the window would hash the slices, and some would collide in one task.
+    rows = with_own_parts(slices.repartitionById(slice_count, _SLICE), [F.col(_PLACE)])
+    if slice_count == 1:
+        return rows.withColumns(uncarried).drop(_SLICE, _PLACE)
+
+    types = column_types(rows.withColumns(uncarried))
     carried = {
         name: fn.result(column(name), F.col(_CARRY)[name]).cast(types[name])
         for name, fn in functions.items()
     }
     # Only a slice's first and last group can cross a border: at most two carries per slice.
-    carries = F.broadcast(_carries(rows, keys, functions))
+    carries = F.broadcast(_carries(slices, keys, functions))
     return (
         rows.join(carries, F.struct(_SLICE, *keys) == F.col(_PART), "left")
         .withColumns(carried)
@@ -183,7 +194,7 @@ def _cumulative(
     start = Window.unboundedPreceding
     return Running(
         own=lambda rows: aggregate(value).over(rows.rowsBetween(start, Window.currentRow)),
-        summary=lambda _: summary,
+        summary=summary,
         carry=lambda summaries, parts: aggregate(summaries).over(parts.rowsBetween(start, -1)),
         result=lambda own, carry: own if carry is None else combine(own, carry),
     )
@@ -213,7 +224,7 @@ def _carries(
 ) -> DataFrame:
     """One row for each part of a group that lies in several slices."""
     parts = rows.groupBy(_SLICE, *keys).agg(
-        *(fn.summary(column(name)).alias(name) for name, fn in functions.items())
+        *(fn.summary.alias(name) for name, fn in functions.items())
     )
     in_group = Window.partitionBy(*keys).orderBy(_SLICE)
     carry = [fn.carry(column(name), in_group).alias(name) for name, fn in functions.items()]

@@ -45,6 +45,7 @@ CHUNK_RECORDS = 256
 _CHUNKS_PER_BATCH = 128
 _BUFFERED_RECORDS = 50_000
 
+_JSON_OBJECT = "map<string,variant>"
 _CHUNK_COLUMNS = """header array<string>, problem string,
     records array<struct<record_no int, cells array<string>, kinds array<string>>>"""
 
@@ -162,32 +163,24 @@ def _sheet_names(file: dict[str, Any]) -> Iterable[tuple[int, str]]:
 
 def _json_records(files: DataFrame) -> DataFrame:
     """A file holds one array, or else one value per line that is not blank."""
-    text, values, fields = F.col("text"), F.col("values"), F.col("fields")
+    text, objects, fields = F.col("text"), F.col("objects"), F.col("fields")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    parsed = F.when(text.rlike(r"\A\s*+\["), parse_json(text, "array<variant>")).otherwise(
-        F.transform(lines, lambda line: parse_json(line, "variant"))
+    lists = F.when(text.rlike(r"\A\s*+\["), F.array(_json_objects(text))).otherwise(
+        F.transform(lines, _json_line)
     )
-    file_problem = first_match(
-        [
-            (F.col("is_empty"), EMPTY_FILE),
-            (values.isNull() | F.exists(values, lambda value: value.isNull()), "invalid JSON"),
-        ]
-    )
-    with_file_row = F.concat(F.array(F.lit(None)), F.when(F.col("problem").isNull(), values))
+    file_problem = first_match([(F.col("is_empty"), EMPTY_FILE), (objects.isNull(), "invalid JSON")])
+    file_row_first = F.concat(F.array(F.lit(None)), F.coalesce(objects, F.array()))
     no_object = F.when((F.col("record_no") > 0) & fields.isNull(), "not a JSON object")
+    decoded = F.try_validate_utf8(F.col("content").cast("string"))
     return (
-        files.select(
-            "file_id",
-            (F.length("content") == 0).alias("is_empty"),
-            F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff")).alias("text"),
-        )
-        .select("file_id", "is_empty", parsed.alias("values"))
+        files.withColumn("is_empty", F.length("content") == 0)
+        .withColumn("text", F.ltrim(decoded, F.lit("\ufeff")))
+        .select("file_id", "is_empty", F.flatten(lists).alias("objects"))
         .withColumn("problem", file_problem)
-        .select("file_id", "problem", F.posexplode_outer(with_file_row).alias("record_no", "value"))
-        .withColumn("fields", F.try_variant_get("value", "$", "map<string,variant>"))
+        .select("file_id", "problem", F.posexplode(file_row_first).alias("record_no", "fields"))
         .select(
             "file_id",
-            F.coalesce("record_no", F.lit(0)).alias("record_no"),
+            "record_no",
             F.map_keys(fields).alias("header"),
             F.map_values(fields).cast("array<string>").alias("cells"),
             F.transform(F.map_values(fields), _json_kind).alias("kinds"),
@@ -196,6 +189,18 @@ def _json_records(files: DataFrame) -> DataFrame:
     )
 
 
+def _json_objects(array_text: Column) -> Column:
+    """The elements of a JSON array as maps, null where one is no object; null if it is invalid."""
+    of_anything = parse_json(array_text, "array<variant>").try_cast(f"array<{_JSON_OBJECT}>")
+    return F.coalesce(parse_json(array_text, f"array<{_JSON_OBJECT}>"), of_anything)
+
+
+def _json_line(line: Column) -> Column:
+    """`_json_objects` for a line, which must hold exactly one value."""
+    listed = F.array(_json_objects(F.concat(F.lit("["), line, F.lit("]"))))
+    return F.get(F.filter(listed, lambda objects: F.size(objects) == 1), 0)
+
+
 def _json_kind(value: Column) -> Column:
     kinds = {
         "STRING": cells.STRING,

@@ -111,12 +111,12 @@ def bind_asof_joins(clauses: Clauses, scope: Scope) -> None:
     That result holds one struct per joined table. Lateral subqueries unpack them under their old
     aliases, which Catalyst reduces to a projection.
     """
-    helpers = []
+    table, helpers = None, []
     while join := _ASOF.match(clauses["FROM"]):
-        joined, aliases = _asof_frame(join, " ".join(clauses.values()), scope)
-        helpers = joined.columns
+        joined, aliases = _asof_frame(join, table, " ".join(clauses.values()), scope)
+        table, helpers = scope.bind(joined), joined.columns
         unpacked = " ".join(f"JOIN LATERAL (SELECT {row}.*) {alias}" for row, alias in zip(helpers, aliases))
-        clauses["FROM"] = scope.parts.fold(f"{scope.bind(joined)} {unpacked} {join.string[join.end():]}")
+        clauses["FROM"] = scope.parts.fold(f"{table} {unpacked} {join.string[join.end():]}")
 
     def without_helpers(star: re.Match) -> str:
         left_out = [*helpers, *split_list(scope.parts[star[2]] if star[2] else "")]
@@ -205,14 +205,20 @@ def _sort_order(item: str) -> Column:
     return key.asc_nulls_last() if (nulls or "").upper() == "LAST" else key.asc()
 
 
-def _asof_frame(join: re.Match, statement: str, scope: Scope) -> tuple[DataFrame, list[str]]:
-    """The joined rows with one struct per table, and the tables' aliases."""
+def _asof_frame(
+    join: re.Match, earlier: str | None, statement: str, scope: Scope
+) -> tuple[DataFrame, list[str]]:
+    """The joined rows with one struct per table, and the tables' aliases.
+
+    `earlier` names the result of the as-of join before this one, which is unpacked already.
+    """
     parts, right_alias = scope.parts, join["alias"] or join["table"]
     operands = re.split(r"(?i)\bJOIN\b(?:\s+LATERAL\b)?|,", join["left"])
     tables = [re.match(_RELATION, operand.strip(), re.IGNORECASE) for operand in operands]
     aliases = [table and (table["alias"] or table["table"]) for table in tables]
     if not right_alias or not all(aliases):
         raise CellError("Every subquery in an ASOF JOIN needs an alias")
+    aliases = [alias for alias in aliases if alias != earlier]
     right_columns = scope.frame(f"SELECT * FROM {join['right']}").columns
 
     if join["using"]:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.errors import CellError
+from gridspark.functions.columns import with_unique_names
 from gridspark.sources.files import read_file
 from gridspark.sql import relations
 from gridspark.sql.clauses import join_clauses, split_clauses, with_except
@@ -59,7 +60,8 @@ def run_sql(
     text = scope.parts.fold(respell(sql) if dialect == DUCKDB else sql)
     for statement in filter(str.strip, text.split(";")):
         created = _CREATE.fullmatch(statement)
-        result = scope.frame(_query(created[3] if created else statement, scope))
+        query = _query(created[3] if created else statement, scope)
+        result = with_unique_names(scope.frame(query))
         if created:
             result = checkpoint(result) if created[1].upper() == "TABLE" else result
             scope.frames[scope.parts.name(created[2])] = result
