@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,18 +13,20 @@ from gridspark.errors import CellError
 from gridspark.functions.columns import TEMPORAL_TYPES, lookup, non_empty, without_nan
 from gridspark.functions.json_text import as_text
 from gridspark.functions.numbers import parse_number
-from gridspark.operators.aggregation import Measure, Quantile, count_distinct_with_null
+from gridspark.operators.aggregation import Measure, Quantile
 
 UNNAMED = "Unnamed"
 
 # The default colors of a chart's groups, in order.
 PALETTE = ("#713E5A", "#D57A66", "#6564A6", "#CBD20F", "#F1BB4F", "#22577A", "#63A375", "#E46B62")
 
-# Aggregates that count a column's values as they are, as functions of that column's name.
+QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+# Aggregates that count a column's values as they are, null being one of the distinct ones.
 _COUNTING = {
     "count": lambda name: F.count("*"),
     "missing": lambda name: F.count("*") - F.count(name),
-    "distinct": lambda name: count_distinct_with_null(F.col(name)),
+    "distinct": lambda name: F.count_distinct(name) + F.max(F.isnull(name).cast("int")),
 }
 # Aggregates that see only valid values: neither null nor NaN.
 _OVER_VALID = {
@@ -34,9 +37,7 @@ _OVER_VALID = {
     "average": lambda name: F.avg(F.col(name).cast("double")),
     "min": F.min,
     "max": F.max,
-    "q1": lambda name: Quantile(name, 0.25),
-    "median": lambda name: Quantile(name, 0.5),
-    "q3": lambda name: Quantile(name, 0.75),
+    **{name: partial(Quantile, share=share) for name, share in QUANTILES.items()},
     "variance": F.var_samp,
     "variancep": F.var_pop,
     "stdev": F.stddev_samp,

@@ -115,17 +115,22 @@ class SeriesChart(Chart):
                 measured[f"color_value_{number}"] = series.color
         return self._summarise(self._color_key(self.settings.series[0]), measured)
 
-    def pivot(self, number: int = 0, colors: Sequence[str] | None = None) -> DataFrame:
+    def pivot(self, number: int = 0, colors: Mapping[str, str] | None = None) -> DataFrame:
         """One row per facet and x with a column per color, as the tooltip of a line needs.
 
-        Unless `colors` names the columns, Spark looks them up first and refuses more than
-        `spark.sql.pivotMaxValues`.
+        `colors` maps column names to exact values, the empty text standing for null too. Without
+        it, Spark first looks the groups up, and refuses more than `spark.sql.pivotMaxValues`.
         """
-        values = self.values(number)
-        if "color" not in values.columns:
+        series = self._series(number)
+        if not series.color_is_group:
             raise CellError("Only a series that is split by color can be pivoted")
-        named = values.withColumn("color", group_name(F.col("color"), values.schema["color"].dataType))
-        return named.groupBy(*self._panel_keys).pivot("color", colors).agg(F.sum("value"))
+        field = self._field(series.color.field)
+        color = F.coalesce(as_text(*field), F.lit("")) if colors else group_name(*field)
+        by_x = self._summarise({"color": color}, {"value": series.value}).groupBy(*self._panel_keys)
+        if not colors:
+            return by_x.pivot("color").agg(F.max("value"))
+        lines = {name: F.when(F.col("color") == exact, F.col("value")) for name, exact in colors.items()}
+        return by_x.agg(*(F.max(line).alias(name) for name, line in lines.items()))
 
     def labels(self, number: int = 0) -> DataFrame:
         """Data labels by `label_mode`: `per_color` on every mark and `total` on every x."""

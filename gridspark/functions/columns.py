@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -72,10 +73,9 @@ def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
     return chain.otherwise(otherwise)
 
 
-def lookup(key: Column, table: Mapping[Any, Any]) -> Column:
+def lookup(key: Column, table: Mapping[str, str]) -> Column:
     """`table[key]` for a small constant table; null for other keys."""
-    constant = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
-    return F.try_element_at(constant, key)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(table))), "map<string,string>"), key)
 
 
 def computed_once(value: Column) -> Column:

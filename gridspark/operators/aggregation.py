@@ -52,11 +52,6 @@ class Mode:
 Measure = Column | Quantile | Mode
 
 
-def count_distinct_with_null(value: Column) -> Column:
-    """The number of distinct values, null being one of them."""
-    return F.count_distinct(value) + F.least(F.count("*") - F.count(value), F.lit(1))
-
-
 def aggregate(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """`groupBy(keys).agg(measures)`, where a measure may also be a `Quantile` or a `Mode`."""
     groups = [column(key) for key in keys]
@@ -64,9 +59,9 @@ def aggregate(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Meas
     ranked = {name: how for name, how in measures.items() if not isinstance(how, Column)}
     if not ranked:
         return frame.groupBy(*groups).agg(*plain)
-
-    every_group = frame.groupBy(*groups).agg(F.count("*").alias(_TOTAL), *plain)
-    halves = union_all([every_group, _order_statistics(frame, keys, ranked)])
+    if not plain:
+        return _order_statistics(frame, keys, ranked)
+    halves = union_all([frame.groupBy(*groups).agg(*plain), _order_statistics(frame, keys, ranked)])
     return halves.groupBy(*groups).agg(*(F.max(column(name)).alias(name) for name in measures))
 
 
@@ -78,9 +73,8 @@ def _order_statistics(
     numbers = F.array(*(column(source).cast("double") for source in sources))
     counted = (
         frame.select(*groups, F.posexplode(numbers).alias(_INPUT, _VALUE))
-        .where(F.col(_VALUE).isNotNull())
         .groupBy(*groups, _INPUT, _VALUE)
-        .agg(F.count("*").alias(_COPIES))
+        .agg(F.count(_VALUE).alias(_COPIES))
     )
     ranks = {_UP_TO: running_sum(F.col(_COPIES)), _TOTAL: group_total(F.col(_COPIES))}
     if any(isinstance(measure, Quantile) for measure in measures.values()):

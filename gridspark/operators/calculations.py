@@ -4,63 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.functions.columns import TEMPORAL_TYPES, column, column_types, is_sortable
+from gridspark.functions.columns import TEMPORAL_TYPES, column, column_types, is_sortable, without_nan
 from gridspark.functions.dates import as_day
 from gridspark.functions.json_text import as_text
 from gridspark.functions.numbers import format_exact, parse_scientific, to_hundredths
-from gridspark.operators.aggregation import (
-    Measure,
-    Mode,
-    Quantile,
-    aggregate,
-    count_distinct_with_null,
-)
+from gridspark.operators.aggregation import Measure, Mode, Quantile, aggregate
 
 TOTAL_ROWS = "total_rows"
 
 _ENTRY = "struct<id string, type string, value string, error string>"
 
 
+def _countable(value: Column, dtype: T.DataType) -> Column:
+    return value if is_sortable(dtype) else as_text(value, dtype)
+
+
+def _as_number(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return parse_scientific(value)
+    return value if isinstance(dtype, T.DecimalType) else value.cast("double")
+
+
+def _comparable(name: str) -> Column:
+    return without_nan(F.col(name).cast("double"), T.DoubleType())
+
+
 def _percent(count: Column) -> Column:
-    share = F.coalesce(F.try_divide(count, F.count("*")), F.lit(0.0))
+    share = F.coalesce(F.try_divide(count, TOTAL_ROWS), F.lit(0.0))
     return F.concat(format_exact(share * 100, 2), F.lit("%"))
 
 
-def _extreme(pick, name: str) -> Column:
-    number = F.col(name).cast("double")
-    return pick(F.when(~F.isnan(number), number))
-
+# The statistics of a column: how it is prepared, and the aggregate over the prepared column.
+_STATISTICS = {
+    "filled": (_countable, F.count),
+    "distinct": (_countable, F.count_distinct),
+    "earliest": (as_day, lambda name: F.min(name).cast("string")),
+    "latest": (as_day, lambda name: F.max(name).cast("string")),
+    "sum": (_as_number, lambda name: F.coalesce(F.sum(name), F.lit(0))),
+    "mean": (_as_number, lambda name: F.avg(F.col(name).cast("double"))),
+    "median": (_as_number, lambda name: Quantile(name, 0.5)),
+    "mode": (_as_number, Mode),
+    "min": (_as_number, lambda name: F.min(_comparable(name))),
+    "max": (_as_number, lambda name: F.max(_comparable(name))),
+}
 
-# Each calculation as a function of the name of its input column.
+# The calculations, each as a function of a lookup of its column's statistics.
 COUNT_CALCULATIONS = {
-    "Count all": lambda name: F.count("*"),
-    "Count values": F.count,
-    "Count unique values": lambda name: count_distinct_with_null(F.col(name)),
-    "Count empty": lambda name: F.count("*") - F.count(name),
-    "Percent empty": lambda name: _percent(F.count("*") - F.count(name)),
-    "Percent not empty": lambda name: _percent(F.count(name)),
+    "Count all": lambda of: F.col(TOTAL_ROWS),
+    "Count values": lambda of: of("filled"),
+    "Count unique values": lambda of: of("distinct") + (of("filled") < F.col(TOTAL_ROWS)).cast("int"),
+    "Count empty": lambda of: F.col(TOTAL_ROWS) - of("filled"),
+    "Percent empty": lambda of: _percent(F.col(TOTAL_ROWS) - of("filled")),
+    "Percent not empty": lambda of: _percent(of("filled")),
 }
 DATE_CALCULATIONS = {
-    "Earliest date": lambda name: F.min(name).cast("string"),
-    "Latest date": lambda name: F.max(name).cast("string"),
-    "Date range": lambda name: F.concat(
-        F.min(name).cast("string"), F.lit(" - "), F.max(name).cast("string")
-    ),
+    "Earliest date": lambda of: of("earliest"),
+    "Latest date": lambda of: of("latest"),
+    "Date range": lambda of: F.concat(of("earliest"), F.lit(" - "), of("latest")),
 }
 NUMBER_CALCULATIONS = {
-    "Sum": lambda name: F.coalesce(F.sum(name), F.lit(0)),
-    "Mean": lambda name: F.avg(F.col(name).cast("double")),
-    "Median": lambda name: Quantile(name, 0.5),
-    "Mode": Mode,
-    "Min": lambda name: _extreme(F.min, name),
-    "Max": lambda name: _extreme(F.max, name),
-    "Range": lambda name: _extreme(F.max, name) - _extreme(F.min, name),
+    "Sum": lambda of: of("sum"),
+    "Mean": lambda of: of("mean"),
+    "Median": lambda of: of("median"),
+    "Mode": lambda of: of("mode"),
+    "Min": lambda of: of("min"),
+    "Max": lambda of: of("max"),
+    "Range": lambda of: of("max") - of("min"),
 }
 _ALL_CALCULATIONS = COUNT_CALCULATIONS | DATE_CALCULATIONS | NUMBER_CALCULATIONS
 
@@ -107,18 +123,24 @@ class Footer:
         """
         inputs: dict[str, Column] = {}
         measures: dict[str, Measure] = {TOTAL_ROWS: F.count("*")}
+
+        def statistic(name: str, which: str) -> Column:
+            (prepare, measure), number = _STATISTICS[which], list(self._types).index(name)
+            source, result = f"{prepare.__name__}_{number}", f"{which}_{number}"
+            if source not in inputs:
+                inputs[source] = prepare(column(name), self._types[name]).alias(source)
+            if result not in measures:
+                measures[result] = measure(source)
+            return F.col(result)
+
         results = []
         for key, calculation in self.calculations.items():
             if key in self.errors or calculation.kind == "None":
-                results.append(F.lit(None).cast("string").alias(key))
-                continue
-            dtype, prepare = self._types[calculation.column], _preparation(calculation.kind)
-            source = f"{prepare.__name__}_{list(self._types).index(calculation.column)}"
-            if source not in inputs:
-                inputs[source] = prepare(column(calculation.column), dtype).alias(source)
-            name = f"result_{len(results)}"
-            measures[name] = _ALL_CALCULATIONS[calculation.kind](source)
-            results.append(_presented(F.col(name), calculation.kind, dtype).alias(key))
+                result = F.lit(None).cast("string")
+            else:
+                result = _ALL_CALCULATIONS[calculation.kind](partial(statistic, calculation.column))
+                result = _presented(result, calculation.kind, self._types[calculation.column])
+            results.append(result.alias(key))
         totals = aggregate(self._frame.select(*inputs.values()), [], measures)
         return totals.select(TOTAL_ROWS, F.struct(*results).alias("results"))
 
@@ -144,22 +166,6 @@ def _suits(kind: str, dtype: T.DataType) -> bool:
     return True
 
 
-def _preparation(kind: str):
-    if kind in COUNT_CALCULATIONS:
-        return _countable
-    return as_day if kind in DATE_CALCULATIONS else _as_number
-
-
-def _countable(value: Column, dtype: T.DataType) -> Column:
-    return value if is_sortable(dtype) else as_text(value, dtype)
-
-
-def _as_number(value: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return parse_scientific(value)
-    return value if isinstance(dtype, T.DecimalType) else value.cast("double")
-
-
 def _presented(result: Column, kind: str, dtype: T.DataType) -> Column:
     if kind == "Sum" and isinstance(dtype, T.DecimalType):
         return F.bround(result, 2) if dtype.scale > 2 else result

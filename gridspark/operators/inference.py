@@ -61,35 +61,32 @@ def profile_text(values: DataFrame, keys: Sequence[str], text: Column) -> DataFr
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
-    """`profile_text` of every column of a frame, by `position` and `column_name`, in one scan.
+    """`profile_text` of every column of a frame, by `position` and `column_name`.
 
-    The frame is unpivoted, so the plan holds one copy of the parsers however wide it is. Columns
-    that are not text have their `stored_type`, or STRING if they hold only nulls.
+    Text columns are unpivoted, so the plan holds one copy of the parsers however many there are.
+    The others are only counted: they have their `stored_type`, or STRING if they hold only nulls.
+    Every column is read once.
     """
-    fields = frame.schema.fields
-    cells = [
-        column(field.name)
-        if isinstance(field.dataType, T.StringType)
-        else F.when(column(field.name).isNotNull(), "filled")
-        for field in fields
-    ]
-    values = frame.select(F.posexplode(F.array(*cells)).alias("position", "text"))
-    even_if_empty = frame.sparkSession.range(len(fields), numPartitions=1).select(
-        F.col("id").cast("int").alias("position")
-    )
-    profile = profile_text(union_all([values, even_if_empty]), ["position"], F.col("text"))
-
-    position = F.col("position")
-    stored = F.lit([stored_type(field.dataType) for field in fields])[position]
-    is_typed = (stored != STRING) & (F.col("value_count") > 0)
-    return profile.select(
-        position,
-        F.lit(frame.columns)[position].alias("column_name"),
-        "value_count",
-        "number_count",
-        "date_count",
-        F.when(is_typed, stored).otherwise(F.col("semantic_type")).alias("semantic_type"),
-    )
+    types = [field.dataType for field in frame.schema]
+    texts = [place for place, dtype in enumerate(types) if isinstance(dtype, T.StringType)]
+    others = [place for place in range(len(types)) if place not in texts]
+    position, parts = F.col("position"), []
+    if texts:
+        cells = F.array(*(column(frame.columns[place]) for place in texts))
+        values = frame.select(F.posexplode(cells).alias("position", "text"))
+        even_if_empty = frame.sparkSession.range(len(texts), numPartitions=1).toDF("position")
+        profile = profile_text(union_all([values, even_if_empty]), ["position"], F.col("text"))
+        parts.append(profile.withColumn("position", F.lit(texts)[position]))
+    if others:
+        counts = F.array(*(F.count(column(frame.columns[place])) for place in others))
+        stored = F.lit([stored_type(types[place]) for place in others])[position]
+        counted = frame.agg(counts.alias("counts")).select(F.posexplode("counts"))
+        described = {
+            "position": F.lit(others)[position],
+            "semantic_type": F.when(F.col("value_count") > 0, stored).otherwise(STRING),
+        }
+        parts.append(counted.toDF("position", "value_count").withColumns(described))
+    return union_all(parts).select(F.lit(frame.columns)[position].alias("column_name"), "*")
 
 
 def semantic_schema(frame: DataFrame) -> dict[str, str]:

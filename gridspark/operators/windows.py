@@ -127,12 +127,12 @@ def with_running(
         return with_own_parts(_single_slice(frame), order_by).withColumns(uncarried).drop(_SLICE)
 
     slices = _sorted_slices(frame, [*keys, *order_by])
-    slice_count = max(1, slices.rdd.getNumPartitions())
-    # Left to itself the window would hash the slices, and some would collide in one task.
-    rows = with_own_parts(slices.repartitionById(slice_count, _SLICE), [F.col(_PLACE)])
-    if slice_count == 1:
+    if (slice_count := slices.rdd.getNumPartitions()) <= 1:
+        rows = with_own_parts(_single_slice(slices), [F.col(_PLACE)])
         return rows.withColumns(uncarried).drop(_SLICE, _PLACE)
 
+    # Left to itself the window would hash the slices, and some would collide in one task.
+    rows = with_own_parts(slices.repartitionById(slice_count, _SLICE), [F.col(_PLACE)])
     types = column_types(rows.withColumns(uncarried))
     carried = {
         name: fn.result(column(name), F.col(_CARRY)[name]).cast(types[name])

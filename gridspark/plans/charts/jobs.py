@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gridspark.charts.base import Chart
 from gridspark.charts.build import build_chart
 from gridspark.charts.interactions import KEEP, REMOVE, Points
-from gridspark.charts.measures import UNNAMED
+from gridspark.charts.zoom import count_at_every_unit
 from gridspark.functions.columns import computed_once, union_all
-from gridspark.functions.dates import DAY, MONTH, QUARTER, TIME_UNITS, parse_date_text
+from gridspark.functions.dates import DAY, MONTH, QUARTER, parse_date_text
 from gridspark.plans.inputs import ENTRIES, ROW_ORDER, load, open_notebook
 from gridspark.settings import Settings
 
@@ -69,16 +69,7 @@ def chart_schema_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per period with axis labels, at every zoom level from years to seconds."""
-    notebook = open_notebook(spark, data_dir, "frame_rows")
-
-    def at_unit(unit: str) -> DataFrame:
-        settings = _vertical(_time_axis("happened_at", unit), _series("row_id", "count"))
-        counts = notebook.chart(settings, ENTRIES).values()
-        return counts.select(F.lit(unit), "x", "x_label", "value").toDF(
-            "unit", "bucket_start", "label", "row_count"
-        )
-
-    return union_all(map(at_unit, TIME_UNITS))
+    return count_at_every_unit(load(spark, data_dir, "frame_rows"), "happened_at")
 
 
 def chart_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +136,8 @@ def chart_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_line_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily amounts with a column per channel, for the tooltip of a line chart."""
     settings = _vertical(_time_axis("happened_at", DAY), _series("amount", color_by={"field": "channel"}))
-    channels = ["web", "api", "partner", "store"]
-    lines = _chart(spark, data_dir, settings).pivot(colors=[*channels, UNNAMED])
-    return lines.select(_day("day"), *map(_money, channels), _money(UNNAMED).alias("unnamed"))
+    columns = {"web": "web", "api": "api", "partner": "partner", "store": "store", "unnamed": ""}
+    return _chart(spark, data_dir, settings).pivot(colors=columns).select(_day("day"), *columns)
 
 
 def chart_grouped_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ def sql_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM entries e FULL JOIN owners o ON e.account_id = o.account_id AND e.lane = o.lane
         WHERE e.row_id IS NOT NULL OR o.lane = -1
     """
-    lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lanes = min(1024, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     return _run(spark, data_dir, query, "frame_rows", "accounts", lanes=lanes)
 
 

@@ -27,11 +27,18 @@ EXPENSE = (
     .add("memo", T.StringType())
 )
 
-FILE_SUMMARY = """
+FILE_SUMMARY = r"""
+    WITH amounts AS (
+        SELECT file_id, status, record_no,
+               coalesce(amount,
+                        regexp_substr(fields['amount'], '\\A[+-]?(\\d+\\.?\\d*|\\.\\d+)\\z')::DOUBLE)
+                   AS amount
+        FROM records
+    )
     SELECT file_id, status,
            if(status = 'ok', count_if(record_no > 0), NULL) AS record_count,
            if(status = 'ok', coalesce(sum(amount), 0), NULL) AS total_amount
-    FROM records
+    FROM amounts
     GROUP BY file_id, status
 """
 

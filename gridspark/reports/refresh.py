@@ -6,7 +6,7 @@ the calling process, `CELLS_PER_SCAN` at a time; the frame never is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched
 from typing import Any, NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.charts.base import EMPTY, MAX_CELLS, OVERLOADED, SUCCESS
-from gridspark.charts.measures import AGGREGATES, group_name, measure, preparation
+from gridspark.charts.measures import AGGREGATES, QUANTILES, as_quantity, group_name, measure, preparation
 from gridspark.charts.settings import Encoding, SeriesSettings, parse_chart
 from gridspark.errors import CellError
 from gridspark.functions.columns import TEMPORAL_TYPES, column, column_types, union_all, without_nan
@@ -91,8 +91,11 @@ class ChartRefresh:
         """One row per `cell_id`, `series_no`, `x` and `color`, with its `value`."""
         parts = []
         for some in batched(_stored_settings(self._cells), CELLS_PER_SCAN):
-            if series := [item for cell in some for item in self._series_of(*cell)]:
-                parts.append(self._scan(series))
+            series = [item for cell in some for item in self._series_of(*cell)]
+            # Quantiles group by value too, so they get a scan without the others' groupings.
+            ranked = [item for item in series if item.aggregate in QUANTILES]
+            plain = [item for item in series if item.aggregate not in QUANTILES]
+            parts += [self._scan(alike) for alike in (plain, ranked) if alike]
         return union_all(parts or [self._frame.sparkSession.createDataFrame([], _MARKS)])
 
     def statuses(self) -> DataFrame:
@@ -118,31 +121,31 @@ class ChartRefresh:
                 yield _StoredSeries(cell_id, number, _Grouping(chart.axis, color), field, how)
 
     def _is_measurable(self, field: str, how: str) -> bool:
-        if how in ("count", "missing", "distinct", "valid"):
-            return True
-        numeric = (T.NumericType, T.BooleanType, T.StringType)
-        return how in AGGREGATES and isinstance(self._types[field], numeric)
+        is_numeric = isinstance(self._types[field], (T.NumericType, T.BooleanType, T.StringType))
+        return how in AGGREGATES and (is_numeric or preparation(how) is not as_quantity)
 
     def _scan(self, series: Sequence[_StoredSeries]) -> DataFrame:
         """Each row enters one aggregation once per distinct grouping, not once per series."""
         groupings = list(dict.fromkeys(item.grouping for item in series))
-        users: dict[tuple[str, str], set[int]] = {}
+        inputs: dict[tuple[Callable, str], str] = {}
+        users: dict[str, set[int]] = {}
+        measures, results = {}, []
         for item in series:
-            users.setdefault((item.field, item.aggregate), set()).add(groupings.index(item.grouping))
-        names = {needed: f"measure_{number}" for number, needed in enumerate(users)}
+            source = inputs.setdefault((preparation(item.aggregate), item.field), f"input_{len(inputs)}")
+            users.setdefault(source, set()).add(groupings.index(item.grouping))
+            results.append(name := f"{item.aggregate}_of_{source}")
+            measures[name] = measure(item.aggregate, source)
 
         prepared = [
-            preparation(how)(column(field), self._types[field]).alias(name)
-            for (field, how), name in names.items()
+            prepare(column(field), self._types[field]).alias(source)
+            for (prepare, field), source in inputs.items()
         ]
-        keys = F.posexplode(F.array(*map(self._keys, groupings))).alias("grouping_no", "keys")
+        keys = F.inline(F.array(*(self._keys(*numbered) for numbered in enumerate(groupings))))
         grouping_no = F.col("grouping_no")
-        inputs = [
-            F.when(grouping_no.isin(*users[needed]), F.col(name)).alias(name)
-            for needed, name in names.items()
-        ]
-        rows = self._frame.select(*prepared, keys).select(grouping_no, "keys.*", *inputs)
-        measures = {name: measure(how, name) for (_, how), name in names.items()}
+        only_where_used = {
+            source: F.when(grouping_no.isin(*numbers), F.col(source)) for source, numbers in users.items()
+        }
+        rows = self._frame.select(*prepared, keys).withColumns(only_where_used)
         grouped = aggregate(rows, ["grouping_no", "day", "text", "color"], measures)
 
         outputs = [
@@ -150,9 +153,9 @@ class ChartRefresh:
                 F.lit(item.cell_id).cast("bigint").alias("cell_id"),
                 F.lit(item.number).alias("series_no"),
                 (grouping_no == groupings.index(item.grouping)).alias("applies"),
-                F.col(names[item.field, item.aggregate]).cast("double").alias("value"),
+                F.col(result).cast("double").alias("value"),
             )
-            for item in series
+            for item, result in zip(series, results)
         ]
         x = F.coalesce(F.col("day").cast("string"), "text").alias("x")
         return (
@@ -161,7 +164,7 @@ class ChartRefresh:
             .select("cell_id", "series_no", "x", "color", "value")
         )
 
-    def _keys(self, grouping: _Grouping) -> Column:
+    def _keys(self, number: int, grouping: _Grouping) -> Column:
         """Days stay dates while they are keys, and are printed once per group afterwards."""
         (axis, color), nothing = grouping, F.lit(None)
         value, dtype = column(axis.field), self._types[axis.field]
@@ -169,10 +172,11 @@ class ChartRefresh:
             value, dtype = time_bucket(as_utc_time(value, dtype), axis.time_unit), T.TimestampNTZType()
         is_day = isinstance(dtype, TEMPORAL_TYPES) and axis.time_unit not in (None, HOUR, MINUTE, SECOND)
         return F.struct(
+            F.lit(number),
             value if is_day else nothing,
             nothing if is_day else as_text(without_nan(value, dtype), dtype),
             group_name(column(color), self._types[color]) if color else nothing,
-        ).cast("struct<day date, text string, color string>")
+        ).cast("struct<grouping_no int, day date, text string, color string>")
 
 
 def _stored_settings(cells: DataFrame) -> Iterator[tuple[int, Mapping[str, Any]]]:
