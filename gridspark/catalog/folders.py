@@ -10,10 +10,9 @@ from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +21,7 @@ from gridspark.catalog.buckets import DIRECTORY, FILE, media_type
 from gridspark.errors import CellError
 from gridspark.functions import paths
 from gridspark.functions.columns import union_all
-from gridspark.storage import Folder, checkpoint
+from gridspark.storage import Folder, checkpoint, task_file_system
 
 # The namespace of the ids of entries in a notebook's own folder.
 FOLDER_NAMESPACE = "420dde7c-3102-5d8f-86bc-aaabd7920150"
@@ -85,16 +84,16 @@ def _walk(root: str, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _entries(root: str, max_depth: int, directories: list[str]) -> Iterator[tuple]:
-    files, base = pa.fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
+    files, base = task_file_system(root)
     queue, allowance = deque(directories), FOLLOWED_DIRECTORIES
     while queue:
         directory = queue.popleft()
         depth = directory.count("/")
-        for entry in files.get_file_info(pa.fs.FileSelector(base + directory, allow_not_found=True)):
+        for entry in files.get_file_info(FileSelector(base + directory, allow_not_found=True)):
             path = f"{directory}/{entry.base_name}"
-            is_pending = entry.type == pa.fs.FileType.Directory and depth < max_depth
+            is_pending = entry.type == FileType.Directory and depth < max_depth
             if is_pending and allowance:
                 queue.append(path)
                 is_pending, allowance = False, allowance - 1
-            if entry.type in (pa.fs.FileType.File, pa.fs.FileType.Directory):
+            if entry.type in (FileType.File, FileType.Directory):
                 yield path, depth, entry.size if entry.is_file else None, entry.mtime, is_pending

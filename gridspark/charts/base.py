@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from gridspark.errors import CellError
+from gridspark.errors import CellError, redacted_errors
 from gridspark.functions.columns import column
 from gridspark.operators.inference import semantic_schema
 from gridspark.operators.text import fetch_json
@@ -65,6 +65,7 @@ class Chart:
             return EMPTY
         return OVERLOADED if any(layer.is_overloaded for layer in self.layers) else SUCCESS
 
+    @redacted_errors()
     def response(self) -> dict[str, Any]:
         """What a client needs for drawing, as plain JSON values."""
         layers = [json.loads(fetch_json(layer.drawn(), MAX_CELLS)) for layer in self.layers]

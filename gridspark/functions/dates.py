@@ -1,7 +1,8 @@
 """Reading dates from text, and bucketing and printing times.
 
-Times are `timestamp_ntz` and mean UTC. `date_trunc` and `date_format` would take them through the
-session's zone, where an hour goes missing every spring, so clock times are computed directly.
+Times are `timestamp_ntz` and mean UTC. `date_trunc`, `date_format` and `timestampdiff` would take
+them through the session's zone, where an hour goes missing every spring, so clock times are
+computed directly.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ TIME_UNITS = (
 )
 YEAR, QUARTER, MONTH, WEEK, DAY, HOUR, MINUTE, SECOND = TIME_UNITS
 
+# Workbooks count days from here, up to the end of the year 9999.
+_SHEET_EPOCH = date(1899, 12, 30)
+_SHEET_DAYS = 2_958_466
+
 _CALENDAR_PERIODS = {YEAR: "year", QUARTER: "quarter", MONTH: "month"}
 _CALENDAR_LABELS = {YEAR: "yyyy", QUARTER: "yyyy 'Q'Q", MONTH: "MMM yyyy", DAY: "MMM dd, yyyy"}
 _SECONDS_PER_UNIT = {HOUR: 3600, MINUTE: 60, SECOND: 1}
@@ -130,7 +135,7 @@ def as_utc_time(value: Column, dtype: T.DataType) -> Column:
 
 def as_instant(utc_time: Column) -> Column:
     """A UTC time as Spark's zoned timestamp."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), utc_time))
+    return F.timestamp_micros((_seconds_since(_epoch(), utc_time) * 1_000_000).cast("bigint"))
 
 
 def as_day(value: Column, dtype: T.DataType) -> Column:
@@ -138,6 +143,18 @@ def as_day(value: Column, dtype: T.DataType) -> Column:
     return value if isinstance(dtype, T.DateType) else as_utc_time(value, dtype).cast("date")
 
 
+def sheet_time(days: Column) -> Column:
+    """A workbook's count of days as a time, to the millisecond that workbooks keep."""
+    milliseconds = F.rint(F.when(F.abs(days) < _SHEET_DAYS, days) * 86_400_000)
+    return F.timestamp_add("MILLISECOND", milliseconds.cast("bigint"), time_literal(_SHEET_EPOCH))
+
+
+def sheet_days(utc_time: Column) -> Column:
+    """The inverse of `sheet_time`."""
+    milliseconds = F.floor(_seconds_since(time_literal(_SHEET_EPOCH), utc_time) * 1000)
+    return milliseconds.cast("double") / 86_400_000
+
+
 def month_of(moment: Column) -> Column:
     """The first day of a time's month."""
     return F.trunc(moment.cast("date"), "month")
@@ -183,6 +200,10 @@ def _epoch() -> Column:
     return time_literal(date(1970, 1, 1))
 
 
+def _seconds_since(start: Column, moment: Column) -> Column:
+    return (moment - start).cast("decimal(18,6)")
+
+
 def _two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")
 

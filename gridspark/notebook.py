@@ -19,10 +19,10 @@ from gridspark.errors import CellError, redacted_errors
 from gridspark.functions.templates import PLACEHOLDER, render
 from gridspark.operators import kpi
 from gridspark.operators.table import TableView
-from gridspark.operators.text import fetch_json
+from gridspark.operators.text import fetch_json, plain_json
 from gridspark.results import TableResult
 from gridspark.settings import Settings, parse_settings
-from gridspark.sinks.export import CsvExport, export_csv
+from gridspark.sinks.export import CSV, Export, export
 from gridspark.sinks.save import Receipt, save
 from gridspark.sinks.schedule import may_save
 from gridspark.sinks.tables import FolderDatabase, Table
@@ -173,17 +173,23 @@ class Notebook:
         """The two messages of a prompt cell."""
         return {"system": self.text(system, variables), "user": self.text(user, variables)}
 
+    @redacted_errors()
+    def canvas(self, variables: Mapping[str, Any]) -> dict[str, Any]:
+        """The variables of a canvas cell as plain JSON values; frames become lists of rows."""
+        return plain_json(variables)
+
     @redacted_errors()
     def export(
         self,
         datasource: Settings,
         settings: Settings = None,
         title: str | None = None,
+        extension: str = CSV,
         folder: str | None = None,
-    ) -> CsvExport:
-        """Write all filtered rows in sort order as CSV, by default into the shared folder."""
+    ) -> Export:
+        """Write all filtered rows in order as `csv` or `xlsx`, by default to the shared folder."""
         folder = folder or f"{shared_folder(self.spark)}/exports"
-        return export_csv(self.table(datasource, settings).frame, folder, title)
+        return export(self.table(datasource, settings).frame, folder, title, extension)
 
     @redacted_errors()
     def save(

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import json
+import math
 from collections.abc import Mapping, Sequence
+from datetime import date, time
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,3 +70,20 @@ def fetch_json(frame: DataFrame, max_rows: int = VARIABLE_ROWS) -> str:
     if len(rows) > max_rows:
         raise CellError(f"The frame has more than {max_rows:,} rows; summarise or export it instead")
     return "[" + ",".join(text for (text,) in rows) + "]"
+
+
+def plain_json(value: Any) -> Any:
+    """A Python value in the types that JSON has, by the same rules as a frame's values."""
+    if isinstance(value, DataFrame):
+        return json.loads(fetch_json(value))
+    if isinstance(value, Mapping):
+        return {str(key): plain_json(item) for key, item in value.items()}
+    if isinstance(value, (list, tuple, set, frozenset)):
+        return [plain_json(item) for item in value]
+    if isinstance(value, float):
+        return value if math.isfinite(value) else None
+    if isinstance(value, (date, time)):
+        return value.isoformat()
+    if isinstance(value, bytes):
+        return base64.b64encode(value).decode()
+    return value if value is None or isinstance(value, (int, str)) else str(value)

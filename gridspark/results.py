@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
-from decimal import Decimal
 from functools import cached_property
 from typing import Any
 
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from gridspark.errors import redacted_errors
 from gridspark.operators.inference import semantic_schema, stored_type
 from gridspark.operators.table import TableView
-from gridspark.operators.text import fetch_json
+from gridspark.operators.text import fetch_json, plain_json
 from gridspark.sources.cache import CacheInfo
 
 
@@ -83,19 +81,10 @@ class TableResult:
                 {"id": item.condition.id, "column": item.condition.column, "reason": item.reason}
                 for item in self.view.skipped
             ],
-            "calculations": {
-                key: {**entry, "value": _json_value(entry["value"])}
-                for key, entry in self.calculations.items()
-            },
+            "calculations": plain_json(self.calculations),
         }
 
     @cached_property
     def _footer(self) -> Row:
         with redacted_errors():
             return self.view.footer().values().collect()[0]
-
-
-def _json_value(value: Any) -> Any:
-    if isinstance(value, float) and not math.isfinite(value):
-        return None
-    return str(value) if isinstance(value, Decimal) else value

@@ -1,4 +1,4 @@
-"""Exporting a whole table as CSV."""
+"""Exporting a whole table as CSV or as workbooks."""
 
 from __future__ import annotations
 
@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridspark.errors import CellError
 from gridspark.functions.columns import NESTED_TYPES, column
 from gridspark.functions.json_text import as_text
+from gridspark.sinks.workbooks import write_workbooks
+from gridspark.sources.files import read_file
 
+CSV, XLSX = "csv", "xlsx"
 MAX_NAME_CHARACTERS = 100
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and the empty text is "".
@@ -27,14 +31,16 @@ _STAY_TEXT = (*NESTED_TYPES, T.BinaryType, T.NullType)
 
 
 @dataclass(frozen=True)
-class CsvExport:
-    """A folder of CSV files, each with a header. In the order of their names they hold the rows."""
+class Export:
+    """A folder of files, each with a header. In the order of their names they hold the rows."""
 
     path: str
     schema: T.StructType
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The exported rows with their types; nested and binary columns stay text."""
+        if self.path.endswith(XLSX):
+            return read_file(spark, self.path).select(*map(_restored, self.schema))
         texts = T.StructType([T.StructField(name, T.StringType()) for name in self.schema.names])
         # Unless some other text stands for null, Spark reads "" as null too.
         reader = spark.read.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
@@ -47,21 +53,26 @@ def export_name(title: str | None) -> str:
     return kept[:MAX_NAME_CHARACTERS] or str(uuid.uuid4())
 
 
-def export_csv(frame: DataFrame, folder: str, title: str | None = None) -> CsvExport:
-    """Write all rows, in the frame's order and in parallel, to a new place in `folder`.
+def export(frame: DataFrame, folder: str, title: str | None = None, extension: str = CSV) -> Export:
+    """Write all rows, in the frame's order and in parallel, to a new place in `folder`."""
+    writers = {CSV: write_csv, XLSX: write_workbooks}
+    if extension not in writers:
+        raise CellError(f"Unknown export format '{extension}'; use {CSV} or {XLSX}")
+    path = f"{folder}/{uuid.uuid4().hex}/{export_name(title)}.{extension}"
+    writers[extension](frame, path)
+    return Export(path, frame.schema)
 
-    Nested values become JSON, bytes base64 and times ISO 8601 with their microseconds.
-    """
-    path = f"{folder}/{uuid.uuid4().hex}/{export_name(title)}.csv"
+
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Nested values become JSON, bytes base64 and times ISO 8601 with their microseconds."""
     texts = [as_text(column(field.name), field.dataType) for field in frame.schema]
     if len(texts) == 1:
         # A lone null would be a blank line, which is no record at all.
         texts = [F.coalesce(texts[0], F.lit(""))]
     frame.select(*texts).toDF(*frame.columns).write.options(**_CSV).csv(path)
-    return CsvExport(path, frame.schema)
 
 
 def _restored(field: T.StructField) -> Column:
-    text = column(field.name)
-    value = text if isinstance(field.dataType, _STAY_TEXT) else text.try_cast(field.dataType)
+    stored = column(field.name)
+    value = stored if isinstance(field.dataType, _STAY_TEXT) else stored.try_cast(field.dataType)
     return value.alias(field.name)

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.errors import CellError
 from gridspark.functions.columns import first_match, non_empty, union_all
-from gridspark.functions.dates import parse_iso_day, parse_iso_time, time_literal
+from gridspark.functions.dates import parse_iso_day, parse_iso_time, sheet_time
 from gridspark.functions.numbers import PLAIN_DECIMAL_TEXT
 from gridspark.operators.inference import profile_text
 from gridspark.sources.uploads import cells
 from gridspark.sources.uploads.records import UNSUPPORTED, accepted, file_format, read_records
 
-# Workbooks count days from here, up to the end of the year 9999.
-_SHEET_EPOCH = date(1899, 12, 30)
-_LAST_SHEET_DAY = 2_958_465
-
 
 def typed_rows(records: DataFrame, schema: T.StructType) -> DataFrame:
     """`file_id`, `record_no` and the columns of `schema`, for every well-formed record.
@@ -124,12 +118,7 @@ def _converted(text: Column, kind: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, (T.DateType, T.TimestampNTZType)):
         written = parse_iso_day(text) if isinstance(dtype, T.DateType) else parse_iso_time(text)
         is_written = untyped | kind.isin(cells.STRING, cells.DATE, cells.TIMESTAMP)
-        cases = [(is_written, written), (is_sheet_number, _sheet_time(number).cast(dtype))]
+        cases = [(is_written, written), (is_sheet_number, sheet_time(number).cast(dtype))]
     else:
         raise CellError(f"Uploaded files cannot be read as {dtype.simpleString()}")
     return first_match(cases)
-
-
-def _sheet_time(days: Column) -> Column:
-    milliseconds = F.rint(F.when(F.abs(days) < _LAST_SHEET_DAY + 1, days) * 86_400_000)
-    return F.timestamp_add("MILLISECOND", milliseconds.cast("bigint"), time_literal(_SHEET_EPOCH))

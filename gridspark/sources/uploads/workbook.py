@@ -92,7 +92,7 @@ def _string(item: ElementTree.Element) -> str:
     """Plain or rich text. Characters that XML cannot hold are stored like `_x000D_`."""
     runs = chain(item.iterfind("{*}t"), item.iterfind("{*}r/{*}t"))
     text = "".join(run.text or "" for run in runs)
-    return re.sub(r"_x(00[0-9A-F]{2})_", lambda found: chr(int(found[1], 16)), text)
+    return re.sub(r"_x((?!D[89A-F])[0-9A-F]{4})_", lambda found: chr(int(found[1], 16)), text)
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

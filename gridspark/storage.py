@@ -10,7 +10,9 @@ import re
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,11 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def task_file_system(address: str) -> tuple[FileSystem, str]:
+    """For use in Python tasks: the file system of a `Folder.address`, and the path within it."""
+    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Folder:
     """A folder on any file system that the session is configured for."""
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from support import assert_rows
@@ -43,6 +44,11 @@ def test_frames_are_json_in_templates(spark, notebook):
         fetch_json(spark.range(6), max_rows=5)
 
 
+def test_canvas_variables_are_plain_json(spark, notebook):
+    variables = {"ids": spark.range(1), "more": (float("nan"), date(2024, 1, 2), b"\xff", Decimal("1.50"), True)}
+    assert notebook.canvas(variables) == {"ids": [{"id": 0}], "more": [None, "2024-01-02", "/w==", "1.50", True]}
+
+
 def test_a_report_saves_only_when_scheduled_and_can_run_again(spark, tmp_path):
     saving = {"database_id": "lake", "table_name": "news", "table_is_new": True, "write_mode": "overwrite"}
     cells = [

@@ -14,11 +14,12 @@ from support import assert_rows, values
 
 from gridspark import CellError, FolderDatabase, Notebook, SaveRefused, frame_source, table_source
 from gridspark.sinks.alignment import align, enumeration, uuid_field
-from gridspark.sinks.export import export_csv, export_name
+from gridspark.sinks.export import export, export_name
 from gridspark.sinks.save import OVERWRITE, save, save_clean_batches, upsert
 from gridspark.sinks.schedule import LAST_SCHEDULED_RUN, IncrementalSave, ReportVariables
 from gridspark.sinks.tables import FolderTable
 from gridspark.sources.connections import embedded_warehouse
+from gridspark.sources.uploads.workbook import decode_workbook
 
 NOW = datetime(2025, 2, 1, 12)
 
@@ -160,33 +161,45 @@ def test_variables_persist_and_protect_the_schedule(spark, tmp_path):
     assert list(variables.all()) == [LAST_SCHEDULED_RUN]
 
 
-def test_any_text_survives_an_export(spark, tmp_path):
+@pytest.mark.parametrize("extension", ["csv", "xlsx"])
+def test_any_text_survives_an_export(spark, tmp_path, extension):
     chance, pieces = random.Random(7), ['"', ",", "\\", "\n", "\r\n", "\r", "\t", " ", "#", "NULL", "é🙂"]
+    pieces += ["<&>", "\x01", "_x0041_"]
     given = [None, *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(1500)), "x" * 70_000]
-    rows = [(first, last, datetime(2024, 3, 10, 2, 30, 0, 120)) for first, last in zip(given, reversed(given))]
+    moment = datetime(2024, 3, 10, 2, 30, 0, {"csv": 120, "xlsx": 1000}[extension])
+    rows = [(first, last, moment) for first, last in zip(given, reversed(given))]
     frame = spark.createDataFrame(rows, "`a,b` string, c string, at timestamp_ntz").select("`a,b`", "at", "c")
-    assert_rows(export_csv(frame, str(tmp_path), "_odd text").read(spark), frame.collect())
+    assert_rows(export(frame, str(tmp_path), "_odd text", extension).read(spark), frame.collect())
 
 
-def exported_lines(export):
+def exported_lines(written):
     """The lines of each file, in the order of the files' names."""
-    return [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(export.path).glob("part-*"))]
+    return [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(written.path).glob("part-*"))]
 
 
 def test_export_is_whole_and_sorted_across_files(spark, notebook, tmp_path, at_scale):
     notebook.bind("numbers", spark.range(500).selectExpr("id", "array(id) AS list", "NULL AS void"))
-    export = notebook.export(frame_source("numbers"), {"sort": {"column": "id", "direction": "desc"}}, folder=str(tmp_path))
-    files = exported_lines(export)
+    written = notebook.export(frame_source("numbers"), {"sort": {"column": "id", "direction": "desc"}}, folder=str(tmp_path))
+    files = exported_lines(written)
     assert len(files) > 1 and {tuple(lines[0]) for lines in files} == {("id", "list", "void")}
     assert [line for lines in files for line in lines[1:]] == [[str(n), f"[{n}]", ""] for n in reversed(range(500))]
 
 
 def test_export_without_rows_has_a_header(spark, tmp_path):
-    assert exported_lines(export_csv(spark.range(0), str(tmp_path))) == [[["id"]]]
+    assert exported_lines(export(spark.range(0), str(tmp_path))) == [[["id"]]]
 
 
 def test_export_of_one_column_keeps_its_null_rows(spark, tmp_path):
-    assert_rows(export_csv(spark.createDataFrame([(None,), (1,)], "n int"), str(tmp_path)).read(spark), [(None,), (1,)])
+    assert_rows(export(spark.createDataFrame([(None,), (1,)], "n int"), str(tmp_path)).read(spark), [(None,), (1,)])
+
+
+def test_rows_beyond_one_sheet_go_to_further_workbooks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridspark.sinks.workbooks.SHEET_ROWS", 4)
+    written = export(spark.range(0, 18, numPartitions=2), str(tmp_path), extension="xlsx")
+    books = [decode_workbook(path.read_bytes(), None) for path in sorted(Path(written.path).iterdir())]
+    assert [header for header, _ in books] == [["id"]] * 6
+    assert [cells for _, records in books for _, cells, _ in records] == [[str(n)] for n in range(18)]
+    assert export(spark.range(0), str(tmp_path), extension="xlsx").read(spark).isEmpty()
 
 
 def test_export_names():
