@@ -44,7 +44,9 @@ def bucket_tree(objects: DataFrame, connectors: DataFrame) -> DataFrame:
     """
     stores = connectors.where(F.col("bucket_name").isNotNull())
     in_bucket = paths.without_prefix(F.col("object_key"), F.concat("bucket_name", F.lit("/")))
-    in_prefix = paths.without_prefix(F.col("full"), paths.without_final_slashes(F.col("path_prefix")))
+    in_prefix = paths.without_prefix(
+        F.col("full"), paths.without_final_slashes(F.col("path_prefix"))
+    )
     is_file = (F.col("depth") == F.col("deepest")) & ~F.col("object_key").endswith("/")
     path, connector = F.col("path"), F.col("connector_id")
     return (
@@ -59,7 +61,12 @@ def bucket_tree(objects: DataFrame, connectors: DataFrame) -> DataFrame:
             F.when(is_file, FILE).otherwise(DIRECTORY).alias("node_type"),
             "depth",
         )
-        .agg(*(F.max(F.when(is_file, F.col(name))).alias(name) for name in ("size_bytes", "modified_at")))
+        .agg(
+            *(
+                F.max(F.when(is_file, F.col(name))).alias(name)
+                for name in ("size_bytes", "modified_at")
+            )
+        )
         .select(
             connector,
             path,

@@ -26,7 +26,8 @@ def _standard(
     schema: str = "INFORMATION_SCHEMA",
 ) -> tuple[str, str]:
     return (
-        f"SELECT table_schema, table_name, table_type, {table_comment} AS remark FROM {schema}.TABLES",
+        f"""SELECT table_schema, table_name, table_type, {table_comment} AS remark
+            FROM {schema}.TABLES""",
         f"""SELECT table_schema, table_name, column_name, ordinal_position, {data_type},
                    is_nullable, {column_comment} AS remark
             FROM {schema}.COLUMNS""",
@@ -56,7 +57,8 @@ LISTINGS = {
     ),
     "derby": (
         """SELECT schemaname, tablename,
-                  TRIM(CASE tabletype WHEN 'V' THEN 'VIEW' ELSE 'BASE TABLE' END) AS kind, '' AS remark
+                  TRIM(CASE tabletype WHEN 'V' THEN 'VIEW' ELSE 'BASE TABLE' END) AS kind,
+                  '' AS remark
            FROM sys.systables JOIN sys.sysschemas USING (schemaid) WHERE tabletype <> 'S'""",
         """SELECT schemaname, tablename, columnname, columnnumber,
                   CAST(columndatatype AS VARCHAR(128)) AS kind,
@@ -77,7 +79,8 @@ def fetch_catalog(
         warehouse.read_query(spark, statement.format(region=region))
         .toDF(*fields)
         .select(F.lit(connector_id).alias("connector_id"), *fields)
-        for statement, fields in zip(LISTINGS[warehouse.engine_name], (_TABLE_FIELDS, _COLUMN_FIELDS))
+        for statement, fields
+        in zip(LISTINGS[warehouse.engine_name], (_TABLE_FIELDS, _COLUMN_FIELDS))
     )
     typed = {
         "ordinal_position": F.col("ordinal_position").cast("int"),

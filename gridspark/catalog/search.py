@@ -36,9 +36,13 @@ def search_nodes(
     """
     if not text or not text.strip():
         raise CellError("The search text is blank")
-    matches = F.lit(True) if text.strip() == EVERYTHING else F.col("name").rlike(f"(?i){re.escape(text)}")
+    matches = (
+        F.lit(True) if text.strip() == EVERYTHING else F.col("name").rlike(f"(?i){re.escape(text)}")
+    )
     searches = {
-        OBJECT_STORES: lambda: _first_per_store(_objects(objects).where(matches).distinct(), max_results),
+        OBJECT_STORES: lambda: _first_per_store(
+            _objects(objects).where(matches).distinct(), max_results
+        ),
         UPLOADS: lambda: _uploads(uploads).where(matches).distinct(),
         WAREHOUSES: lambda: _tables(tables).where(matches).distinct(),
     }
@@ -52,7 +56,9 @@ def search_nodes(
 
 
 def _nodes(rows: DataFrame, node_type: Column, name: Column, path: Column) -> DataFrame:
-    return rows.select("connector_id", node_type.alias("node_type"), name.alias("name"), path.alias("path"))
+    return rows.select(
+        "connector_id", node_type.alias("node_type"), name.alias("name"), path.alias("path")
+    )
 
 
 def _objects(objects: DataFrame) -> DataFrame:

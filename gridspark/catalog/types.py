@@ -76,7 +76,9 @@ def semantic_type(engine: Column, type_name: Column) -> Column:
     """NUMBER, DATE, BOOLEAN or STRING; null without a type name."""
     unwrapped = F.regexp_replace(type_name, _CLICKHOUSE_WRAPPERS, "")
     names = {name: unwrapped if name == "clickhouse" else type_name for name in SEMANTIC_TYPES}
-    by_engine = [(engine == name, _match(names[name], rules)) for name, rules in SEMANTIC_TYPES.items()]
+    by_engine = [
+        (engine == name, _match(names[name], rules)) for name, rules in SEMANTIC_TYPES.items()
+    ]
     return F.when(type_name != "", F.coalesce(first_match(by_engine), F.lit(STRING)))
 
 
@@ -85,7 +87,9 @@ def read_type(engine: Column, type_name: Column) -> Column:
     name = F.coalesce(type_name, F.lit(""))
     is_sized = (engine == "databricks") & name.rlike(_SIZED_DECIMAL)
     by_engine = [(engine == known, _match(name, rules)) for known, rules in READ_TYPES.items()]
-    return first_match([(is_sized, F.regexp_replace(name, _SIZED_DECIMAL, "decimal($1,$2)")), *by_engine])
+    return first_match(
+        [(is_sized, F.regexp_replace(name, _SIZED_DECIMAL, "decimal($1,$2)")), *by_engine]
+    )
 
 
 def with_semantic_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ class Bins:
         if max_bins < 1:
             raise CellError("At least one bin must be allowed")
         span = _as_written(high) - _as_written(low) or abs(_as_written(low)) or Fraction(1)
-        step = Fraction(10) ** (math.floor(math.log10(span) + 0.5) - math.ceil(math.log10(max_bins)))
+        step = Fraction(10) ** (
+            math.floor(math.log10(span) + 0.5) - math.ceil(math.log10(max_bins))
+        )
         while span > step * max_bins:
             step *= 10
         for divisor in (5, 2):

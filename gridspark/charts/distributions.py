@@ -62,11 +62,15 @@ class Pie(Chart):
     @cached_property
     def layers(self) -> list[Layer]:
         """One row per `slice`, with its size, its shares of the whole and its angles."""
-        size = F.lit(1) if self.settings.by_count else as_quantity(*self._field(self.settings.size_field))
+        size = (
+            F.lit(1)
+            if self.settings.by_count
+            else as_quantity(*self._field(self.settings.size_field))
+        )
         slices, count = counted_checkpoint(
-            self.source.groupBy(group_key(*self._field(self.settings.color_field)).alias("slice")).agg(
-                F.count("*").alias("row_count"), F.coalesce(F.sum(size), F.lit(0)).alias("value")
-            )
+            self.source.groupBy(
+                group_key(*self._field(self.settings.color_field)).alias("slice")
+            ).agg(F.count("*").alias("row_count"), F.coalesce(F.sum(size), F.lit(0)).alias("value"))
         )
         value, order = F.col("value"), [F.col("slice")]
         sums = {
@@ -84,6 +88,8 @@ class Pie(Chart):
             F.try_divide(value, total).alias("share"),
             (F.try_divide(F.col("so_far") - value, total) * math.tau).alias("start_angle"),
             (F.try_divide("so_far", total) * math.tau).alias("end_angle"),
-            F.lit(list(PALETTE))[((F.col("place") - 1) % len(PALETTE)).cast("int")].alias("color_hex"),
+            F.lit(list(PALETTE))[
+                ((F.col("place") - 1) % len(PALETTE)).cast("int")
+            ].alias("color_hex"),
         )
         return [Layer(marks, count, order)]

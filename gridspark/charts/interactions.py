@@ -54,7 +54,8 @@ class Points:
         """The rows left; with their new 0-based place if `position` names a column for it."""
         original = F.col(_ORIGINAL)
         left = self.numbered.where(
-            original.between(self.span.start, self.span.stop - 1) & ~original.isin(list(self.removed))
+            original.between(self.span.start, self.span.stop - 1)
+            & ~original.isin(list(self.removed))
         )
         if position:
             gaps_before = sum((original > gap).cast("int") for gap in self.removed)

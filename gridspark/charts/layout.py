@@ -22,7 +22,9 @@ def stack_from_zero(
     """Add `stack_start` and `stack_end`: negative values pile downward from 0, others upward."""
     size = F.coalesce(F.col("value"), F.lit(0))
     sided = marks.withColumn("__below_zero", size < 0)
-    piled = with_running(sided, [*stack, "__below_zero"], order, {"__end": running_sum(size)}, count)
+    piled = with_running(
+        sided, [*stack, "__below_zero"], order, {"__end": running_sum(size)}, count
+    )
     ends = {"stack_start": F.col("__end") - size, "stack_end": F.col("__end")}
     return piled.withColumns(ends).drop("__below_zero", "__end")
 
@@ -44,7 +46,9 @@ def stack_to_one(
     total = F.col("__total").cast("double")
     return (
         with_running(marks, stack, order, sums, count)
-        .withColumns({name: F.try_divide(part.cast("double"), total) for name, part in parts.items()})
+        .withColumns(
+            {name: F.try_divide(part.cast("double"), total) for name, part in parts.items()}
+        )
         .drop(*sums)
     )
 

@@ -79,7 +79,9 @@ def group_name(value: Column, dtype: T.DataType) -> Column:
 
 def group_key(value: Column, dtype: T.DataType) -> Column:
     """A color group's identity: its name, but numbers and times stay so that they sort as such."""
-    return value if isinstance(dtype, (T.NumericType, *TEMPORAL_TYPES)) else group_name(value, dtype)
+    return (
+        value if isinstance(dtype, (T.NumericType, *TEMPORAL_TYPES)) else group_name(value, dtype)
+    )
 
 
 def color_hex(palette_index: Column, name: Column, overrides: Mapping[str, str]) -> Column:

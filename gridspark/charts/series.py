@@ -129,7 +129,9 @@ class SeriesChart(Chart):
         by_x = self._summarise({"color": color}, {"value": series.value}).groupBy(*self._panel_keys)
         if not colors:
             return by_x.pivot("color").agg(F.max("value"))
-        lines = {name: F.when(F.col("color") == exact, F.col("value")) for name, exact in colors.items()}
+        lines = {
+            name: F.when(F.col("color") == exact, F.col("value")) for name, exact in colors.items()
+        }
         return by_x.agg(*(F.max(line).alias(name) for name, line in lines.items()))
 
     def labels(self, number: int = 0) -> DataFrame:
@@ -155,17 +157,23 @@ class SeriesChart(Chart):
         return replace(series, value=replace(series.value, field=field))
 
     def _color_key(self, series: Series) -> dict[str, Column]:
-        return {"color": group_key(*self._field(series.color.field))} if series.color_is_group else {}
+        return (
+            {"color": group_key(*self._field(series.color.field))} if series.color_is_group else {}
+        )
 
     @cached_property
     def _text_types(self) -> dict[str, str]:
         """Semantic types of just those text columns whose scale matters and was not given."""
         unaggregated = (NO_AGGREGATE, "min", "max")
-        plotted = [item.value for item in self.settings.series if item.value.aggregate in unaggregated]
+        plotted = [
+            item.value for item in self.settings.series if item.value.aggregate in unaggregated
+        ]
         undecided = {item.field for item in (self.settings.axis, *plotted) if item.scale is None}
         if None in undecided or "schema" in vars(self):
             return self.schema
-        texts = [name for name, kind in self.source.dtypes if name in undecided and kind == "string"]
+        texts = [
+            name for name, kind in self.source.dtypes if name in undecided and kind == "string"
+        ]
         return semantic_schema(self.source.select(*map(column, texts))) if texts else {}
 
     def _scale(self, encoding: Encoding) -> str:
@@ -222,7 +230,11 @@ class SeriesChart(Chart):
         return self._described(aggregate(rows, [*self._panel_keys, *keys], measures))
 
     def _points(self, series: Series, color: Mapping[str, Column]) -> DataFrame:
-        encoded = {self.settings.axis.field, series.value.field, series.color and series.color.field}
+        encoded = {
+            self.settings.axis.field,
+            series.value.field,
+            series.color and series.color.field,
+        }
         shown = {"value": self._encoded(series.value)[0], **color}
         for name in self.source.columns:
             if (name not in encoded or name in self._row_order) and name not in self._panel_keys:

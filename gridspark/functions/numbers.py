@@ -70,7 +70,9 @@ def format_double(value: Column, places: Column | int, thousands: bool = False)
     tail = _with_commas(F.when(above_tie, half_unit * 2).otherwise(fraction), places)
     whole = _exact_integer(size) + F.substring(tail, 1, 1).cast("int")
     digits = (
-        F.when(size < float(_LONG_RANGE**2), F.concat(_with_commas(whole, 0), F.substr(tail, F.lit(2))))
+        F.when(
+            size < float(_LONG_RANGE**2), F.concat(_with_commas(whole, 0), F.substr(tail, F.lit(2)))
+        )
         .when(size < float("inf"), _with_commas(size, places))
         .when(F.isnan(size), "nan")
         .when(size.isNotNull(), "inf")

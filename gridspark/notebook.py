@@ -103,10 +103,14 @@ class Notebook:
         text = self.text(query, variables)
         in_warehouse = source.kind in (DATABASE, DATABASE_TABLE)
         if in_warehouse:
-            warehouse = self._connector(source.need("database_info", "database_connector_id"), Warehouse)
+            warehouse = self._connector(
+                source.need("database_info", "database_connector_id"), Warehouse
+            )
             compute = partial(warehouse.read_query, self.spark, text, split_on)
         else:
-            compute = partial(run_sql, self.spark, text, self._frames, dialect, partial(self._file, source))
+            compute = partial(
+                run_sql, self.spark, text, self._frames, dialect, partial(self._file, source)
+            )
         frame, cache = self._cached(source, text, compute, use_cache)
         result = TableResult(TableView(frame, settings), limit, offset, cache, in_warehouse)
         if name:
@@ -131,7 +135,12 @@ class Notebook:
 
     @redacted_errors()
     def chart(
-        self, settings: Settings, datasource: Settings, interactions: Settings = None, *, use_cache: bool = True
+        self,
+        settings: Settings,
+        datasource: Settings,
+        interactions: Settings = None,
+        *,
+        use_cache: bool = True,
     ) -> Chart:
         """The data of a chart, with its status and the semantic schema of its source."""
         source = Datasource.parse(datasource)
@@ -149,7 +158,9 @@ class Notebook:
         """A single-value cell: `formatted_value`, `comparison` and `error`."""
         texts = {name: None if value is None else str(value) for name, value in variables.items()}
         cell = self.spark.range(1, numPartitions=1).select(
-            F.lit(settings if isinstance(settings, str) else json.dumps(settings)).alias("settings"),
+            F.lit(
+                settings if isinstance(settings, str) else json.dumps(settings)
+            ).alias("settings"),
             F.lit(json.dumps(texts)).alias("variables"),
         )
         result = {**kpi.evaluate_values(cell, []).first().asDict(), "comparison": None}
@@ -166,10 +177,14 @@ class Notebook:
         """Fill `{{ name }}` placeholders from `variables` and the bound frames, which give JSON."""
         known = {**self._frames, **(variables or {})}
         used = {name: known[name] for name in re.findall(PLACEHOLDER, template) if name in known}
-        frames = {name: fetch_json(value) for name, value in used.items() if isinstance(value, DataFrame)}
+        frames = {
+            name: fetch_json(value) for name, value in used.items() if isinstance(value, DataFrame)
+        }
         return render(template, used | frames)
 
-    def prompt(self, system: str, user: str, variables: Mapping[str, Any] | None = None) -> dict[str, str]:
+    def prompt(
+        self, system: str, user: str, variables: Mapping[str, Any] | None = None
+    ) -> dict[str, str]:
         """The two messages of a prompt cell."""
         return {"system": self.text(system, variables), "user": self.text(user, variables)}
 
@@ -211,9 +226,19 @@ class Notebook:
             return None
         if not chosen.get("table_name"):
             raise CellError("The save settings name no table")
-        table = self.saved_table(chosen.get("database_id"), chosen.get("schema_name"), chosen["table_name"])
+        table = self.saved_table(
+            chosen.get("database_id"), chosen.get("schema_name"), chosen["table_name"]
+        )
         create = bool(chosen.get("table_is_new"))
-        return save(frame, table, chosen.get("write_mode"), create=create, strict=strict, token=token, now=now)
+        return save(
+            frame,
+            table,
+            chosen.get("write_mode"),
+            create=create,
+            strict=strict,
+            token=token,
+            now=now,
+        )
 
     def saved_table(self, connector_id: str, schema_name: str | None, table_name: str) -> Table:
         """A table of a connected database, whether it exists or not."""
@@ -229,7 +254,11 @@ class Notebook:
         return connector
 
     def _row_order(self, source: Datasource) -> Sequence[str]:
-        return self._row_orders[source.get("dataframe_info", "df_name")] if source.kind == FRAME else ()
+        return (
+            self._row_orders[source.get("dataframe_info", "df_name")]
+            if source.kind == FRAME
+            else ()
+        )
 
     def _cached(
         self, source: Datasource, query: str, compute: Callable[[], DataFrame], use_cache: bool
@@ -247,14 +276,18 @@ class Notebook:
         if source.kind == FRAME:
             return self[source.need("dataframe_info", "df_name")]
         if source.kind == FILE:
-            return self._file(source, source.get("file_info", "file_id") or source.need("file_info", "file_name"))
+            return self._file(
+                source, source.get("file_info", "file_id") or source.need("file_info", "file_name")
+            )
         connector_id = source.need("database_info", "database_connector_id")
         schema = source.get("database_table_info", "schema_name")
         name = source.need("database_table_info", "table_name")
         if isinstance(warehouse := self.connectors.get(connector_id), Warehouse):
             catalog = source.get("database_table_info", "catalog_name") or warehouse.database
             catalog = catalog or source.get("database_info", "database_name")
-            return warehouse.read_table(self.spark, warehouse.full_name(schema, name, database=catalog))
+            return warehouse.read_table(
+                self.spark, warehouse.full_name(schema, name, database=catalog)
+            )
         return self.saved_table(connector_id, schema, name).read()
 
     def _file(
@@ -272,6 +305,8 @@ class Notebook:
         if source.get("file_info", "connector_info", "connector_type") != "s3bucket":
             address = path if "://" in path else posixpath.join(self.files, path)
             return read_file(self.spark, address, sheet, options, extension)
-        store = self._connector(source.get("file_info", "connector_info", "connector_id"), ObjectStore)
+        store = self._connector(
+            source.get("file_info", "connector_info", "connector_id"), ObjectStore
+        )
         options = {**store.reader_options(), **(options or {})}
         return read_file(self.spark, store.address(path), sheet, options, extension)

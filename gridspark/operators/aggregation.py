@@ -80,7 +80,8 @@ def _order_statistics(
     if any(isinstance(measure, Quantile) for measure in measures.values()):
         counted = with_running(counted, [*keys, _INPUT], [F.col(_VALUE)], ranks)
     values = {
-        source: F.when(F.col(_INPUT) == index, F.col(_VALUE)) for index, source in enumerate(sources)
+        source: F.when(F.col(_INPUT) == index, F.col(_VALUE))
+        for index, source in enumerate(sources)
     }
     return counted.groupBy(*groups).agg(
         *(measure.pick(values[measure.source]).alias(name) for name, measure in measures.items())

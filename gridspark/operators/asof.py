@@ -37,7 +37,9 @@ def asof_join(
     if comparison not in COMPARISONS:
         raise CellError(f"An as-of join compares times with one of {', '.join(COMPARISONS)}")
     shared, payload = [*keys, time], right.drop(*keys, time)
-    offers = right.select(*map(column, shared), F.struct(*map(column, payload.columns)).alias(_OFFER))
+    offers = right.select(
+        *map(column, shared), F.struct(*map(column, payload.columns)).alias(_OFFER)
+    )
     for key in shared:
         offers = offers.where(column(key).isNotNull())
     # The hash lets left rows with one key and one time spread over several slices.
@@ -50,5 +52,7 @@ def asof_join(
         F.col(_SPREAD),
         *(F.col(_OFFER)[field] for field in sortable_columns(payload)),
     ]
-    timeline = with_running(union_all([probes, offers]), keys, order, {name: last_known(F.col(_OFFER))})
+    timeline = with_running(
+        union_all([probes, offers]), keys, order, {name: last_known(F.col(_OFFER))}
+    )
     return timeline.where(is_probe).drop(_SPREAD, _OFFER)

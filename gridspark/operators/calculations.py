@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.functions.columns import TEMPORAL_TYPES, column, column_types, is_sortable, without_nan
+from gridspark.functions.columns import (
+    TEMPORAL_TYPES,
+    column,
+    column_types,
+    is_sortable,
+    without_nan,
+)
 from gridspark.functions.dates import as_day
 from gridspark.functions.json_text import as_text
 from gridspark.functions.numbers import format_exact, parse_scientific, to_hundredths
@@ -59,7 +65,8 @@ _STATISTICS = {
 COUNT_CALCULATIONS = {
     "Count all": lambda of: F.col(TOTAL_ROWS),
     "Count values": lambda of: of("filled"),
-    "Count unique values": lambda of: of("distinct") + (of("filled") < F.col(TOTAL_ROWS)).cast("int"),
+    "Count unique values": lambda of: of("distinct")
+    + (of("filled") < F.col(TOTAL_ROWS)).cast("int"),
     "Count empty": lambda of: F.col(TOTAL_ROWS) - of("filled"),
     "Percent empty": lambda of: _percent(F.col(TOTAL_ROWS) - of("filled")),
     "Percent not empty": lambda of: _percent(of("filled")),
@@ -108,7 +115,8 @@ class Footer:
         self.calculations = {
             calculation.id: calculation
             for calculation in calculations
-            if calculation.column in self._types and calculation.kind in [*_ALL_CALCULATIONS, "None"]
+            if calculation.column in self._types
+            and calculation.kind in [*_ALL_CALCULATIONS, "None"]
         }
         self.errors = {
             key: f"{calculation.kind} does not apply to {dtype.simpleString()}"

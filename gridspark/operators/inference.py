@@ -136,7 +136,9 @@ def date_text_columns(frame: DataFrame, row_order: Sequence[str], names: Sequenc
     ]
     if not texts:
         return set()
-    return {name for name, kind in filter_types(frame, row_order, texts).collect() if kind == "date"}
+    return {
+        name for name, kind in filter_types(frame, row_order, texts).collect() if kind == "date"
+    }
 
 
 def _text_filter_type(frame: DataFrame, name: str, row_order: Sequence[str]) -> DataFrame:

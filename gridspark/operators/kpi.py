@@ -97,7 +97,10 @@ def evaluate_comparisons(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         (kind == ABSOLUTE_CHANGE, main - other),
         (in_percent, F.try_divide(main - other, other)),
     ]
-    problems = [(other_name == F.col("name"), SAME_VARIABLE), (~_is_variable(other_name), NOT_FOUND)]
+    problems = [
+        (other_name == F.col("name"), SAME_VARIABLE),
+        (~_is_variable(other_name), NOT_FOUND),
+    ]
     fixed_texts = [
         (main.isNull() | other.isNull(), "Error"),
         (value.isNull(), F.when(in_percent, "N/A").otherwise("0")),

@@ -57,7 +57,9 @@ def frames_as_json(summaries: DataFrame, keys: Sequence[str], order_by: str) ->
     month, and not raw rows.
     """
     shown = T.StructType([field for field in summaries.schema if field.name not in keys])
-    rows = F.sort_array(F.collect_list(F.struct(column(order_by), row_as_json(shown).alias("__json"))))
+    rows = F.sort_array(
+        F.collect_list(F.struct(column(order_by), row_as_json(shown).alias("__json")))
+    )
     return summaries.groupBy(*map(column, keys)).agg(
         F.count("*").alias("row_count"),
         F.concat(F.lit("["), F.array_join(rows["__json"], ","), F.lit("]")).alias("frame_json"),
@@ -68,7 +70,9 @@ def fetch_json(frame: DataFrame, max_rows: int = VARIABLE_ROWS) -> str:
     """A small frame as one JSON array. A frame that is too long is refused rather than cut."""
     rows = frame.select(row_as_json(frame.schema)).take(max_rows + 1)
     if len(rows) > max_rows:
-        raise CellError(f"The frame has more than {max_rows:,} rows; summarise or export it instead")
+        raise CellError(
+            f"The frame has more than {max_rows:,} rows; summarise or export it instead"
+        )
     return "[" + ",".join(text for (text,) in rows) + "]"
 
 

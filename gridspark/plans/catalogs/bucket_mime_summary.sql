@@ -1,6 +1,7 @@
 SELECT connector_id,
        coalesce(content_type,
-                CASE regexp_extract(regexp_replace(lower(object_key), '\.gz$', ''), '\.([^./]*)$', 1)
+                CASE regexp_extract(regexp_replace(lower(object_key), '\.gz$', ''),
+                                    '\.([^./]*)$', 1)
                     WHEN 'csv' THEN 'text/csv'
                     WHEN 'tsv' THEN 'text/tab-separated-values'
                     WHEN 'txt' THEN 'text/plain'

@@ -9,9 +9,10 @@ SELECT connector_id, table_schema, table_name, column_name,
        CASE
            WHEN t IS NULL THEN NULL
            WHEN engine IN ('snowflake', 'bigquery') THEN CASE
-               WHEN t IN ('number', 'decimal', 'numeric', 'bignumeric', 'bigdecimal', 'int', 'int64',
-                          'integer', 'bigint', 'smallint', 'tinyint', 'byteint', 'float', 'float4',
-                          'float8', 'float64', 'double', 'double precision', 'real') THEN 'NUMBER'
+               WHEN t IN ('number', 'decimal', 'numeric', 'bignumeric', 'bigdecimal', 'int',
+                          'int64', 'integer', 'bigint', 'smallint', 'tinyint', 'byteint', 'float',
+                          'float4', 'float8', 'float64', 'double', 'double precision', 'real')
+                   THEN 'NUMBER'
                WHEN t IN ('date', 'time', 'datetime', 'timestamp', 'timestamp_ltz', 'timestamp_ntz',
                           'timestamp_tz') THEN 'DATE'
                WHEN t IN ('bool', 'boolean') THEN 'BOOLEAN'

@@ -21,7 +21,8 @@ SELECT connector_id, table_schema, table_name, column_name,
            WHEN t IN ('bigint', 'long') THEN 'bigint'
            WHEN t IN ('float', 'real', 'float4') THEN 'float'
            WHEN t IN ('double', 'float8') THEN 'double'
-           WHEN t IN ('timestamp', 'timestamp_ntz', 'timestamp_ltz', 'timestamp_tz') THEN 'timestamp'
+           WHEN t IN ('timestamp', 'timestamp_ntz', 'timestamp_ltz', 'timestamp_tz')
+               THEN 'timestamp'
            WHEN t IN ('binary', 'varbinary') THEN 'binary'
            WHEN regexp_full_match(t, 'decimal\(\d+ *, *\d+\)') THEN replace(t, ' ', '')
            WHEN t LIKE 'decimal%' OR t LIKE 'numeric%' THEN 'decimal(38,18)'

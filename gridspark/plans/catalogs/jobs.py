@@ -10,7 +10,9 @@ from gridspark.plans.inputs import load
 
 def catalog_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Databases, schemas, tables, views and columns as one tree."""
-    return tree.catalog_tree(*_tables(spark, data_dir, "connectors", "catalog_tables", "catalog_columns"))
+    return tree.catalog_tree(
+        *_tables(spark, data_dir, "connectors", "catalog_tables", "catalog_columns")
+    )
 
 
 def catalog_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def bucket_mime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_search(spark: SparkSession, data_dir: str, text: str = "report") -> DataFrame:
     """The objects, uploads and tables with `text` in their name."""
-    return search.search_nodes(text, *_tables(spark, data_dir, "bucket_objects", "uploads", "catalog_tables"))
+    return search.search_nodes(
+        text, *_tables(spark, data_dir, "bucket_objects", "uploads", "catalog_tables")
+    )
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -14,7 +14,9 @@ from gridspark.plans.inputs import load
 from gridspark.sources.requests import prepare_queries, preview_statements, resolve_objects
 
 REVIEW_SYSTEM = "You review {{ category }} entries{{ missing }}."
-REVIEW_USER = "Check {{ quantity }} x {{label}} for {{ amount }}, due {{ due_date }}. Note: {{ note }}"
+REVIEW_USER = (
+    "Check {{ quantity }} x {{label}} for {{ amount }}, due {{ due_date }}. Note: {{ note }}"
+)
 
 _RUN = ["run_id"]
 
@@ -45,7 +47,9 @@ def kpi_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
             {
                 "formatted_value": kpi.format_total(main),
                 "absolute_change": main - other,
-                "relative_change": F.try_divide((main - other).cast("double"), other.cast("double")),
+                "relative_change": F.try_divide(
+                    (main - other).cast("double"), other.cast("double")
+                ),
                 "direction": kpi.direction(main - other),
             }
         )
@@ -63,7 +67,9 @@ def prompt_rows(
 ) -> DataFrame:
     """A system and a user prompt for every entry, with its columns as variables."""
     templates = {"system_prompt": system, "user_prompt": user}
-    return with_rendered(load(spark, data_dir, "frame_rows"), templates).select("row_id", *templates)
+    return with_rendered(load(spark, data_dir, "frame_rows"), templates).select(
+        "row_id", *templates
+    )
 
 
 def canvas_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,9 @@ def redact_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_cache_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final SQL of every requested SQL cell and the key its result is cached under."""
-    return prepare_queries(_runs(spark, data_dir, ["sql"], "datasource", "query_text", "variables"), _RUN)
+    return prepare_queries(
+        _runs(spark, data_dir, ["sql"], "datasource", "query_text", "variables"), _RUN
+    )
 
 
 def source_scan_statements(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT account_id,
            coalesce(sum(amount) FILTER (month(happened_at) = 12), 0)::DECIMAL(22, 2) AS main_value,
-           coalesce(sum(amount) FILTER (month(happened_at) = 11), 0)::DECIMAL(22, 2) AS compare_value
+           coalesce(sum(amount) FILTER (month(happened_at) = 11), 0)::DECIMAL(22, 2)
+               AS compare_value
     FROM frame_rows
     WHERE account_id IS NOT NULL AND year(happened_at) = 2024 AND month(happened_at) >= 11
     GROUP BY ALL

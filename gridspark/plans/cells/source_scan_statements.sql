@@ -22,9 +22,11 @@ SELECT run_id, source_type,
            WHEN source_type = 'dataframe' THEN frame
            WHEN kind = 'bigquery' THEN schema_name || '.' || table_name
            WHEN kind = 'databricks'
-               THEN coalesce(nullif(catalog_name, ''), db) || '.' || schema_name || '.' || table_name
+               THEN coalesce(nullif(catalog_name, ''), db)
+                    || '.' || schema_name || '.' || table_name
            WHEN kind = 'clickhouse' AND coalesce(schema_name, '') = '' THEN quoted_table_name
-           WHEN kind IN ('postgres', 'clickhouse') THEN quoted_schema_name || '.' || quoted_table_name
+           WHEN kind IN ('postgres', 'clickhouse')
+               THEN quoted_schema_name || '.' || quoted_table_name
            WHEN kind IS NOT NULL
                THEN if(kind = 'snowflake', quoted_database_name, quoted_db)
                     || '.' || quoted_schema_name || '.' || quoted_table_name

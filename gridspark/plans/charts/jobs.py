@@ -22,7 +22,9 @@ _ONLY_2024 = {"filters": [{"action": KEEP, "range": ["2024-01-01", "2024-12-31"]
 def chart_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly amounts of 2024 as columns stacked by category, credits hanging below zero."""
     amounts = _series("amount", mark="stacked_column", color_by={"field": "category"})
-    chart = _chart(spark, data_dir, _vertical(_time_axis("happened_at", MONTH), amounts), _ONLY_2024)
+    chart = _chart(
+        spark, data_dir, _vertical(_time_axis("happened_at", MONTH), amounts), _ONLY_2024
+    )
     return chart.layers[0].marks.select(
         _day("month"), "color", *map(_money, ["value", "stack_start", "stack_end"]), "palette_index"
     )
@@ -49,7 +51,11 @@ def chart_cell_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_step_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of amounts that falls into each bin of width 50."""
-    histogram = {"field": "amount", "format": "percentage", "binBy": {"type": "step_size", "value": 50}}
+    histogram = {
+        "field": "amount",
+        "format": "percentage",
+        "binBy": {"type": "step_size", "value": 50},
+    }
     chart = _chart(spark, data_dir, {"chartType": "histogram", "histogramSettings": histogram})
     edges = (F.col(name).cast("bigint").alias(name) for name in ("bin_start", "bin_end"))
     return chart.bins().select(*edges, "row_count", "share")
@@ -93,7 +99,9 @@ def chart_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
         "stdev_population": "stdevp",
         "stderr": "stderr",
     }
-    settings = _vertical({"field": "account_id"}, *(_series("score", how) for how in aggregates.values()))
+    settings = _vertical(
+        {"field": "account_id"}, *(_series("score", how) for how in aggregates.values())
+    )
     return _chart(spark, data_dir, settings).side_by_side().toDF("account_id", *aggregates)
 
 
@@ -116,7 +124,9 @@ def chart_multi_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly entries and amounts as small multiples, by channel and by band of score."""
-    settings = _vertical(_time_axis("happened_at", QUARTER), _series("row_id", "count"), _series("amount"))
+    settings = _vertical(
+        _time_axis("happened_at", QUARTER), _series("row_id", "count"), _series("amount")
+    )
     settings["subplots"] = {
         "horizontal": {"field": "channel"},
         "vertical": {"field": "score", "bin": True, "bin_count": 5},
@@ -135,7 +145,9 @@ def chart_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_line_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily amounts with a column per channel, for the tooltip of a line chart."""
-    settings = _vertical(_time_axis("happened_at", DAY), _series("amount", color_by={"field": "channel"}))
+    settings = _vertical(
+        _time_axis("happened_at", DAY), _series("amount", color_by={"field": "channel"})
+    )
     columns = {"web": "web", "api": "api", "partner": "partner", "store": "store", "unnamed": ""}
     return _chart(spark, data_dir, settings).pivot(colors=columns).select(_day("day"), *columns)
 
@@ -163,9 +175,15 @@ def chart_data_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_brush_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries left by sequences of brushes on a number, a time and a text axis."""
-    by_time = {"chartType": "swapped_main", "swappedChartSettings": {"yAxis": {"field": "happened_at"}}}
+    by_time = {
+        "chartType": "swapped_main",
+        "swappedChartSettings": {"yAxis": {"field": "happened_at"}},
+    }
     charts = {
-        "number": (_vertical({"field": "score"}), [(KEEP, [20, 50]), (REMOVE, [[30, 40]]), (KEEP, [45])]),
+        "number": (
+            _vertical({"field": "score"}),
+            [(KEEP, [20, 50]), (REMOVE, [[30, 40]]), (KEEP, [45])],
+        ),
         "time": (
             by_time,
             [(KEEP, [1709294400000, 1719748800000]), (REMOVE, ["April 10, 2024", "2024-04-20"])],
@@ -221,9 +239,13 @@ def chart_scatter_overload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values per day of 2024 in two pasted columns that spell their dates in many ways."""
-    texts = load(spark, data_dir, "sheet_rows").unpivot([], ["day_text", "stamp_text"], "column_name", "text")
+    texts = load(spark, data_dir, "sheet_rows").unpivot(
+        [], ["day_text", "stamp_text"], "column_name", "text"
+    )
     times = texts.select("column_name", computed_once(parse_date_text(F.col("text"))).alias("time"))
-    settings = _vertical(_time_axis("time", DAY), *(_series("time", how) for how in ("count", "min", "max")))
+    settings = _vertical(
+        _time_axis("time", DAY), *(_series("time", how) for how in ("count", "min", "max"))
+    )
     settings["subplots"] = {"horizontal": {"field": "column_name"}}
     return build_chart(times, settings, _ONLY_2024).side_by_side().select(
         F.col("facet_column").alias("column_name"),
@@ -234,7 +256,9 @@ def chart_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _chart(spark: SparkSession, data_dir: str, settings: Settings, interactions: Settings = None) -> Chart:
+def _chart(
+    spark: SparkSession, data_dir: str, settings: Settings, interactions: Settings = None
+) -> Chart:
     return open_notebook(spark, data_dir, "frame_rows").chart(settings, ENTRIES, interactions)
 
 

@@ -24,5 +24,7 @@ def open_notebook(spark: SparkSession, data_dir: str, *tables: str, **options: A
     """A notebook in which those tables are bound as frames."""
     notebook = Notebook(spark, files=data_dir, **options)
     for table in tables:
-        notebook.bind(table, load(spark, data_dir, table), ROW_ORDER if table in _ORDERED_TABLES else ())
+        notebook.bind(
+            table, load(spark, data_dir, table), ROW_ORDER if table in _ORDERED_TABLES else ()
+        )
     return notebook

@@ -26,7 +26,9 @@ def all_jobs() -> dict[str, Job]:
         name: job
         for module in (tables, charts, sql_cells, cells, saves, uploads, catalogs, reports)
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 

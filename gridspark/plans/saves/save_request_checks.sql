@@ -12,7 +12,8 @@ matched AS (
            count(*) FILTER (list_contains(offered, column_name)) AS shared
     FROM requests
     SEMI JOIN catalog_tables USING (connector_id, table_schema, table_name)
-    LEFT JOIN (SELECT DISTINCT * FROM catalog_columns) USING (connector_id, table_schema, table_name)
+    LEFT JOIN (SELECT DISTINCT * FROM catalog_columns)
+        USING (connector_id, table_schema, table_name)
     GROUP BY request_id
 )
 SELECT request_id, context,

@@ -66,7 +66,9 @@ def sql_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     variables = {"since": "2024-03-01", "skip_tier": "free"}
     notebook = open_notebook(spark, data_dir, "frame_rows", "accounts")
-    cell = notebook.sql(ACCOUNT_TOTALS, ENTRIES, variables, settings, limit=10, name="account_totals")
+    cell = notebook.sql(
+        ACCOUNT_TOTALS, ENTRIES, variables, settings, limit=10, name="account_totals"
+    )
     return cell.page.select(
         F.col(POSITION).alias("position"),
         *cell.frame.columns,
@@ -209,7 +211,8 @@ def sql_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT user_id, ts, marker, if(marker < 0, ts + INTERVAL 24 HOURS, ts) AS placed_at,
                    if(marker = 0, happenings, 0) AS happenings,
                    if(marker = 0, purchases, 0) AS purchases
-            FROM (SELECT *, explode(if(has_error, array(0, 1, -1), array(0))) AS marker FROM moments)
+            FROM (SELECT *, explode(if(has_error, array(0, 1, -1), array(0))) AS marker
+                  FROM moments)
         ),
         followers AS (
             SELECT user_id, ts,
@@ -458,7 +461,7 @@ def sql_json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels like `amber kiln K-2041` grouped by noun and series, with the channels they came by."""
+    """Labels like `amber kiln K-2041` grouped by noun and series, with their channels."""
     query = r"""
         WITH words AS (
             SELECT channel, length(label) AS length, split(trim(label), ' ') AS word
@@ -567,7 +570,9 @@ def sql_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
 
 def sql_recursive_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's root and depth, and the accounts and amounts of its whole subtree."""
-    totals = load(spark, data_dir, "frame_rows").groupBy("account_id").agg(F.sum("amount").alias("own"))
+    totals = (
+        load(spark, data_dir, "frame_rows").groupBy("account_id").agg(F.sum("amount").alias("own"))
+    )
     accounts = (
         load(spark, data_dir, "accounts")
         .join(totals, "account_id", "left")
@@ -582,6 +587,8 @@ def sql_recursive_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run(spark: SparkSession, data_dir: str, query: str, *tables: str, **variables: Any) -> DataFrame:
+def _run(
+    spark: SparkSession, data_dir: str, query: str, *tables: str, **variables: Any
+) -> DataFrame:
     notebook = open_notebook(spark, data_dir, *tables)
     return notebook.sql(query, frame_source(tables[0]), variables, dialect=SPARK).frame

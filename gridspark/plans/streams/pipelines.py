@@ -15,10 +15,18 @@ from gridspark.plans.uploads.jobs import EXPENSE
 from gridspark.sinks.tables import FolderTable
 from gridspark.sources.uploads.records import DELIMITED
 from gridspark.streaming.runner import drain
-from gridspark.streaming.sinks import RunningTotals, UploadIngest, chart_table, filtered_save, redacted_log
+from gridspark.streaming.sinks import (
+    RunningTotals,
+    UploadIngest,
+    chart_table,
+    filtered_save,
+    redacted_log,
+)
 
 # The columns that each pipeline needs its stream to declare.
-ENTRY_COLUMNS = "channel string, amount decimal(12,2), happened_at timestamp_ntz, loaded_at timestamp_ntz"
+ENTRY_COLUMNS = (
+    "channel string, amount decimal(12,2), happened_at timestamp_ntz, loaded_at timestamp_ntz"
+)
 EVENT_COLUMNS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double"
 LOG_COLUMNS = "log_id bigint, logged_at timestamp_ntz, severity string, message string"
 UPLOAD_COLUMNS = "file_id bigint, file_path string, content binary"
@@ -31,10 +39,15 @@ def daily_channel_chart(entries: DataFrame, folder: str) -> DataFrame:
         {"field": "amount", "aggregate": "sum"},
         {"field": "is_late", "aggregate": "sum"},
     ]
-    settings = {"xAxis": {"field": "happened_at", "temporalFormat": DAY}, "yAxis": {"primary": series}}
+    settings = {
+        "xAxis": {"field": "happened_at", "temporalFormat": DAY},
+        "yAxis": {"primary": series},
+    }
     is_late = F.col("loaded_at") > F.col("happened_at") + F.expr("INTERVAL 24 HOURS")
     table = FolderTable(entries.sparkSession, f"{folder}/chart")
-    drain(chart_table(entries.withColumn("is_late", is_late), settings, table, f"{folder}/progress"))
+    drain(
+        chart_table(entries.withColumn("is_late", is_late), settings, table, f"{folder}/progress")
+    )
     marks = table.read().select(F.col("x").cast("date"), "color", "value_0", "value_1", "value_2")
     return marks.toDF("day", "color", "row_count", "value", "late_count")
 
@@ -75,8 +88,13 @@ def team_expenses(uploads: DataFrame, folder: str) -> DataFrame:
         )
 
     records, rejects, totals = (
-        FolderTable(uploads.sparkSession, f"{folder}/{name}") for name in ("records", "rejects", "totals")
+        FolderTable(uploads.sparkSession, f"{folder}/{name}")
+        for name in ("records", "rejects", "totals")
     )
     running = RunningTotals(totals, ["team", "month"], by_team_and_month)
-    drain(UploadIngest(EXPENSE, records, rejects, running, DELIMITED).writer(uploads, f"{folder}/progress"))
+    drain(
+        UploadIngest(EXPENSE, records, rejects, running, DELIMITED).writer(
+            uploads, f"{folder}/progress"
+        )
+    )
     return totals.read()

@@ -30,7 +30,9 @@ def table_cell(spark: SparkSession, data_dir: str) -> DataFrame:
             {"id": "accounts", "column": "account_id", "calculation_type": "Count unique values"},
         ],
     }
-    cell = open_notebook(spark, data_dir, "frame_rows").table(ENTRIES, settings, limit=10, offset=20)
+    cell = open_notebook(spark, data_dir, "frame_rows").table(
+        ENTRIES, settings, limit=10, offset=20
+    )
     return cell.page.select(
         F.col(POSITION).alias("position"),
         "row_id",
@@ -127,7 +129,9 @@ def style_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     view = TableView(load(spark, data_dir, "frame_rows"), {"styles": styles}, ROW_ORDER)
     matched = view.styles
-    return view.rows.select("row_id", matched["rule_id"].alias("rule_ids"), matched["color"].alias("colors"))
+    return view.rows.select(
+        "row_id", matched["rule_id"].alias("rule_ids"), matched["color"].alias("colors")
+    )
 
 
 def sort_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +153,16 @@ def calc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "percent_empty": "Percent empty",
         "percent_not_empty": "Percent not empty",
     }
-    columns = ["account_id", "category", "label", "amount", "ratio", "is_active", "due_date", "note"]
+    columns = [
+        "account_id",
+        "category",
+        "label",
+        "amount",
+        "ratio",
+        "is_active",
+        "due_date",
+        "note",
+    ]
     return _footer_by_column(load(spark, data_dir, "frame_rows"), columns, kinds)
 
 
@@ -176,17 +189,26 @@ def calc_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calc_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footer's sum, mean, median, mode and extremes, of number columns and of number text."""
-    kinds = {f"{kind.lower()}_value": kind for kind in ("Sum", "Mean", "Median", "Mode", "Min", "Max", "Range")}
-    columns = {"frame_rows": ["amount", "quantity", "score"], "sheet_rows": ["amount_text", "blank_text"]}
+    kinds = {
+        f"{kind.lower()}_value": kind
+        for kind in ("Sum", "Mean", "Median", "Mode", "Min", "Max", "Range")
+    }
+    columns = {
+        "frame_rows": ["amount", "quantity", "score"],
+        "sheet_rows": ["amount_text", "blank_text"],
+    }
     return union_all(
-        _footer_by_column(load(spark, data_dir, table), names, kinds) for table, names in columns.items()
+        _footer_by_column(load(spark, data_dir, table), names, kinds)
+        for table, names in columns.items()
     )
 
 
 def infer_filter_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which family of filter operators each column of the two frames offers."""
     return union_all(
-        filter_types(load(spark, data_dir, table), ROW_ORDER).select(F.lit(table).alias("source"), "*")
+        filter_types(load(spark, data_dir, table), ROW_ORDER).select(
+            F.lit(table).alias("source"), "*"
+        )
         for table in ("frame_rows", "sheet_rows")
     )
 
@@ -208,10 +230,14 @@ def _kept_by_each(rows: DataFrame, filters: Mapping[str, Mapping[str, Any]]) ->
         F.when(TableView(rows, {"filters": [condition]}, ROW_ORDER).row_filter, name)
         for name, condition in filters.items()
     ]
-    return rows.select(F.explode(F.array(*marks)).alias("filter_id"), "row_id").dropna(subset="filter_id")
+    return rows.select(F.explode(F.array(*marks)).alias("filter_id"), "row_id").dropna(
+        subset="filter_id"
+    )
 
 
-def _footer_by_column(rows: DataFrame, columns: Sequence[str], kinds: Mapping[str, str]) -> DataFrame:
+def _footer_by_column(
+    rows: DataFrame, columns: Sequence[str], kinds: Mapping[str, str]
+) -> DataFrame:
     """One footer with every kind of calculation on every column, laid out as a row per column."""
     calculations = [
         {"id": f"{name} {result}", "column": name, "calculation_type": kind}
@@ -220,7 +246,10 @@ def _footer_by_column(rows: DataFrame, columns: Sequence[str], kinds: Mapping[st
     ]
     results = F.col("results")
     lines = [
-        F.struct(F.lit(name).alias("column_name"), *(results[f"{name} {key}"].alias(key) for key in kinds))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            *(results[f"{name} {key}"].alias(key) for key in kinds),
+        )
         for name in columns
     ]
     footer = TableView(rows, {"calculations": calculations}).footer()

@@ -30,8 +30,8 @@ EXPENSE = (
 FILE_SUMMARY = r"""
     WITH amounts AS (
         SELECT file_id, status, record_no,
-               coalesce(amount,
-                        regexp_substr(fields['amount'], '\\A[+-]?(\\d+\\.?\\d*|\\.\\d+)\\z')::DOUBLE)
+               coalesce(amount, regexp_substr(fields['amount'],
+                                              '\\A[+-]?(\\d+\\.?\\d*|\\.\\d+)\\z')::DOUBLE)
                    AS amount
         FROM records
     )
@@ -49,7 +49,9 @@ def file_sql_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     notebook = Notebook(spark)
     notebook.bind("records", records_for_sql(files, T.StructType([EXPENSE["amount"]])))
     summary = notebook.sql(FILE_SUMMARY, frame_source("records"), dialect=SPARK).frame
-    return files.select("file_id", extension(F.col("file_path")).alias("extension")).join(summary, "file_id")
+    return files.select("file_id", extension(F.col("file_path")).alias("extension")).join(
+        summary, "file_id"
+    )
 
 
 def read_delimited_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ class MonthlyKpiCell:
     value: str
 
     def run(self, notebook: Notebook) -> DataFrame:
-        rows = with_previous_month(notebook[self.reads], self.keys, self.month, self.value, "previous")
+        rows = with_previous_month(
+            notebook[self.reads], self.keys, self.month, self.value, "previous"
+        )
         return rows.withColumn("direction", direction(column(self.value) - column("previous")))
 
 
@@ -91,7 +93,9 @@ class SaveCell:
 
     def run(self, notebook: Notebook) -> DataFrame | None:
         rows = notebook[self.reads]
-        receipt = notebook.save(rows.select(*map(column, self.columns or rows.columns)), self.settings)
+        receipt = notebook.save(
+            rows.select(*map(column, self.columns or rows.columns)), self.settings
+        )
         return receipt and receipt.preview()
 
 

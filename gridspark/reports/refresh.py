@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.charts.base import EMPTY, MAX_CELLS, OVERLOADED, SUCCESS
-from gridspark.charts.measures import AGGREGATES, QUANTILES, as_quantity, group_name, measure, preparation
+from gridspark.charts.measures import (
+    AGGREGATES,
+    QUANTILES,
+    as_quantity,
+    group_name,
+    measure,
+    preparation,
+)
 from gridspark.charts.settings import Encoding, SeriesSettings, parse_chart
 from gridspark.errors import CellError
 from gridspark.functions.columns import TEMPORAL_TYPES, column, column_types, union_all, without_nan
@@ -103,7 +110,9 @@ class ChartRefresh:
         marks = self.marks()
         count = F.count("series_no")
         status = (
-            F.when(count == 0, EMPTY).when(count * len(marks.columns) > MAX_CELLS, OVERLOADED).otherwise(SUCCESS)
+            F.when(count == 0, EMPTY)
+            .when(count * len(marks.columns) > MAX_CELLS, OVERLOADED)
+            .otherwise(SUCCESS)
         )
         everything = union_all([marks, self._cells.select("cell_id")])
         return everything.groupBy("cell_id").agg(status.alias("status"), count.alias("mark_count"))
@@ -131,7 +140,9 @@ class ChartRefresh:
         users: dict[str, set[int]] = {}
         measures, results = {}, []
         for item in series:
-            source = inputs.setdefault((preparation(item.aggregate), item.field), f"input_{len(inputs)}")
+            source = inputs.setdefault(
+                (preparation(item.aggregate), item.field), f"input_{len(inputs)}"
+            )
             users.setdefault(source, set()).add(groupings.index(item.grouping))
             results.append(name := f"{item.aggregate}_of_{source}")
             measures[name] = measure(item.aggregate, source)
@@ -143,7 +154,8 @@ class ChartRefresh:
         keys = F.inline(F.array(*(self._keys(*numbered) for numbered in enumerate(groupings))))
         grouping_no = F.col("grouping_no")
         only_where_used = {
-            source: F.when(grouping_no.isin(*numbers), F.col(source)) for source, numbers in users.items()
+            source: F.when(grouping_no.isin(*numbers), F.col(source))
+            for source, numbers in users.items()
         }
         rows = self._frame.select(*prepared, keys).withColumns(only_where_used)
         grouped = aggregate(rows, ["grouping_no", "day", "text", "color"], measures)
@@ -169,8 +181,13 @@ class ChartRefresh:
         (axis, color), nothing = grouping, F.lit(None)
         value, dtype = column(axis.field), self._types[axis.field]
         if isinstance(dtype, TEMPORAL_TYPES) and axis.time_unit:
-            value, dtype = time_bucket(as_utc_time(value, dtype), axis.time_unit), T.TimestampNTZType()
-        is_day = isinstance(dtype, TEMPORAL_TYPES) and axis.time_unit not in (None, HOUR, MINUTE, SECOND)
+            value, dtype = (
+                time_bucket(as_utc_time(value, dtype), axis.time_unit),
+                T.TimestampNTZType(),
+            )
+        is_day = (
+            isinstance(dtype, TEMPORAL_TYPES) and axis.time_unit not in (None, HOUR, MINUTE, SECOND)
+        )
         return F.struct(
             F.lit(number),
             value if is_day else nothing,

@@ -108,7 +108,7 @@ def column_type(engine: str, dtype: T.DataType) -> str:
 
 
 def column_type_of(engine: Column, frame_type: Column) -> Column:
-    """`column_type` for columns of engine names and of type names like `int32` or `decimal(9,2)`."""
+    """`column_type` for columns of engines and of type names like `int32` or `decimal(9,2)`."""
     flat = {
         f"{name} {source}": target
         for name, types in COLUMN_TYPES.items()

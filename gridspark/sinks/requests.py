@@ -49,8 +49,12 @@ def check_requests(requests: DataFrame, tables: DataFrame, columns: DataFrame) -
             "request_id",
             "context",
             "outcome",
-            F.when(verdict == "missing_columns", F.col("lacking")).otherwise(no_names).alias("missing"),
-            F.when(verdict.isin("create", *WRITE_MODES), row_count).otherwise(0).alias("rows_to_write"),
+            F.when(verdict == "missing_columns", F.col("lacking"))
+            .otherwise(no_names)
+            .alias("missing"),
+            F.when(verdict.isin("create", *WRITE_MODES), row_count)
+            .otherwise(0)
+            .alias("rows_to_write"),
         )
     )
 

@@ -66,7 +66,10 @@ def save(
         raise SaveRefused(f"Unknown write mode '{mode}'; use append or overwrite")
     target = _checked_target(frame, table, create)
     rows = align(frame, target, now)
-    if set(frame.columns).isdisjoint(target.names) or (token is not None and table.has_token(token)):
+    if (
+        set(frame.columns).isdisjoint(target.names)
+        or (token is not None and table.has_token(token))
+    ):
         return Receipt(rows, 0)
 
     if strict:
@@ -94,7 +97,9 @@ def save_clean_batches(frame: DataFrame, table: Table, batch: str) -> DataFrame:
     """
     misfit = F.col("__misfit")
     report = checkpoint(
-        frame.withColumn("__misfit", first_misfit(frame, _checked_target(frame, table, create=False)))
+        frame.withColumn(
+            "__misfit", first_misfit(frame, _checked_target(frame, table, create=False))
+        )
         .groupBy(column(batch))
         .agg(
             F.count("*").alias("source_rows"),
@@ -124,7 +129,9 @@ def upsert(frame: DataFrame, table: Table, keys: Sequence[str], version: Sequenc
     a whole, so a failed merge leaves the earlier rows.
     """
     incoming = align(frame, _checked_target(frame, table, create=False))
-    return save(latest_versions(union_all([table.read(), incoming]), keys, version), table, OVERWRITE)
+    return save(
+        latest_versions(union_all([table.read(), incoming]), keys, version), table, OVERWRITE
+    )
 
 
 def _checked_target(frame: DataFrame, table: Table, create: bool) -> T.StructType:

@@ -47,7 +47,9 @@ class ReportVariables:
 
     def unset(self, *names: str) -> None:
         dropped = [name for name in names if name not in _PROTECTED]
-        self._journal.append({key: value for key, value in self.all().items() if key not in dropped})
+        self._journal.append(
+            {key: value for key, value in self.all().items() if key not in dropped}
+        )
 
     def clear(self) -> None:
         self.unset(*self.all())

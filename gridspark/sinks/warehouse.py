@@ -65,7 +65,9 @@ class WarehouseTable:
             known = _values(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
             if self._schema_name and self._schema_name not in known:
                 statement.execute(f"CREATE SCHEMA {self._warehouse.full_name(self._schema_name)}")
-            statement.execute(f"CREATE TABLE {self.name} ({', '.join(columns)}) {engine.table_options}")
+            statement.execute(
+                f"CREATE TABLE {self.name} ({', '.join(columns)}) {engine.table_options}"
+            )
 
     def schema(self) -> T.StructType:
         as_read = self._warehouse.read_query(self._spark, f"SELECT * FROM {self.name}").schema
@@ -88,7 +90,9 @@ class WarehouseTable:
         rows = rows.select(*map(_storable, rows.schema))
         for _ in range(_STAGING_ATTEMPTS):
             staged = self._insert_into_copy(rows)
-            [[found]] = self._warehouse.fetch(self._spark, f"SELECT COUNT(*) FROM {staged.location}")
+            [[found]] = self._warehouse.fetch(
+                self._spark, f"SELECT COUNT(*) FROM {staged.location}"
+            )
             if int(found) == staged.row_count:
                 return staged
             self.discard(staged)
@@ -116,11 +120,15 @@ class WarehouseTable:
         copy = warehouse.full_name(self._schema_name, f"gridspark_stage_{uuid.uuid4().hex}")
         self._execute(warehouse.engine.empty_copy.format(copy=copy, table=self.name))
         # A shuffle, unlike the writer's own coalescing, leaves the work before it fully parallel.
-        counted = rows.repartition(warehouse.max_connections).observe(seen, F.count("*").alias("rows"))
+        counted = rows.repartition(warehouse.max_connections).observe(
+            seen, F.count("*").alias("rows")
+        )
         writer = counted.write.format("jdbc").options(**warehouse.properties)
         try:
             with warehouse.hidden_credentials():
-                writer.save(mode="append", url=warehouse.url, dbtable=copy, batchsize=self._batch_rows)
+                writer.save(
+                    mode="append", url=warehouse.url, dbtable=copy, batchsize=self._batch_rows
+                )
         except BaseException:
             self.discard(Staged(copy, 0))
             raise
@@ -137,7 +145,9 @@ class WarehouseTable:
     def _create_token_table(self) -> None:
         engine = self._warehouse.engine
         if not self._has_table(TOKEN_TABLE):
-            self._execute(f"CREATE TABLE {self._tokens} (save_key {engine.key_type}) {engine.table_options}")
+            self._execute(
+                f"CREATE TABLE {self._tokens} (save_key {engine.key_type}) {engine.table_options}"
+            )
 
     def _save_key(self, token: str) -> str:
         return hashlib.sha256(f"{self.name} {token}".encode()).hexdigest()

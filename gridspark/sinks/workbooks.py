@@ -83,7 +83,10 @@ def _cell(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         form, content = '<c t="b"><v>{}</v></c>', value.cast("int")
     elif isinstance(dtype, T.NumericType):
-        form, content = "<c><v>{}</v></c>", finite(value) if isinstance(dtype, FLOAT_TYPES) else value
+        form, content = (
+            "<c><v>{}</v></c>",
+            finite(value) if isinstance(dtype, FLOAT_TYPES) else value,
+        )
     elif isinstance(dtype, TEMPORAL_TYPES):
         style = 1 if isinstance(dtype, T.DateType) else 2
         form, content = f'<c s="{style}"><v>{{}}</v></c>', sheet_days(as_utc_time(value, dtype))
@@ -115,6 +118,10 @@ def _write_workbook(folder: str, name: str, rows: Iterable[str]) -> None:
         for part, xml in _FIXED_PARTS.items():
             book.writestr(part, xml)
         with book.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
-            for xml in chain([f"<worksheet {_MAIN}><sheetData>"], rows, ["</sheetData></worksheet>"]):
-                sheet.write(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode())
+            for xml in chain(
+                [f"<worksheet {_MAIN}><sheetData>"], rows, ["</sheetData></worksheet>"]
+            ):
+                sheet.write(
+                    _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode()
+                )
     files.move(draft, f"{base}/{name}")

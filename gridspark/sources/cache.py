@@ -61,10 +61,18 @@ class ResultCache:
         if not is_hit:
             result, part = compute(), f"results/{uuid.uuid4().hex}"
             rows = write_parquet(result, f"{self._folder}/{part}")
-            entry = {"part": part, "rows": rows, "stored_at": now, "schema": result.schema.jsonValue()}
+            entry = {
+                "part": part,
+                "rows": rows,
+                "stored_at": now,
+                "schema": result.schema.jsonValue(),
+            }
             journal.append(entry)
         reader = self._spark.read.schema(T.StructType.fromJson(entry["schema"]))
-        return reader.parquet(f"{self._folder}/{entry['part']}"), CacheInfo(key, HIT if is_hit else MISS)
+        return (
+            reader.parquet(f"{self._folder}/{entry['part']}"),
+            CacheInfo(key, HIT if is_hit else MISS),
+        )
 
     def drop(self, key: str) -> None:
         """Forget one entry."""

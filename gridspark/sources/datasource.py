@@ -66,4 +66,8 @@ def database_source(connector: str) -> dict[str, Any]:
 def table_source(connector: str, schema: str, table: str) -> dict[str, Any]:
     """The datasource of one table in a connected database."""
     info = {"schema_name": schema, "table_name": table}
-    return {**database_source(connector), "source_type": DATABASE_TABLE, "database_table_info": info}
+    return {
+        **database_source(connector),
+        "source_type": DATABASE_TABLE,
+        "database_table_info": info,
+    }

@@ -72,7 +72,9 @@ def preview_statements(
         .select(
             *keys,
             source["source_type"].alias("source_type"),
-            F.concat(F.lit("SELECT * FROM "), relation, F.lit(f" LIMIT {limit:d};")).alias("statement"),
+            F.concat(
+                F.lit("SELECT * FROM "), relation, F.lit(f" LIMIT {limit:d};")
+            ).alias("statement"),
         )
     )
 

@@ -67,7 +67,9 @@ def records_for_sql(files: DataFrame, schema: T.StructType) -> DataFrame:
 def profile_files(records: DataFrame) -> DataFrame:
     """The semantic type of every column of every readable file, from all of its values."""
     readable = records.where(F.col("problem").isNull())
-    named = readable.select("file_id", "cells", F.posexplode("header").alias("position", "column_name"))
+    named = readable.select(
+        "file_id", "cells", F.posexplode("header").alias("position", "column_name")
+    )
     values = named.withColumn("text", F.get("cells", F.col("position")))
     return profile_text(values, ["file_id", "position", "column_name"], F.col("text"))
 

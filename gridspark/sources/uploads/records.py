@@ -168,7 +168,9 @@ def _json_records(files: DataFrame) -> DataFrame:
     lists = F.when(text.rlike(r"\A\s*+\["), F.array(_json_objects(text))).otherwise(
         F.transform(lines, _json_line)
     )
-    file_problem = first_match([(F.col("is_empty"), EMPTY_FILE), (objects.isNull(), "invalid JSON")])
+    file_problem = first_match(
+        [(F.col("is_empty"), EMPTY_FILE), (objects.isNull(), "invalid JSON")]
+    )
     file_row_first = F.concat(F.array(F.lit(None)), F.coalesce(objects, F.array()))
     no_object = F.when((F.col("record_no") > 0) & fields.isNull(), "not a JSON object")
     decoded = F.try_validate_utf8(F.col("content").cast("string"))

@@ -65,7 +65,9 @@ class UnknownDelimited:
                 F.bit_and(fits).alias("all_fits"),
             )
         )
-        vote = F.when((below > 0) & top.isNotNull(), F.when(top.bitwiseAND(below) == 0, 1).otherwise(-1))
+        vote = F.when(
+            (below > 0) & top.isNotNull(), F.when(top.bitwiseAND(below) == 0, 1).otherwise(-1)
+        )
         judged = columns.groupBy(*file).agg(
             F.coalesce(F.sum(vote) >= 0, F.bool_and(top.eqNullSafe(0))).alias("has_header"),
             F.sort_array(F.collect_list(F.struct("position", below, "all_fits"))).alias("columns"),
@@ -77,9 +79,13 @@ class UnknownDelimited:
 
         def narrowest(item: Column) -> Column:
             bits = F.when(F.col("has_header"), item.below_fits).otherwise(item.all_fits)
-            return first_match([(bits.bitwiseAND(bit) > 0, dtype) for dtype, bit in _BITS.items()], "string")
+            return first_match(
+                [(bits.bitwiseAND(bit) > 0, dtype) for dtype, bit in _BITS.items()], "string"
+            )
 
-        return judged.join(self._lines.where(is_first).select("file_id", "cells"), "file_id", "left").select(
+        return judged.join(
+            self._lines.where(is_first).select("file_id", "cells"), "file_id", "left"
+        ).select(
             *file,
             "has_header",
             F.transform("columns", name).alias("column_names"),
@@ -99,7 +105,7 @@ class UnknownDelimited:
 
 
 def _fitting_types(text: Column) -> Column:
-    """The bits of the types that a cell fits; null if it is empty. `007` is a code, not a number."""
+    """The bits of the types that a cell fits; null if it is empty. `007` is no number."""
     return first_match(
         [
             (text == "", None),

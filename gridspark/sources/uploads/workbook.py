@@ -64,7 +64,9 @@ def _rows(book: ZipFile, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         number, place, row = int(element.get("r", number + 1)), 0, {}
         for cell in element.iterfind("{*}c"):
             letters = cell.get("r", "").rstrip("0123456789")
-            place = reduce(lambda total, letter: total * 26 + ord(letter) - 64, letters, 0) or place + 1
+            place = (
+                reduce(lambda total, letter: total * 26 + ord(letter) - 64, letters, 0) or place + 1
+            )
             row[place] = _cell(cell, strings, date_styles)
         element.clear()
         yield number, row

@@ -82,7 +82,9 @@ class Warehouse:
     def describe(self, spark: SparkSession, relation: str) -> list[ResultColumn]:
         """The columns of a table or aliased subquery, without reading rows."""
         with self.connection(spark) as connection:
-            empty = connection.createStatement().executeQuery(f"SELECT * FROM {relation} WHERE 1 = 0")
+            empty = connection.createStatement().executeQuery(
+                f"SELECT * FROM {relation} WHERE 1 = 0"
+            )
             about = empty.getMetaData()
             return [
                 ResultColumn(
@@ -103,7 +105,9 @@ class Warehouse:
                 statement.setString(number, parameter)
             result = statement.executeQuery()
             numbers = range(1, result.getMetaData().getColumnCount() + 1)
-            return [[result.getString(number) for number in numbers] for _ in iter(result.next, False)]
+            return [
+                [result.getString(number) for number in numbers] for _ in iter(result.next, False)
+            ]
 
     @contextmanager
     def connection(self, spark: SparkSession) -> Iterator[Any]:
@@ -136,14 +140,18 @@ class Warehouse:
         if split_on:
             options |= self._ranges(spark, relation, columns, split_on)
         if any(item.is_read_as_text for item in columns):
-            relation = f"(SELECT {', '.join(map(self._readable, columns))} FROM {relation}) readable"
+            relation = (
+                f"(SELECT {', '.join(map(self._readable, columns))} FROM {relation}) readable"
+            )
         with self.hidden_credentials():
             reader = spark.read.format("jdbc").options(**self.properties, **options)
             return reader.load(url=self.url, dbtable=relation)
 
     def _readable(self, item: ResultColumn) -> str:
         name = self.engine.quoted(item.name)
-        return f"CAST({name} AS {self.engine.text_type}) AS {name}" if item.is_read_as_text else name
+        return (
+            f"CAST({name} AS {self.engine.text_type}) AS {name}" if item.is_read_as_text else name
+        )
 
     def _ranges(
         self, spark: SparkSession, relation: str, columns: list[ResultColumn], split_on: str

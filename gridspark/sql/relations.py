@@ -20,7 +20,13 @@ from gridspark.sql.fragments import DOTTED_NAME, HIDDEN, NAME, Fragments, split_
 OpenFile = Callable[..., DataFrame]
 
 # The named arguments of the read_csv table function, and Spark's options for them.
-CSV_OPTIONS = {"delim": "sep", "sep": "sep", "header": "header", "quote": "quote", "nullstr": "nullValue"}
+CSV_OPTIONS = {
+    "delim": "sep",
+    "sep": "sep",
+    "header": "header",
+    "quote": "quote",
+    "nullstr": "nullValue",
+}
 
 RUNNING_FUNCTIONS = {
     "row_number": windows.running_count,
@@ -39,7 +45,8 @@ _RELATION = (
     rf"(?:\s+(?:AS\s+)?(?!{_JOIN_WORDS}|ON\b|USING\b)(?P<alias>{NAME})(?:\s*\({HIDDEN}\))?)?"
 )
 _ASOF = re.compile(
-    rf"(?P<left>.*?)\bASOF\s+(?P<outer>LEFT\s+(?:OUTER\s+)?)?(?:INNER\s+)?JOIN\s*(?P<right>{_RELATION})\s*"
+    r"(?P<left>.*?)\bASOF\s+(?P<outer>LEFT\s+(?:OUTER\s+)?)?(?:INNER\s+)?JOIN\s*"
+    rf"(?P<right>{_RELATION})\s*"
     rf"(?:USING\s*\((?P<using>{HIDDEN})\)|ON\b(?P<on>.*?)(?=\b(?:{_JOIN_WORDS}\s+)*JOIN\b|,|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
@@ -73,8 +80,14 @@ class Scope:
         for with_clause in reversed(self.with_clauses):
             query = f"{with_clause} ({query})"
         sql = self.parts.unfold(query)
-        views = {name: f"__view_{uuid.uuid4().hex}" for name in self.frames if name.lower() in sql.lower()}
-        named = ", ".join(f"{quote(name)} AS (SELECT * FROM {view})" for name, view in views.items())
+        views = {
+            name: f"__view_{uuid.uuid4().hex}"
+            for name in self.frames
+            if name.lower() in sql.lower()
+        }
+        named = ", ".join(
+            f"{quote(name)} AS (SELECT * FROM {view})" for name, view in views.items()
+        )
         try:
             for name, view in views.items():
                 # Dropping a view uncaches its plan; the filter makes that differ from the user's.
@@ -93,7 +106,9 @@ def bind_tables(from_clause: str, scope: Scope) -> str:
         if found["path"]:
             frame = scope.open_file(parts.string(found["path"]))
         elif found["format"]:
-            frame = _file_function(found["format"].lower(), split_list(parts[found["arguments"]]), scope)
+            frame = _file_function(
+                found["format"].lower(), split_list(parts[found["arguments"]]), scope
+            )
         else:
             frame = _running_window(split_list(parts[found["arguments"]]), scope)
         return f"{found['before']} {scope.bind(frame)}"
@@ -115,7 +130,9 @@ def bind_asof_joins(clauses: Clauses, scope: Scope) -> None:
     while join := _ASOF.match(clauses["FROM"]):
         joined, aliases = _asof_frame(join, table, " ".join(clauses.values()), scope)
         table, helpers = scope.bind(joined), joined.columns
-        unpacked = " ".join(f"JOIN LATERAL (SELECT {row}.*) {alias}" for row, alias in zip(helpers, aliases))
+        unpacked = " ".join(
+            f"JOIN LATERAL (SELECT {row}.*) {alias}" for row, alias in zip(helpers, aliases)
+        )
         clauses["FROM"] = scope.parts.fold(f"{table} {unpacked} {join.string[join.end():]}")
 
     def without_helpers(star: re.Match) -> str:
@@ -127,7 +144,9 @@ def bind_asof_joins(clauses: Clauses, scope: Scope) -> None:
         clauses["SELECT"] = scope.parts.fold(re.sub(bare_star, without_helpers, clauses["SELECT"]))
 
 
-def pivot(source: DataFrame, on: str, using: str | None, group_by: str | None, scope: Scope) -> DataFrame:
+def pivot(
+    source: DataFrame, on: str, using: str | None, group_by: str | None, scope: Scope
+) -> DataFrame:
     """`PIVOT source ON column [IN (...)] [USING aggregates] [GROUP BY columns]`."""
     parts = scope.parts
     key, listed = re.fullmatch(rf"(?is)(.*?)(?:\s+IN\s*\(({HIDDEN})\))?\s*", on).groups()
@@ -139,7 +158,9 @@ def pivot(source: DataFrame, on: str, using: str | None, group_by: str | None, s
         groups = [name for name in source.columns if name.lower() not in map("".join, used)]
 
     labelled = source.withColumn("__label", F.expr(parts.unfold(key)).cast("string"))
-    labels = [parts.string(item) for item in split_list(parts[listed])] if listed else _labels(labelled)
+    labels = (
+        [parts.string(item) for item in split_list(parts[listed])] if listed else _labels(labelled)
+    )
     cells = []
     for label in labels:
         for measure in measures:
@@ -147,7 +168,11 @@ def pivot(source: DataFrame, on: str, using: str | None, group_by: str | None, s
             suffix = f"_{alias or how}" if alias or len(measures) > 1 else ""
             only = f"{how} FILTER (WHERE __label = {string_literal(label)})"
             cells.append(F.expr(only).alias(label + suffix))
-    return labelled.groupBy(*map(column, groups)).agg(F.lit(0).alias("__label"), *cells).drop("__label")
+    return (
+        labelled.groupBy(*map(column, groups))
+        .agg(F.lit(0).alias("__label"), *cells)
+        .drop("__label")
+    )
 
 
 def replace_columns(frame: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
@@ -178,9 +203,13 @@ def _file_function(extension: str, arguments: list[str], scope: Scope) -> DataFr
 def _running_window(arguments: list[str], scope: Scope) -> DataFrame:
     """`running_window(table, (PARTITION BY ... ORDER BY ...), sum(x) AS name, ...)`."""
     parts = scope.parts
-    calls = [re.fullmatch(rf"(?i)(\w+)\s*\(({HIDDEN})\)\s+AS\s+({NAME})", item) for item in arguments[2:]]
+    calls = [
+        re.fullmatch(rf"(?i)(\w+)\s*\(({HIDDEN})\)\s+AS\s+({NAME})", item) for item in arguments[2:]
+    ]
     layout = r"(?is)\s*(?:PARTITION\s+BY\b(.*?))?\bORDER\s+BY\b(.*)"
-    window = calls and arguments[1].startswith("(") and re.fullmatch(layout, parts[arguments[1][1:-1]])
+    window = (
+        calls and arguments[1].startswith("(") and re.fullmatch(layout, parts[arguments[1][1:-1]])
+    )
     if not window or not all(call and call[1].lower() in RUNNING_FUNCTIONS for call in calls):
         raise CellError(
             "running_window takes a table, (PARTITION BY ... ORDER BY ...) and calls like "
@@ -198,7 +227,9 @@ def _running_window(arguments: list[str], scope: Scope) -> DataFrame:
 
 
 def _sort_order(item: str) -> Column:
-    value, way, nulls = re.fullmatch(r"(?is)(.*?)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(\w+))?", item).groups()
+    value, way, nulls = re.fullmatch(
+        r"(?is)(.*?)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(\w+))?", item
+    ).groups()
     key = F.expr(value)
     if (way or "").upper() == "DESC":
         return key.desc_nulls_first() if (nulls or "").upper() == "FIRST" else key.desc()
@@ -225,7 +256,9 @@ def _asof_frame(
         shared = split_list(parts[join["using"]])
         tests = [(name, "=", name) for name in shared[:-1]] + [(shared[-1], ">=", shared[-1])]
         text = parts.unfold(statement).lower()
-        merged = [name for name in shared if parts.unfold(f"{right_alias}.{name}").lower() not in text]
+        merged = [
+            name for name in shared if parts.unfold(f"{right_alias}.{name}").lower() not in text
+        ]
         right_columns = [name for name in right_columns if name not in map(parts.name, merged)]
     else:
         tests = _asof_tests(join["on"], parts.name(right_alias), right_columns, parts)
@@ -233,10 +266,15 @@ def _asof_frame(
     if comparison == "=" or any(sign != "=" for _, sign, _ in equal):
         raise CellError("An ASOF JOIN needs exactly one inequality")
 
-    keys, rows = [f"__key_{n}" for n in range(len(tests))], [f"__row_{n}" for n in range(len(aliases))]
+    keys, rows = (
+        [f"__key_{n}" for n in range(len(tests))],
+        [f"__row_{n}" for n in range(len(aliases))],
+    )
     left = [f"{test[0]} AS {key}" for test, key in zip(tests, keys)]
     left += [f"struct({alias}.*) AS {row}" for alias, row in zip(aliases, rows)]
-    right = [f"{test[2]} AS {key}" for test, key in zip(tests, keys)] + list(map(quote, right_columns))
+    right = (
+        [f"{test[2]} AS {key}" for test, key in zip(tests, keys)] + list(map(quote, right_columns))
+    )
     joined = asof_join(
         scope.frame(f"SELECT {', '.join(left)} FROM {join['left']}"),
         scope.frame(f"SELECT {', '.join(right)} FROM {join['right']}"),
@@ -254,7 +292,9 @@ def _asof_tests(
     """The comparisons of an ON condition, each turned so that the right table is on the right."""
 
     def rightness(side: str) -> int:
-        names = [name.split(".") for name in re.findall(DOTTED_NAME, parts.unfold(side).replace("`", ""))]
+        names = [
+            name.split(".") for name in re.findall(DOTTED_NAME, parts.unfold(side).replace("`", ""))
+        ]
         if any(name[0].lower() == right_alias.lower() for name in names if len(name) > 1):
             return 2
         return any(name[0] in right_columns for name in names if len(name) == 1)

@@ -22,15 +22,18 @@ DUCKDB, SPARK = "duckdb", "spark"
 
 _FLAGS = re.IGNORECASE | re.DOTALL
 _CREATE = re.compile(
-    rf"\s*CREATE\s+(?:OR\s+REPLACE\s+)?(?:TEMP(?:ORARY)?\s+)?(TABLE|VIEW)\s+({NAME})\s+AS\b(.*)", _FLAGS
+    rf"\s*CREATE\s+(?:OR\s+REPLACE\s+)?(?:TEMP(?:ORARY)?\s+)?(TABLE|VIEW)\s+({NAME})\s+AS\b(.*)",
+    _FLAGS,
 )
 _WITH = re.compile(r"\s*WITH\b(\s+RECURSIVE\b)?", _FLAGS)
 _DEFINITION = re.compile(
-    rf"\s*({NAME}(?:\s*\({HIDDEN}\))?)\s*AS\s*(?:(MATERIALIZED)|NOT\s+MATERIALIZED)?\s*\(({HIDDEN})\)\s*,?",
+    rf"\s*({NAME}(?:\s*\({HIDDEN}\))?)\s*AS\s*"
+    rf"(?:(MATERIALIZED)|NOT\s+MATERIALIZED)?\s*\(({HIDDEN})\)\s*,?",
     _FLAGS,
 )
 _SET_OPERATOR = re.compile(
-    r"(?<![*\s])\s*\b((?:UNION|INTERSECT|EXCEPT)(?:\s+(?:ALL|DISTINCT))?(?:\s+BY\s+NAME)?)\b", _FLAGS
+    r"(?<![*\s])\s*\b((?:UNION|INTERSECT|EXCEPT)(?:\s+(?:ALL|DISTINCT))?(?:\s+BY\s+NAME)?)\b",
+    _FLAGS,
 )
 _TAIL = re.compile(r"(.*?)((?:\b(?:ORDER\s+BY|LIMIT|OFFSET)\s.*)?)", _FLAGS)
 _PIVOT = re.compile(r"\s*PIVOT\b(.*?)\bON\b(.*?)(?:\bUSING\b(.*?))?(?:\bGROUP\s+BY\b(.*))?", _FLAGS)

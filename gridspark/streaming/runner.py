@@ -13,7 +13,11 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that appear in `folder` as a stream of the declared columns."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 def for_each_batch(

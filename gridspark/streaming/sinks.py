@@ -24,7 +24,9 @@ from gridspark.sources.uploads.records import FORMATS, read_records, set_aside
 from gridspark.streaming.runner import for_each_batch
 
 
-def chart_table(stream: DataFrame, settings: Settings, table: Table, progress_folder: str) -> DataStreamWriter:
+def chart_table(
+    stream: DataFrame, settings: Settings, table: Table, progress_folder: str
+) -> DataStreamWriter:
     """Keep `table` at the chart's series, side by side, over all rows so far.
 
     There is no watermark, because a row belongs to its own bucket however late it is. The state
@@ -42,15 +44,21 @@ def chart_table(stream: DataFrame, settings: Settings, table: Table, progress_fo
     return for_each_batch(marks, progress_folder, replace_marks).outputMode("complete")
 
 
-def filtered_save(stream: DataFrame, settings: Settings, table: Table, progress_folder: str) -> DataStreamWriter:
+def filtered_save(
+    stream: DataFrame, settings: Settings, table: Table, progress_folder: str
+) -> DataStreamWriter:
     """Append the rows that pass a table cell's filters to `table`, aligned and exactly once."""
     view = TableView(stream, settings, promote_dates=False)
     if view.unique_columns:
         raise CellError("A unique filter needs all rows, so it cannot apply to a stream")
-    return for_each_batch(view.rows, progress_folder, lambda batch, token: save(batch, table, token=token))
+    return for_each_batch(
+        view.rows, progress_folder, lambda batch, token: save(batch, table, token=token)
+    )
 
 
-def redacted_log(stream: DataFrame, key: str, text: str, folder: str, progress_folder: str) -> DataStreamWriter:
+def redacted_log(
+    stream: DataFrame, key: str, text: str, folder: str, progress_folder: str
+) -> DataStreamWriter:
     """Append each `key` once to a Parquet folder, with `redacted` in place of the column `text`.
 
     Secrets are removed before the shuffle, so they reach neither the state nor the output. A copy
@@ -73,7 +81,9 @@ class RunningTotals:
         totals = self.summarise(rows)
         if self.table.exists():
             sums = [F.sum(column(name)).alias(name) for name in totals.drop(*self.keys).columns]
-            totals = totals.unionByName(self.table.read()).groupBy(*map(column, self.keys)).agg(*sums)
+            totals = (
+                totals.unionByName(self.table.read()).groupBy(*map(column, self.keys)).agg(*sums)
+            )
         save(totals, self.table, OVERWRITE, create=True, token=token)
 
 

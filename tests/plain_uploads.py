@@ -45,11 +45,12 @@ def workbook_bytes(sheets: dict[str, str], strings: str = "") -> bytes:
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     listed = "".join(f'<sheet name="{name}" r:id="link{name}"/>' for name in sheets)
     targets = "".join(f'<Relationship Id="link{name}" Target="/xl/{name}.xml"/>' for name in sheets)
+    styles = '<xf/><xf numFmtId="14"/>'
     parts = {
         "xl/workbook.xml": f"<workbook {main} {links}><sheets>{listed}</sheets></workbook>",
         "xl/_rels/workbook.xml.rels": f"<Relationships>{targets}</Relationships>",
         "xl/sharedStrings.xml": f"<sst {main}>{strings}</sst>",
-        "xl/styles.xml": f'<styleSheet {main}><cellXfs><xf/><xf numFmtId="14"/></cellXfs></styleSheet>',
+        "xl/styles.xml": f"<styleSheet {main}><cellXfs>{styles}</cellXfs></styleSheet>",
     }
     for name, rows in sheets.items():
         parts[f"xl/{name}.xml"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
@@ -78,7 +79,9 @@ def _only(value, *kinds):
 def _delimited(upload):
     header, records, _ = delimited_table(upload)
     for number, record in enumerate(records, 1):
-        key, day, team, amount, approved, memo = (dict(zip(header, record)).get(name, "") for name in FIELDS)
+        key, day, team, amount, approved, memo = (
+            dict(zip(header, record)).get(name, "") for name in FIELDS
+        )
         yield (
             number,
             int(key) if re.fullmatch(r"-?\d+", key) else None,
@@ -92,14 +95,20 @@ def _delimited(upload):
 
 def _json(upload):
     text = upload["content"].decode().strip()
-    objects = json.loads(text) if text[0] == "[" else map(json.loads, filter(str.strip, text.split("\n")))
+    objects = (
+        json.loads(text) if text[0] == "[" else map(json.loads, filter(str.strip, text.split("\n")))
+    )
     for number, item in enumerate(objects, 1):
         key, day, team, amount, approved, memo = map(item.get, FIELDS)
-        yield number, _only(key, int), _day(day), team, _only(amount, float, int), _only(approved, bool), memo
+        yield number, _only(key, int), _day(day), team, _only(
+            amount, float, int
+        ), _only(approved, bool), memo
 
 
 def _parquet(upload):
-    for number, item in enumerate(pq.ParquetFile(io.BytesIO(upload["content"])).read().to_pylist(), 1):
+    for number, item in enumerate(
+        pq.ParquetFile(io.BytesIO(upload["content"])).read().to_pylist(), 1
+    ):
         key, day, team, amount, approved, memo = map(item.get, FIELDS)
         yield number, key, day, team, None if amount is None else float(amount), approved, memo
 
@@ -122,7 +131,10 @@ def _workbook(upload):
 
     sheet, header = parts["xl/" + targets[links[upload["sheet_name"]]]], {}
     for number, row in re.findall(r'(?s)<row r="(\d+)">(.*?)</row>', sheet):
-        cells = {letters: value(*rest) for letters, *rest in re.findall(r'(?s)<c r="(\D+)\d+"(.*?)>(.*?)</c>', row)}
+        cells = {
+            letters: value(*rest)
+            for letters, *rest in re.findall(r'(?s)<c r="(\D+)\d+"(.*?)>(.*?)</c>', row)
+        }
         if number == "1":
             header = {name: letters for letters, name in cells.items()}
             continue

@@ -21,7 +21,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table in the folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+        connection.read_parquet(
+            f"{path}/*.parquet" if path.is_dir() else str(path)
+        ).create_view(path.stem)
     return connection
 
 
@@ -67,7 +69,10 @@ def _plain(value: Any) -> Any:
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
     """Exact values first, so that the noise in floats cannot reorder rows."""
     exact = [str(value) for value in row if not isinstance(value, (float, Decimal))]
-    return exact, [f"{float(value) + 0.0:.6g}" for value in row if isinstance(value, (float, Decimal))]
+    return (
+        exact,
+        [f"{float(value) + 0.0:.6g}" for value in row if isinstance(value, (float, Decimal))],
+    )
 
 
 def _same(one: Any, other: Any) -> bool:

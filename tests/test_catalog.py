@@ -20,13 +20,31 @@ def test_nodes_with_one_path_have_different_ids(spark):
     tables = [("pg", "a/b", "c"), ("pg", "a", "b/c"), ("pg", "pg_toast", "t"), ("my", "s", "t")]
     bare = [("pg", "only bare", "t"), ("bq", "s", "bare")]
     tree = catalog_tree(
-        spark.createDataFrame(connectors, "connector_id string, engine string, database_name string"),
-        spark.createDataFrame((tables + bare) * 2, TABLE_KEY).selectExpr("*", "'View' AS table_type", "'' AS description"),
-        spark.createDataFrame(tables * 2, TABLE_KEY).selectExpr("*", "'id' AS column_name", "'' AS data_type", "'' AS description"),
+        spark.createDataFrame(
+            connectors, "connector_id string, engine string, database_name string"
+        ),
+        spark.createDataFrame((tables + bare) * 2, TABLE_KEY).selectExpr(
+            "*", "'View' AS table_type", "'' AS description"
+        ),
+        spark.createDataFrame(tables * 2, TABLE_KEY).selectExpr(
+            "*", "'id' AS column_name", "'' AS data_type", "'' AS description"
+        ),
     ).collect()
-    assert sorted(node.path for node in tree) == ["", "/a", "/a/b", *["/a/b/c"] * 2, *["/a/b/c/id"] * 2, "p", "p/s", "p/s/bare"]
+    assert sorted(node.path for node in tree) == [
+        "",
+        "/a",
+        "/a/b",
+        *["/a/b/c"] * 2,
+        *["/a/b/c/id"] * 2,
+        "p",
+        "p/s",
+        "p/s/bare",
+    ]
     paths = {node.node_id: node.path for node in tree}
-    assert len(paths) == len(tree) and all(paths.get(node.parent_id) == node.parent_path for node in tree)
+    assert (
+        len(paths) == len(tree)
+        and all(paths.get(node.parent_id) == node.parent_path for node in tree)
+    )
 
 
 @pytest.mark.parametrize(
@@ -61,26 +79,50 @@ def test_type_names(spark, label, cases):
 
 def test_bucket_keys_become_a_tree(spark):
     store = uuid.uuid4()
-    keys = {"b/lake/": 0, "b/lake/x//y.csv": 1, "b/lake/x/y.csv": 2, "b/lake/x": 3, "b/lake/empty/": 0, "stray": 4}
+    keys = {
+        "b/lake/": 0,
+        "b/lake/x//y.csv": 1,
+        "b/lake/x/y.csv": 2,
+        "b/lake/x": 3,
+        "b/lake/empty/": 0,
+        "stray": 4,
+    }
     objects = spark.createDataFrame(
         [(str(store), key, size, None) for key, size in keys.items()],
         "connector_id string, object_key string, size_bytes long, modified_at timestamp_ntz",
     )
-    stores = spark.createDataFrame([(str(store), "b", "lake//")], "connector_id string, bucket_name string, path_prefix string")
-    expected = [("x", "directory", None, None), ("x", "file", 3, None), ("empty", "directory", None, None)]
+    stores = spark.createDataFrame(
+        [(str(store), "b", "lake//")], "connector_id string, bucket_name string, path_prefix string"
+    )
+    expected = [
+        ("x", "directory", None, None),
+        ("x", "file", 3, None),
+        ("empty", "directory", None, None),
+    ]
     expected += [("x/y.csv", "file", 2, str(uuid.uuid5(store, "x"))), ("stray", "file", 4, None)]
-    assert_rows(bucket_tree(objects, stores).select("path", "node_type", "size_bytes", "parent_id"), expected)
+    assert_rows(
+        bucket_tree(objects, stores).select("path", "node_type", "size_bytes", "parent_id"),
+        expected,
+    )
 
 
 def test_listing_shows_everything_down_to_its_depth(spark, tmp_path):
     root = tmp_path / "100% größe"
-    for name in ("empty folder", "a/b/c/d", *(f"wide/{number}" for number in range(folders.FOLLOWED_DIRECTORIES + 20))):
+    for name in (
+        "empty folder",
+        "a/b/c/d",
+        *(f"wide/{number}" for number in range(folders.FOLLOWED_DIRECTORIES + 20)),
+    ):
         (root / name).mkdir(parents=True)
     for folder in (root, root / "a/b/c", *(root / "wide").iterdir()):
         (folder / "_zero.csv").touch()
     listed = folders.list_folder(spark, str(root), max_depth=2)
     expected = [
-        (f"/{path.relative_to(root)}", 0 if path.is_file() else None, "text/csv" if path.is_file() else None)
+        (
+            f"/{path.relative_to(root)}",
+            0 if path.is_file() else None,
+            "text/csv" if path.is_file() else None,
+        )
         for path in root.rglob("*")
         if len(path.relative_to(root).parts) <= 3
     ]
@@ -97,11 +139,22 @@ def test_listing_needs_a_directory(spark, tmp_path, name):
 
 @pytest.fixture
 def search(spark):
-    keys = ["b/k (1).csv", "b/k (1).csv", "b/K (2).csv", "b/\u212a (3).csv", "b/k (folder)/", "b/k (folder)/other"]
-    objects = spark.createDataFrame([("s", key) for key in keys], "connector_id string, object_key string")
+    keys = [
+        "b/k (1).csv",
+        "b/k (1).csv",
+        "b/K (2).csv",
+        "b/\u212a (3).csv",
+        "b/k (folder)/",
+        "b/k (folder)/other",
+    ]
+    objects = spark.createDataFrame(
+        [("s", key) for key in keys], "connector_id string, object_key string"
+    )
     uploads = spark.createDataFrame([("a/b/c/k (/k (deep).csv",)], "file_path string")
     tables = spark.createDataFrame([("w", "k (", "t"), ("w", "s", "bank (old)")], TABLE_KEY)
-    return lambda text, **options: sorted(values(search_nodes(text, objects, uploads, tables, **options), "path"))
+    return lambda text, **options: sorted(
+        values(search_nodes(text, objects, uploads, tables, **options), "path")
+    )
 
 
 def test_search_matches_own_names_literally(search):

@@ -16,13 +16,24 @@ from gridspark.charts.interactions import apply_interactions
 
 
 def vertical(axis, *series):
-    return {"chartType": "main", "chartSettings": {"xAxis": axis, "yAxis": {"primary": list(series)}}}
+    return {
+        "chartType": "main",
+        "chartSettings": {"xAxis": axis, "yAxis": {"primary": list(series)}},
+    }
 
 
 @pytest.fixture
 def sales(spark):
-    rows = [("a", "red", 3.0), ("a", "blue", -2.0), ("a", None, 1.0), ("a", "", NAN), ("a", "green", -4.0)]
-    return spark.createDataFrame([*rows, ("b", "red", None), (None, "red", 9.0)], "shop string, hue string, gain double")
+    rows = [
+        ("a", "red", 3.0),
+        ("a", "blue", -2.0),
+        ("a", None, 1.0),
+        ("a", "", NAN),
+        ("a", "green", -4.0),
+    ]
+    return spark.createDataFrame(
+        [*rows, ("b", "red", None), (None, "red", 9.0)], "shop string, hue string, gain double"
+    )
 
 
 @pytest.mark.parametrize(
@@ -70,19 +81,34 @@ def test_stacks_diverge_from_zero(sales):
 
 
 def test_full_stacks_share_out_absolute_values(sales):
-    series = {"field": "gain", "mark": "full_stacked_column", "color_by": {"field": "hue", "sort": "descending"}}
+    series = {
+        "field": "gain",
+        "mark": "full_stacked_column",
+        "color_by": {"field": "hue", "sort": "descending"},
+    }
     [layer] = build_chart(sales, vertical({"field": "shop"}, series)).layers
-    ends = [("a", "red", 0.3), ("a", "green", 0.7), ("a", "blue", 0.9), ("a", "Unnamed", 1.0), ("b", "red", None)]
+    ends = [
+        ("a", "red", 0.3),
+        ("a", "green", 0.7),
+        ("a", "blue", 0.9),
+        ("a", "Unnamed", 1.0),
+        ("b", "red", None),
+    ]
     assert_rows(layer.drawn().select("x", "color", "stack_end"), ends, ordered=True)
 
 
 def test_response_has_status_schema_and_default_measure(spark, notebook):
     rows = [(1, "3 Mar 2024", "1_0"), (2, "2024-03-04", "2.5")]
     notebook.bind("pasted", spark.createDataFrame(rows, "id int, day string, cost string"), ["id"])
-    response = notebook.chart(json.dumps(vertical({"field": "day"})), frame_source("pasted")).response()
+    response = notebook.chart(
+        json.dumps(vertical({"field": "day"})), frame_source("pasted")
+    ).response()
     assert response["status"] == "SUCCESS"
     assert response["schema"] == {"id": "NUMBER", "day": "DATE", "cost": "NUMBER"}
-    assert [(mark["x_label"], mark["value"]) for mark in response["layers"][0]] == [("Mar 03, 2024", 10), ("Mar 04, 2024", 2.5)]
+    assert [(mark["x_label"], mark["value"]) for mark in response["layers"][0]] == [
+        ("Mar 03, 2024", 10),
+        ("Mar 04, 2024", 2.5),
+    ]
 
 
 def test_an_overloaded_chart_keeps_all_marks_and_draws_the_first(spark, monkeypatch):
@@ -94,7 +120,9 @@ def test_an_overloaded_chart_keeps_all_marks_and_draws_the_first(spark, monkeypa
 
 
 def test_pivot_finds_its_columns(sales):
-    chart = build_chart(sales, vertical({"field": "shop"}, {"field": "gain", "color_by": {"field": "hue"}}))
+    chart = build_chart(
+        sales, vertical({"field": "shop"}, {"field": "gain", "color_by": {"field": "hue"}})
+    )
     assert chart.pivot().columns == ["x", "Unnamed", "blue", "green", "red"]
     assert_rows(chart.pivot(), [("a", 1.0, -2.0, -4.0, 3.0), ("b", None, None, None, 0.0)])
 
@@ -102,12 +130,16 @@ def test_pivot_finds_its_columns(sales):
 def test_total_label_of_a_mean_is_the_mean_of_all_rows(sales):
     series = {"field": "gain", "aggregate": "mean", "color_by": {"field": "hue"}}
     labels = build_chart(sales, vertical({"field": "shop"}, series)).labels()
-    assert_rows(labels.where("label_mode = 'total'").select("x", "label"), [("a", "-0.5"), ("b", None)])
+    assert_rows(
+        labels.where("label_mode = 'total'").select("x", "label"), [("a", "-0.5"), ("b", None)]
+    )
 
 
 def test_later_series_take_later_colors_unless_the_user_chose_one(sales):
     settings = vertical({"field": "gain"}, *({"field": "gain", "mark": "line"} for _ in range(3)))
-    settings["styleSettings"] = {"markSettings": {"line layer 3": {"color": {"hex": {"default": "#000000"}}}}}
+    settings["styleSettings"] = {
+        "markSettings": {"line layer 3": {"color": {"hex": {"default": "#000000"}}}}
+    }
     colors = [layer.marks.first().color_hex for layer in build_chart(sales, settings).layers]
     assert colors == ["#713E5A", "#D57A66", "#000000"]
 
@@ -130,13 +162,18 @@ def test_bin_widths(low, high, most, step, first, count):
 @pytest.mark.parametrize("format_name", ["percent", "percentage"])
 def test_values_on_an_edge_start_their_bin_except_the_last(spark, format_name):
     frame = spark.createDataFrame([(x,) for x in (0.1, 0.3, 0.6, 0.7, NAN, INF, None)], "x double")
-    chart = build_chart(frame, {"chartType": "histogram", "histogramSettings": {"field": "x", "format": format_name}})
+    chart = build_chart(
+        frame,
+        {"chartType": "histogram", "histogramSettings": {"field": "x", "format": format_name}},
+    )
     expected = [("[0.1, 0.2)", 0.25), ("[0.3, 0.4)", 0.25), ("[0.6, 0.7)", 0.5)]
     assert_rows(chart.layers[0].drawn().select("bin_label", "share"), expected, ordered=True)
 
 
 def test_histogram_without_values_has_no_bins(sales):
-    chart = build_chart(sales.limit(0), {"chartType": "histogram", "histogramSettings": {"field": "gain"}})
+    chart = build_chart(
+        sales.limit(0), {"chartType": "histogram", "histogramSettings": {"field": "gain"}}
+    )
     assert chart.bins().isEmpty()
 
 
@@ -144,7 +181,10 @@ def test_pie_of_values_that_cancel_has_no_angles(spark):
     frame = spark.createDataFrame([("a", 1), ("b", -1), ("b", None)], "name string, size int")
     pie = {"color_by": {"field": "name"}, "size_by": {"field": "size"}}
     [layer] = build_chart(frame, {"chartType": "pie", "pieSettings": pie}).layers
-    assert_rows(layer.marks.select("slice", "count_share", "end_angle"), [("a", 1 / 3, None), ("b", 2 / 3, None)])
+    assert_rows(
+        layer.marks.select("slice", "count_share", "end_angle"),
+        [("a", 1 / 3, None), ("b", 2 / 3, None)],
+    )
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -164,7 +204,13 @@ def test_clicks_and_brushes_act_like_edits_of_a_list(spark, at_scale, seed):
 
 
 def test_senseless_brushes_do_nothing(spark):
-    frame = spark.createDataFrame([(datetime(2024, 1, 1),), (None,)], "at timestamp_ntz").withColumn("n", F.lit(1))
-    brushes = [{"action": "keep", "range": points} for points in ([], [1], ["soon", "later"], [None, 2], 7)]
+    frame = spark.createDataFrame(
+        [(datetime(2024, 1, 1),), (None,)], "at timestamp_ntz"
+    ).withColumn("n", F.lit(1))
+    brushes = [
+        {"action": "keep", "range": points} for points in ([], [1], ["soon", "later"], [None, 2], 7)
+    ]
     brushes.append({"action": "zoom", "range": [5, 6]})
-    assert [apply_interactions(frame, axis, {"filters": brushes}).count() for axis in ("at", "n")] == [2, 2]
+    assert [
+        apply_interactions(frame, axis, {"filters": brushes}).count() for axis in ("at", "n")
+    ] == [2, 2]

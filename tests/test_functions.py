@@ -28,8 +28,35 @@ def apply(spark):
 
 
 def test_number_text_is_what_python_accepts(apply):
-    texts = ["1_000", " 5 ", "\t7.", ".5", "1e3", "1E-2", "+nan", "-Infinity", "INF", "1e999", "1_0.0_1e1_0"]
-    texts += ["", " ", ".", "12d", "1f", "0x10", "1,204.50", "1__0", "_1", "1_", "1 0", "e3", "--1", "1e"]
+    texts = [
+        "1_000",
+        " 5 ",
+        "\t7.",
+        ".5",
+        "1e3",
+        "1E-2",
+        "+nan",
+        "-Infinity",
+        "INF",
+        "1e999",
+        "1_0.0_1e1_0",
+    ]
+    texts += [
+        "",
+        " ",
+        ".",
+        "12d",
+        "1f",
+        "0x10",
+        "1,204.50",
+        "1__0",
+        "_1",
+        "1_",
+        "1 0",
+        "e3",
+        "--1",
+        "1e",
+    ]
 
     def expected(text):
         try:
@@ -47,15 +74,22 @@ def test_integers_must_fit(apply):
 
 def test_doubles_print_by_their_exact_value(spark):
     chance = random.Random(1)
-    cases = [(value, 2) for value in (0.125, 2.675, -0.0, -0.001, 999.999, 1e23, 2.0**70, INF, -INF, NAN)]
+    cases = [
+        (value, 2) for value in (0.125, 2.675, -0.0, -0.001, 999.999, 1e23, 2.0**70, INF, -INF, NAN)
+    ]
     cases += [(1234567890123456.75, 2), (2.5, 0), (3.5, 0), (0.1, 15)]
     cases += [(float(f"5e-{places + 1}"), places) for places in range(16)]
     for _ in range(3000):
         places = chance.randrange(7)
         near_tie = (chance.randrange(10 ** chance.randrange(1, 13)) + 0.5) / 10**places
-        cases += [(near_tie, places), (chance.uniform(-1, 1) * 10 ** chance.randrange(-4, 30), places)]
+        cases += [
+            (near_tie, places),
+            (chance.uniform(-1, 1) * 10 ** chance.randrange(-4, 30), places),
+        ]
     frame = spark.createDataFrame(cases, "value double, places int")
-    printed = values(frame.select(numbers.format_double(F.col("value"), F.col("places"), thousands=True)))
+    printed = values(
+        frame.select(numbers.format_double(F.col("value"), F.col("places"), thousands=True))
+    )
     assert printed == [f"{value:,.{places}f}" for value, places in cases]
 
 
@@ -66,12 +100,41 @@ def test_hundredths_follow_the_binary_value(apply):
 
 
 def test_date_text_is_what_strptime_accepts(apply):
-    texts = [datetime(2024, 3, 25, 13, 7, 9, 250000, UTC).strftime(form) for form in dates.DATE_FORMS]
-    texts += ["2024-3-5", "6/7/2024", "31/7/2024 1:2:3", "MAY 5, 2024", "5 mAy 2024", "2024-03-10 02:30:00"]
+    texts = [
+        datetime(2024, 3, 25, 13, 7, 9, 250000, UTC).strftime(form) for form in dates.DATE_FORMS
+    ]
+    texts += [
+        "2024-3-5",
+        "6/7/2024",
+        "31/7/2024 1:2:3",
+        "MAY 5, 2024",
+        "5 mAy 2024",
+        "2024-03-10 02:30:00",
+    ]
     texts += ["2024-01-01T00:10:00.5+05:30", "2024-12-31T23:10:00.5-0330", "2024-06-01T10:00:00.5Z"]
-    texts += ["2023-02-29", "31/04/2024", "13/13/2024", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "soon"]
-    texts += [" 2024-01-01", "2024-01-01\n", "24-01-01", "Mar 05, 2024", "05 March 2024", "0000-01-01", ""]
-    texts += ["2024-01-01T10:00:00", "2024-01-01T10:00:00Z", "2024/01/01 10:00:00.5", "Maybe 05, 2024"]
+    texts += [
+        "2023-02-29",
+        "31/04/2024",
+        "13/13/2024",
+        "2024-01-01 24:00:00",
+        "2024-01-01 10:00:60",
+        "soon",
+    ]
+    texts += [
+        " 2024-01-01",
+        "2024-01-01\n",
+        "24-01-01",
+        "Mar 05, 2024",
+        "05 March 2024",
+        "0000-01-01",
+        "",
+    ]
+    texts += [
+        "2024-01-01T10:00:00",
+        "2024-01-01T10:00:00Z",
+        "2024/01/01 10:00:00.5",
+        "Maybe 05, 2024",
+    ]
 
     def expected(text):
         for form in dates.DATE_FORMS:
@@ -107,20 +170,45 @@ def test_buckets_at_new_year_in_a_skipped_hour_and_before_1970(apply, unit, mome
 
 
 def test_day_values_in_settings():
-    assert dates.parse_day_value("31/07/2024") == dates.parse_day_value("2024-07-31T23:00:00") == date(2024, 7, 31)
-    assert [dates.parse_day_value(value) for value in (None, "", "20240731", "2024-02-30")] == [None] * 4
+    assert (
+        dates.parse_day_value("31/07/2024")
+        == dates.parse_day_value("2024-07-31T23:00:00")
+        == date(2024, 7, 31)
+    )
+    assert (
+        [dates.parse_day_value(value) for value in (None, "", "20240731", "2024-02-30")]
+        == [None] * 4
+    )
 
 
 def test_only_one_whole_json_object_parses(apply):
-    broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', "{'a':1}", '{"a":NaN}', '{"a":']
+    broken = [
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1},{"a":2}',
+        '{"a":1}]}',
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":',
+    ]
     other_values = ['[{"a":1}]', "null", '"text"', "", None]
     assert apply(json_text.parse_object, broken + other_values) == [None] * 12
-    assert apply(json_text.parse_object, [" {} ", '{"a":null,"b":{"c":1}}']) == [{}, {"a": None, "b": '{"c":1}'}]
+    assert apply(json_text.parse_object, [" {} ", '{"a":null,"b":{"c":1}}']) == [
+        {},
+        {"a": None, "b": '{"c":1}'},
+    ]
 
 
 def test_rows_become_valid_json_at_every_level(spark):
-    row = [NAN, 1.5], (Decimal("1E-9"), b"\xff" * 60), {date(2024, 1, 2): INF}, datetime(2024, 1, 2, tzinfo=UTC)
-    schema = "`a.b` array<double>, s struct<d decimal(12,10), b binary>, m map<date,double>, t timestamp"
+    row = (
+        [NAN, 1.5],
+        (Decimal("1E-9"), b"\xff" * 60),
+        {date(2024, 1, 2): INF},
+        datetime(2024, 1, 2, tzinfo=UTC),
+    )
+    schema = (
+        "`a.b` array<double>, s struct<d decimal(12,10), b binary>, m map<date,double>, t timestamp"
+    )
     frame = spark.createDataFrame([row, (None,) * 4], schema)
     full, empty = map(json.loads, values(frame.select(json_text.row_as_json(frame.schema))))
     assert full == {
@@ -134,8 +222,15 @@ def test_rows_become_valid_json_at_every_level(spark):
 
 def test_the_three_ways_to_fill_a_template_agree(spark):
     template = "{{a}}{{  b }}|{{ A }}|{ a }|{{ a b }}|{{{ a }}}|{{ on }} {{ at }}"
-    variables = {"a": r"$1 \1 {{ b }}", "b": None, "on": True, "at": datetime(2024, 3, 10, 2, 30, 0, 500)}
-    frame = spark.createDataFrame([tuple(variables.values())], "a string, b string, on boolean, at timestamp_ntz")
+    variables = {
+        "a": r"$1 \1 {{ b }}",
+        "b": None,
+        "on": True,
+        "at": datetime(2024, 3, 10, 2, 30, 0, 500),
+    }
+    frame = spark.createDataFrame(
+        [tuple(variables.values())], "a string, b string, on boolean, at timestamp_ntz"
+    )
     as_json = json.dumps({name: value and str(value) for name, value in variables.items()})
     filled = frame.select(
         templates.render_row(template, frame.schema),
@@ -147,7 +242,24 @@ def test_the_three_ways_to_fill_a_template_agree(spark):
 
 def test_redaction_equals_the_backtracking_form_of_its_rules(apply):
     # All credentials here are made up for the test.
-    pieces = ["db+x2", "9", "://", "me", ":", "pw", "@", "/", " ", "\n", '"', "Token", "apiKey", "=", ",", "é"]
+    pieces = [
+        "db+x2",
+        "9",
+        "://",
+        "me",
+        ":",
+        "pw",
+        "@",
+        "/",
+        " ",
+        "\n",
+        '"',
+        "Token",
+        "apiKey",
+        "=",
+        ",",
+        "é",
+    ]
     pieces += ["-----BEGIN KEY-----", "-----end KEY-----", '": "', "x://a:b@"]
     chance = random.Random(2)
     messages = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(4000)]
@@ -179,4 +291,9 @@ def test_ids_are_version_5_uuids(apply):
 
 
 def test_extension_looks_at_the_name_only(apply):
-    assert apply(paths.extension, ["v1.2/notes", "a/B.CSV.GZ", "dot.", ".keep"]) == [None, "gz", "", "keep"]
+    assert apply(paths.extension, ["v1.2/notes", "a/B.CSV.GZ", "dot.", ".keep"]) == [
+        None,
+        "gz",
+        "",
+        "keep",
+    ]

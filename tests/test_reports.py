@@ -9,7 +9,14 @@ from support import assert_rows
 
 from gridspark import CellError, FolderDatabase, Notebook
 from gridspark.operators.text import fetch_json
-from gridspark.reports.cells import MonthlyKpiCell, SaveCell, SqlCell, TableCell, TextCell, run_report
+from gridspark.reports.cells import (
+    MonthlyKpiCell,
+    SaveCell,
+    SqlCell,
+    TableCell,
+    TextCell,
+    run_report,
+)
 from gridspark.reports.refresh import ChartRefresh, refresh_tables
 
 
@@ -22,35 +29,67 @@ from gridspark.reports.refresh import ChartRefresh, refresh_tables
         ({"valueVariable": "nothing", "format": "number"}, "None", None),
         ({"valueVariable": ""}, "", None),
         ({"valueVariable": "absent"}, "", "Variable 'absent' not found"),
-        ({"valueVariable": "word", "showComparison": True, "compareVariable": "x"}, "inf", "Comparison variable 'x' not found"),
+        (
+            {"valueVariable": "word", "showComparison": True, "compareVariable": "x"},
+            "inf",
+            "Comparison variable 'x' not found",
+        ),
         ("[]", "", "Invalid JSON configuration"),
     ],
 )
 def test_single_values(notebook, settings, shown, error):
     variables = {"big": -1234567.891, "small": 0.125, "word": "inf", "nothing": None}
-    assert notebook.kpi(settings, variables) == {"formatted_value": shown, "error": error, "comparison": None}
+    assert notebook.kpi(settings, variables) == {
+        "formatted_value": shown,
+        "error": error,
+        "comparison": None,
+    }
 
 
-@pytest.mark.parametrize("before, expected", [(-8, (-1.625, "162.5%", "up")), (0, (0.0, "N/A", "none")), ("?", (0.0, "Error", "none"))])
+@pytest.mark.parametrize(
+    "before, expected",
+    [(-8, (-1.625, "162.5%", "up")), (0, (0.0, "N/A", "none")), ("?", (0.0, "Error", "none"))],
+)
 def test_relative_change(notebook, before, expected):
-    settings = {"valueVariable": "now", "showComparison": True, "compareVariable": "before", "compareType": "compare_percent"}
-    assert tuple(notebook.kpi(settings, {"now": 5, "before": before})["comparison"].values()) == (*expected, "")
+    settings = {
+        "valueVariable": "now",
+        "showComparison": True,
+        "compareVariable": "before",
+        "compareType": "compare_percent",
+    }
+    assert tuple(
+        notebook.kpi(settings, {"now": 5, "before": before})["comparison"].values()
+    ) == (*expected, "")
 
 
 def test_frames_are_json_in_templates(spark, notebook):
     notebook.bind("ids", spark.range(2))
-    assert notebook.prompt("Be {{ tone }}.", "{{ids}}", {"tone": "brief"}) == {"system": "Be brief.", "user": '[{"id":0},{"id":1}]'}
+    assert notebook.prompt("Be {{ tone }}.", "{{ids}}", {"tone": "brief"}) == {
+        "system": "Be brief.",
+        "user": '[{"id":0},{"id":1}]',
+    }
     with pytest.raises(CellError, match="more than 5 rows"):
         fetch_json(spark.range(6), max_rows=5)
 
 
 def test_canvas_variables_are_plain_json(spark, notebook):
-    variables = {"ids": spark.range(1), "more": (float("nan"), date(2024, 1, 2), b"\xff", Decimal("1.50"), True)}
-    assert notebook.canvas(variables) == {"ids": [{"id": 0}], "more": [None, "2024-01-02", "/w==", "1.50", True]}
+    variables = {
+        "ids": spark.range(1),
+        "more": (float("nan"), date(2024, 1, 2), b"\xff", Decimal("1.50"), True),
+    }
+    assert notebook.canvas(variables) == {
+        "ids": [{"id": 0}],
+        "more": [None, "2024-01-02", "/w==", "1.50", True],
+    }
 
 
 def test_a_report_saves_only_when_scheduled_and_can_run_again(spark, tmp_path):
-    saving = {"database_id": "lake", "table_name": "news", "table_is_new": True, "write_mode": "overwrite"}
+    saving = {
+        "database_id": "lake",
+        "table_name": "news",
+        "table_is_new": True,
+        "write_mode": "overwrite",
+    }
     cells = [
         SqlCell("totals", ["sales"], "SELECT shop, month, sum(n) AS n FROM sales GROUP BY ALL"),
         TableCell("busy", "totals", {"filters": [{"column": "n", "operator": "gt", "value": "1"}]}),
@@ -64,7 +103,10 @@ def test_a_report_saves_only_when_scheduled_and_can_run_again(spark, tmp_path):
         notebook.bind("sales", spark.createDataFrame(sales, "shop string, month date, n int"))
         run_report(notebook, cells)
         assert notebook.saved_table("lake", None, "news").exists() == (run_context == "scheduled")
-    assert_rows(notebook.saved_table("lake", None, "news").read(), [("2024-01-01 None",), ("2024-02-01 down",), ("2024-04-01 None",)])
+    assert_rows(
+        notebook.saved_table("lake", None, "news").read(),
+        [("2024-01-01 None",), ("2024-02-01 down",), ("2024-04-01 None",)],
+    )
 
 
 def test_a_missing_dependency_is_named(notebook):
@@ -78,20 +120,34 @@ def entries(spark):
 
 
 def stored(spark, *settings):
-    rows = [(n, text if isinstance(text, str) else json.dumps(text)) for n, text in enumerate(settings)]
+    rows = [
+        (n, text if isinstance(text, str) else json.dumps(text)) for n, text in enumerate(settings)
+    ]
     return spark.createDataFrame(rows, "cell_id long, settings string")
 
 
 def test_table_cells_with_odd_settings(spark, entries, monkeypatch):
     monkeypatch.setattr("gridspark.reports.refresh.CELLS_PER_SCAN", 2)
-    unique, odd = ({"filters": [{"column": column, "operator": "unique"}]} for column in ("name", ["n"]))
+    unique, odd = (
+        {"filters": [{"column": column, "operator": "unique"}]} for column in ("name", ["n"])
+    )
     cells = stored(spark, "{broken", {"filters": 5}, unique, odd, "null")
-    assert_rows(refresh_tables(entries, cells, "n"), [(0, 0, 4, 15), (1, 0, 4, 15), (2, 0, 1, 4), (3, 1, 4, 15), (4, 0, 4, 15)])
+    assert_rows(
+        refresh_tables(entries, cells, "n"),
+        [(0, 0, 4, 15), (1, 0, 4, 15), (2, 0, 1, 4), (3, 1, 4, 15), (4, 0, 4, 15)],
+    )
     assert refresh_tables(entries, stored(spark), "n").isEmpty()
 
 
 def test_chart_cells_with_odd_settings(spark, entries):
     series = [{"field": "absent"}, {}, {"field": "n", "aggregate": "median"}]
-    cells = stored(spark, "{broken", {"xAxis": {}}, {"xAxis": {"field": "name"}, "yAxis": {"primary": series}})
-    assert_rows(ChartRefresh(entries, cells).marks(), [(2, 2, "a", None, 1.5), (2, 2, "b", None, 4.0)])
-    assert_rows(ChartRefresh(entries, cells).statuses(), [(0, "EMPTY", 0), (1, "EMPTY", 0), (2, "SUCCESS", 2)])
+    cells = stored(
+        spark, "{broken", {"xAxis": {}}, {"xAxis": {"field": "name"}, "yAxis": {"primary": series}}
+    )
+    assert_rows(
+        ChartRefresh(entries, cells).marks(), [(2, 2, "a", None, 1.5), (2, 2, "b", None, 4.0)]
+    )
+    assert_rows(
+        ChartRefresh(entries, cells).statuses(),
+        [(0, "EMPTY", 0), (1, "EMPTY", 0), (2, "SUCCESS", 2)],
+    )

@@ -27,7 +27,9 @@ NOW = datetime(2025, 2, 1, 12)
 @pytest.fixture(scope="module", params=["folders", "warehouse"])
 def connected(request, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp(request.param) / "database")
-    database = FolderDatabase(folder) if request.param == "folders" else embedded_warehouse(spark, folder)
+    database = (
+        FolderDatabase(folder) if request.param == "folders" else embedded_warehouse(spark, folder)
+    )
     return Notebook(spark, {"db": database})
 
 
@@ -55,7 +57,9 @@ def test_append_aligns_by_name_and_keeps_earlier_rows(spark, table, reopen):
     receipt = save(texts(spark, (" 7 ", "2"), ("7.5", "3")).withColumn("extra", F.lit(1)), table)
     assert_rows(reopen().read(), [(1, 10), (2, 7), (3, None)])
     assert receipt.rows_written == 2
-    assert_rows(receipt.preview(["id"]), [(0, "bigint", "int"), (1, "2", "7"), (2, "3", None)], ordered=True)
+    assert_rows(
+        receipt.preview(["id"]), [(0, "bigint", "int"), (1, "2", "7"), (2, "3", None)], ordered=True
+    )
 
 
 def test_overwrite_keeps_the_definition_and_may_read_its_own_table(table, reopen):
@@ -77,7 +81,11 @@ def test_refused_and_failed_saves_leave_the_rows(spark, table):
     with pytest.raises(SaveRefused, match="'amount'"):
         save(texts(spark, ("1", "2"), ("", "3")), table, OVERWRITE, strict=True)
     with pytest.raises(Exception, match="made-up failure"):
-        save(spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) AS id"), table, OVERWRITE)
+        save(
+            spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) AS id"),
+            table,
+            OVERWRITE,
+        )
     assert_rows(table.read(), [(1, 10)])
 
 
@@ -92,8 +100,17 @@ def test_a_token_is_written_once_across_stops_and_restarts(spark, table, reopen)
 
 def test_one_bad_row_fails_its_batch_alone(spark, table):
     rows = [("a", "1", "2"), ("a", None, "3"), ("b", "1", "4"), ("b", "x", "5"), (None, "1", "6.0")]
-    report = save_clean_batches(spark.createDataFrame(rows, "paste string, amount string, id string"), table, "paste")
-    assert_rows(report, [("a", 2, 0, "written", None), ("b", 2, 1, "failed", "amount"), (None, 1, 1, "failed", "id")])
+    report = save_clean_batches(
+        spark.createDataFrame(rows, "paste string, amount string, id string"), table, "paste"
+    )
+    assert_rows(
+        report,
+        [
+            ("a", 2, 0, "written", None),
+            ("b", 2, 1, "failed", "amount"),
+            (None, 1, 1, "failed", "id"),
+        ],
+    )
     assert_rows(table.read(), [(1, 10), (2, 1), (3, None)])
 
 
@@ -103,12 +120,19 @@ def test_upsert_ignores_order_and_repeats(spark, reopen):
 
     save(versions((1, 1, 10), (2, 5, 20)), reopen(), create=True)
     for _ in range(2):
-        upsert(versions((1, 3, None), (1, 2, 12), (2, 4, 0), (3, 1, 30)), reopen(), ["id"], ["version"])
+        upsert(
+            versions((1, 3, None), (1, 2, 12), (2, 4, 0), (3, 1, 30)), reopen(), ["id"], ["version"]
+        )
     assert_rows(reopen().read(), [(1, 3, None), (2, 5, 20), (3, 1, 30)])
 
 
 def test_save_cell_obeys_its_settings(spark, connected):
-    settings = {"database_id": "db", "schema_name": "fresh", "table_name": "ids", "write_mode": "append"}
+    settings = {
+        "database_id": "db",
+        "schema_name": "fresh",
+        "table_name": "ids",
+        "write_mode": "append",
+    }
     assert connected.save(spark.range(3), {**settings, "run_settings": ["scheduled_runs"]}) is None
     settings["run_settings"] = ["edit_mode"]
     with pytest.raises(SaveRefused, match="does not exist"):
@@ -120,10 +144,21 @@ def test_save_cell_obeys_its_settings(spark, connected):
 
 
 def test_required_columns_get_defaults_and_aligning_is_stable(spark):
-    columns = "n decimal(4,1), ok boolean, s string, b binary, d date, t timestamp_ntz, tags array<int>"
-    target = T.StructType([T.StructField(field.name, field.dataType, False) for field in T.StructType.fromDDL(columns)])
-    target.add(enumeration("kind", ["x", "y"], nullable=False)).add(uuid_field("key", nullable=False))
-    aligned = align(spark.createDataFrame([("Y", [1]), ("y", None)], "kind string, d array<int>"), target, NOW)
+    columns = (
+        "n decimal(4,1), ok boolean, s string, b binary, d date, t timestamp_ntz, tags array<int>"
+    )
+    target = T.StructType(
+        [
+            T.StructField(field.name, field.dataType, False)
+            for field in T.StructType.fromDDL(columns)
+        ]
+    )
+    target.add(enumeration("kind", ["x", "y"], nullable=False)).add(
+        uuid_field("key", nullable=False)
+    )
+    aligned = align(
+        spark.createDataFrame([("Y", [1]), ("y", None)], "kind string, d array<int>"), target, NOW
+    )
     defaults = Decimal(0), False, "", b"", NOW.date(), NOW, []
     assert_rows(aligned.drop("key"), [(*defaults, "x"), (*defaults, "y")])
     assert len({uuid.UUID(key) for key in values(aligned, "key")}) == 2
@@ -156,33 +191,53 @@ def test_variables_persist_and_protect_the_schedule(spark, tmp_path):
     for name in ("a", "b", LAST_SCHEDULED_RUN):
         variables.set(name, "größe")
     variables.unset("a", LAST_SCHEDULED_RUN)
-    assert ReportVariables(spark, str(tmp_path)).all() == {"b": "größe", LAST_SCHEDULED_RUN: "größe"}
+    assert (
+        ReportVariables(spark, str(tmp_path)).all() == {"b": "größe", LAST_SCHEDULED_RUN: "größe"}
+    )
     variables.clear()
     assert list(variables.all()) == [LAST_SCHEDULED_RUN]
 
 
 @pytest.mark.parametrize("extension", ["csv", "xlsx"])
 def test_any_text_survives_an_export(spark, tmp_path, extension):
-    chance, pieces = random.Random(7), ['"', ",", "\\", "\n", "\r\n", "\r", "\t", " ", "#", "NULL", "é🙂"]
+    chance, pieces = (
+        random.Random(7),
+        ['"', ",", "\\", "\n", "\r\n", "\r", "\t", " ", "#", "NULL", "é🙂"],
+    )
     pieces += ["<&>", "\x01", "_x0041_"]
-    given = [None, *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(1500)), "x" * 70_000]
+    given = [
+        None,
+        *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(1500)),
+        "x" * 70_000,
+    ]
     moment = datetime(2024, 3, 10, 2, 30, 0, {"csv": 120, "xlsx": 1000}[extension])
     rows = [(first, last, moment) for first, last in zip(given, reversed(given))]
-    frame = spark.createDataFrame(rows, "`a,b` string, c string, at timestamp_ntz").select("`a,b`", "at", "c")
+    frame = spark.createDataFrame(rows, "`a,b` string, c string, at timestamp_ntz").select(
+        "`a,b`", "at", "c"
+    )
     assert_rows(export(frame, str(tmp_path), "_odd text", extension).read(spark), frame.collect())
 
 
 def exported_lines(written):
     """The lines of each file, in the order of the files' names."""
-    return [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(written.path).glob("part-*"))]
+    return [
+        list(csv.reader(path.read_text().splitlines()))
+        for path in sorted(Path(written.path).glob("part-*"))
+    ]
 
 
 def test_export_is_whole_and_sorted_across_files(spark, notebook, tmp_path, at_scale):
     notebook.bind("numbers", spark.range(500).selectExpr("id", "array(id) AS list", "NULL AS void"))
-    written = notebook.export(frame_source("numbers"), {"sort": {"column": "id", "direction": "desc"}}, folder=str(tmp_path))
+    written = notebook.export(
+        frame_source("numbers"),
+        {"sort": {"column": "id", "direction": "desc"}},
+        folder=str(tmp_path),
+    )
     files = exported_lines(written)
     assert len(files) > 1 and {tuple(lines[0]) for lines in files} == {("id", "list", "void")}
-    assert [line for lines in files for line in lines[1:]] == [[str(n), f"[{n}]", ""] for n in reversed(range(500))]
+    assert [line for lines in files for line in lines[1:]] == [
+        [str(n), f"[{n}]", ""] for n in reversed(range(500))
+    ]
 
 
 def test_export_without_rows_has_a_header(spark, tmp_path):
@@ -190,15 +245,22 @@ def test_export_without_rows_has_a_header(spark, tmp_path):
 
 
 def test_export_of_one_column_keeps_its_null_rows(spark, tmp_path):
-    assert_rows(export(spark.createDataFrame([(None,), (1,)], "n int"), str(tmp_path)).read(spark), [(None,), (1,)])
+    assert_rows(
+        export(spark.createDataFrame([(None,), (1,)], "n int"), str(tmp_path)).read(spark),
+        [(None,), (1,)],
+    )
 
 
 def test_rows_beyond_one_sheet_go_to_further_workbooks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("gridspark.sinks.workbooks.SHEET_ROWS", 4)
     written = export(spark.range(0, 18, numPartitions=2), str(tmp_path), extension="xlsx")
-    books = [decode_workbook(path.read_bytes(), None) for path in sorted(Path(written.path).iterdir())]
+    books = [
+        decode_workbook(path.read_bytes(), None) for path in sorted(Path(written.path).iterdir())
+    ]
     assert [header for header, _ in books] == [["id"]] * 6
-    assert [cells for _, records in books for _, cells, _ in records] == [[str(n)] for n in range(18)]
+    assert (
+        [cells for _, records in books for _, cells, _ in records] == [[str(n)] for n in range(18)]
+    )
     assert export(spark.range(0), str(tmp_path), extension="xlsx").read(spark).isEmpty()
 
 

@@ -17,8 +17,17 @@ from gridspark.sources.datasource import database_source, file_source, frame_sou
 from gridspark.sources.warehouse import ResultColumn
 
 SECRET = "made-up-secret"
-SERVER = {"host": "db.example", "port": 5432, "database": "sales", "user_name": "me", "password": SECRET}
-ROWS = [(n or None, f"it's \\ {n}\n", [0.5, NAN, INF][n % 3], datetime(2024, 3, 10, 2, 30, 0, n)) for n in range(250)]
+SERVER = {
+    "host": "db.example",
+    "port": 5432,
+    "database": "sales",
+    "user_name": "me",
+    "password": SECRET,
+}
+ROWS = [
+    (n or None, f"it's \\ {n}\n", [0.5, NAN, INF][n % 3], datetime(2024, 3, 10, 2, 30, 0, n))
+    for n in range(250)
+]
 
 
 @pytest.fixture(scope="module")
@@ -30,14 +39,23 @@ def warehouse(spark, tmp_path_factory):
 
 
 def test_a_split_read_loses_and_doubles_nothing(spark, warehouse):
-    cell = Notebook(spark, {"db": warehouse}).sql('SELECT * FROM "shop"."items";', database_source("db"), split_on="id")
+    cell = Notebook(spark, {"db": warehouse}).sql(
+        'SELECT * FROM "shop"."items";', database_source("db"), split_on="id"
+    )
     assert cell.frame.rdd.getNumPartitions() == warehouse.max_connections
-    assert_rows(cell.frame, [(key, note, ratio if ratio == 0.5 else None, at) for key, note, ratio, at in ROWS])
+    assert_rows(
+        cell.frame,
+        [(key, note, ratio if ratio == 0.5 else None, at) for key, note, ratio, at in ROWS],
+    )
     assert cell.schema == {"id": "NUMBER", "note": "STRING", "ratio": "NUMBER", "at": "DATE"}
 
 
 def test_rows_that_a_repeated_task_inserted_twice_are_not_published(spark, warehouse, monkeypatch):
-    table, insert, attempts = WarehouseTable(spark, warehouse, "shop", "retried"), WarehouseTable._insert_into_copy, []
+    table, insert, attempts = (
+        WarehouseTable(spark, warehouse, "shop", "retried"),
+        WarehouseTable._insert_into_copy,
+        [],
+    )
 
     def insert_and_repeat_once(self, rows):
         attempts.append(staged := insert(self, rows))
@@ -51,7 +69,9 @@ def test_rows_that_a_repeated_task_inserted_twice_are_not_published(spark, wareh
 
 
 def test_the_catalog_is_fetched(spark, warehouse):
-    tables, columns = (frame.where("table_name = 'items'") for frame in fetch_catalog(spark, warehouse, "c1"))
+    tables, columns = (
+        frame.where("table_name = 'items'") for frame in fetch_catalog(spark, warehouse, "c1")
+    )
     assert_rows(tables, [("c1", "shop", "items", "BASE TABLE", "")])
     found = columns.select("column_name", "ordinal_position", "is_nullable")
     assert_rows(found, [("id", 1, True), ("note", 2, True), ("ratio", 3, True), ("at", 4, True)])
@@ -65,7 +85,13 @@ def test_warehouse_errors_carry_no_secrets(spark, warehouse):
 
 @pytest.mark.parametrize(
     "type_name, code, precision, as_text",
-    [("jsonb", 1111, 0, True), ("UUID", 12, 36, True), ("NULL", 0, 0, True), ("BIGNUMERIC", 2, 76, True), ("NUMERIC", 2, 38, False)],
+    [
+        ("jsonb", 1111, 0, True),
+        ("UUID", 12, 36, True),
+        ("NULL", 0, 0, True),
+        ("BIGNUMERIC", 2, 76, True),
+        ("NUMERIC", 2, 38, False),
+    ],
 )
 def test_types_that_spark_lacks_are_read_as_text(type_name, code, precision, as_text):
     assert ResultColumn("c", type_name, code, precision, True).is_read_as_text == as_text
@@ -73,7 +99,9 @@ def test_types_that_spark_lacks_are_read_as_text(type_name, code, precision, as_
 
 def test_text_casts_run_in_the_warehouse(spark, warehouse, monkeypatch):
     monkeypatch.setattr(ResultColumn, "is_read_as_text", property(lambda item: item.name == "at"))
-    found = warehouse.read_query(spark, 'SELECT "id", "at" FROM "shop"."items" WHERE "id" = 1', "id")
+    found = warehouse.read_query(
+        spark, 'SELECT "id", "at" FROM "shop"."items" WHERE "id" = 1', "id"
+    )
     assert_rows(found, [(1, "2024-03-10 02:30:00.000001")])
 
 
@@ -83,7 +111,10 @@ def test_text_casts_run_in_the_warehouse(spark, warehouse, monkeypatch):
         ("postgres", {**SERVER, "host": "::1"}, "jdbc:postgresql://[::1]:5432/sales", '"s"."a""b"'),
         (
             "postgres",
-            {"connect_using": "url", "connection_url": f"postgres://me:{SECRET}@db.example/sales?sslmode=require"},
+            {
+                "connect_using": "url",
+                "connection_url": f"postgres://me:{SECRET}@db.example/sales?sslmode=require",
+            },
             "jdbc:postgresql://db.example:5432/sales",
             '"s"."a""b"',
         ),
@@ -98,14 +129,23 @@ def test_text_casts_run_in_the_warehouse(spark, warehouse, monkeypatch):
         ),
         (
             "databricks",
-            {"connect_using": "url", "token": SECRET, "connection_url": "jdbc:spark://db.example/main;httpPath=sql/warehouses/1"},
+            {
+                "connect_using": "url",
+                "token": SECRET,
+                "connection_url": "jdbc:spark://db.example/main;httpPath=sql/warehouses/1",
+            },
             "jdbc:databricks://db.example:443;httpPath=/sql/warehouses/1;AuthMech=3",
             '`main`.`s`.`a"b`',
         ),
         ("motherduck", {"token": SECRET}, "jdbc:duckdb:md:", '"s"."a""b"'),
         (
             "bigquery",
-            {"project_id": "acme", "service_account_key": json.dumps({"client_email": "me@acme.example", "private_key": SECRET})},
+            {
+                "project_id": "acme",
+                "service_account_key": json.dumps(
+                    {"client_email": "me@acme.example", "private_key": SECRET}
+                ),
+            },
             "jdbc:bigquery://https://www.googleapis.com/bigquery/v2:443;ProjectId=acme;OAuthType=0",
             '`s`.`a"b`',
         ),
@@ -119,7 +159,16 @@ def test_connections(engine, details, url, table):
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"host": "a b"}, {"host": "-a"}, {"port": 0}, {"port": 65536}, {"port": None}, {"database": "1st"}, {"user_name": "a;b"}, {"password": ""}],
+    [
+        {"host": "a b"},
+        {"host": "-a"},
+        {"port": 0},
+        {"port": 65536},
+        {"port": None},
+        {"database": "1st"},
+        {"user_name": "a;b"},
+        {"password": ""},
+    ],
 )
 def test_wrong_details_are_named(wrong):
     with pytest.raises(CellError, match=next(iter(wrong))):
@@ -128,12 +177,24 @@ def test_wrong_details_are_named(wrong):
 
 def test_column_types_of_new_tables():
     dtypes = [T.DecimalType(9, 2), T.TimestampNTZType(), T.ArrayType(T.LongType()), T.NullType()]
-    assert [column_type("postgres", dtype) for dtype in dtypes] == ["DECIMAL(9,2)", "TIMESTAMP WITH TIME ZONE", "JSONB", "TEXT"]
-    assert [column_type("clickhouse", dtype) for dtype in dtypes] == ["String", "DateTime", "String", "String"]
+    assert [column_type("postgres", dtype) for dtype in dtypes] == [
+        "DECIMAL(9,2)",
+        "TIMESTAMP WITH TIME ZONE",
+        "JSONB",
+        "TEXT",
+    ]
+    assert [column_type("clickhouse", dtype) for dtype in dtypes] == [
+        "String",
+        "DateTime",
+        "String",
+        "String",
+    ]
 
 
 def test_object_store_addresses():
-    store = ObjectStore("lake", "team data/", "https://objects.example", virtual_hosted=False, secret_key=SECRET)
+    store = ObjectStore(
+        "lake", "team data/", "https://objects.example", virtual_hosted=False, secret_key=SECRET
+    )
     assert store.address("/2024/a.csv") == "s3a://lake/team data/2024/a.csv"
     assert store.reader_options()["fs.s3a.bucket.lake.path.style.access"] == "true"
     assert SECRET not in repr(store)
@@ -143,7 +204,9 @@ def test_cells_read_from_an_object_store(spark, tmp_path, monkeypatch):
     (tmp_path / "2024").mkdir()
     (tmp_path / "2024" / "a.csv").write_text("n\n1\n2\n")
     monkeypatch.setattr(ObjectStore, "address", lambda store, path: str(tmp_path / path))
-    cell = Notebook(spark, {"s3": ObjectStore("lake")}).sql("SELECT sum(n) FROM 'a.csv'", file_source("2024/a.csv", store="s3"))
+    cell = Notebook(spark, {"s3": ObjectStore("lake")}).sql(
+        "SELECT sum(n) FROM 'a.csv'", file_source("2024/a.csv", store="s3")
+    )
     assert values(cell.frame) == [3]
 
 
@@ -153,8 +216,17 @@ def test_cache_entries_expire_and_can_be_forgotten(spark, tmp_path):
         frame, info = cache.get_or_compute(key, lambda: spark.range(second, second + rows))
         return info.status, *values(frame)
 
-    assert [request(second) for second in (0, 3600, 3601, 3602)] == [("miss", 0), ("hit", 0), ("miss", 3601), ("hit", 3601)]
-    assert [request(1, "empty", rows=0), request(2, "empty"), request(3, "empty")] == [("miss",), ("miss", 2), ("hit", 2)]
+    assert [request(second) for second in (0, 3600, 3601, 3602)] == [
+        ("miss", 0),
+        ("hit", 0),
+        ("miss", 3601),
+        ("hit", 3601),
+    ]
+    assert [request(1, "empty", rows=0), request(2, "empty"), request(3, "empty")] == [
+        ("miss",),
+        ("miss", 2),
+        ("hit", 2),
+    ]
     ResultCache(spark, str(tmp_path)).drop("k")
     assert [request(3603), request(4, "empty")] == [("miss", 3603), ("hit", 2)]
     ResultCache(spark, str(tmp_path)).clear()
@@ -162,7 +234,9 @@ def test_cache_entries_expire_and_can_be_forgotten(spark, tmp_path):
 
 
 def test_a_hit_does_not_touch_its_source_and_frames_are_never_cached(spark, tmp_path):
-    notebook = Notebook(spark, files=str(tmp_path), cache=ResultCache(spark, str(tmp_path / "cache")))
+    notebook = Notebook(
+        spark, files=str(tmp_path), cache=ResultCache(spark, str(tmp_path / "cache"))
+    )
     (tmp_path / "a.json").write_text('{"n": 1}')
     notebook.sql("SELECT n, n, NULL AS void FROM 'a.json'", file_source("a.json"))
     (tmp_path / "a.json").write_text("broken on purpose")
@@ -171,4 +245,7 @@ def test_a_hit_does_not_touch_its_source_and_frames_are_never_cached(spark, tmp_
     assert_rows(again.frame, [(1, 1, None)])
 
     notebook.bind("numbers", spark.range(2))
-    assert [notebook.sql("FROM numbers", frame_source("numbers")).cache for _ in range(2)] == [("", "miss")] * 2
+    assert (
+        [notebook.sql("FROM numbers", frame_source("numbers")).cache for _ in range(2)]
+        == [("", "miss")] * 2
+    )

@@ -37,16 +37,20 @@ ANY_ORDER = [
     "SELECT * EXCLUDE (note) REPLACE (id * 2 AS id, upper(sym) AS sym), 1 AS one FROM trades",
     "SELECT id FROM trades QUALIFY row_number() OVER (PARTITION BY sym ORDER BY ts) = 1",
     "SELECT id, rank() OVER w AS r FROM trades WINDOW w AS (ORDER BY sym) QUALIFY r < 4",
-    "SELECT sym, sum(id) AS total FROM trades GROUP BY sym QUALIFY rank() OVER (ORDER BY total DESC) < 3",
+    """SELECT sym, sum(id) AS total FROM trades GROUP BY sym
+       QUALIFY rank() OVER (ORDER BY total DESC) < 3""",
     "SELECT DISTINCT sym FROM trades QUALIFY count(*) OVER (PARTITION BY sym) > 1",
-    "SELECT id FROM trades WHERE id IN (SELECT id FROM trades QUALIFY lag(sym) OVER (ORDER BY id) = 'a')",
+    """SELECT id FROM trades
+       WHERE id IN (SELECT id FROM trades QUALIFY lag(sym) OVER (ORDER BY id) = 'a')""",
     "SELECT DISTINCT ON (sym) sym, id FROM trades ORDER BY sym, id DESC",
     "SELECT id, bid FROM trades t ASOF JOIN quotes q ON t.sym = q.sym AND t.ts >= q.ts",
-    "SELECT id, q.* FROM trades ASOF LEFT JOIN quotes AS q ON (q.ts > trades.ts AND q.sym = trades.sym)",
+    """SELECT id, q.* FROM trades
+       ASOF LEFT JOIN quotes AS q ON (q.ts > trades.ts AND q.sym = trades.sym)""",
     "SELECT * EXCLUDE (note) FROM trades ASOF LEFT JOIN quotes USING (sym, ts) WHERE id > 1",
     """SELECT t.id, q.bid, n.bid AS next_bid, o.id AS other FROM trades t
        ASOF LEFT JOIN quotes q ON t.sym = q.sym AND t.ts > q.ts
-       ASOF LEFT JOIN quotes n ON t.sym = n.sym AND t.ts <= n.ts JOIN trades o ON o.id = t.id + 1""",
+       ASOF LEFT JOIN quotes n ON t.sym = n.sym AND t.ts <= n.ts
+       JOIN trades o ON o.id = t.id + 1""",
     "PIVOT (SELECT sym, id, id % 2 AS odd FROM trades) ON sym USING sum(id)",
     "PIVOT trades ON sym IN ('b', 'z') USING count(*) AS n, max(id) AS top GROUP BY note",
     "UNPIVOT (SELECT id, sym, note FROM trades) ON sym, note INTO NAME field VALUE text",
@@ -59,12 +63,15 @@ ANY_ORDER = [
     "SELECT id FROM trades WHERE sym IS DISTINCT FROM 'a' AND extract(day FROM ts) > 1",
     "SELECT count(*) AS n FROM (FROM trades USING SAMPLE 4 ROWS)",
     "SELECT count(*) AS n FROM trades USING SAMPLE 100%",
-    "SELECT id // 2 AS a, id / 2 AS b, id::VARCHAR AS c, CAST(id AS TEXT) AS d, log(id) AS e FROM trades",
+    """SELECT id // 2 AS a, id / 2 AS b, id::VARCHAR AS c, CAST(id AS TEXT) AS d, log(id) AS e
+       FROM trades""",
     "SELECT [id, 7][1] AS a, [id][5] AS b, {'x': id, y: [1]} AS c, unnest([1, 2]) AS d FROM trades",
     "SELECT list_transform([id], lambda x: x + 1) AS a, list_contains([1, 3], id) AS b FROM trades",
-    "SELECT string_split(note, '-')[2] AS a, concat(sym, note) AS b, strpos(note, 'y') AS c FROM trades",
+    """SELECT string_split(note, '-')[2] AS a, concat(sym, note) AS b, strpos(note, 'y') AS c
+       FROM trades""",
     r"""SELECT regexp_extract(note, '\d+') AS a, regexp_replace(note, '(\w)-', '\1$') AS b,
-               regexp_replace(note, 'Y|X', '', 'gi') AS c, regexp_full_match(note, 'x|x.*') AS d FROM trades""",
+               regexp_replace(note, 'Y|X', '', 'gi') AS c, regexp_full_match(note, 'x|x.*') AS d
+        FROM trades""",
     "SELECT (note->'k'->>'n') IS NULL AS a, note->>'$.k.n[1]' AS b FROM trades WHERE id = 6",
     """SELECT strftime(ts, '%d %b %YT%H:%M') AS a, dayofweek(ts) AS b, date_trunc('month', ts) AS c,
               date_diff('day', TIMESTAMP '2023-12-31 23:00:00', ts) AS d, epoch(ts) AS e,
@@ -75,7 +82,8 @@ ANY_ORDER = [
 IN_ORDER = [
     "SELECT id FROM trades ORDER BY sym, ts DESC LIMIT 5 OFFSET 1",
     "SELECT sym, id FROM trades ORDER BY ALL",
-    "SELECT id FROM trades t QUALIFY row_number() OVER (ORDER BY id) > 1 ORDER BY t.ts DESC LIMIT 3",
+    """SELECT id FROM trades t
+       QUALIFY row_number() OVER (ORDER BY id) > 1 ORDER BY t.ts DESC LIMIT 3""",
     "SELECT id FROM trades UNION SELECT bid FROM quotes ORDER BY id DESC LIMIT 5",
 ]
 
@@ -104,7 +112,8 @@ def test_same_order_as_duckdb(spark, folder, frames, sql):
 
 
 def test_files_are_tables(spark, folder):
-    sql = f"SELECT id, bid FROM '{folder}/trades.parquet' JOIN read_parquet('{folder}/quotes.parquet') USING (sym)"
+    sql = f"""SELECT id, bid FROM '{folder}/trades.parquet'
+              JOIN read_parquet('{folder}/quotes.parquet') USING (sym)"""
     assert_matches_sql(run_sql(spark, sql), sql, folder)
 
 
@@ -145,7 +154,12 @@ def test_mistakes_are_explained(spark, frames, sql, message):
 
 @pytest.mark.parametrize(
     "datasource, message",
-    [("{}", "No datasource"), ("", "No datasource"), ('{"file_info": null}', "source_type"), ("[1]", "JSON object")],
+    [
+        ("{}", "No datasource"),
+        ("", "No datasource"),
+        ('{"file_info": null}', "source_type"),
+        ("[1]", "JSON object"),
+    ],
 )
 def test_a_cell_needs_a_datasource(notebook, datasource, message):
     with pytest.raises(CellError, match=message):
@@ -154,9 +168,22 @@ def test_a_cell_needs_a_datasource(notebook, datasource, message):
 
 def test_later_cells_see_the_whole_result(spark, notebook):
     notebook.bind("numbers", spark.range(100))
-    first = notebook.sql("FROM numbers WHERE id >= {{ least }} ORDER BY id", frame_source("numbers"), {"least": 40}, limit=2, name="upper")
-    assert first.json_rows() == '[{"id":40,"_position":0,"_styles":[]},{"id":41,"_position":1,"_styles":[]}]'
-    assert values(notebook.sql("SELECT count(*) FROM upper", frame_source("upper")).frame) == [first.total_rows] == [60]
+    first = notebook.sql(
+        "FROM numbers WHERE id >= {{ least }} ORDER BY id",
+        frame_source("numbers"),
+        {"least": 40},
+        limit=2,
+        name="upper",
+    )
+    assert (
+        first.json_rows()
+        == '[{"id":40,"_position":0,"_styles":[]},{"id":41,"_position":1,"_styles":[]}]'
+    )
+    assert (
+        values(notebook.sql("SELECT count(*) FROM upper", frame_source("upper")).frame)
+        == [first.total_rows]
+        == [60]
+    )
 
 
 def test_a_cell_leaves_the_session_as_it_was(spark, notebook):

@@ -24,8 +24,12 @@ def deliver(spark, tmp_path):
 
     def run(pipeline, columns, *batches):
         for rows in batches:
-            spark.createDataFrame(rows, columns).coalesce(1).write.parquet(str(tmp_path / "in"), mode="append")
-        return pipeline(read_arrivals(spark, str(tmp_path / "in"), columns, files_per_batch=1), str(tmp_path))
+            spark.createDataFrame(rows, columns).coalesce(1).write.parquet(
+                str(tmp_path / "in"), mode="append"
+            )
+        return pipeline(
+            read_arrivals(spark, str(tmp_path / "in"), columns, files_per_batch=1), str(tmp_path)
+        )
 
     return run
 
@@ -51,21 +55,39 @@ def test_late_rows_count_once_in_their_own_day(deliver, stop_after_second_publis
     chart = pipelines.daily_channel_chart, pipelines.ENTRY_COLUMNS
     with stop_after_second_publish:
         deliver(*chart, first, [("", None, much_later, much_later)])
-    expected = [(date(2024, 3, 9), "web", 2, Decimal(3), 1), (date(2024, 9, 1), "Unnamed", 1, Decimal(0), 0)]
+    expected = [
+        (date(2024, 3, 9), "web", 2, Decimal(3), 1),
+        (date(2024, 9, 1), "Unnamed", 1, Decimal(0), 0),
+    ]
     assert_rows(deliver(*chart, [("web", Decimal(2), day, much_later)]), expected)
 
 
 def test_filtered_rows_are_appended_exactly_once(deliver, stop_after_second_publish):
-    kept, events = (1, None, None, "error", NAN), (pipelines.notable_events, pipelines.EVENT_COLUMNS)
+    kept, events = (
+        (1, None, None, "error", NAN),
+        (pipelines.notable_events, pipelines.EVENT_COLUMNS),
+    )
     with stop_after_second_publish:
-        deliver(*events, [kept, (2, None, 5, "view", 99.0)], [kept], [(3, None, 5, "purchase", None)])
-    assert_rows(deliver(*events, [(4, None, 5, "purchase", 50.0)]), [(1, None, 0, "error", NAN)] * 2 + [(4, None, 5, "purchase", 50.0)])
+        deliver(
+            *events, [kept, (2, None, 5, "view", 99.0)], [kept], [(3, None, 5, "purchase", None)]
+        )
+    assert_rows(
+        deliver(*events, [(4, None, 5, "purchase", 50.0)]),
+        [(1, None, 0, "error", NAN)] * 2 + [(4, None, 5, "purchase", 50.0)],
+    )
 
 
 def test_a_message_delivered_again_after_a_restart_is_dropped(deliver, tmp_path):
     # The token is made up for the test.
-    old, logs = (1, datetime(2020, 1, 1), "ERROR", "token=made-up"), (pipelines.published_warnings, pipelines.LOG_COLUMNS)
-    deliver(*logs, [old, old], [(2, datetime(2024, 1, 1), "WARNING", None), (3, datetime(2024, 1, 1), "INFO", "")])
+    old, logs = (
+        (1, datetime(2020, 1, 1), "ERROR", "token=made-up"),
+        (pipelines.published_warnings, pipelines.LOG_COLUMNS),
+    )
+    deliver(
+        *logs,
+        [old, old],
+        [(2, datetime(2024, 1, 1), "WARNING", None), (3, datetime(2024, 1, 1), "INFO", "")],
+    )
     assert_rows(deliver(*logs, [old]).select("log_id", "redacted"), [(1, "token=***"), (2, "")])
 
 
@@ -82,9 +104,14 @@ def test_uploads_are_ingested_once(spark, deliver, stop_after_second_publish, da
         if upload["file_path"].lower().endswith(plain_uploads.DELIMITED):
             for _, _, day, team, amount, *_ in plain_uploads.expenses(upload) or []:
                 groups[team, day and day.replace(day=1)].append((upload["file_id"], amount or 0))
-    expected = [(*key, len(group), len(dict(group)), math.fsum(amount for _, amount in group)) for key, group in groups.items()]
+    expected = [
+        (*key, len(group), len(dict(group)), math.fsum(amount for _, amount in group))
+        for key, group in groups.items()
+    ]
     assert_rows(totals, expected)
-    records, rejects = (FolderTable(spark, str(tmp_path / name)).read() for name in ("records", "rejects"))
+    records, rejects = (
+        FolderTable(spark, str(tmp_path / name)).read() for name in ("records", "rejects")
+    )
     assert records.count() == sum(map(len, groups.values()))
     assert 0 < rejects.count() == rejects.select("file_id", "record_no").distinct().count()
 
@@ -92,4 +119,9 @@ def test_uploads_are_ingested_once(spark, deliver, stop_after_second_publish, da
 def test_unique_filters_cannot_stream(spark, tmp_path):
     stream = read_arrivals(spark, str(tmp_path), "id int")
     with pytest.raises(CellError, match="unique"):
-        filtered_save(stream, {"filters": [{"column": "id", "operator": "unique"}]}, FolderTable(spark, str(tmp_path)), str(tmp_path))
+        filtered_save(
+            stream,
+            {"filters": [{"column": "id", "operator": "unique"}]},
+            FolderTable(spark, str(tmp_path)),
+            str(tmp_path),
+        )

@@ -50,7 +50,13 @@ def kept(spark):
         ("boolean", [True, False, None], "eq", "YES", [0]),
         ("boolean", [True, False, None], "false", None, [1]),
         ("string", ["2024-03-05", "March 06, 2024", "soon"], "after", "03/05/2024", [1]),
-        ("timestamp", [datetime(2024, 3, day, 1, tzinfo=UTC) for day in (4, 5)], "eq", "2024-03-05", [1]),
+        (
+            "timestamp",
+            [datetime(2024, 3, day, 1, tzinfo=UTC) for day in (4, 5)],
+            "eq",
+            "2024-03-05",
+            [1],
+        ),
     ],
 )
 def test_conditions(kept, dtype, given, operator, value, expected):
@@ -66,9 +72,14 @@ def test_conditions_fold_left_to_right_in_three_valued_logic(spark):
         condition("b", "true"),
         condition("c", "true"),
     ]
-    view = TableView(spark.createDataFrame(rows, "a boolean, b boolean, c boolean"), {"filters": filters})
+    view = TableView(
+        spark.createDataFrame(rows, "a boolean, b boolean, c boolean"), {"filters": filters}
+    )
     assert_rows(view.rows, [(a, b, c) for a, b, c in rows if (a or b) and c])
-    assert [item.reason for item in view.skipped] == ["unknown column", "'gt' does not apply to boolean"]
+    assert [item.reason for item in view.skipped] == [
+        "unknown column",
+        "'gt' does not apply to boolean",
+    ]
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
@@ -81,7 +92,14 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 
 def test_unique_filters_apply_last_and_in_sequence(spark):
-    rows = [(1, "x", True), (1, "y", False), (2, "y", True), (2, "z", True), (3, "y", True), (None, "w", True)]
+    rows = [
+        (1, "x", True),
+        (1, "y", False),
+        (2, "y", True),
+        (2, "z", True),
+        (3, "y", True),
+        (None, "w", True),
+    ]
     filters = [condition("a", "unique"), condition("keep", "true"), condition("b", "unique")]
     frame = spark.createDataFrame(rows, "a int, b string, keep boolean")
     assert_rows(TableView(frame, {"filters": filters}).rows, [(1, "x", True), (3, "y", True)])
@@ -96,20 +114,29 @@ def test_unique_filters_apply_last_and_in_sequence(spark):
     ],
 )
 def test_sort_puts_nulls_first(spark, sort, expected):
-    frame = spark.createDataFrame(list(enumerate([0.0, -0.0, None, NAN, INF]))[::-1], "id int, score double")
+    frame = spark.createDataFrame(
+        list(enumerate([0.0, -0.0, None, NAN, INF]))[::-1], "id int, score double"
+    )
     assert values(TableView(frame, {"sort": sort}, ["id"]).sorted()) == expected
 
 
 @pytest.mark.parametrize("offset", [0, 990, 2995, 4000])
 def test_shallow_and_deep_pages_follow_one_order(spark, at_scale, offset):
-    frame = spark.range(3000).selectExpr("id", "id % 7 AS tied", "map(1, 2) AS unsortable").repartition(5)
+    frame = (
+        spark.range(3000)
+        .selectExpr("id", "id % 7 AS tied", "map(1, 2) AS unsortable")
+        .repartition(5)
+    )
     page = TableView(frame, {"sort": {"column": "tied"}}).page(10, offset)
     ordered = list(enumerate(sorted(range(3000), key=lambda number: number % 7)))
     assert_rows(page.select(POSITION, "id"), ordered[offset : offset + 10], ordered=True)
 
 
 def footer(frame, *asked):
-    calculations = [{"id": str(n), "column": name, "calculation_type": kind} for n, (name, kind) in enumerate(asked)]
+    calculations = [
+        {"id": str(n), "column": name, "calculation_type": kind}
+        for n, (name, kind) in enumerate(asked)
+    ]
     return TableView(frame, {"calculations": calculations}).footer().values().select("results.*")
 
 
@@ -117,19 +144,31 @@ def test_footer_of_odd_numbers(spark):
     rows = [(0.0, " 2.675 "), (-0.0, "n/a"), (NAN, "1_0"), (NAN, None), (None, "nan"), (4.0, "")]
     frame = spark.createDataFrame(rows, "x double, text string")
     kinds = ["Count unique values", "Sum", "Median", "Mode", "Min", "Max", "Range", "Percent empty"]
-    found = footer(frame, *(("x", kind) for kind in kinds), ("text", "Mean"), ("text", "Count unique values"))
+    found = footer(
+        frame, *(("x", kind) for kind in kinds), ("text", "Mean"), ("text", "Count unique values")
+    )
     assert_rows(found, [(4, NAN, 4.0, 0.0, 0.0, 4.0, 4.0, "16.67%", 2.67, 6)])
 
 
 def test_footer_without_rows(spark):
-    kinds = ["Count all", "Count unique values", "Percent not empty", "Sum", "Mean", "Median", "Date range"]
+    kinds = [
+        "Count all",
+        "Count unique values",
+        "Percent not empty",
+        "Sum",
+        "Mean",
+        "Median",
+        "Date range",
+    ]
     found = footer(spark.createDataFrame([], "x string"), *(("x", kind) for kind in kinds))
     assert_rows(found, [(0, 0, "0.00%", 0.0, None, None, None)])
 
 
 def test_response_reports_page_settings_and_failures(spark, notebook):
     rows = [(n, Decimal(n), [n]) for n in range(5)]
-    notebook.bind("sales", spark.createDataFrame(rows, "id int, price decimal(5,2), tags array<int>"), ["id"])
+    notebook.bind(
+        "sales", spark.createDataFrame(rows, "id int, price decimal(5,2), tags array<int>"), ["id"]
+    )
     settings = {
         "filters": [condition("id", "gt", "0"), {**condition("id", "gt", "lots"), "id": "f1"}],
         "styles": [{"id": "two", "column": "id", "conditions": [condition(None, "eq", "2")]}],
@@ -139,9 +178,19 @@ def test_response_reports_page_settings_and_failures(spark, notebook):
             {"column": "absent", "calculation_type": "Sum"},
         ],
     }
-    response = notebook.table(frame_source("sales"), json.dumps(settings), limit=1, offset=1).response()
+    response = notebook.table(
+        frame_source("sales"), json.dumps(settings), limit=1, offset=1
+    ).response()
     assert json.loads(json.dumps(response, allow_nan=False)) == {
-        "rows": [{"id": 2, "price": "2.00", "tags": [2], POSITION: 1, STYLES: [{"rule_id": "two", "color": "#FFFFFF"}]}],
+        "rows": [
+            {
+                "id": 2,
+                "price": "2.00",
+                "tags": [2],
+                POSITION: 1,
+                STYLES: [{"rule_id": "two", "color": "#FFFFFF"}],
+            }
+        ],
         "limit": 1,
         "offset": 1,
         "total_rows": 4,
@@ -161,17 +210,33 @@ def test_pages_cannot_start_before_the_first_row(spark):
 
 
 def test_one_misfit_decides_the_semantic_type(spark):
-    rows = [("1_000", "2024-01-31", "7", "", None, True)] * 50 + [(" nan ", "5 Mar 2024", "7a", None, None, None)]
-    frame = spark.createDataFrame(rows, "n string, d string, code string, blank string, void int, flag boolean")
-    assert list(inference.semantic_schema(frame).values()) == ["NUMBER", "DATE", "STRING", "STRING", "STRING", "BOOLEAN"]
+    rows = [("1_000", "2024-01-31", "7", "", None, True)] * 50 + [
+        (" nan ", "5 Mar 2024", "7a", None, None, None)
+    ]
+    frame = spark.createDataFrame(
+        rows, "n string, d string, code string, blank string, void int, flag boolean"
+    )
+    assert list(inference.semantic_schema(frame).values()) == [
+        "NUMBER",
+        "DATE",
+        "STRING",
+        "STRING",
+        "STRING",
+        "BOOLEAN",
+    ]
     assert set(inference.semantic_schema(frame.limit(0)).values()) == {"STRING"}
 
 
 def test_filter_type_looks_at_the_first_five_values(spark):
     fifth = ["", None, "b", "c", "d", "9/99/2024 or so", "e"]
     sixth = ["", "a", "b", "c", "d", "2024-01-01", "e"]
-    frame = spark.createDataFrame(list(zip(range(7), fifth, sixth))[::-1], "id int, fifth string, sixth string")
-    assert_rows(inference.filter_types(frame, ["id"]), [("id", "number"), ("fifth", "date"), ("sixth", "string")])
+    frame = spark.createDataFrame(
+        list(zip(range(7), fifth, sixth))[::-1], "id int, fifth string, sixth string"
+    )
+    assert_rows(
+        inference.filter_types(frame, ["id"]),
+        [("id", "number"), ("fifth", "date"), ("sixth", "string")],
+    )
 
 
 def test_default_measure_avoids_ids():

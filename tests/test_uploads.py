@@ -15,12 +15,17 @@ from gridspark.sources.uploads.columns import profile_files, records_for_sql, ty
 from gridspark.sources.uploads.unknown import UnknownDelimited
 
 SHEET = """
-    <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="AA1" t="str"><v>day</v></c></row>
+    <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>
+        <c r="AA1" t="str"><v>day</v></c></row>
     <row r="2"><c><f>1+1</f><v>2</v></c><c t="s"><v>2</v></c><c r="AA2" s="1"><v>45356</v></c></row>
-    <row r="5"><c r="A5" t="e"><v>#DIV/0!</v></c><c r="AA5" t="inlineStr"><is><t>2024-01-01</t></is></c></row>
+    <row r="5"><c r="A5" t="e"><v>#DIV/0!</v></c>
+        <c r="AA5" t="inlineStr"><is><t>2024-01-01</t></is></c></row>
     <row><c r="A6"><v>2.5</v></c><c r="B6" t="s"><v>0</v></c><c r="AA6" s="1"><v>1</v></c></row>
 """
-STRINGS = "<si><t>n</t></si><si><t>text</t></si><si><r><t> rich</t></r><r><t>_x000D_</t></r><rPh><t>no</t></rPh></si>"
+STRINGS = (
+    "<si><t>n</t></si><si><t>text</t></si>"
+    "<si><r><t> rich</t></r><r><t>_x000D_</t></r><rPh><t>no</t></rPh></si>"
+)
 WORKBOOK = workbook_bytes({"Empty": "", "Costs": SHEET}, STRINGS)
 
 
@@ -28,7 +33,9 @@ WORKBOOK = workbook_bytes({"Empty": "", "Costs": SHEET}, STRINGS)
 def files(spark):
     def frame(*uploads):
         rows = [(number, *upload, None)[:4] for number, upload in enumerate(uploads)]
-        return spark.createDataFrame(rows, "file_id int, file_path string, content binary, sheet_name string")
+        return spark.createDataFrame(
+            rows, "file_id int, file_path string, content binary, sheet_name string"
+        )
 
     return frame
 
@@ -63,10 +70,12 @@ def test_a_long_file_gives_all_its_records_or_none(files):
     assert aside == [(1, 0)]
 
 
-def test_json_values_must_have_their_column_s_type(files):
+def test_json_values_must_have_the_type_of_their_column(files):
+    typed = b'{"n": 1, "x": 2, "ok": true, "text": ""}'
+    mistyped = b'{"n": "1", "x": "2", "ok": "true", "text": 5}'
     rows, aside = read(
         files(
-            ("a.json", b' [{"n": 1, "x": 2, "ok": true, "text": ""},\n {"n": "1", "x": "2", "ok": "true", "text": 5}]'),
+            ("a.json", b" [%s,\n %s]" % (typed, mistyped)),
             ("b.json", b'{"n": 1.0, "x": 1e2, "more": {"n": 3}}\r\n\r\n7\n{}'),
             ("trailing.json", b'{"n": 1}\n{"n": 2} x'),
             ("cut.json", b'[{"n": 1}, {"n"'),
@@ -77,13 +86,20 @@ def test_json_values_must_have_their_column_s_type(files):
         "n bigint, x double, ok boolean, text string",
     )
     nothing = (None,) * 4
-    expected = [(0, 1, 1, 2.0, True, ""), (0, 2, *nothing), (1, 1, None, 100.0, None, None), (1, 3, *nothing)]
+    expected = [
+        (0, 1, 1, 2.0, True, ""),
+        (0, 2, *nothing),
+        (1, 1, None, 100.0, None, None),
+        (1, 3, *nothing),
+    ]
     assert_rows(rows, [*expected, (6, 1, 4, None, None, "a")])
     assert aside == [(1, 2), (2, 0), (3, 0), (4, 0)]
 
 
 def test_parquet_types_may_drift(files):
-    doubles = parquet_bytes(x=[0.1 + 0.2, NAN, -INF, None], text=["", None, "é", "a"], tags=[[1]] * 4)
+    doubles = parquet_bytes(
+        x=[0.1 + 0.2, NAN, -INF, None], text=["", None, "é", "a"], tags=[[1]] * 4
+    )
     decimals = parquet_bytes(day=[date(2024, 3, 5)], x=[Decimal("19.99")])
     rows, aside = read(
         files(("a.parquet", doubles), ("b.PARQUET", decimals), ("cut.parquet", doubles[:-5])),
@@ -95,23 +111,51 @@ def test_parquet_types_may_drift(files):
 
 
 def test_workbook_cells(files):
-    uploads = files(("a.xlsx", WORKBOOK, "Costs"), ("b.xlsx", WORKBOOK), ("c.xlsx", WORKBOOK, "costs"), ("d.xlsx", WORKBOOK[:99]))
+    uploads = files(
+        ("a.xlsx", WORKBOOK, "Costs"),
+        ("b.xlsx", WORKBOOK),
+        ("c.xlsx", WORKBOOK, "costs"),
+        ("d.xlsx", WORKBOOK[:99]),
+    )
     rows, aside = read(uploads, "n bigint, text string, day date")
-    assert_rows(rows, [(0, 2, 2, " rich\r", date(2024, 3, 5)), (0, 5, None, None, None), (0, 6, None, "n", date(1899, 12, 31))])
+    assert_rows(
+        rows,
+        [
+            (0, 2, 2, " rich\r", date(2024, 3, 5)),
+            (0, 5, None, None, None),
+            (0, 6, None, "n", date(1899, 12, 31)),
+        ],
+    )
     assert aside == [(2, 0), (3, 0)]
-    assert_rows(records.list_sheets(uploads).where("file_id > 1"), [(2, 0, "Empty"), (2, 1, "Costs")])
+    assert_rows(
+        records.list_sheets(uploads).where("file_id > 1"), [(2, 0, "Empty"), (2, 1, "Costs")]
+    )
 
 
 def test_sql_sees_each_file_s_own_columns_and_problems(files):
-    uploads = files(("a.csv", b"k,k,v\n1,2,3\n"), ("b.json", b'{"z": [1]}'), ("c.md", b"#"), ("d.xlsx", WORKBOOK, "Q9"))
+    uploads = files(
+        ("a.csv", b"k,k,v\n1,2,3\n"),
+        ("b.json", b'{"z": [1]}'),
+        ("c.md", b"#"),
+        ("d.xlsx", WORKBOOK, "Q9"),
+    )
     table = records_for_sql(uploads, T.StructType()).collect()
-    assert sorted(sorted(row.fields.items()) for row in table if row.fields) == [[("k", "1"), ("v", "3")], [("z", "[1]")]]
+    assert sorted(sorted(row.fields.items()) for row in table if row.fields) == [
+        [("k", "1"), ("v", "3")],
+        [("z", "[1]")],
+    ]
     problems = {row.status: row.problem for row in table}
-    assert problems == {"ok": None, "unsupported": records.UNSUPPORTED, "unreadable": "the workbook has no sheet 'Q9'"}
+    assert problems == {
+        "ok": None,
+        "unsupported": records.UNSUPPORTED,
+        "unreadable": "the workbook has no sheet 'Q9'",
+    }
 
 
 def test_a_file_without_records_still_has_columns(files):
-    profile = profile_files(records.read_records(files(("a.csv", b"a,b\n"), ("b.csv", b"n\n1_0\n\"\"\n"))))
+    profile = profile_files(
+        records.read_records(files(("a.csv", b"a,b\n"), ("b.csv", b"n\n1_0\n\"\"\n")))
+    )
     expected = [(0, "a", 0, "STRING"), (0, "b", 0, "STRING"), (1, "n", 1, "NUMBER")]
     assert_rows(profile.select("file_id", "column_name", "value_count", "semantic_type"), expected)
 
@@ -157,14 +201,22 @@ def test_a_file_as_the_datasource_of_cells(notebook, tmp_path, name, content):
 
 def test_fields_may_span_lines_late_in_a_file(notebook, tmp_path):
     (tmp_path / "late.csv").write_text("n,text\n" + "1,a\n" * 2000 + '2,"b\nc"\n')
-    assert_rows(notebook.sql("SELECT DISTINCT * FROM 'late.csv'", file_source("late.csv")).frame, [(1, "a"), (2, "b\nc")])
+    assert_rows(
+        notebook.sql("SELECT DISTINCT * FROM 'late.csv'", file_source("late.csv")).frame,
+        [(1, "a"), (2, "b\nc")],
+    )
 
 
 def test_a_sheet_as_the_datasource_of_cells(notebook, tmp_path):
-    (tmp_path / "book.xlsx").write_bytes(workbook_bytes({"Empty": "", "Costs": SHEET.replace("45356", "45356.75")}, STRINGS))
+    (tmp_path / "book.xlsx").write_bytes(
+        workbook_bytes({"Empty": "", "Costs": SHEET.replace("45356", "45356.75")}, STRINGS)
+    )
     sheet = notebook.table(file_source("book.xlsx", "Costs")).frame
     assert sheet.dtypes == [("n", "double"), ("text", "string"), ("day", "timestamp_ntz")]
-    latest = notebook.sql("SELECT max(day) FROM read_xlsx('book.xlsx', sheet='Costs', ignore_errors=true)", file_source("book.xlsx"))
+    latest = notebook.sql(
+        "SELECT max(day) FROM read_xlsx('book.xlsx', sheet='Costs', ignore_errors=true)",
+        file_source("book.xlsx"),
+    )
     assert values(latest.frame) == [datetime(2024, 3, 5, 18)]
     with pytest.raises(CellError, match="no sheet 'Q9'"):
         notebook.table(file_source("book.xlsx", "Q9"))

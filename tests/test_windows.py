@@ -21,7 +21,10 @@ def odd_rows(count, seed):
     """Rows of id, key, time and value with a hot key, many ties, and nulls in all but the id."""
     chance = random.Random(seed)
     keys, numbers = ["hot"] * 6 + ["a", "b", None], [None, None, *range(-3, 9)]
-    return [(n, chance.choice(keys), chance.choice(numbers), chance.choice(numbers)) for n in range(count)]
+    return [
+        (n, chance.choice(keys), chance.choice(numbers), chance.choice(numbers))
+        for n in range(count)
+    ]
 
 
 COLUMNS = "id int, key string, time int, value int"
@@ -43,20 +46,28 @@ def test_sliced_windows_equal_plain_ones(spark, at_scale, count, keys):
         "one_back": (windows.previous(value), F.lag(value).over(plain)),
         "three_back": (windows.previous(value, 3), F.lag(value, 3).over(plain)),
     }
-    sliced = windows.with_running(frame, keys, order, {name: pair[0] for name, pair in pairs.items()})
-    assert_rows(sliced, frame.withColumns({name: pair[1] for name, pair in pairs.items()}).collect())
+    sliced = windows.with_running(
+        frame, keys, order, {name: pair[0] for name, pair in pairs.items()}
+    )
+    assert_rows(
+        sliced, frame.withColumns({name: pair[1] for name, pair in pairs.items()}).collect()
+    )
 
 
 def test_a_hot_group_is_shared_by_several_tasks(spark, at_scale):
     frame = spark.range(9000).withColumn("key", F.lit("hot"))
-    summed = windows.with_running(frame, ["key"], [F.col("id")], {"sum": windows.running_sum(F.col("id"))})
+    summed = windows.with_running(
+        frame, ["key"], [F.col("id")], {"sum": windows.running_sum(F.col("id"))}
+    )
     sizes = values(summed.groupBy(F.spark_partition_id()).agg(F.count("sum").alias("rows")), "rows")
     assert sum(sizes) == 9000 and max(sizes) < 4500
 
 
 def test_positions_number_every_row_once(spark, at_scale):
     rows = odd_rows(500, seed=3)
-    numbered, count = windows.with_positions(spark.createDataFrame(rows, COLUMNS), [F.col("time"), F.col("id")], "place")
+    numbered, count = windows.with_positions(
+        spark.createDataFrame(rows, COLUMNS), [F.col("time"), F.col("id")], "place"
+    )
     ordered = sorted(rows, key=lambda row: (row[2] is not None, row[2], row[0]))
     assert count == 500
     assert_rows(numbered, [(*row, place) for place, row in enumerate(ordered)])
@@ -65,7 +76,9 @@ def test_positions_number_every_row_once(spark, at_scale):
 def test_quantiles_and_modes_are_exact(spark, at_scale):
     rows = [*odd_rows(400, seed=4), (400, "empty", 0, None), (401, "single", 0, 5)]
     shares = (0.0, 0.25, 0.5, 0.9, 1.0)
-    measures = {f"at {share}": Quantile("value", share) for share in shares} | {"mode": Mode("value")}
+    measures = (
+        {f"at {share}": Quantile("value", share) for share in shares} | {"mode": Mode("value")}
+    )
     expected = []
     for key in {row[1] for row in rows}:
         given = [row[3] for row in rows if row[1] == key and row[3] is not None]
@@ -80,7 +93,8 @@ def test_nan_ranks_last_in_a_median(spark):
 
 
 @pytest.mark.parametrize(
-    "comparison, holds", [(">=", operator.ge), (">", operator.gt), ("<=", operator.le), ("<", operator.lt)]
+    "comparison, holds",
+    [(">=", operator.ge), (">", operator.gt), ("<=", operator.le), ("<", operator.lt)],
 )
 def test_asof_join_finds_the_nearest_row(spark, at_scale, comparison, holds):
     left, right = odd_rows(120, seed=5) * 2, odd_rows(40, seed=6)
@@ -88,12 +102,17 @@ def test_asof_join_finds_the_nearest_row(spark, at_scale, comparison, holds):
     def nearest(key, time):
         if key is None or time is None:
             return None
-        fitting = [row for row in right if row[1] == key and row[2] is not None and holds(time, row[2])]
+        fitting = [
+            row for row in right if row[1] == key and row[2] is not None and holds(time, row[2])
+        ]
         best = max(fitting, key=lambda row: (-abs(row[2] - time), row[0]), default=None)
         return best and (best[0], best[3])
 
     frames = (spark.createDataFrame(rows, COLUMNS) for rows in (left, right))
-    assert_rows(asof_join(*frames, ["key"], "time", comparison), [(*row, nearest(*row[1:3])) for row in left])
+    assert_rows(
+        asof_join(*frames, ["key"], "time", comparison),
+        [(*row, nearest(*row[1:3])) for row in left],
+    )
 
 
 def test_asof_join_refuses_other_comparisons(spark):
@@ -121,5 +140,7 @@ def test_hierarchy_survives_depth_cycles_and_unknown_parents(spark, chain_length
         else (node, None, None, None)
         for node in parents
     ]
-    nodes = spark.createDataFrame([(node, parent, node) for node, parent in parents.items()], "id int, up int, size int")
+    nodes = spark.createDataFrame(
+        [(node, parent, node) for node, parent in parents.items()], "id int, up int, size int"
+    )
     assert_rows(roll_up(nodes, "id", "up", ["size"]), expected)
