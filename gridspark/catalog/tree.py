@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.columns import non_empty, union_all
+from gridspark.functions.columns import non_empty
 from gridspark.functions.paths import uuid5
 
 BROWSABLE_ENGINES = ("postgres", "snowflake", "bigquery", "clickhouse", "databricks", "motherduck")
@@ -16,6 +16,8 @@ VIEW_TYPES = ("VIEW", "MATERIALIZED VIEW", "View", "MaterializedView", "LiveView
 
 _TABLE = ["connector_id", "table_schema", "table_name"]
 _NAMES = ["database_name", "table_schema", "table_name", "column_name"]
+_NODE = """struct<level int, node_type string, names array<string>,
+                  data_type string, description string>"""
 _NODE_NAMESPACE = "6f1d3c52-8a47-4f0b-9b63-2d5c7e90a1b4"
 
 
@@ -31,30 +33,29 @@ def catalog_tree(connectors: DataFrame, tables: DataFrame, columns: DataFrame) -
     )
     listed = (
         tables.where(~F.col("table_schema").isin(*SYSTEM_SCHEMAS))
-        .select(*_TABLE, "table_type", "description")
+        .select(*_TABLE, "table_type", F.col("description").alias("table_description"))
         .distinct()
         .join(databases, "connector_id")
     )
-    filled = columns.select(*_TABLE, F.lit(True).alias("has_columns")).distinct()
-    shown = listed.join(filled, _TABLE, "left").where("has_columns OR engine = 'bigquery'")
-    fields = (
-        columns.select(*_TABLE, "column_name", "data_type", "description")
-        .distinct()
-        .join(listed.select(*_TABLE, "database_name"), _TABLE)
-    )
-
+    fields = columns.select(*_TABLE, "column_name", "data_type", "description")
     table_type = F.when(F.col("table_type").isin(*VIEW_TYPES), "VIEW").otherwise("TABLE")
-    nodes = union_all(
-        [
-            _level(databases, 0, F.lit("DATABASE")),
-            _level(shown, 1, F.lit("SCHEMA")).distinct(),
-            _level(shown, 2, table_type, "description"),
-            _level(fields, 3, F.lit("COLUMN"), "description", "data_type"),
-        ]
+    branch = F.array(
+        _node(1, F.lit("SCHEMA")),
+        _node(2, table_type, description="table_description"),
+        _node(3, F.lit("COLUMN"), "data_type", "description"),
+    )
+    # Every column names its table and schema as well; their copies fold before the shuffle.
+    has_column = F.col("column_name").isNotNull()
+    below_databases = (
+        listed.join(fields, _TABLE, "left")
+        .where(has_column | (F.col("engine") == "bigquery"))
+        .select("connector_id", F.inline(F.slice(branch, 1, F.when(has_column, 3).otherwise(2))))
+        .distinct()
     )
+    roots = databases.select("connector_id", F.inline(F.array(_node(0, F.lit("DATABASE")))))
     names = F.col("names")
     parent = F.when(F.col("level") > 0, F.slice(names, 1, F.col("level")))
-    return nodes.select(
+    return below_databases.union(roots).select(
         "connector_id",
         "level",
         "node_type",
@@ -68,10 +69,11 @@ def catalog_tree(connectors: DataFrame, tables: DataFrame, columns: DataFrame) -
     )
 
 
-def _level(rows: DataFrame, level: int, node_type: Column, *details: str) -> DataFrame:
-    names = F.array(*_NAMES[: level + 1]).alias("names")
-    kind = F.lit(level).alias("level"), node_type.alias("node_type")
-    return rows.select("connector_id", *kind, names, *details)
+def _node(
+    level: int, node_type: Column, data_type: str | None = None, description: str | None = None
+) -> Column:
+    details = (name or F.lit(None) for name in (data_type, description))
+    return F.struct(F.lit(level), node_type, F.array(*_NAMES[: level + 1]), *details).cast(_NODE)
 
 
 def _node_id(names: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridspark.charts.base import Chart, Layer
 from gridspark.charts.bins import Bins
-from gridspark.charts.measures import PALETTE, as_quantity, group_key
+from gridspark.charts.measures import as_quantity, group_key, palette_color
 from gridspark.charts.settings import HistogramSettings, PieSettings
 from gridspark.functions.columns import finite
 from gridspark.functions.numbers import format_short
@@ -62,15 +62,13 @@ class Pie(Chart):
     @cached_property
     def layers(self) -> list[Layer]:
         """One row per `slice`, with its size, its shares of the whole and its angles."""
-        size = (
-            F.lit(1)
-            if self.settings.by_count
-            else as_quantity(*self._field(self.settings.size_field))
-        )
+        by_count, size_field = self.settings.by_count, self._field(self.settings.size_field)
+        size = F.sum(F.lit(1) if by_count else as_quantity(*size_field))
+        name = group_key(*self._field(self.settings.color_field))
         slices, count = counted_checkpoint(
-            self.source.groupBy(
-                group_key(*self._field(self.settings.color_field)).alias("slice")
-            ).agg(F.count("*").alias("row_count"), F.coalesce(F.sum(size), F.lit(0)).alias("value"))
+            self.source.groupBy(name.alias("slice")).agg(
+                F.count("*").alias("row_count"), F.coalesce(size, F.lit(0)).alias("value")
+            )
         )
         value, order = F.col("value"), [F.col("slice")]
         sums = {
@@ -88,8 +86,6 @@ class Pie(Chart):
             F.try_divide(value, total).alias("share"),
             (F.try_divide(F.col("so_far") - value, total) * math.tau).alias("start_angle"),
             (F.try_divide("so_far", total) * math.tau).alias("end_angle"),
-            F.lit(list(PALETTE))[
-                ((F.col("place") - 1) % len(PALETTE)).cast("int")
-            ].alias("color_hex"),
+            palette_color(F.col("place") - 1).alias("color_hex"),
         )
         return [Layer(marks, count, order)]

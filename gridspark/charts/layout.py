@@ -1,7 +1,8 @@
-"""Placing aggregated marks: stacks, shares, positions and data labels.
+"""Placing aggregated marks: colors, stacks, positions and data labels.
 
-These are windows over the marks, not over the source. A chart usually has few marks and they fit
-one slice, but nothing stops a user from coloring by an id, so the sliced windows are used.
+These are windows over the `count` marks, not over the source. A chart usually has few and they fit
+one slice, but nothing stops a user from coloring by an id, so the sliced windows are used. The
+columns `place` say which marks stand at the same place on the axis.
 """
 
 from __future__ import annotations
@@ -11,52 +12,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.columns import FLOAT_TYPES
+from gridspark.charts.measures import PALETTE, group_name, palette_color
+from gridspark.charts.settings import WHOLE_SERIES, Series
+from gridspark.functions.columns import FLOAT_TYPES, lookup
 from gridspark.functions.numbers import format_double, format_exact
-from gridspark.operators.windows import group_total, running_sum, with_running
+from gridspark.operators.windows import group_total, running_sum, with_running, with_value_ranks
+
+
+def with_colors(marks: DataFrame, count: int, series: Series, first_color: int) -> DataFrame:
+    """Add `palette_index`, by each color's rank, and `color_hex`, where the user's choice wins."""
+    rank, name = F.lit(0), F.lit(WHOLE_SERIES)
+    if series.color_is_group:
+        marks = with_value_ranks(marks, [], "color", "palette_index", row_count=count)
+        rank = F.col("palette_index")
+        name = group_name(F.col("color"), marks.schema["color"].dataType)
+    index = (rank + first_color) % len(PALETTE)
+    color = F.coalesce(lookup(name, series.color_overrides), palette_color(index))
+    return marks.withColumns({"palette_index": index, "color_hex": color})
 
 
 def stack_from_zero(
-    marks: DataFrame, stack: Sequence[str], order: Sequence[Column], count: int | None = None
+    marks: DataFrame, count: int, place: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
     """Add `stack_start` and `stack_end`: negative values pile downward from 0, others upward."""
-    size = F.coalesce(F.col("value"), F.lit(0))
+    size, end = F.coalesce(F.col("value"), F.lit(0)), F.col("__end")
     sided = marks.withColumn("__below_zero", size < 0)
-    piled = with_running(
-        sided, [*stack, "__below_zero"], order, {"__end": running_sum(size)}, count
+    return (
+        with_running(sided, [*place, "__below_zero"], order, {"__end": running_sum(size)}, count)
+        .withColumns({"stack_start": end - size, "stack_end": end})
+        .drop("__below_zero", "__end")
     )
-    ends = {"stack_start": F.col("__end") - size, "stack_end": F.col("__end")}
-    return piled.withColumns(ends).drop("__below_zero", "__end")
 
 
 def stack_to_one(
-    marks: DataFrame,
-    stack: Sequence[str],
-    order: Sequence[Column],
-    size: Column,
-    count: int | None = None,
+    marks: DataFrame, count: int, place: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
-    """Add each mark's `share` of its stack's `size`, and `stack_start` and `stack_end` in shares.
+    """Add each mark's `share` of its stack's absolute values, and `stack_start` and `stack_end`.
 
-    All three are null in a stack whose sizes add up to 0.
+    All three are null in a stack whose values are all 0.
     """
-    size = F.coalesce(size, F.lit(0))
+    size, end = F.coalesce(F.abs("value"), F.lit(0)), F.col("__end")
     sums = {"__end": running_sum(size), "__total": group_total(size)}
-    parts = {"share": size, "stack_start": F.col("__end") - size, "stack_end": F.col("__end")}
-    total = F.col("__total").cast("double")
-    return (
-        with_running(marks, stack, order, sums, count)
-        .withColumns(
-            {name: F.try_divide(part.cast("double"), total) for name, part in parts.items()}
-        )
-        .drop(*sums)
-    )
+    shares = {
+        name: F.try_divide(part.cast("double"), F.col("__total").cast("double"))
+        for name, part in {"share": size, "stack_start": end - size, "stack_end": end}.items()
+    }
+    return with_running(marks, place, order, sums, count).withColumns(shares).drop(*sums)
+
+
+def side_by_side(
+    marks: DataFrame, count: int, place: Sequence[str], series: Series, axis_descends: bool
+) -> DataFrame:
+    """Add `x_position` along the axis, and each color's `group_offset` among those present."""
+    marks = with_value_ranks(marks, [], "x", "x_position", axis_descends, count)
+    if not series.color_is_group:
+        return marks
+    return with_value_ranks(marks, place, "color", "group_offset", series.color.descending, count)
 
 
 def with_labels(marks: DataFrame) -> DataFrame:
     """Add `label`, the value like `12,345.0`, and `label_position` in the middle of the mark."""
-    value = F.col("value")
+    value = both_ends = F.col("value")
+    if "stack_end" in marks.columns:
+        both_ends = F.col("stack_start") + F.col("stack_end")
     is_float = isinstance(marks.schema["value"].dataType, FLOAT_TYPES)
     text = (format_double if is_float else format_exact)(value, 1, thousands=True)
-    both_ends = F.col("stack_start") + F.col("stack_end") if "stack_end" in marks.columns else value
     return marks.withColumns({"label_position": both_ends.cast("double") / 2, "label": text})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.errors import CellError
-from gridspark.functions.columns import TEMPORAL_TYPES, lookup, non_empty, without_nan
+from gridspark.functions.columns import TEMPORAL_TYPES, non_empty, without_nan
 from gridspark.functions.json_text import as_text
 from gridspark.functions.numbers import parse_number
 from gridspark.operators.aggregation import Measure, Quantile
@@ -84,10 +84,9 @@ def group_key(value: Column, dtype: T.DataType) -> Column:
     )
 
 
-def color_hex(palette_index: Column, name: Column, overrides: Mapping[str, str]) -> Column:
-    """The user's color for the group `name`, else the palette's."""
-    default = F.lit(list(PALETTE))[palette_index]
-    return F.coalesce(lookup(name, overrides), default) if overrides else default
+def palette_color(index: Column) -> Column:
+    """The color at a 0-based index; the palette repeats."""
+    return F.lit(list(PALETTE))[index % len(PALETTE)]
 
 
 def _unchanged(value: Column, _: T.DataType) -> Column:

@@ -14,49 +14,20 @@ from gridspark.charts import layout
 from gridspark.charts.base import Chart, Layer
 from gridspark.charts.bins import Bins
 from gridspark.charts.interactions import apply_interactions
-from gridspark.charts.measures import (
-    PALETTE,
-    as_quantity,
-    color_hex,
-    group_key,
-    group_name,
-    measure,
-    preparation,
-)
-from gridspark.charts.settings import (
-    NO_AGGREGATE,
-    NOMINAL,
-    QUANTITATIVE,
-    SCALE_TYPES,
-    TEMPORAL,
-    WHOLE_SERIES,
-    Encoding,
-    Series,
-    SeriesSettings,
-)
+from gridspark.charts.measures import as_quantity, group_key, group_name, measure, preparation
+from gridspark.charts.scales import default_scales, on_scale
+from gridspark.charts.settings import NO_AGGREGATE, TEMPORAL, Encoding, Series, SeriesSettings
 from gridspark.errors import CellError
-from gridspark.functions.columns import NESTED_TYPES, column, finite, union_all, without_nan
-from gridspark.functions.dates import as_utc_time, bucket_label, time_bucket
+from gridspark.functions.columns import column, finite, union_all, without_nan
+from gridspark.functions.dates import bucket_label
 from gridspark.functions.json_text import as_text
 from gridspark.operators.aggregation import aggregate
-from gridspark.operators.inference import default_measure, semantic_schema, stored_type
-from gridspark.operators.windows import with_value_ranks
+from gridspark.operators.inference import default_measure
 from gridspark.settings import Settings
 from gridspark.storage import counted_checkpoint
 
-
-def on_scale(
-    value: Column, dtype: T.DataType, scale: str, time_unit: str | None
-) -> tuple[Column, T.DataType]:
-    """A column as an axis of that scale shows it, with its new type; null where it is invalid."""
-    if scale == TEMPORAL:
-        moment = as_utc_time(value, dtype)
-        return time_bucket(moment, time_unit) if time_unit else moment, T.TimestampNTZType()
-    if isinstance(dtype, (*NESTED_TYPES, T.BinaryType)):
-        return as_text(value, dtype), T.StringType()
-    if scale == QUANTITATIVE and isinstance(dtype, T.StringType):
-        return as_quantity(value, dtype), T.DoubleType()
-    return value, dtype
+# With any other aggregate a series is numeric, whatever its field holds.
+_SCALE_KEEPING = (NO_AGGREGATE, "min", "max")
 
 
 class SeriesChart(Chart):
@@ -157,30 +128,19 @@ class SeriesChart(Chart):
         return replace(series, value=replace(series.value, field=field))
 
     def _color_key(self, series: Series) -> dict[str, Column]:
-        return (
-            {"color": group_key(*self._field(series.color.field))} if series.color_is_group else {}
-        )
+        if not series.color_is_group:
+            return {}
+        return {"color": group_key(*self._field(series.color.field))}
 
     @cached_property
-    def _text_types(self) -> dict[str, str]:
-        """Semantic types of just those text columns whose scale matters and was not given."""
-        unaggregated = (NO_AGGREGATE, "min", "max")
-        plotted = [
-            item.value for item in self.settings.series if item.value.aggregate in unaggregated
-        ]
-        undecided = {item.field for item in (self.settings.axis, *plotted) if item.scale is None}
-        if None in undecided or "schema" in vars(self):
-            return self.schema
-        texts = [
-            name for name, kind in self.source.dtypes if name in undecided and kind == "string"
-        ]
-        return semantic_schema(self.source.select(*map(column, texts))) if texts else {}
+    def _default_scales(self) -> dict[str, str]:
+        """Only those text columns are examined whose scale matters and was not given."""
+        values = [self._series(number).value for number in range(len(self.settings.series))]
+        shown = [self.settings.axis, *(item for item in values if item.aggregate in _SCALE_KEEPING)]
+        return default_scales(self.source, {item.field for item in shown if not item.scale})
 
     def _scale(self, encoding: Encoding) -> str:
-        if encoding.scale:
-            return encoding.scale
-        kind = self._text_types.get(encoding.field) or stored_type(self._field(encoding.field)[1])
-        return SCALE_TYPES.get(kind, NOMINAL)
+        return encoding.scale or self._default_scales[encoding.field]
 
     def _encoded(self, encoding: Encoding) -> tuple[Column, T.DataType]:
         return on_scale(*self._field(encoding.field), self._scale(encoding), encoding.time_unit)
@@ -252,36 +212,13 @@ class SeriesChart(Chart):
         order = row_order or [F.col("value")]
         if series.color_is_group:
             order = [F.desc("color") if series.color.descending else F.asc("color"), *row_order]
-        marks = self._placed(self._colored(marks, count, series, number), count, series, order)
-        along_axis = F.desc("x") if self.settings.axis.descending else F.asc("x")
-        return Layer(marks, count, row_order or [along_axis, *self._panel_keys[:-1], *order])
-
-    @staticmethod
-    def _colored(marks: DataFrame, count: int, series: Series, number: int) -> DataFrame:
-        """Add `palette_index` and `color_hex`. Each series starts one color further on."""
-        if series.color_is_group:
-            marks = with_value_ranks(marks, [], "color", "palette_index", row_count=count)
-            rank = F.col("palette_index")
-            name = group_name(F.col("color"), marks.schema["color"].dataType)
-        else:
-            rank, name = F.lit(0), F.lit(WHOLE_SERIES)
-        index = (rank + number) % len(PALETTE)
-        return marks.withColumns(
-            {"palette_index": index, "color_hex": color_hex(index, name, series.color_overrides)}
-        )
-
-    def _placed(
-        self, marks: DataFrame, count: int, series: Series, order: Sequence[Column]
-    ) -> DataFrame:
-        stack = self._panel_keys
+        backwards = self.settings.axis.descending
+        marks = layout.with_colors(marks, count, series, number)
         if series.mark.startswith("full_stacked"):
-            return layout.stack_to_one(marks, stack, order, F.abs("value"), count)
-        if series.mark.startswith("stacked"):
-            return layout.stack_from_zero(marks, stack, order, count)
-        if series.mark.startswith("grouped"):
-            backwards = self.settings.axis.descending
-            marks = with_value_ranks(marks, [], "x", "x_position", backwards, count)
-            if series.color_is_group:
-                backwards = series.color.descending
-                marks = with_value_ranks(marks, stack, "color", "group_offset", backwards, count)
-        return marks
+            marks = layout.stack_to_one(marks, count, self._panel_keys, order)
+        elif series.mark.startswith("stacked"):
+            marks = layout.stack_from_zero(marks, count, self._panel_keys, order)
+        elif series.mark.startswith("grouped"):
+            marks = layout.side_by_side(marks, count, self._panel_keys, series, backwards)
+        along_axis = F.desc("x") if backwards else F.asc("x")
+        return Layer(marks, count, row_order or [along_axis, *self._panel_keys[:-1], *order])

@@ -16,15 +16,25 @@ ROW_ORDER = ["row_id"]
 _ORDERED_TABLES = ("frame_rows", "sheet_rows")
 
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def open_notebook(spark: SparkSession, data_dir: str, *tables: str, **options: Any) -> Notebook:
+def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """One table. Jobs that do much work per row ask to `spread` it.
+
+    A few small files would leave most cores idle, so such a table is then dealt out by its first
+    column. A table with enough splits of its own is never shuffled.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if spread and rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) <= cores // 2:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
+
+
+def open_notebook(
+    spark: SparkSession, data_dir: str, *tables: str, spread: bool = False, **options: Any
+) -> Notebook:
     """A notebook in which those tables are bound as frames."""
     notebook = Notebook(spark, files=data_dir, **options)
     for table in tables:
-        notebook.bind(
-            table, load(spark, data_dir, table), ROW_ORDER if table in _ORDERED_TABLES else ()
-        )
+        row_order = ROW_ORDER if table in _ORDERED_TABLES else ()
+        notebook.bind(table, load(spark, data_dir, table, spread), row_order)
     return notebook

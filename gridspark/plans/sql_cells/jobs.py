@@ -457,7 +457,7 @@ def sql_json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                    AS first_flag
         FROM found
     """
-    return _run(spark, data_dir, query, "frame_rows")
+    return _run(spark, data_dir, query, "frame_rows", spread=True)
 
 
 def sql_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -588,7 +588,12 @@ def sql_recursive_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(
-    spark: SparkSession, data_dir: str, query: str, *tables: str, **variables: Any
+    spark: SparkSession,
+    data_dir: str,
+    query: str,
+    *tables: str,
+    spread: bool = False,
+    **variables: Any,
 ) -> DataFrame:
-    notebook = open_notebook(spark, data_dir, *tables)
+    notebook = open_notebook(spark, data_dir, *tables, spread=spread)
     return notebook.sql(query, frame_source(tables[0]), variables, dialect=SPARK).frame

@@ -215,7 +215,7 @@ def infer_filter_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_semantic_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pasted text column holds numbers, dates or neither, judged on every value."""
-    sheet = load(spark, data_dir, "sheet_rows")
+    sheet = load(spark, data_dir, "sheet_rows", spread=True)
     texts = [name for name, dtype in sheet.dtypes if dtype == "string"]
     return profile_columns(sheet.select(*texts)).drop("position")
 

@@ -45,7 +45,7 @@ FILE_SUMMARY = r"""
 
 def file_sql_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """One SQL summary of every upload, or the status of those that cannot be read."""
-    files = load(spark, data_dir, "uploads")
+    files = _uploads(spark, data_dir)
     notebook = Notebook(spark)
     notebook.bind("records", records_for_sql(files, T.StructType([EXPENSE["amount"]])))
     summary = notebook.sql(FILE_SUMMARY, frame_source("records"), dialect=SPARK).frame
@@ -76,24 +76,28 @@ def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_unknown_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every upload that turns out to be delimited text, with the layout detected."""
-    return UnknownDelimited(load(spark, data_dir, "uploads")).records()
+    return UnknownDelimited(_uploads(spark, data_dir)).records()
 
 
 def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The semantic type of every column of every delimited upload."""
-    delimited = records.read_records(load(spark, data_dir, "uploads"), records.DELIMITED)
+    delimited = records.read_records(_uploads(spark, data_dir), records.DELIMITED)
     return profile_files(delimited).drop("number_count", "date_count")
 
 
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable files and malformed records that the readers set aside, and why."""
-    return records.set_aside(records.read_records(load(spark, data_dir, "uploads")))
+    return records.set_aside(records.read_records(_uploads(spark, data_dir)))
 
 
 def workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that a user can choose from in each uploaded workbook."""
-    return records.list_sheets(load(spark, data_dir, "uploads"))
+    return records.list_sheets(_uploads(spark, data_dir))
+
+
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "uploads", spread=True)
 
 
 def _expenses(spark: SparkSession, data_dir: str, formats: Collection[str]) -> DataFrame:
-    return typed_rows(records.read_records(load(spark, data_dir, "uploads"), formats), EXPENSE)
+    return typed_rows(records.read_records(_uploads(spark, data_dir), formats), EXPENSE)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspark.errors import CellError
 from gridspark.functions.columns import with_unique_names
 from gridspark.sources.files import read_file
-from gridspark.sql import relations
+from gridspark.sql import reshaping
+from gridspark.sql.asof import bind_asof_joins
 from gridspark.sql.clauses import join_clauses, split_clauses, with_except
-from gridspark.sql.fragments import HIDDEN, NAME, Fragments, split_list
-from gridspark.sql.relations import OpenFile, Scope
+from gridspark.sql.fragments import HIDDEN, NAME, Fragments
+from gridspark.sql.scope import OpenFile, Scope
 from gridspark.sql.spelling import respell
+from gridspark.sql.table_functions import bind_tables
 from gridspark.storage import checkpoint
 
 DUCKDB, SPARK = "duckdb", "spark"
@@ -36,10 +38,6 @@ _SET_OPERATOR = re.compile(
     _FLAGS,
 )
 _TAIL = re.compile(r"(.*?)((?:\b(?:ORDER\s+BY|LIMIT|OFFSET)\s.*)?)", _FLAGS)
-_PIVOT = re.compile(r"\s*PIVOT\b(.*?)\bON\b(.*?)(?:\bUSING\b(.*?))?(?:\bGROUP\s+BY\b(.*))?", _FLAGS)
-_UNPIVOT = re.compile(
-    rf"\s*UNPIVOT\b(.*?)\bON\b(.*?)(?:\bINTO\s+NAME\s+({NAME})\s+VALUES?\s+({NAME}))?\s*", _FLAGS
-)
 
 
 def run_sql(
@@ -82,12 +80,8 @@ def _query(text: str, scope: Scope) -> str:
         scope.parts[inner] = _query(scope.parts[inner], scope)
 
     body, tail = _TAIL.fullmatch(text).groups()
-    if pivot := _PIVOT.fullmatch(body):
-        source = scope.frame(f"SELECT * FROM {relations.bind_tables(pivot[1], scope)}")
-        body = f"SELECT * FROM {scope.bind(relations.pivot(source, *pivot.groups()[1:], scope))}"
-    elif unpivot := _UNPIVOT.fullmatch(body):
-        folding = f"{unpivot[4] or 'value'} FOR {unpivot[3] or 'name'} IN ({unpivot[2]})"
-        body = f"SELECT * FROM {relations.bind_tables(unpivot[1], scope)} UNPIVOT ({folding})"
+    if reshaped := reshaping.pivot(body, scope) or reshaping.unpivot(body, scope):
+        body = reshaped
     elif _SET_OPERATOR.search(body):
         body = _set_operation(_SET_OPERATOR.split(body), scope)
     else:
@@ -123,21 +117,10 @@ def _set_operation(pieces: list[str], scope: Scope) -> str:
 
 
 def _select(text: str, scope: Scope) -> str:
-    parts, clauses = scope.parts, split_clauses(text)
+    clauses = split_clauses(text)
     if clauses is None or "FROM" not in clauses:
         return text
-    clauses["SELECT"] = parts.fold(with_except(clauses["SELECT"]))
-    clauses["FROM"] = relations.bind_tables(clauses["FROM"], scope)
-    relations.bind_asof_joins(clauses, scope)
-
-    star = rf"(?i)(\*\s*(?:EXCEPT\s*\({HIDDEN}\)\s*)?)REPLACE\s*\(({HIDDEN})\)"
-    if not (replacing := re.search(star, clauses["SELECT"])):
-        return join_clauses(clauses, parts)
-    helpers, select_list = {}, re.sub(star, r"\1", clauses["SELECT"], count=1)
-    for item in split_list(parts[replacing[2]]):
-        if not (named := re.fullmatch(rf"(.*)\sAS\s+({NAME})", item, _FLAGS)):
-            return join_clauses(clauses, parts)
-        helpers[parts.name(named[2])] = helper = f"__replacement_{len(helpers)}"
-        select_list += f", {named[1]} AS {helper}"
-    widened = scope.frame(join_clauses({**clauses, "SELECT": select_list}, parts))
-    return f"SELECT * FROM {scope.bind(relations.replace_columns(widened, helpers))}"
+    clauses["SELECT"] = scope.parts.fold(with_except(clauses["SELECT"]))
+    clauses["FROM"] = bind_tables(clauses["FROM"], scope)
+    bind_asof_joins(clauses, scope)
+    return reshaping.with_replacements(clauses, scope) or join_clauses(clauses, scope.parts)
