@@ -21,6 +21,18 @@ EVERYTHING = "*"
 UPLOAD_SEGMENTS = 4
 
 
+def name_matches(text: str) -> Column:
+    """Whether a node's `name` contains `text`, ignoring ASCII case; `*` matches all.
+
+    This also searches the results of `list_folder`, `bucket_tree` and `catalog_tree`.
+    """
+    if not text or not text.strip():
+        raise CellError("The search text is blank")
+    if text.strip() == EVERYTHING:
+        return F.lit(True)
+    return F.col("name").rlike(f"(?i){re.escape(text)}")
+
+
 def search_nodes(
     text: str,
     objects: DataFrame,
@@ -29,22 +41,20 @@ def search_nodes(
     source_type: str | None = None,
     max_results: int = 50,
 ) -> DataFrame:
-    """The entries whose own name contains `text`, ignoring ASCII case; `*` matches all.
+    """The entries of three raw listings whose own name matches; see `name_matches`.
 
     `source_type` restricts the search to one source. Each object store answers with its first
     `max_results` matches by path.
     """
-    if not text or not text.strip():
-        raise CellError("The search text is blank")
-    matches = (
-        F.lit(True) if text.strip() == EVERYTHING else F.col("name").rlike(f"(?i){re.escape(text)}")
-    )
+    matches = name_matches(text)
+
+    def found(nodes: DataFrame) -> DataFrame:
+        return nodes.where(matches).distinct()
+
     searches = {
-        OBJECT_STORES: lambda: _first_per_store(
-            _objects(objects).where(matches).distinct(), max_results
-        ),
-        UPLOADS: lambda: _uploads(uploads).where(matches).distinct(),
-        WAREHOUSES: lambda: _tables(tables).where(matches).distinct(),
+        OBJECT_STORES: lambda: _first_per_store(found(_objects(objects)), max_results),
+        UPLOADS: lambda: found(_uploads(uploads)),
+        WAREHOUSES: lambda: found(_tables(tables)),
     }
     if source_type not in (None, *searches):
         raise CellError(f"Unknown source type '{source_type}'; use one of {', '.join(searches)}")

@@ -42,7 +42,10 @@ SEMANTIC_TYPES = {
     },
 }
 
-# Likewise, the frame type in which a column is read.
+# The engines whose booleans arrive as 0 and 1.
+NUMERIC_BOOLEAN_ENGINES = ("clickhouse", "databricks")
+
+# Per engine, patterns of type names and the frame type in which a column is read.
 READ_TYPES = {
     "postgres": {
         "json|uuid": "string",
@@ -82,6 +85,13 @@ def semantic_type(engine: Column, type_name: Column) -> Column:
     return F.when(type_name != "", F.coalesce(first_match(by_engine), F.lit(STRING)))
 
 
+def result_type(engine: Column, type_name: Column) -> Column:
+    """NUMBER, DATE or STRING: what a chart makes of such a column in a query's result."""
+    label = semantic_type(engine, type_name)
+    for_booleans = F.when(engine.isin(*NUMERIC_BOOLEAN_ENGINES), NUMBER).otherwise(STRING)
+    return F.coalesce(F.replace(label, F.lit(BOOLEAN), for_booleans), F.lit(STRING))
+
+
 def read_type(engine: Column, type_name: Column) -> Column:
     """The Spark type to read a column in; null where its values decide."""
     name = F.coalesce(type_name, F.lit(""))
@@ -98,6 +108,12 @@ def with_semantic_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:
     return _of_engines(columns, connectors, SEMANTIC_TYPES).select(*COLUMN_KEY, label)
 
 
+def with_result_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:
+    """The `result_type` of every catalog column whose engine is known."""
+    label = result_type(F.col("engine"), F.col("data_type")).alias("result_type")
+    return _of_engines(columns, connectors, SEMANTIC_TYPES).select(*COLUMN_KEY, label)
+
+
 def with_read_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:
     """The `read_type` of every catalog column whose engine needs one."""
     label = read_type(F.col("engine"), F.col("data_type")).alias("read_type")

@@ -6,9 +6,9 @@ reach the Parquet or JDBC scan.
 
 from __future__ import annotations
 
+import math
 import operator
-import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal
@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 
 from gridspark.functions.columns import TEMPORAL_TYPES, TIMESTAMP_TYPES, column
 from gridspark.functions.dates import as_day, as_instant, parse_day_value, time_literal
-from gridspark.functions.numbers import NUMBER_TEXT
 
 UNIQUE = "unique"
 
+# One of the comparisons in the module `operator`.
+Compare = Callable[[Column, Any], Column]
+
 # The values that mean true in `eq` on a boolean column; all others mean false.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 
@@ -133,12 +135,14 @@ def predicate(
 
 def parse_number_value(value: Any) -> Decimal:
     """The exact number that a value in a cell's settings names. Raises `Unusable`."""
-    if not re.match(NUMBER_TEXT.replace(r"\z", r"\Z"), str(value)):
-        raise Unusable("the value is not a number")
-    return Decimal(str(value))
+    try:
+        approximate = float(str(value))
+    except ValueError:
+        raise Unusable("the value is not a number") from None
+    return Decimal(str(value) if approximate and math.isfinite(approximate) else approximate)
 
 
-def compare_number(subject: Column, dtype: T.DataType, compare, number: Decimal) -> Column:
+def compare_number(subject: Column, dtype: T.DataType, compare: Compare, number: Decimal) -> Column:
     """`compare(subject, number)`, exact for integers and decimals of any size."""
     scale = dtype.scale if isinstance(dtype, T.DecimalType) else 0
     if not (number.is_finite() and number.copy_abs() < _exact_range(dtype) - 1):
@@ -152,7 +156,7 @@ def compare_number(subject: Column, dtype: T.DataType, compare, number: Decimal)
     return _compare_to_interval(subject, compare, above, below)
 
 
-def compare_day(subject: Column, dtype: T.DataType, compare, day: date) -> Column:
+def compare_day(subject: Column, dtype: T.DataType, compare: Compare, day: date) -> Column:
     """`compare(day of subject, day)`, for a column of dates, timestamps or date text."""
     if not isinstance(dtype, TIMESTAMP_TYPES):
         return compare(as_day(subject, dtype), time_literal(day).cast("date"))
@@ -162,7 +166,7 @@ def compare_day(subject: Column, dtype: T.DataType, compare, day: date) -> Colum
     return _compare_to_interval(subject, compare, first, last)
 
 
-def _compare_to_interval(subject: Column, compare, first: Column, last: Column) -> Column:
+def _compare_to_interval(subject: Column, compare: Compare, first: Column, last: Column) -> Column:
     """Compare with a value that all of `first` through `last` are equal to."""
     if compare is operator.eq:
         return subject.between(first, last)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspark.catalog import buckets, search, tree, types
+from gridspark.operators.inference import DATE, NUMBER, STRING
 from gridspark.plans.inputs import load
 
 
@@ -20,6 +22,16 @@ def catalog_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return types.with_semantic_types(*_tables(spark, data_dir, "catalog_columns", "connectors"))
 
 
+def catalog_chartable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many number, date and text columns each warehouse table offers to a chart."""
+    columns = types.with_result_types(*_tables(spark, data_dir, "catalog_columns", "connectors"))
+    counts = [
+        F.count_if(F.col("result_type") == label).alias(f"{label.lower()}_columns")
+        for label in (NUMBER, DATE, STRING)
+    ]
+    return columns.groupBy("connector_id", "table_schema", "table_name").agg(*counts)
+
+
 def catalog_read_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frame type in which each Postgres and Databricks column is read."""
     return types.with_read_types(*_tables(spark, data_dir, "catalog_columns", "connectors"))

@@ -6,9 +6,10 @@ import hashlib
 import time
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.storage import Journal, write_parquet
@@ -16,6 +17,8 @@ from gridspark.storage import Journal, write_parquet
 HIT, MISS = "hit", "miss"
 DEFAULT_LIFETIME_SECONDS = 3600
 
+_PLACE = "__cached_place"
+
 
 class CacheInfo(NamedTuple):
     key: str = ""
@@ -57,22 +60,11 @@ class ResultCache:
         """
         journal, now = self._journal(key), self._clock()
         entry = journal.latest()
-        is_hit = bool(entry.get("rows")) and now - entry["stored_at"] <= self._lifetime
-        if not is_hit:
-            result, part = compute(), f"results/{uuid.uuid4().hex}"
-            rows = write_parquet(result, f"{self._folder}/{part}")
-            entry = {
-                "part": part,
-                "rows": rows,
-                "stored_at": now,
-                "schema": result.schema.jsonValue(),
-            }
-            journal.append(entry)
-        reader = self._spark.read.schema(T.StructType.fromJson(entry["schema"]))
-        return (
-            reader.parquet(f"{self._folder}/{entry['part']}"),
-            CacheInfo(key, HIT if is_hit else MISS),
-        )
+        if entry.get("rows") and now - entry["stored_at"] <= self._lifetime:
+            return self._read(entry), CacheInfo(key, HIT)
+        entry = {**self._write(compute()), "stored_at": now}
+        journal.append(entry)
+        return self._read(entry), CacheInfo(key, MISS)
 
     def drop(self, key: str) -> None:
         """Forget one entry."""
@@ -82,6 +74,18 @@ class ResultCache:
         """Forget all entries."""
         self._clearings.append({"cleared_at": self._clock()})
 
+    def _write(self, result: DataFrame) -> dict[str, Any]:
+        numbered = result.withColumn(_PLACE, F.monotonically_increasing_id())
+        part = f"results/{uuid.uuid4().hex}"
+        rows = write_parquet(numbered, f"{self._folder}/{part}")
+        return {"part": part, "rows": rows, "schema": numbered.schema.jsonValue()}
+
+    def _read(self, entry: dict[str, Any]) -> DataFrame:
+        """Spark reads files in order of size, so several of them must be sorted back."""
+        reader = self._spark.read.schema(T.StructType.fromJson(entry["schema"]))
+        stored = reader.parquet(f"{self._folder}/{entry['part']}")
+        return (stored.orderBy(_PLACE) if len(stored.inputFiles()) > 1 else stored).drop(_PLACE)
+
     def _journal(self, key: str) -> Journal:
         generation = len(self._clearings.notes())
         return Journal(self._spark, f"{self._folder}/entries/{generation}/{key}")

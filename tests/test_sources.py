@@ -233,6 +233,13 @@ def test_cache_entries_expire_and_can_be_forgotten(spark, tmp_path):
     assert [request(3604), request(5, "empty")] == [("miss", 3604), ("miss", 5)]
 
 
+def test_a_cached_result_keeps_its_order(spark, tmp_path, at_scale):
+    growing = spark.range(300).selectExpr("id", "sequence(0, id) AS padding").repartition(5)
+    cache = ResultCache(spark, str(tmp_path))
+    stored, _ = cache.get_or_compute("k", lambda: growing.orderBy("id"))
+    assert values(stored) == list(range(300))
+
+
 def test_a_hit_does_not_touch_its_source_and_frames_are_never_cached(spark, tmp_path):
     notebook = Notebook(
         spark, files=str(tmp_path), cache=ResultCache(spark, str(tmp_path / "cache"))

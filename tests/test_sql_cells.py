@@ -78,6 +78,14 @@ ANY_ORDER = [
               strptime('05/03/2024', '%d/%m/%Y') AS f FROM trades""",
     """SELECT arg_max(sym, id) AS a, string_agg(sym, '|' ORDER BY id DESC) AS b,
               quantile_cont(id, 0.3) AS c, list_sort(list(id)) AS d FROM trades""",
+    """SELECT isnan("Unit Price") AS a, id ^ 2 + 2 ** -id AS b, trim(note, 'xi2') AS c,
+              rtrim(note, '2') AS d FROM trades""",
+    """SELECT weekday(ts) AS a, extract(dow FROM ts) AS b, date_part('epoch', ts) AS c,
+              date_part('year', ts) AS d, date_add(ts, INTERVAL 1 MONTH) AS e FROM trades""",
+    "SELECT id, last_value(sym IGNORE NULLS) OVER (ORDER BY id) AS a FROM trades",
+    "SELECT count(*) FILTER (id > 2) AS a, quantile_disc(id, 0.4) AS b FROM trades",
+    "SELECT id, part FROM trades, unnest(string_split(note, ' ')) t(part)",
+    "SELECT n FROM generate_series(2, 4) t(n)",
 ]
 IN_ORDER = [
     "SELECT id FROM trades ORDER BY sym, ts DESC LIMIT 5 OFFSET 1",
