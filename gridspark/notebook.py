@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -11,13 +9,13 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridspark.charts.base import Chart
 from gridspark.charts.build import build_chart, describe_source
+from gridspark.connectors import Connector, Connectors
 from gridspark.errors import CellError, redacted_errors
 from gridspark.functions.templates import PLACEHOLDER, render
-from gridspark.operators import kpi
+from gridspark.operators.kpi import evaluate_cell
 from gridspark.operators.table import TableView
 from gridspark.operators.text import fetch_json, plain_json
 from gridspark.results import TableResult
@@ -25,18 +23,11 @@ from gridspark.settings import Settings, parse_settings
 from gridspark.sinks.export import CSV, Export, export
 from gridspark.sinks.save import Receipt, save
 from gridspark.sinks.schedule import may_save
-from gridspark.sinks.tables import FolderDatabase, Table
-from gridspark.sinks.warehouse import WarehouseTable
 from gridspark.sources.cache import CacheInfo, ResultCache, cache_key
-from gridspark.sources.datasource import DATABASE, DATABASE_TABLE, FILE, FRAME, Datasource
-from gridspark.sources.files import read_file
-from gridspark.sources.object_store import ObjectStore
-from gridspark.sources.warehouse import Warehouse
+from gridspark.sources.datasource import DATABASE, DATABASE_TABLE, FRAME, Datasource
 from gridspark.sql.statements import DUCKDB, run_sql
 from gridspark.storage import shared_folder
 
-Connector = Warehouse | FolderDatabase | ObjectStore
-
 
 class Notebook:
     """The frames and connectors that a report's cells share.
@@ -56,8 +47,7 @@ class Notebook:
         run_context: str = "logic",
     ):
         self.spark = spark
-        self.connectors = dict(connectors or {})
-        self.files = files
+        self.connectors = Connectors(spark, connectors or {}, files)
         self.cache = cache
         self.run_context = run_context
         self._frames: dict[str, DataFrame] = {}
@@ -103,14 +93,11 @@ class Notebook:
         text = self.text(query, variables)
         in_warehouse = source.kind in (DATABASE, DATABASE_TABLE)
         if in_warehouse:
-            warehouse = self._connector(
-                source.need("database_info", "database_connector_id"), Warehouse
-            )
+            warehouse = self.connectors.warehouse(source)
             compute = partial(warehouse.read_query, self.spark, text, split_on)
         else:
-            compute = partial(
-                run_sql, self.spark, text, self._frames, dialect, partial(self._file, source)
-            )
+            open_file = partial(self.connectors.open_file, source)
+            compute = partial(run_sql, self.spark, text, self._frames, dialect, open_file)
         frame, cache = self._cached(source, text, compute, use_cache)
         result = TableResult(TableView(frame, settings), limit, offset, cache, in_warehouse)
         if name:
@@ -156,21 +143,7 @@ class Notebook:
     @redacted_errors()
     def kpi(self, settings: Settings, variables: Mapping[str, Any]) -> dict[str, Any]:
         """A single-value cell: `formatted_value`, `comparison` and `error`."""
-        texts = {name: None if value is None else str(value) for name, value in variables.items()}
-        cell = self.spark.range(1, numPartitions=1).select(
-            F.lit(
-                settings if isinstance(settings, str) else json.dumps(settings)
-            ).alias("settings"),
-            F.lit(json.dumps(texts)).alias("variables"),
-        )
-        result = {**kpi.evaluate_values(cell, []).first().asDict(), "comparison": None}
-        for comparison in (row.asDict() for row in kpi.evaluate_comparisons(cell, []).collect()):
-            if problem := comparison.pop("problem"):
-                other = parse_settings(settings).get("compareVariable")
-                result["error"] = kpi.PROBLEM_MESSAGES[problem].format(name=other)
-            else:
-                result["comparison"] = comparison
-        return result
+        return evaluate_cell(self.spark, settings, variables)
 
     @redacted_errors()
     def text(self, template: str, variables: Mapping[str, Any] | None = None) -> str:
@@ -226,39 +199,22 @@ class Notebook:
             return None
         if not chosen.get("table_name"):
             raise CellError("The save settings name no table")
-        table = self.saved_table(
-            chosen.get("database_id"), chosen.get("schema_name"), chosen["table_name"]
-        )
+        target = map(chosen.get, ("database_id", "schema_name", "table_name"))
+        table, mode = self.connectors.table(*target), chosen.get("write_mode")
         create = bool(chosen.get("table_is_new"))
-        return save(
-            frame,
-            table,
-            chosen.get("write_mode"),
-            create=create,
-            strict=strict,
-            token=token,
-            now=now,
-        )
-
-    def saved_table(self, connector_id: str, schema_name: str | None, table_name: str) -> Table:
-        """A table of a connected database, whether it exists or not."""
-        database = self._connector(connector_id, Warehouse, FolderDatabase)
-        if isinstance(database, Warehouse):
-            return WarehouseTable(self.spark, database, schema_name, table_name)
-        return database.table(self.spark, schema_name, table_name)
-
-    def _connector(self, connector_id: str | None, *kinds: type) -> Connector:
-        if not isinstance(connector := self.connectors.get(connector_id), kinds):
-            expected = " or ".join(kind.__name__ for kind in kinds)
-            raise CellError(f"There is no {expected} with the connector id '{connector_id}'")
-        return connector
+        return save(frame, table, mode, create=create, strict=strict, token=token, now=now)
 
     def _row_order(self, source: Datasource) -> Sequence[str]:
-        return (
-            self._row_orders[source.get("dataframe_info", "df_name")]
-            if source.kind == FRAME
-            else ()
-        )
+        if source.kind != FRAME:
+            return ()
+        return self._row_orders[source.need("dataframe_info", "df_name")]
+
+    def _read(self, source: Datasource, use_cache: bool) -> tuple[DataFrame, CacheInfo]:
+        """All rows of a datasource. Only those that are slow to scan are worth caching."""
+        if source.kind == FRAME:
+            return self[source.need("dataframe_info", "df_name")], CacheInfo()
+        use_cache = use_cache and not self.connectors.is_parquet(source)
+        return self._cached(source, "", partial(self.connectors.read, source), use_cache)
 
     def _cached(
         self, source: Datasource, query: str, compute: Callable[[], DataFrame], use_cache: bool
@@ -268,45 +224,3 @@ class Notebook:
             return compute(), CacheInfo()
         key = cache_key(query, source.text)
         return self.cache.get_or_compute(key, compute) if use_cache else (compute(), CacheInfo(key))
-
-    def _read(self, source: Datasource, use_cache: bool) -> tuple[DataFrame, CacheInfo]:
-        return self._cached(source, "", partial(self._all_rows, source), use_cache)
-
-    def _all_rows(self, source: Datasource) -> DataFrame:
-        if source.kind == FRAME:
-            return self[source.need("dataframe_info", "df_name")]
-        if source.kind == FILE:
-            return self._file(
-                source, source.get("file_info", "file_id") or source.need("file_info", "file_name")
-            )
-        connector_id = source.need("database_info", "database_connector_id")
-        schema = source.get("database_table_info", "schema_name")
-        name = source.need("database_table_info", "table_name")
-        if isinstance(warehouse := self.connectors.get(connector_id), Warehouse):
-            catalog = source.get("database_table_info", "catalog_name") or warehouse.database
-            catalog = catalog or source.get("database_info", "database_name")
-            return warehouse.read_table(
-                self.spark, warehouse.full_name(schema, name, database=catalog)
-            )
-        return self.saved_table(connector_id, schema, name).read()
-
-    def _file(
-        self,
-        source: Datasource,
-        path: str,
-        sheet: str | None = None,
-        options: Mapping[str, str] | None = None,
-        extension: str | None = None,
-    ) -> DataFrame:
-        """A file in the datasource's store. Its own file may go by its bare name."""
-        own_path = source.get("file_info", "file_id") or source.get("file_info", "file_name")
-        if own_path and path in (own_path, posixpath.basename(own_path)):
-            path, sheet = own_path, sheet or source.get("file_info", "layer_name")
-        if source.get("file_info", "connector_info", "connector_type") != "s3bucket":
-            address = path if "://" in path else posixpath.join(self.files, path)
-            return read_file(self.spark, address, sheet, options, extension)
-        store = self._connector(
-            source.get("file_info", "connector_info", "connector_id"), ObjectStore
-        )
-        options = {**store.reader_options(), **(options or {})}
-        return read_file(self.spark, store.address(path), sheet, options, extension)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.columns import column, computed_once, finite, first_match, non_empty
 from gridspark.functions.json_text import parse_object
 from gridspark.functions.numbers import format_double, format_exact, parse_number
 from gridspark.functions.templates import NULL_TEXT
+from gridspark.settings import Settings
 
 SAME_VARIABLE = "same_variable"
 NOT_FOUND = "not_found"
@@ -129,6 +132,26 @@ def evaluate_comparisons(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def evaluate_cell(
+    spark: SparkSession, settings: Settings, variables: Mapping[str, Any]
+) -> dict[str, Any]:
+    """One cell's `formatted_value`, `comparison` and `error`, by the same rules as in bulk."""
+    texts = {name: None if value is None else str(value) for name, value in variables.items()}
+    sent = settings if isinstance(settings, str) else json.dumps(settings)
+    columns = {"settings": F.lit(sent), "variables": F.lit(json.dumps(texts))}
+    cell = spark.range(1, numPartitions=1).withColumns(columns)
+
+    result = {**evaluate_values(cell, []).first().asDict(), "comparison": None}
+    if compared := evaluate_comparisons(cell, []).first():
+        comparison = compared.asDict()
+        if problem := comparison.pop("problem"):
+            other = json.loads(sent).get("compareVariable")
+            result["error"] = PROBLEM_MESSAGES[problem].format(name=other)
+        else:
+            result["comparison"] = comparison
+    return result
+
+
 def _parsed(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cells with parsed JSON, and the `name` and `text` of their value."""
     name = non_empty(F.col("settings")["valueVariable"])

@@ -4,7 +4,7 @@ SELECT account_id,
        count(*) - count(score) AS missing_count,
        count(DISTINCT score) + least(missing_count, 1) AS distinct_count,
        coalesce(sum(valid), 0) AS sum_value,
-       product(valid) AS product,
+       if(bool_or(valid = 0), 0, product(valid)) AS product,
        avg(valid) AS mean_value,
        min(valid) AS min_value,
        max(valid) AS max_value,

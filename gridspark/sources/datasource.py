@@ -35,6 +35,14 @@ class Datasource:
         is_text = isinstance(datasource, str)
         return cls(kind, details, datasource if is_text else json.dumps(details, sort_keys=True))
 
+    @property
+    def file_path(self) -> str | None:
+        return self.get("file_info", "file_id") or self.get("file_info", "file_name")
+
+    @property
+    def database_id(self) -> str:
+        return self.need("database_info", "database_connector_id")
+
     def get(self, *keys: str) -> Any:
         """A nested value, or None."""
         return section(self.details, *keys[:-1]).get(keys[-1])

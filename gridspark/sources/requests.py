@@ -62,6 +62,7 @@ def preview_statements(
             (engine.isNotNull(), _quoted(database["database_name"], schema, name)),
         ]
     )
+    statement = F.concat(F.lit("SELECT * FROM "), relation, F.lit(f" LIMIT {limit:d};"))
     return (
         _with_source(requests)
         .where(source["source_type"].isin(FRAME, DATABASE_TABLE))
@@ -69,13 +70,7 @@ def preview_statements(
         .withColumn("table", nested_object(source["database_table_info"]))
         .withColumn("connector_id", database["database_connector_id"])
         .join(connectors.select("connector_id", "database_name"), "connector_id", "left")
-        .select(
-            *keys,
-            source["source_type"].alias("source_type"),
-            F.concat(
-                F.lit("SELECT * FROM "), relation, F.lit(f" LIMIT {limit:d};")
-            ).alias("statement"),
-        )
+        .select(*keys, source["source_type"].alias("source_type"), statement.alias("statement"))
     )
 
 

@@ -83,9 +83,8 @@ class UnknownDelimited:
                 [(bits.bitwiseAND(bit) > 0, dtype) for dtype, bit in _BITS.items()], "string"
             )
 
-        return judged.join(
-            self._lines.where(is_first).select("file_id", "cells"), "file_id", "left"
-        ).select(
+        first_lines = self._lines.where(is_first).select("file_id", "cells")
+        return judged.join(first_lines, "file_id", "left").select(
             *file,
             "has_header",
             F.transform("columns", name).alias("column_names"),

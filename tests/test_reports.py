@@ -17,7 +17,8 @@ from gridspark.reports.cells import (
     TextCell,
     run_report,
 )
-from gridspark.reports.refresh import ChartRefresh, refresh_tables
+from gridspark.reports.charts import ChartRefresh
+from gridspark.reports.tables import refresh_tables
 
 
 @pytest.mark.parametrize(
@@ -102,9 +103,11 @@ def test_a_report_saves_only_when_scheduled_and_can_run_again(spark, tmp_path):
         notebook = Notebook(spark, {"lake": FolderDatabase(str(tmp_path))}, run_context=run_context)
         notebook.bind("sales", spark.createDataFrame(sales, "shop string, month date, n int"))
         run_report(notebook, cells)
-        assert notebook.saved_table("lake", None, "news").exists() == (run_context == "scheduled")
+        assert (
+            notebook.connectors.table("lake", None, "news").exists() == (run_context == "scheduled")
+        )
     assert_rows(
-        notebook.saved_table("lake", None, "news").read(),
+        notebook.connectors.table("lake", None, "news").read(),
         [("2024-01-01 None",), ("2024-02-01 down",), ("2024-04-01 None",)],
     )
 
@@ -127,7 +130,7 @@ def stored(spark, *settings):
 
 
 def test_table_cells_with_odd_settings(spark, entries, monkeypatch):
-    monkeypatch.setattr("gridspark.reports.refresh.CELLS_PER_SCAN", 2)
+    monkeypatch.setattr("gridspark.reports.stored.CELLS_PER_SCAN", 2)
     unique, odd = (
         {"filters": [{"column": column, "operator": "unique"}]} for column in ("name", ["n"])
     )

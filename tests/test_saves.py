@@ -37,7 +37,7 @@ def connected(request, spark, tmp_path_factory):
 def reopen(connected):
     """Opens one new table afresh on every call, as a restarted run would."""
     name = f'odd "name"/{uuid.uuid4().hex}'
-    return lambda: connected.saved_table("db", "sales", name)
+    return lambda: connected.connectors.table("db", "sales", name)
 
 
 @pytest.fixture
@@ -264,6 +264,13 @@ def test_rows_beyond_one_sheet_go_to_further_workbooks(spark, tmp_path, monkeypa
     assert export(spark.range(0), str(tmp_path), extension="xlsx").read(spark).isEmpty()
 
 
+def test_workbooks_hold_the_rows_in_sort_order(spark, tmp_path, at_scale):
+    written = export(spark.range(200).orderBy(F.desc("id")), str(tmp_path), extension="xlsx")
+    paths = sorted(Path(written.path).iterdir())
+    records = [record for path in paths for record in decode_workbook(path.read_bytes(), None)[1]]
+    assert len(paths) > 1 and [int(cells[0]) for _, cells, _ in records] == [*reversed(range(200))]
+
+
 def test_export_names():
     assert export_name(" ../Größe: Q1-2024! ") == "Größe Q1-2024"
     assert export_name("x" * 200) == "x" * 100
