@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.columns import non_empty
+from gridspark.functions.columns import non_empty, union_all
 from gridspark.functions.paths import uuid5
 
 BROWSABLE_ENGINES = ("postgres", "snowflake", "bigquery", "clickhouse", "databricks", "motherduck")
@@ -44,14 +44,11 @@ def catalog_tree(connectors: DataFrame, tables: DataFrame, columns: DataFrame) -
         _node(2, table_type, description="table_description"),
         _node(3, F.lit("COLUMN"), "data_type", "description"),
     )
+    shown = union_all([fields.join(listed, _TABLE), listed.where(F.col("engine") == "bigquery")])
     # Every column names its table and schema as well; their copies fold before the shuffle.
     has_column = F.col("column_name").isNotNull()
-    below_databases = (
-        listed.join(fields, _TABLE, "left")
-        .where(has_column | (F.col("engine") == "bigquery"))
-        .select("connector_id", F.inline(F.slice(branch, 1, F.when(has_column, 3).otherwise(2))))
-        .distinct()
-    )
+    nodes = F.inline(F.slice(branch, 1, F.when(has_column, 3).otherwise(2)))
+    below_databases = shown.select("connector_id", nodes).distinct()
     roots = databases.select("connector_id", F.inline(F.array(_node(0, F.lit("DATABASE")))))
     names = F.col("names")
     parent = F.when(F.col("level") > 0, F.slice(names, 1, F.col("level")))

@@ -26,7 +26,7 @@ from gridspark.sinks.schedule import may_save
 from gridspark.sources.cache import CacheInfo, ResultCache, cache_key
 from gridspark.sources.datasource import DATABASE, DATABASE_TABLE, FRAME, Datasource
 from gridspark.sql.statements import DUCKDB, run_sql
-from gridspark.storage import shared_folder
+from gridspark.storage import checkpoint, shared_folder
 
 
 class Notebook:
@@ -79,6 +79,7 @@ class Notebook:
         offset: int = 0,
         *,
         name: str | None = None,
+        materialise: bool = False,
         use_cache: bool = True,
         dialect: str = DUCKDB,
         split_on: str | None = None,
@@ -87,7 +88,8 @@ class Notebook:
 
         A warehouse runs the text itself; see `Warehouse.read_query` for `split_on`. Otherwise
         Spark runs it over the bound frames and files; see `run_sql` for `dialect`. Later cells
-        find the whole result under `name`.
+        find the whole result under `name`. It is lazy, so every use runs the query again, unless
+        it is cached or `materialise` has it checkpointed.
         """
         source = Datasource.parse(datasource)
         text = self.text(query, variables)
@@ -99,7 +101,8 @@ class Notebook:
             open_file = partial(self.connectors.open_file, source)
             compute = partial(run_sql, self.spark, text, self._frames, dialect, open_file)
         frame, cache = self._cached(source, text, compute, use_cache)
-        result = TableResult(TableView(frame, settings), limit, offset, cache, in_warehouse)
+        view = TableView(checkpoint(frame) if materialise else frame, settings)
+        result = TableResult(view, limit, offset, cache, in_warehouse)
         if name:
             self.bind(name, result.frame)
         return result

@@ -7,7 +7,7 @@ memory. Here the values are counted first, and ranked by a running sum over sort
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +29,12 @@ class Quantile:
     source: str
     share: float
 
-    def pick(self, value: Column) -> Column:
-        place = (F.col(_TOTAL) - 1) * self.share
-        lower, upper = (
-            F.max(F.when(rank.between(F.col(_UP_TO) - F.col(_COPIES), F.col(_UP_TO) - 1), value))
-            for rank in (F.floor(place), F.ceil(place))
-        )
-        weight = F.max(F.when(value.isNotNull(), place % 1))
+    def pick(self) -> Column:
+        """The aggregate over one column's ranked value counts."""
+        place, up_to = (F.col(_TOTAL) - 1) * self.share, F.col(_UP_TO)
+        lower = F.min(F.when(up_to > F.floor(place), F.col(_VALUE)))
+        upper = F.min(F.when(up_to > F.ceil(place), F.col(_VALUE)))
+        weight = F.max(place % 1)
         return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 
@@ -45,8 +44,9 @@ class Mode:
 
     source: str
 
-    def pick(self, value: Column) -> Column:
-        return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col(_COPIES), value)))
+    def pick(self) -> Column:
+        """The aggregate over one column's value counts."""
+        return F.min_by(_VALUE, F.struct(-F.col(_COPIES), _VALUE))
 
 
 Measure = Column | Quantile | Mode
@@ -56,33 +56,41 @@ def aggregate(frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Meas
     """`groupBy(keys).agg(measures)`, where a measure may also be a `Quantile` or a `Mode`."""
     groups = [column(key) for key in keys]
     plain = [how.alias(name) for name, how in measures.items() if isinstance(how, Column)]
-    ranked = {name: how for name, how in measures.items() if not isinstance(how, Column)}
+    ranked = [how for how in measures.values() if not isinstance(how, Column)]
     if not ranked:
         return frame.groupBy(*groups).agg(*plain)
-    if not plain:
-        return _order_statistics(frame, keys, ranked)
-    halves = union_all([frame.groupBy(*groups).agg(*plain), _order_statistics(frame, keys, ranked)])
-    return halves.groupBy(*groups).agg(*(F.max(column(name)).alias(name) for name in measures))
 
+    # Every kind of statistic is computed for every source, with one expression per kind.
+    sources = list(dict.fromkeys(how.source for how in ranked))
+    kinds = list(dict.fromkeys(replace(how, source="") for how in ranked))
+    counts = _value_counts(frame, keys, sources, any(isinstance(how, Quantile) for how in kinds))
+    picks = [how.pick().alias(f"__pick_{number}") for number, how in enumerate(kinds)]
+    parts = [counts.groupBy(*groups, _INPUT).agg(*picks)]
+    if plain:
+        parts.append(frame.groupBy(*groups).agg(*plain))
 
-def _order_statistics(
-    frame: DataFrame, keys: Sequence[str], measures: Mapping[str, Quantile | Mode]
+    def gathered(name: str, how: Measure) -> Column:
+        if isinstance(how, Column):
+            return column(name)
+        pick = F.col(f"__pick_{kinds.index(replace(how, source=''))}")
+        return F.when(F.col(_INPUT) == sources.index(how.source), pick)
+
+    results = [F.max(gathered(name, how)).alias(name) for name, how in measures.items()]
+    return union_all(parts).groupBy(*groups).agg(*results)
+
+
+def _value_counts(
+    frame: DataFrame, keys: Sequence[str], sources: Sequence[str], with_ranks: bool
 ) -> DataFrame:
+    """Each distinct value per group and source. Null has 0 copies, which keeps its group alive."""
     groups = [column(key) for key in keys]
-    sources = list(dict.fromkeys(measure.source for measure in measures.values()))
     numbers = F.array(*(column(source).cast("double") for source in sources))
-    counted = (
+    counts = (
         frame.select(*groups, F.posexplode(numbers).alias(_INPUT, _VALUE))
         .groupBy(*groups, _INPUT, _VALUE)
         .agg(F.count(_VALUE).alias(_COPIES))
     )
+    if not with_ranks:
+        return counts
     ranks = {_UP_TO: running_sum(F.col(_COPIES)), _TOTAL: group_total(F.col(_COPIES))}
-    if any(isinstance(measure, Quantile) for measure in measures.values()):
-        counted = with_running(counted, [*keys, _INPUT], [F.col(_VALUE)], ranks)
-    values = {
-        source: F.when(F.col(_INPUT) == index, F.col(_VALUE))
-        for index, source in enumerate(sources)
-    }
-    return counted.groupBy(*groups).agg(
-        *(measure.pick(values[measure.source]).alias(name) for name, measure in measures.items())
-    )
+    return with_running(counts, [*keys, _INPUT], [F.col(_VALUE)], ranks)

@@ -67,7 +67,7 @@ def sql_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     variables = {"since": "2024-03-01", "skip_tier": "free"}
     notebook = open_notebook(spark, data_dir, "frame_rows", "accounts")
     cell = notebook.sql(
-        ACCOUNT_TOTALS, ENTRIES, variables, settings, limit=10, name="account_totals"
+        ACCOUNT_TOTALS, ENTRIES, variables, settings, name="account_totals", materialise=True
     )
     return cell.page.select(
         F.col(POSITION).alias("position"),
@@ -229,11 +229,13 @@ def sql_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
             WHERE marker <> 0
             GROUP BY ALL
         )
-        SELECT event_id, user_id, ts,
+        SELECT event_id, e.user_id, e.ts,
                coalesce(follower_count, 0) AS follower_count,
                coalesce(purchase_count, 0) AS purchase_count,
-               if(followers.follower_count > 0, next_ts, NULL) AS first_follower_ts
-        FROM events LEFT JOIN followers USING (user_id, ts)
+               if(f.follower_count > 0, next_ts, NULL) AS first_follower_ts
+        FROM events e
+        -- Comparing structs shuffles both sides, which lets Spark split a hot moment.
+        LEFT JOIN followers f ON (e.user_id, e.ts) = (f.user_id, f.ts)
         WHERE event_type = 'error'
     """
     return _run(spark, data_dir, query, "events")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.columns import first_match, lookup, union_all
+from gridspark.operators.joins import with_lookup
 from gridspark.sinks.column_types import COLUMN_TYPES, column_type_of
 from gridspark.sinks.save import WRITE_MODES
 from gridspark.sinks.schedule import RUN_CONTEXTS, UNKNOWN_CONTEXT
@@ -42,7 +43,7 @@ def check_requests(requests: DataFrame, tables: DataFrame, columns: DataFrame) -
     context = F.coalesce(lookup(F.col("run_context"), RUN_CONTEXTS), F.lit(UNKNOWN_CONTEXT))
     verdict = F.col("outcome")
     return (
-        requests.join(_targets(tables, columns), _TARGET, "left")
+        with_lookup(requests, _targets(tables, columns), _TARGET)
         .withColumns({"context": context, "lacking": F.array_except("required_columns", offered)})
         .withColumn("outcome", outcome)
         .select(

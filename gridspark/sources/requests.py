@@ -11,6 +11,7 @@ from gridspark.functions.columns import computed_once, first_match, non_empty
 from gridspark.functions.json_text import nested_object, parse_object
 from gridspark.functions.paths import without_final_slashes
 from gridspark.functions.templates import render_each
+from gridspark.operators.joins import with_lookup
 from gridspark.sources.datasource import DATABASE_TABLE, FILE, FRAME
 
 PREVIEW_BYTES = 100 * 1024 * 1024
@@ -104,7 +105,7 @@ def resolve_objects(
         F.lit(True).alias("found"), F.max("size_bytes").alias("size_bytes")
     )
     found = F.coalesce("found", F.lit(False))
-    return located.join(listed, ["connector_id", "object_key"], "left").select(
+    return with_lookup(located, listed, ["connector_id", "object_key"]).select(
         *keys,
         "object_key",
         "url",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.columns import first_match, non_empty
 from gridspark.functions.dates import parse_iso_day, parse_iso_time
 from gridspark.functions.numbers import SCIENTIFIC_TEXT, parse_integer
+from gridspark.operators.joins import with_lookup
 from gridspark.sources.uploads.delimited import GZIP_MAGIC, detect_dialect, split_fields, text_lines
 from gridspark.sources.uploads.records import CHUNK_RECORDS, map_files
 from gridspark.storage import checkpoint
@@ -41,9 +42,9 @@ class UnknownDelimited:
     """
 
     def __init__(self, files: DataFrame):
-        chunks = checkpoint(map_files(files.select("file_id", "content"), _chunks, _CHUNK_COLUMNS))
-        lines = chunks.select("file_id", "separator", "quote", "width", F.inline("records"))
-        self._lines = lines.where(F.size("cells") == F.col("width"))
+        chunks = map_files(files.select("file_id", "content"), _chunks, _CHUNK_COLUMNS)
+        # Dealing out the chunks lets all tasks share the typing of one very long file.
+        self._chunks = checkpoint(chunks.repartition("file_id", F.col("records")[0]["line"]))
 
     def layouts(self) -> DataFrame:
         """Per file: `separator`, `quote`, `has_header`, `column_names` and `column_types`.
@@ -54,9 +55,9 @@ class UnknownDelimited:
         """
         is_first, fits = F.col("line") == 0, F.col("fits")
         top, below = F.col("top_fits"), F.col("below_fits")
-        file = ["file_id", "separator", "quote"]
+        file, lines = ["file_id", "separator", "quote"], _well_formed_lines(self._chunks)
         columns = (
-            self._lines.select(*file, "line", F.posexplode("cells").alias("position", "text"))
+            lines.select(*file, "line", F.posexplode("cells").alias("position", "text"))
             .withColumn("fits", _fitting_types(F.col("text")))
             .groupBy(*file, "position")
             .agg(
@@ -83,7 +84,7 @@ class UnknownDelimited:
                 [(bits.bitwiseAND(bit) > 0, dtype) for dtype, bit in _BITS.items()], "string"
             )
 
-        first_lines = self._lines.where(is_first).select("file_id", "cells")
+        first_lines = lines.where(is_first).select("file_id", "cells")
         return judged.join(first_lines, "file_id", "left").select(
             *file,
             "has_header",
@@ -94,15 +95,19 @@ class UnknownDelimited:
     def records(self) -> DataFrame:
         """Every record's `record_no` from 1 and its `cells`, beside its file's layout."""
         layouts = self.layouts()
+        chunks = with_lookup(self._chunks.drop("separator", "quote"), layouts, ["file_id"])
         return (
-            self._lines.select("file_id", "line", "cells")
-            .join(layouts, "file_id")
+            _well_formed_lines(chunks)
             .withColumn("record_no", F.col("line") + (~F.col("has_header")).cast("int"))
             .where(F.col("record_no") > 0)
             .select(*layouts.columns, "record_no", F.transform("cells", non_empty).alias("cells"))
         )
 
 
+def _well_formed_lines(chunks: DataFrame) -> DataFrame:
+    return chunks.select("*", F.inline("records")).where(F.size("cells") == F.col("width"))
+
+
 def _fitting_types(text: Column) -> Column:
     """The bits of the types that a cell fits; null if it is empty. `007` is no number."""
     return first_match(

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +67,18 @@ def redacted_log(
     Secrets are removed before the shuffle, so they reach neither the state nor the output. A copy
     may come at any time, so the state keeps every key: use the RocksDB state store for long runs.
     """
-    clean = stream.withColumn(text, redact(column(text))).withColumnRenamed(text, "redacted")
+    thinned = stream.mapInArrow(partial(_first_of_each, key), stream.schema)
+    clean = thinned.withColumn(text, redact(column(text))).withColumnRenamed(text, "redacted")
     writer = clean.dropDuplicates([key]).writeStream.format("parquet")
     return writer.options(path=folder, checkpointLocation=progress_folder)
 
 
+def _first_of_each(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` has no map side, so a flood of copies would hit one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """A table of sums by `keys`, to which the `summarise` of every batch is added."""

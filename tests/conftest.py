@@ -33,17 +33,31 @@ def notebook(spark, tmp_path):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
+def configure(spark):
+    """Change Spark settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def at_scale(configure, monkeypatch):
     """Make small frames take the paths of large ones: many slices and no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "9",
-    }
-    before = {key: spark.conf.get(key) for key in settings}
     monkeypatch.setattr("gridspark.operators.windows.SINGLE_SLICE_ROWS", -1)
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "9",
+        }
+    )

@@ -82,10 +82,10 @@ def test_conditions_fold_left_to_right_in_three_valued_logic(spark):
     ]
 
 
-def test_filters_and_columns_reach_the_scan(spark, data_dir):
+def test_filters_and_columns_reach_the_scan(spark, data_dir, configure):
     filters = [condition("quantity", "gte", "12.5"), condition("due_date", "before", "1 Mar 2024")]
     view = TableView(spark.read.parquet(f"{data_dir}/frame_rows.parquet"), {"filters": filters})
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(view.rows.select("row_id"))
     assert "GreaterThanOrEqual(quantity,13), LessThan(due_date,2024-03-01)" in plan
     assert "ReadSchema: struct<row_id:bigint,quantity:int,due_date:date>" in plan
