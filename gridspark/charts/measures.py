@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from gridspark.errors import CellError
 from gridspark.functions.columns import TEMPORAL_TYPES, non_empty, without_nan
+from gridspark.functions.dates import as_instant, as_utc_time
 from gridspark.functions.json_text import as_text
 from gridspark.functions.numbers import parse_number
 from gridspark.operators.aggregation import Measure, Quantile
@@ -45,15 +46,18 @@ _OVER_VALID = {
     "stderr": lambda name: F.try_divide(F.stddev_samp(name), F.sqrt(F.count(name))),
 }
 AGGREGATES = _COUNTING | _OVER_VALID
+FOR_ANY_TYPE = (*_COUNTING, "valid")
 
 
 def as_quantity(value: Column, dtype: T.DataType) -> Column:
-    """A column as something to measure: numbers and times stay, text is read as numbers."""
+    """A column as numbers, NaN being null. Times count in milliseconds since 1970."""
     if isinstance(dtype, T.StringType):
         return without_nan(parse_number(value), T.DoubleType())
     if isinstance(dtype, (T.BooleanType, T.NullType)):
         return value.cast("int")
-    if not isinstance(dtype, (T.NumericType, *TEMPORAL_TYPES)):
+    if isinstance(dtype, TEMPORAL_TYPES):
+        return F.unix_millis(as_instant(as_utc_time(value, dtype))).cast("double")
+    if not isinstance(dtype, T.NumericType):
         raise CellError(f"A chart cannot measure values of type {dtype.simpleString()}")
     return without_nan(value, dtype)
 
@@ -62,7 +66,9 @@ def preparation(aggregate: str) -> Callable[[Column, T.DataType], Column]:
     """What a column goes through before `aggregate` sees it."""
     if aggregate in _COUNTING:
         return _unchanged
-    return without_nan if aggregate == "valid" else as_quantity
+    return {"valid": without_nan, "min": _comparable, "max": _comparable}.get(
+        aggregate, as_quantity
+    )
 
 
 def measure(aggregate: str, source: str) -> Measure:
@@ -89,5 +95,9 @@ def palette_color(index: Column) -> Column:
     return F.lit(list(PALETTE))[index % len(PALETTE)]
 
 
+def _comparable(value: Column, dtype: T.DataType) -> Column:
+    return value if isinstance(dtype, TEMPORAL_TYPES) else as_quantity(value, dtype)
+
+
 def _unchanged(value: Column, _: T.DataType) -> Column:
     return value

@@ -16,7 +16,14 @@ from gridspark.charts.bins import Bins
 from gridspark.charts.interactions import apply_interactions
 from gridspark.charts.measures import as_quantity, group_key, group_name, measure, preparation
 from gridspark.charts.scales import default_scales, on_scale
-from gridspark.charts.settings import NO_AGGREGATE, TEMPORAL, Encoding, Series, SeriesSettings
+from gridspark.charts.settings import (
+    NO_AGGREGATE,
+    NOMINAL,
+    TEMPORAL,
+    Encoding,
+    Series,
+    SeriesSettings,
+)
 from gridspark.errors import CellError
 from gridspark.functions.columns import column, finite, union_all, without_nan
 from gridspark.functions.dates import bucket_label
@@ -165,7 +172,10 @@ class SeriesChart(Chart):
         return binned
 
     def _project(self, columns: Mapping[str, Column]) -> DataFrame:
-        panel = {facet.column: self._field(facet.field)[0] for facet in self.settings.facets}
+        panel = {
+            facet.column: self._encoded(Encoding(facet.field, NOMINAL))[0]
+            for facet in self.settings.facets
+        }
         panel |= {name: bins.number(value) for name, (bins, value) in self._facet_bins.items()}
         chosen = {**panel, "x": self._x, **columns}
         return self._rows.select(*(value.alias(name) for name, value in chosen.items()))

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cells run again and again, and a report has far more than the default 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # JSON may repeat a key at any depth.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

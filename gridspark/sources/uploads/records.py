@@ -36,7 +36,7 @@ DELIMITED = ("csv", "tsv", "csv.gz", "tsv.gz")
 JSON = ("json",)
 PARQUET = ("parquet",)
 WORKBOOK = ("xlsx",)
-FORMATS = (*DELIMITED, "gz", *JSON, *PARQUET, *WORKBOOK)
+FORMATS = (*DELIMITED, "gz", "json.gz", *JSON, *PARQUET, *WORKBOOK)
 
 UNSUPPORTED = "unsupported extension; supported are .csv, .tsv, .gz, .json, .parquet and .xlsx"
 EMPTY_FILE = "the file is empty"
@@ -145,6 +145,8 @@ def _decode(file: dict[str, Any]) -> cells.Decoded:
     content, name = file["content"], file["format"]
     if not content:
         raise ValueError(EMPTY_FILE)
+    if name == "json.gz":
+        raise ValueError("gzipped JSON can only be read by its path")
     if name in PARQUET:
         return decode_parquet(content)
     if name in WORKBOOK:

@@ -119,6 +119,16 @@ def test_an_overloaded_chart_keeps_all_marks_and_draws_the_first(spark, monkeypa
     assert values(layer.drawn(), "x") == [0, 1, 2, 3, 4]
 
 
+def test_times_can_be_measured_and_anything_can_be_a_facet(spark):
+    days = spark.range(3).selectExpr("date_from_unix_date(id) AS day", "map('k', 1) AS about")
+    series = ({"field": "day", "aggregate": how} for how in ("max", "mean"))
+    settings = (
+        vertical({"field": "about"}, *series) | {"subplots": {"vertical": {"field": "about"}}}
+    )
+    expected = [('{"k":1}', '{"k":1}', datetime(1970, 1, 3), 86_400_000.0)]
+    assert_rows(build_chart(days, settings).side_by_side(), expected)
+
+
 def test_pivot_finds_its_columns(sales):
     chart = build_chart(
         sales, vertical({"field": "shop"}, {"field": "gain", "color_by": {"field": "hue"}})

@@ -93,6 +93,11 @@ def test_doubles_print_by_their_exact_value(spark):
     assert printed == [f"{value:,.{places}f}" for value, places in cases]
 
 
+def test_huge_doubles_keep_their_leading_digits(apply):
+    printed = apply(lambda value: numbers.format_double(value, 1), [-1.25e300, None], "double")
+    assert printed == ["-125" + "0" * 298 + ".0", None]
+
+
 def test_hundredths_follow_the_binary_value(apply):
     given = [2.675, 0.125, 0.005, 0.015, -1234.565, 1e300, NAN, INF]
     found = apply(numbers.to_hundredths, given, "double")

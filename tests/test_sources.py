@@ -1,11 +1,12 @@
 """Warehouses, object stores and the result cache. All credentials are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import types as T
-from support import INF, NAN, assert_rows, values
+from support import INF, NAN, assert_rows, plan_of, values
 
 from gridspark import CellError, Notebook, ObjectStore, ResultCache, connect
 from gridspark.catalog.fetch import fetch_catalog
@@ -68,6 +69,17 @@ def test_rows_that_a_repeated_task_inserted_twice_are_not_published(spark, wareh
     assert len(attempts) == 2 and sorted(values(table.read())) == [0, 1, 2, 3, 4]
 
 
+def test_the_login_reaches_the_warehouse(spark, warehouse):
+    as_me = replace(warehouse, properties={"user": "me", "password": SECRET})
+    found = as_me.read_query(spark, "SELECT CURRENT_USER AS name FROM sysibm.sysdummy1")
+    assert values(found) == ["ME"] and SECRET not in plan_of(found)
+
+
+def test_a_missing_jdbc_jar_is_a_cell_error(spark):
+    with pytest.raises(CellError, match="jdbc:postgresql"):
+        connect("postgres", SERVER).read_query(spark, "SELECT 1")
+
+
 def test_the_catalog_is_fetched(spark, warehouse):
     tables, columns = (
         frame.where("table_name = 'items'") for frame in fetch_catalog(spark, warehouse, "c1")

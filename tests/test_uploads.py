@@ -70,7 +70,8 @@ def test_a_long_file_gives_all_its_records_or_none(files):
     assert aside == [(1, 0)]
 
 
-def test_json_values_must_have_the_type_of_their_column(files):
+def test_json_values_must_have_the_type_of_their_column(files, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
     typed = b'{"n": 1, "x": 2, "ok": true, "text": ""}'
     mistyped = b'{"n": "1", "x": "2", "ok": "true", "text": 5}'
     rows, aside = read(
@@ -82,6 +83,7 @@ def test_json_values_must_have_the_type_of_their_column(files):
             ("empty.json", b""),
             ("none.json", b"[]"),
             ("repeated key.json", b'{"n": 4, "text": "a", "text": "a"}'),
+            ("not delimited.json.gz", gzip.compress(typed)),
         ),
         "n bigint, x double, ok boolean, text string",
     )
@@ -93,7 +95,7 @@ def test_json_values_must_have_the_type_of_their_column(files):
         (1, 3, *nothing),
     ]
     assert_rows(rows, [*expected, (6, 1, 4, None, None, "a")])
-    assert aside == [(1, 2), (2, 0), (3, 0), (4, 0)]
+    assert aside == [(1, 2), (2, 0), (3, 0), (4, 0), (7, 0)]
 
 
 def test_parquet_types_may_drift(files):
