@@ -66,10 +66,8 @@ def save(
         raise SaveRefused(f"Unknown write mode '{mode}'; use append or overwrite")
     target = _checked_target(frame, table, create)
     rows = align(frame, target, now)
-    if (
-        set(frame.columns).isdisjoint(target.names)
-        or (token is not None and table.has_token(token))
-    ):
+    was_sent_before = token is not None and table.has_token(token)
+    if was_sent_before or set(frame.columns).isdisjoint(target.names):
         return Receipt(rows, 0)
 
     if strict:
@@ -86,7 +84,7 @@ def save(
         table.discard(staged)
         return Receipt(rows, 0)
     is_published = table.publish(staged, mode == OVERWRITE, token)
-    return Receipt(rows, staged.row_count if is_published else 0)
+    return Receipt(staged.rows, staged.row_count if is_published else 0)
 
 
 def save_clean_batches(frame: DataFrame, table: Table, batch: str) -> DataFrame:
@@ -95,11 +93,9 @@ def save_clean_batches(frame: DataFrame, table: Table, batch: str) -> DataFrame:
     It takes two scans, however many batches there are. Returns one row per batch with
     `source_rows`, `bad_rows`, `status` (`written` or `failed`) and an `offending_column`.
     """
-    misfit = F.col("__misfit")
+    target, misfit = _checked_target(frame, table, create=False), F.col("__misfit")
     report = checkpoint(
-        frame.withColumn(
-            "__misfit", first_misfit(frame, _checked_target(frame, table, create=False))
-        )
+        frame.withColumn("__misfit", first_misfit(frame, target))
         .groupBy(column(batch))
         .agg(
             F.count("*").alias("source_rows"),
@@ -129,9 +125,8 @@ def upsert(frame: DataFrame, table: Table, keys: Sequence[str], version: Sequenc
     a whole, so a failed merge leaves the earlier rows.
     """
     incoming = align(frame, _checked_target(frame, table, create=False))
-    return save(
-        latest_versions(union_all([table.read(), incoming]), keys, version), table, OVERWRITE
-    )
+    merged = latest_versions(union_all([table.read(), incoming]), keys, version)
+    return save(merged, table, OVERWRITE)
 
 
 def _checked_target(frame: DataFrame, table: Table, create: bool) -> T.StructType:

@@ -19,10 +19,11 @@ from gridspark.storage import Journal, write_parquet
 
 
 class Staged(NamedTuple):
-    """Rows that are written but not visible yet."""
+    """Rows that are written but not visible yet. `rows` is the cheapest way to see them again."""
 
     location: str
     row_count: int
+    rows: DataFrame
 
 
 class Table(Protocol):
@@ -88,15 +89,15 @@ class FolderTable:
         return folders
 
     def read(self) -> DataFrame:
-        plain = T.StructType([T.StructField(field.name, field.dataType) for field in self.schema()])
-        return self._spark.read.schema(plain).parquet(*self.published_folders())
+        return self._read(self.published_folders())
 
     def has_token(self, token: str) -> bool:
         return any(note.get("token") == token for note in self._journal.notes())
 
     def stage(self, rows: DataFrame) -> Staged:
         part = f"parts/{uuid.uuid4().hex}"
-        return Staged(part, write_parquet(rows, f"{self.name}/{part}"))
+        row_count = write_parquet(rows, f"{self.name}/{part}")
+        return Staged(part, row_count, self._read([f"{self.name}/{part}"]))
 
     def publish(self, staged: Staged, overwrite: bool = False, token: str | None = None) -> bool:
         note = {"part": staged.location, "overwrite": overwrite, "token": token}
@@ -105,6 +106,10 @@ class FolderTable:
     def discard(self, staged: Staged) -> None:
         """Nothing needs undoing: a folder that the journal does not name is never read."""
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        plain = T.StructType([T.StructField(field.name, field.dataType) for field in self.schema()])
+        return self._spark.read.schema(plain).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class FolderDatabase:

@@ -60,14 +60,10 @@ class WarehouseTable:
             form = engine.column_definition if field.nullable else engine.required_definition
             own_type = column_type(self._warehouse.engine_name, field.dataType)
             columns.append(f"{engine.quoted(field.name)} {form.format(type=own_type)}")
-        with self._warehouse.connection(self._spark) as connection:
-            statement = connection.createStatement()
-            known = _values(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
-            if self._schema_name and self._schema_name not in known:
-                statement.execute(f"CREATE SCHEMA {self._warehouse.full_name(self._schema_name)}")
-            statement.execute(
-                f"CREATE TABLE {self.name} ({', '.join(columns)}) {engine.table_options}"
-            )
+        if self._schema_name and engine.create_schema and not self._has_schema():
+            schema_name = self._warehouse.full_name(self._schema_name)
+            self._execute(engine.create_schema.format(schema=schema_name))
+        self._execute(f"CREATE TABLE {self.name} ({', '.join(columns)}) {engine.table_options}")
 
     def schema(self) -> T.StructType:
         as_read = self._warehouse.read_query(self._spark, f"SELECT * FROM {self.name}").schema
@@ -90,9 +86,8 @@ class WarehouseTable:
         rows = rows.select(*map(_storable, rows.schema))
         for _ in range(_STAGING_ATTEMPTS):
             staged = self._insert_into_copy(rows)
-            [[found]] = self._warehouse.fetch(
-                self._spark, f"SELECT COUNT(*) FROM {staged.location}"
-            )
+            counting = f"SELECT COUNT(*) FROM {staged.location}"
+            [[found]] = self._warehouse.fetch(self._spark, counting)
             if int(found) == staged.row_count:
                 return staged
             self.discard(staged)
@@ -120,19 +115,16 @@ class WarehouseTable:
         copy = warehouse.full_name(self._schema_name, f"gridspark_stage_{uuid.uuid4().hex}")
         self._execute(warehouse.engine.empty_copy.format(copy=copy, table=self.name))
         # A shuffle, unlike the writer's own coalescing, leaves the work before it fully parallel.
-        counted = rows.repartition(warehouse.max_connections).observe(
-            seen, F.count("*").alias("rows")
-        )
-        writer = counted.write.format("jdbc").options(**warehouse.properties)
+        shares = rows.repartition(warehouse.max_connections)
+        writer = shares.observe(seen, F.count("*").alias("rows")).write
+        properties = {**warehouse.properties, "batchsize": str(self._batch_rows)}
         try:
             with warehouse.hidden_credentials():
-                writer.save(
-                    mode="append", url=warehouse.url, dbtable=copy, batchsize=self._batch_rows
-                )
+                writer.jdbc(warehouse.url, copy, "append", properties)
         except BaseException:
-            self.discard(Staged(copy, 0))
+            self.discard(Staged(copy, 0, rows))
             raise
-        return Staged(copy, seen.get.get("rows", 0))
+        return Staged(copy, seen.get.get("rows", 0), rows)
 
     def _field(self, item: ResultColumn, dtype: T.DataType) -> T.StructField:
         if item.type_name.lower() == "uuid":
@@ -152,10 +144,20 @@ class WarehouseTable:
     def _save_key(self, token: str) -> str:
         return hashlib.sha256(f"{self.name} {token}".encode()).hexdigest()
 
+    def _has_schema(self) -> bool:
+        with self._warehouse.connection(self._spark) as connection:
+            return (
+                [self._schema_name] in _rows(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+            )
+
     def _has_table(self, name: str) -> bool:
+        """JDBC looks names up as patterns, in which an underscore matches any character."""
         with self._warehouse.connection(self._spark) as connection:
             alike = connection.getMetaData().getTables(None, self._schema_name or None, name, None)
-            return name in _values(alike, "TABLE_NAME")
+            return any(
+                table == name and (not schema or schema == (self._schema_name or schema))
+                for schema, table in _rows(alike, "TABLE_SCHEM", "TABLE_NAME")
+            )
 
     def _execute(self, *statements: str) -> None:
         with self._warehouse.connection(self._spark) as connection:
@@ -168,5 +170,5 @@ def _storable(field: T.StructField) -> Column:
     return finite(value).alias(field.name) if isinstance(field.dataType, FLOAT_TYPES) else value
 
 
-def _values(result: Any, label: str) -> list[str]:
-    return [result.getString(label) for _ in iter(result.next, False)]
+def _rows(result: Any, *labels: str) -> list[list[str | None]]:
+    return [[result.getString(label) for label in labels] for _ in iter(result.next, False)]

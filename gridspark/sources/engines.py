@@ -7,7 +7,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Engine:
-    """`names_database` says whether a table's full name starts with its database."""
+    """An engine's quote, type names and statement templates.
+
+    `names_database` says whether a table's full name starts with its database. `create_schema` is
+    None where creating a table also creates its schema.
+    """
 
     quote: str = '"'
     names_database: bool = True
@@ -16,6 +20,7 @@ class Engine:
     column_definition: str = "{type}"
     required_definition: str = "{type} NOT NULL"
     table_options: str = ""
+    create_schema: str | None = "CREATE SCHEMA IF NOT EXISTS {schema}"
     empty_copy: str = "CREATE TABLE {copy} AS SELECT * FROM {table} WHERE 1 = 0"
 
     def quoted(self, name: str) -> str:
@@ -42,6 +47,7 @@ ENGINES = {
     "derby": Engine(
         names_database=False,
         text_type="VARCHAR(32672)",
+        create_schema=None,
         empty_copy="CREATE TABLE {copy} AS SELECT * FROM {table} WITH NO DATA",
     ),
 }
