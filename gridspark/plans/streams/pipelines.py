@@ -45,9 +45,9 @@ def daily_channel_chart(entries: DataFrame, folder: str) -> DataFrame:
     }
     is_late = F.col("loaded_at") > F.col("happened_at") + F.expr("INTERVAL 24 HOURS")
     table = FolderTable(entries.sparkSession, f"{folder}/chart")
-    drain(
-        chart_table(entries.withColumn("is_late", is_late), settings, table, f"{folder}/progress")
-    )
+    flagged = entries.withColumn("is_late", is_late)
+    with state_partitions(entries.sparkSession):
+        drain(chart_table(flagged, settings, table, f"{folder}/progress"))
     marks = table.read().select(F.col("x").cast("date"), "color", "value_0", "value_1", "value_2")
     return marks.toDF("day", "color", "row_count", "value", "late_count")
 
@@ -71,7 +71,8 @@ def notable_events(events: DataFrame, folder: str) -> DataFrame:
 def published_warnings(logs: DataFrame, folder: str) -> DataFrame:
     """Each warning and error once, without its secrets."""
     serious = logs.where(F.col("severity").isin("WARNING", "ERROR"))
-    drain(redacted_log(serious, "log_id", "message", f"{folder}/log", f"{folder}/progress"))
+    with state_partitions(logs.sparkSession):
+        drain(redacted_log(serious, "log_id", "message", f"{folder}/log", f"{folder}/progress"))
     columns = serious.withColumnRenamed("message", "redacted").schema
     return logs.sparkSession.read.schema(columns).parquet(f"{folder}/log")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,6 +34,22 @@ def for_each_batch(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+    """Streams that first start in here keep their state in `count` parts, by default one per core.
+
+    Spark would use `spark.sql.shuffle.partitions` and never coalesce them, and every part costs
+    several files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. The next start goes on from there."""
     writer.trigger(availableNow=True).start().awaitTermination()
