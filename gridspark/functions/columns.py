@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import string
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import chain, count
@@ -61,11 +60,6 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only; `lower` would also fold characters such as the Kelvin sign."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The result of the first case whose condition is true."""
     (condition, result), *rest = cases

@@ -14,7 +14,7 @@ from gridspark.functions.dates import DAY, month_of
 from gridspark.plans.uploads.jobs import EXPENSE
 from gridspark.sinks.tables import FolderTable
 from gridspark.sources.uploads.records import DELIMITED
-from gridspark.streaming.runner import drain
+from gridspark.streaming.runner import drain, state_partitions
 from gridspark.streaming.sinks import (
     RunningTotals,
     UploadIngest,

@@ -86,8 +86,10 @@ ANY_ORDER = [
     "SELECT count(*) FILTER (id > 2) AS a, quantile_disc(id, 0.4) AS b FROM trades",
     "SELECT id, part FROM trades, unnest(string_split(note, ' ')) t(part)",
     "SELECT n FROM generate_series(2, 4) t(n)",
+    "SELECT id::DOUBLE ^ 2 AS a, note::JSON ->> '$.k.n[0]' AS b FROM trades WHERE id = 6",
 ]
 IN_ORDER = [
+    "SELECT sym, count(*) AS rows FROM trades GROUP BY sym ORDER BY sym IS NULL, rows DESC, sym",
     "SELECT id FROM trades ORDER BY sym, ts DESC LIMIT 5 OFFSET 1",
     "SELECT sym, id FROM trades ORDER BY ALL",
     """SELECT id FROM trades t
