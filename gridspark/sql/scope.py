@@ -21,6 +21,7 @@ class Scope:
     """The bound frames, and the WITH clauses around the text at hand, outermost first."""
 
     spark: SparkSession
+    dialect: str
     parts: Fragments
     frames: dict[str, DataFrame]
     open_file: OpenFile

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.errors import CellError
@@ -13,7 +14,14 @@ from gridspark.functions.columns import with_unique_names
 from gridspark.sources.files import read_file
 from gridspark.sql import reshaping
 from gridspark.sql.asof import bind_asof_joins
-from gridspark.sql.clauses import join_clauses, split_clauses, with_except
+from gridspark.sql.clauses import (
+    Clauses,
+    join_clauses,
+    select_aliases,
+    split_clauses,
+    with_except,
+    with_expanded,
+)
 from gridspark.sql.fragments import HIDDEN, NAME, Fragments
 from gridspark.sql.scope import OpenFile, Scope
 from gridspark.sql.spelling import respell
@@ -56,7 +64,8 @@ def run_sql(
     """
     if dialect not in (DUCKDB, SPARK):
         raise CellError(f"Unknown dialect '{dialect}'; use {DUCKDB} or {SPARK}")
-    scope = Scope(spark, Fragments(), dict(frames or {}), open_file or partial(read_file, spark))
+    open_file = open_file or partial(read_file, spark)
+    scope = Scope(spark, dialect, Fragments(), dict(frames or {}), open_file)
     result = None
     text = scope.parts.fold(respell(sql) if dialect == DUCKDB else sql)
     for statement in filter(str.strip, text.split(";")):
@@ -123,4 +132,22 @@ def _select(text: str, scope: Scope) -> str:
     clauses["SELECT"] = scope.parts.fold(with_except(clauses["SELECT"]))
     clauses["FROM"] = bind_tables(clauses["FROM"], scope)
     bind_asof_joins(clauses, scope)
+    if scope.dialect == DUCKDB and "WHERE" in clauses:
+        clauses["WHERE"] = _where(clauses, scope)
     return reshaping.with_replacements(clauses, scope) or join_clauses(clauses, scope.parts)
+
+
+def _where(clauses: Clauses, scope: Scope) -> str:
+    """WHERE may use an alias of the select list, if no column has that name."""
+    condition, aliases = clauses["WHERE"], select_aliases(clauses["SELECT"], scope.parts)
+    words = scope.parts.unfold(condition)
+    if scope.parts.unfold(with_expanded(condition, aliases, scope.parts)) == words:
+        return condition
+    try:
+        columns = scope.frame(f"SELECT * FROM {clauses['FROM']}").columns
+    except AnalysisException:
+        # The tables make sense only within the whole statement, as in a recursive query.
+        return condition
+    for name in columns:
+        aliases.pop(name.lower(), None)
+    return with_expanded(condition, aliases, scope.parts)

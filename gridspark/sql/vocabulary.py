@@ -19,6 +19,10 @@ TYPE_NAMES = {
     "BOOL": "BOOLEAN",
 }
 
+# DuckDB casts to these by taking the nearest integer, as Spark does only for decimals.
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "INTEGER", "BIGINT")
+NEAREST_INTEGER = "DECIMAL(38,0)"
+
 RENAMED_FUNCTIONS = {
     "approx_quantile": "approx_percentile",
     "arg_max": "max_by",
@@ -46,6 +50,15 @@ RENAMED_FUNCTIONS = {
     "week": "weekofyear",
 }
 
+# Aggregates with an ORDER BY inside, of {value} by {key}: ascending, then descending.
+_SORTED = "sort_array(collect_list(struct({key}, {value} AS item)), %s).item"
+ORDERED_AGGREGATES = {
+    "first": ("min_by({value}, {key})", "max_by({value}, {key})"),
+    "last": ("max_by({value}, {key})", "min_by({value}, {key})"),
+    "list": (_SORTED % "true", _SORTED % "false"),
+    "array_agg": (_SORTED % "true", _SORTED % "false"),
+}
+
 _SPLIT = r"split({0}, '\\Q' || {1} || '\\E')"
 _BOUNDARIES = "timestampdiff({unit}, date_trunc({0}, {1}), date_trunc({0}, {2}))"
 _FROM_SUNDAY = "(dayofweek({0}) - 1)"
@@ -93,6 +106,12 @@ REWRITTEN_FUNCTIONS = {
     ("weekday", 1): _FROM_SUNDAY,
 }
 
+TIME_TEXT_FUNCTIONS = {
+    "strftime": "date_format({0}, {1})",
+    "strptime": "to_timestamp_ntz({0}, {1})",
+    "try_strptime": "CAST(try_to_timestamp({0}, {1}) AS TIMESTAMP_NTZ)",
+}
+
 # strftime directives and Spark's pattern letters for them.
 TIME_DIRECTIVES = {
     "%Y": "yyyy",

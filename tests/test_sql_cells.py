@@ -87,6 +87,12 @@ ANY_ORDER = [
     "SELECT id, part FROM trades, unnest(string_split(note, ' ')) t(part)",
     "SELECT n FROM generate_series(2, 4) t(n)",
     "SELECT id::DOUBLE ^ 2 AS a, note::JSON ->> '$.k.n[0]' AS b FROM trades WHERE id = 6",
+    """SELECT (id / 3)::INT AS a, CAST(-id / 3 AS BIGINT) AS b, try_cast(note AS INT) AS c,
+              (id > 2)::INT AS d FROM trades""",
+    """SELECT first(id ORDER BY ts DESC) AS a, last(id ORDER BY ts) AS b,
+              list(sym ORDER BY "Unit Price" DESC) AS c FROM trades""",
+    "SELECT id * 2 AS twice, id AS sym FROM trades WHERE (twice > 2) AND sym = 'a'",
+    "SELECT id AS day, try_strptime(note, '%Y') AS a FROM trades WHERE extract(day FROM ts) > day",
 ]
 IN_ORDER = [
     "SELECT sym, count(*) AS rows FROM trades GROUP BY sym ORDER BY sym IS NULL, rows DESC, sym",
