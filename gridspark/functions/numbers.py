@@ -68,15 +68,16 @@ def format_double(value: Column, places: Column | int, thousands: bool = False)
     half_unit = F.lit(0.5) / F.pow(F.lit(10.0), places)
     above_tie = (fraction == half_unit) & places.isin(_HALF_STORED_HIGH)
     tail = _with_commas(F.when(above_tie, half_unit * 2).otherwise(fraction), places)
+    # The fraction may be printed as 1.00, which carries into the whole part.
     whole = _exact_integer(size) + F.substring(tail, 1, 1).cast("int")
+    exact = F.concat(_with_commas(whole, 0), F.substr(tail, F.lit(2)))
     digits = (
-        F.when(
-            size < float(_LONG_RANGE**2), F.concat(_with_commas(whole, 0), F.substr(tail, F.lit(2)))
-        )
+        F.when(size < float(_LONG_RANGE**2), exact)
         .when(size < float("inf"), _with_commas(size, places))
         .when(F.isnan(size), "nan")
         .when(size.isNotNull(), "inf")
     )
+    # Only its reciprocal tells -0.0 from 0.0.
     negative = (value < 0) | (F.pow(value, -1) < 0)
     printed = F.concat(F.when(negative, "-").otherwise(""), digits)
     return printed if thousands else F.replace(printed, F.lit(","))

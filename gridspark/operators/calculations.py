@@ -42,6 +42,10 @@ def _comparable(name: str) -> Column:
     return without_nan(F.col(name).cast("double"), T.DoubleType())
 
 
+def _one_if_any_null(filled: Column) -> Column:
+    return (filled < F.col(TOTAL_ROWS)).cast("int")
+
+
 def _percent(count: Column) -> Column:
     share = F.coalesce(F.try_divide(count, TOTAL_ROWS), F.lit(0.0))
     return F.concat(format_exact(share * 100, 2), F.lit("%"))
@@ -65,8 +69,7 @@ _STATISTICS = {
 COUNT_CALCULATIONS = {
     "Count all": lambda of: F.col(TOTAL_ROWS),
     "Count values": lambda of: of("filled"),
-    "Count unique values": lambda of: of("distinct")
-    + (of("filled") < F.col(TOTAL_ROWS)).cast("int"),
+    "Count unique values": lambda of: of("distinct") + _one_if_any_null(of("filled")),
     "Count empty": lambda of: F.col(TOTAL_ROWS) - of("filled"),
     "Percent empty": lambda of: _percent(F.col(TOTAL_ROWS) - of("filled")),
     "Percent not empty": lambda of: _percent(of("filled")),

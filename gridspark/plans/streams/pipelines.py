@@ -93,9 +93,6 @@ def team_expenses(uploads: DataFrame, folder: str) -> DataFrame:
         for name in ("records", "rejects", "totals")
     )
     running = RunningTotals(totals, ["team", "month"], by_team_and_month)
-    drain(
-        UploadIngest(EXPENSE, records, rejects, running, DELIMITED).writer(
-            uploads, f"{folder}/progress"
-        )
-    )
+    ingest = UploadIngest(EXPENSE, records, rejects, running, DELIMITED)
+    drain(ingest.writer(uploads, f"{folder}/progress"))
     return totals.read()

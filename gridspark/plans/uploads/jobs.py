@@ -49,9 +49,8 @@ def file_sql_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     notebook = Notebook(spark)
     notebook.bind("records", records_for_sql(files, T.StructType([EXPENSE["amount"]])))
     summary = notebook.sql(FILE_SUMMARY, frame_source("records"), dialect=SPARK).frame
-    return files.select("file_id", extension(F.col("file_path")).alias("extension")).join(
-        summary, "file_id"
-    )
+    extensions = files.select("file_id", extension(F.col("file_path")).alias("extension"))
+    return extensions.join(summary, "file_id")
 
 
 def read_delimited_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
