@@ -62,6 +62,15 @@ class Points:
             left = left.withColumn(position, original - self.span.start - gaps_before)
         return left.drop(_ORIGINAL)
 
+    def applied_to(self, frame: DataFrame) -> DataFrame:
+        """The rows left of a wider frame, if only the columns that identify them were numbered."""
+        key = F.struct(*(column(name) for name in self.numbered.columns if name != _ORIGINAL))
+        one_is_kept = len(self.span) == 1
+        removed = self.numbered.where(F.col(_ORIGINAL).isin(list(self.removed)))
+        clicked = F.broadcast((self.rows() if one_is_kept else removed).select(key.alias("__key")))
+        how = "left_semi" if one_is_kept else "left_anti"
+        return frame.join(clicked, key == F.col("__key"), how)
+
     def _clicked(self, action: str, index: Any) -> Points:
         if not isinstance(index, int) or not 0 <= index < len(self.span) - len(self.removed):
             return self
@@ -89,7 +98,7 @@ def apply_interactions(
     ]
     for are_brushes, run in groupby(filters, key=lambda entry: entry.get("range") is not None):
         if not are_brushes:
-            frame = Points.of(frame, row_order).after(list(run)).rows()
+            frame = _after_clicks(frame, list(run), row_order)
             continue
         for brush in run:
             inside = _inside(frame, axis, brush["range"], row_order)
@@ -98,6 +107,15 @@ def apply_interactions(
     return frame
 
 
+def _after_clicks(
+    frame: DataFrame, clicks: Sequence[Mapping[str, Any]], row_order: Sequence[str]
+) -> DataFrame:
+    if not row_order:
+        return Points.of(frame, row_order).after(clicks).rows()
+    keys = frame.select(*map(column, row_order))
+    return Points.of(keys, row_order).after(clicks).applied_to(frame)
+
+
 def _inside(frame: DataFrame, axis: str, points: Any, row_order: Sequence[str]) -> Column | None:
     """Whether the axis lies in a brush: a pair, a nested pair, or the hull of more points."""
     if isinstance(points, (list, tuple)) and len(points) == 1:

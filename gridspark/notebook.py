@@ -54,7 +54,7 @@ class Notebook:
         self._row_orders: dict[str, Sequence[str]] = {}
 
     def bind(self, name: str, frame: DataFrame, row_order: Sequence[str] = ()) -> None:
-        """Make a frame available to cells. `row_order` names the columns that order its rows."""
+        """Make a frame available to cells. The columns `row_order` order and identify rows."""
         self._frames[name] = frame
         self._row_orders[name] = row_order
 

@@ -13,7 +13,7 @@ from gridspark.errors import CellError
 from gridspark.functions.columns import column, column_types, is_sortable, sortable_columns
 from gridspark.operators.calculations import Calculation, Footer
 from gridspark.operators.conditions import UNIQUE, Condition, Skipped, fold
-from gridspark.operators.inference import date_text_columns
+from gridspark.operators.inference import date_text_columns, filter_types
 from gridspark.operators.windows import with_positions
 from gridspark.settings import Settings, entries, parse_settings, section
 
@@ -85,9 +85,9 @@ def keep_unique(frame: DataFrame, name: str) -> DataFrame:
 class TableView:
     """Table settings applied to a frame: filters first, then styles, sort and calculations.
 
-    `row_order` names the columns that hold the frame's own order. They break ties in a sort;
-    without them all other columns do, so that pages never overlap. Text columns that look like
-    dates take date filters unless `promote_dates` is off.
+    `row_order` names the columns that hold the frame's own order and tell its rows apart. They
+    break ties in a sort; without them all other columns do, so that pages never overlap. Text
+    columns that look like dates take date filters unless `promote_dates` is off.
 
     `rows` are the rows that pass, unordered. `skipped` lists the conditions that could not apply.
     `row_filter` is the predicate of all filters but the unique ones in `unique_columns`.
@@ -163,9 +163,24 @@ class TableView:
             rows = self.sorted().offset(offset).limit(limit)
             rows = rows.withColumn(POSITION, F.monotonically_increasing_id() + offset)
         else:
-            wanted = F.col(POSITION).between(offset, offset + limit - 1)
-            rows = self.numbered().where(wanted).orderBy(POSITION)
+            rows = self._deep_page(limit, offset).orderBy(POSITION)
         return rows.withColumn(STYLES, self.styles)
 
+    def filter_types(self) -> dict[str, str]:
+        """Which operators each column offers: those for a number, date, boolean or string."""
+        return dict(filter_types(self.rows, self._row_order).collect())
+
     def footer(self) -> Footer:
         return Footer(self.rows, self.settings.calculations)
+
+    def _deep_page(self, limit: int, offset: int) -> DataFrame:
+        """Where rows have keys, only those are sorted, and a second scan fetches the page."""
+        wanted = F.col(POSITION).between(offset, offset + limit - 1)
+        if not self._row_order or limit > TOP_K_ROWS:
+            return self.numbered().where(wanted)
+        needed = {self.settings.sort_column, *self._row_order}
+        narrow = self.rows.select(*(column(name) for name in self.rows.columns if name in needed))
+        numbered, _ = with_positions(narrow, self.order, POSITION)
+        key = F.struct(*map(column, self._row_order)).alias("__key")
+        on_page = F.broadcast(numbered.where(wanted).select(key, POSITION))
+        return self.rows.select("*", key).join(on_page, "__key").drop("__key")

@@ -71,7 +71,10 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
 
 
 def task_file_system(address: str) -> tuple[FileSystem, str]:
-    """For use in Python tasks: the file system of a `Folder.address`, and the path within it."""
+    """For use in Python tasks: the file system of a `Folder.address`, and the path within it.
+
+    It signs in with the executor's own identity, not with keys in the Hadoop settings.
+    """
     return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
 
 

@@ -211,6 +211,7 @@ def test_clicks_and_brushes_act_like_edits_of_a_list(spark, at_scale, seed):
             left = [left[index]] if action == "keep" else left[:index] + left[index + 1 :]
     found = apply_interactions(spark.range(40).repartition(3), "id", {"filters": filters}, ["id"])
     assert sorted(values(found)) == left
+    assert values(apply_interactions(spark.range(40), "id", {"filters": filters})) == left
 
 
 def test_senseless_brushes_do_nothing(spark):

@@ -120,14 +120,16 @@ def test_sort_puts_nulls_first(spark, sort, expected):
     assert values(TableView(frame, {"sort": sort}, ["id"]).sorted()) == expected
 
 
+@pytest.mark.parametrize("row_order", [[], ["id"]])
 @pytest.mark.parametrize("offset", [0, 990, 2995, 4000])
-def test_shallow_and_deep_pages_follow_one_order(spark, at_scale, offset):
+def test_shallow_and_deep_pages_follow_one_order(spark, at_scale, offset, row_order):
     frame = (
         spark.range(3000)
         .selectExpr("id", "id % 7 AS tied", "map(1, 2) AS unsortable")
         .repartition(5)
     )
-    page = TableView(frame, {"sort": {"column": "tied"}}).page(10, offset)
+    page = TableView(frame, {"sort": {"column": "tied"}}, row_order).page(10, offset)
+    assert page.columns == [*frame.columns, POSITION, STYLES]
     ordered = list(enumerate(sorted(range(3000), key=lambda number: number % 7)))
     assert_rows(page.select(POSITION, "id"), ordered[offset : offset + 10], ordered=True)
 
@@ -239,6 +241,13 @@ def test_filter_type_looks_at_the_first_five_values(spark):
     )
 
 
+def test_a_table_offers_operators_by_column(spark):
+    frame = spark.createDataFrame(
+        [("2024-01-01", True, [1])], "day string, on boolean, l array<int>"
+    )
+    assert TableView(frame).filter_types() == {"day": "date", "on": "boolean", "l": "string"}
+
+
 def test_default_measure_avoids_ids():
     assert inference.default_measure({"userID": "NUMBER", "at": "DATE", "name": "STRING"}) == "name"
     assert inference.default_measure({"flag": "BOOLEAN", "uuid": "STRING", "id": "NUMBER"}) == "id"
