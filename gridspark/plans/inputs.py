@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.notebook import Notebook
 from gridspark.sources.datasource import frame_source
+from gridspark.storage import estimated_bytes
 
 ENTRIES = frame_source("frame_rows")
 
@@ -15,6 +16,9 @@ ENTRIES = frame_source("frame_rows")
 ROW_ORDER = ["row_id"]
 _ORDERED_TABLES = ("frame_rows", "sheet_rows")
 
+# Parquet files of up to this size are usually one row group, which Spark cannot split.
+_SMALL_BYTES = 128 << 20
+
 
 def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
     """One table. Jobs that do much work per row ask to `spread` it.
@@ -24,7 +28,7 @@ def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -
     """
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if spread and rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) <= cores // 2:
+    if spread and estimated_bytes(rows) <= _SMALL_BYTES and len(rows.inputFiles()) <= cores // 2:
         return rows.repartition(cores, rows.columns[0])
     return rows
 

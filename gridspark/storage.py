@@ -70,6 +70,11 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size; for a scan of files, the size of those."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_file_system(address: str) -> tuple[FileSystem, str]:
     """For use in Python tasks: the file system of a `Folder.address`, and the path within it.
 
