@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
 
+# Every look into a `Memo` costs in proportion to what it holds, so its chunks are larger.
+MEMO_CHUNK_BYTES = 6 << 20
+_NEW_STRING_BYTES = 1 << 13
+
 # Spark's `xxhash64` uses this seed too.
 HASH_SEED = 42
 
@@ -126,6 +130,33 @@ class Words:
         return hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
 
 
+class Memo:
+    """Remembers the results of a costly function of strings, in at most `max_bytes`."""
+
+    def __init__(self, result_type: pa.DataType, max_bytes: int):
+        self._strings = pa.array([], pa.binary())
+        self._results = pa.array([], result_type)
+        self._max_bytes = max_bytes
+
+    def apply(
+        self, compute: Callable[[pa.Array], pa.Array], strings: pa.Array
+    ) -> pa.DictionaryArray:
+        """`compute(strings)`, asked only about new ones. Equal strings get equal indices."""
+        # A dictionary lists values as they first appear, so known strings keep their numbers.
+        known = len(self._strings)
+        encoded = pa.concat_arrays([self._strings, strings.cast(pa.binary())]).dictionary_encode()
+        new = encoded.dictionary[known:].cast(pa.string())
+        learned = (compute(new[rows]) for rows in chunks(new, _NEW_STRING_BYTES))
+        self._strings = encoded.dictionary
+        self._results = results = pa.concat_arrays([self._results, *learned])
+
+        # Frequent strings appear early, so the latest ones are the ones to forget.
+        while self._strings.nbytes + self._results.nbytes > self._max_bytes:
+            kept = len(self._strings) * 9 // 10
+            self._strings, self._results = self._strings[:kept], self._results[:kept]
+        return pa.DictionaryArray.from_arrays(encoded.indices[known:], results, safe=False)
+
+
 class Postings:
     """An inverted index over an array of integers below `key_count`."""
 

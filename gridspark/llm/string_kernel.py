@@ -1,113 +1,110 @@
 """A support vector machine on a subsequence string kernel, approximated by Nyström landmarks.
 
-The kernel (Lodhi et al. 2002) counts the subsequences that two strings share, and damps each by
-the characters it skips. A word with a character slipped in thus stays close to the word itself.
+The kernel (Lodhi et al. 2002) counts the subsequences that two words share, and damps each by the
+characters it skips. A word with a character slipped in thus stays close to the word itself. The
+kernel of two sentences is its sum over all pairs of their distinct words (Haussler 1999).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridspark.llm.batches import Postings, bounds_of, bytes_of, chunks
+from gridspark.llm.batches import (
+    MEMO_CHUNK_BYTES,
+    Memo,
+    Postings,
+    Words,
+    bounds_of,
+    bytes_of,
+    chunks,
+    run_bounds,
+)
 
 # Subsequences are hashed to numbers of this many bits.
-_CODE_BITS = 21
+_CODE_BITS = 20
 
-# Strings are handled in chunks whose working arrays stay in the processor's cache.
-_CHUNK_BYTES = 1 << 15
+_REMEMBERED_BYTES = 16 << 20
+_TRAINING_CHUNK_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Compares subsequences of `length` characters that skip at most `max_gap` others in all.
 
-    Every skipped character multiplies an occurrence's weight by `decay`. Strings get a space at
-    both ends, so that their first and last words have edges like all others.
+    Every skipped character multiplies an occurrence's weight by `decay`, and a word's two edges
+    count as characters. The value is normalised to 1 for equal words and raised to `degree`, so
+    that the faint likeness of many harmless words does not add up.
     """
 
-    length: int = 4
-    max_gap: int = 2
-    decay: float = 0.7
-
-    def gram(self, strings: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-        """The kernel's value for every string (rows) and landmark (columns)."""
-        landmark, codes, landmark_weights = self._features(pa.array(landmarks, pa.string()))
-        index = Postings(codes, 1 << _CODE_BITS)
-        values = np.empty((len(strings), len(landmarks)), np.float32)
-        texts = pa.array(strings, pa.string())
-        for rows in chunks(texts, _CHUNK_BYTES):
-            string, codes, weights = self._features(texts[rows])
-            own, other = index.matches(codes)
-            cells = string[own] * len(landmarks) + landmark[other]
-            sums = np.bincount(cells, weights[own] * landmark_weights[other], values[rows].size)
-            values[rows] = sums.reshape(values[rows].shape)
-        return values
-
-    def weight_table(self, landmarks: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """A combination of landmarks as one weight per subsequence, for `weighted_sums`."""
-        landmark, codes, weights = self._features(pa.array(landmarks, pa.string()))
-        table = np.bincount(codes, weights * coefficients[landmark], 1 << _CODE_BITS)
-        return table.astype(np.float32)
-
-    def weighted_sums(self, strings: pa.Array, table: np.ndarray) -> np.ndarray:
-        """`gram(strings, landmarks) @ coefficients`, at a cost that ignores their number."""
-        sums = np.zeros(len(strings))
-        for rows in chunks(strings, _CHUNK_BYTES):
-            bounds, characters = _code_points(strings[rows])
-            by_start = np.zeros(len(characters), np.float32)
-            for weights, patterns in self._subsequences(bounds, characters):
-                by_start += weights * sum(table[codes] for codes in patterns)
-            sums[rows] = np.add.reduceat(by_start, bounds[:-1], dtype=np.float64)
-        return sums
-
-    def _features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The string, code and weight of every occurrence of a subsequence."""
-        bounds, characters = _code_points(strings)
-        owners = np.repeat(np.arange(len(strings)), np.diff(bounds))
-        parts = [
-            (owners[fits], codes[fits], weights[fits])
-            for weights, patterns in self._subsequences(bounds, characters)
-            for fits in [weights > 0]
-            for codes in patterns
-        ]
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def _subsequences(
-        self, bounds: np.ndarray, characters: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each total gap: weights by first character, and codes for each way to place the gap.
-
-        The weight is zero where the subsequence would run past the end of its string.
-        """
-        size = len(characters)
-        room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(size)
-        padded = np.pad(characters, (0, self.length + self.max_gap)).astype(np.uint64)
-        mixed = []
+    length: int = 3
+    max_gap: int = 3
+    decay: float = 0.85
+    degree: int = 3
+
+    def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' unit vectors, as the word, subsequence code and weight of every entry."""
+        bounds, characters = _code_points(words)
+        owners = np.repeat(np.arange(len(words)), np.diff(bounds))
+        room = bounds[owners + 1] - np.arange(len(owners))
+        mixed, state = [], characters.astype(np.uint64)
         for _ in range(self.length):
-            padded = (padded ^ padded >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-            mixed.append((padded >> np.uint64(64 - _CODE_BITS)).view(np.int64))
-
-        for gap in range(self.max_gap + 1):
-            last = self.length - 1 + gap
-            ends = mixed[0][:size] ^ mixed[-1][last : last + size]
-            patterns = []
-            for inner in combinations(range(1, last), self.length - 2):
-                codes = ends
-                for values, offset in zip(mixed[1:], inner):
-                    codes = codes ^ values[offset : offset + size]
-                patterns.append(codes)
-            yield (room > last) * np.float32(self.decay**gap), patterns
+            state = (state ^ state >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed.append((state >> np.uint64(64 - _CODE_BITS)).view(np.int64))
+
+        gaps, occurrences = self.max_gap + 1, []
+        for later in combinations(range(1, self.length + self.max_gap), self.length - 1):
+            starts = np.flatnonzero(room > later[-1])
+            entries = owners[starts] << _CODE_BITS
+            for values, offset in zip(mixed, (0, *later)):
+                entries ^= values[starts + offset]
+            occurrences.append(entries * gaps + (later[-1] + 1 - self.length))
+
+        entries, skipped = np.divmod(np.sort(np.concatenate(occurrences)), gaps)
+        firsts = run_bounds(entries)[:-1]
+        weights = np.add.reduceat((self.decay ** np.arange(gaps))[skipped], firsts)
+        word, codes = np.divmod(entries[firsts], 1 << _CODE_BITS)
+        return word, codes, weights / np.sqrt(np.bincount(word, weights**2))[word]
+
+
+class Landmarks:
+    """Some words, indexed by their subsequences."""
+
+    def __init__(self, kernel: SubsequenceKernel, words: Sequence[str]):
+        self._kernel, self._count = kernel, len(words)
+        self._word, codes, self._weights = kernel.features(pa.array(words, pa.string()))
+        self._postings = Postings(codes, 1 << _CODE_BITS)
+
+    def word_kernel(self, words: pa.Array) -> np.ndarray:
+        """The kernel's value for every word (rows) and landmark (columns)."""
+        word, codes, weights = self._kernel.features(words)
+        own, other = self._postings.matches(codes)
+        cells = word[own] * self._count + self._word[other]
+        cosines = np.bincount(cells, weights[own] * self._weights[other], len(words) * self._count)
+        cosines = cosines.astype(np.float32).reshape(len(words), self._count)
+        return reduce(np.multiply, [cosines] * self._kernel.degree)
+
+    def sentence_kernel(self, sentences: pa.Array) -> np.ndarray:
+        """The same for sentences."""
+        values = np.empty((len(sentences), self._count), np.float32)
+        for rows in chunks(sentences, _TRAINING_CHUNK_BYTES):
+            words = Words(sentences[rows])
+            encoded = words.values.dictionary_encode()
+            by_word, numbers = self.word_kernel(encoded.dictionary), encoded.indices.to_pylist()
+            for row, (first, end) in zip(values[rows], pairwise(words.bounds)):
+                by_word[list(dict.fromkeys(numbers[first:end]))].sum(axis=0, out=row)
+        return values
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A string's margin is `bias` plus its kernel values with `landmarks` times `coefficients`."""
+    """A sentence's margin is `bias` plus its kernel values at `landmarks` times `coefficients`."""
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
@@ -119,23 +116,48 @@ class KernelMachine:
         cls,
         kernel: SubsequenceKernel,
         landmarks: Sequence[str],
-        strings: Sequence[str],
+        sentences: Sequence[str],
         positive: np.ndarray,
         cost: float,
     ) -> KernelMachine:
         """Train in the span of the landmarks (Williams and Seeger 2001); errors weigh `cost`."""
-        values, vectors = np.linalg.eigh(kernel.gram(landmarks, landmarks).astype(np.float64))
-        independent = values > 1e-6 * values.max(initial=1)
+        index = Landmarks(kernel, landmarks)
+        values, vectors = np.linalg.eigh(index.word_kernel(pa.array(landmarks)).astype(np.float64))
+        independent = values > 1e-4
         whitening = vectors[:, independent] / np.sqrt(values[independent])
-        features = kernel.gram(strings, landmarks) @ whitening.astype(np.float32)
+        features = index.sentence_kernel(pa.array(sentences)) @ whitening.astype(np.float32)
         weights, bias = fit_linear_svm(features, np.where(positive, 1.0, -1.0), cost)
         return cls(kernel, tuple(landmarks), tuple((whitening @ weights).tolist()), bias)
 
-    def weight_table(self) -> np.ndarray:
-        return self.kernel.weight_table(self.landmarks, np.array(self.coefficients))
+
+class Margins:
+    """Evaluates a `KernelMachine`, remembering what each word contributes."""
+
+    def __init__(self, model: KernelMachine):
+        self._landmarks = Landmarks(model.kernel, model.landmarks)
+        self._coefficients = np.array(model.coefficients, np.float32)
+        self._bias = model.bias
+        self._known = Memo(pa.float32(), _REMEMBERED_BYTES)
+
+    def of(self, sentences: pa.Array) -> np.ndarray:
+        margins = np.full(len(sentences), self._bias)
+        for rows in chunks(sentences, MEMO_CHUNK_BYTES):
+            words = Words(sentences[rows])
+            found = self._known.apply(self._contributions, words.values)
+            uses = np.sort(words.rows() << 32 | found.indices.to_numpy())
+            uses = uses[run_bounds(uses)[:-1]]
+            contributions = found.dictionary.to_numpy()[uses & 0xFFFFFFFF]
+            margins[rows] += np.bincount(uses >> 32, contributions, len(words.counts))
+        return margins
+
+    def _contributions(self, words: pa.Array) -> pa.Array:
+        # Unlike a matrix product, this rounds a word's sum the same way in any company.
+        return pa.array((self._landmarks.word_kernel(words) * self._coefficients).sum(axis=1))
 
 
-def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def fit_linear_svm(
+    features: np.ndarray, signs: np.ndarray, cost: float
+) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise `|w|^2 + cost * sum(squared hinge losses)`.
 
     This is Newton's method in the primal (Keerthi and DeCoste 2005), which ends after a few steps.

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import text_udf
+from gridspark.llm.batches import MEMO_CHUNK_BYTES, text_udf
 from gridspark.llm.documents import whole_text
-from gridspark.llm.tokenization import ENCODING_CHUNK_BYTES, shared_encoder
+from gridspark.llm.tokenization import shared_encoder
 from gridspark.operators.windows import group_total, running_sum, with_running
 from gridspark.storage import counted_checkpoint
 
@@ -38,7 +38,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         bounds, _ = encoder.value.encode(texts)
         return pa.array(np.diff(bounds))
 
-    length = text_udf(lengths, "bigint", ENCODING_CHUNK_BYTES)(whole_text())
+    length = text_udf(lengths, "bigint", MEMO_CHUNK_BYTES)(whole_text())
     counts, n_lengths = counted_checkpoint(
         docs.select(length.alias("n_tokens")).groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
     )

@@ -10,8 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import binaries, bounds_of, chunks, lists
-from gridspark.llm.tokenization import ENCODING_CHUNK_BYTES, ID_TYPE, shared_encoder
+from gridspark.llm.batches import MEMO_CHUNK_BYTES, binaries, bounds_of, chunks, lists
+from gridspark.llm.tokenization import ID_TYPE, shared_encoder
 
 
 def encode_shards(
@@ -27,7 +27,7 @@ def encode_shards(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, so_far = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in chunks(batch["text"], ENCODING_CHUNK_BYTES):
+            for rows in chunks(batch["text"], MEMO_CHUNK_BYTES):
                 docs = batch[rows]
                 bounds, ids = encoder.value.encode(docs["text"], end_id)
                 yield pa.record_batch(

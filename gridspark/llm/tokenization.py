@@ -16,13 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gridspark.llm.batches import binaries, bounds_of, bytes_of, chunks, share
+from gridspark.llm.batches import Memo, binaries, bounds_of, bytes_of, share
 
 # Ids are stored and checksummed as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Looking pieces up costs in proportion to the remembered ones, so chunks should not be small.
-ENCODING_CHUNK_BYTES = 6 << 20
 REMEMBERED_BYTES = 24 << 20
 
 # Has every kind of place at which `_piece_bounds` cuts.
@@ -49,7 +47,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = self._piece_ids = pa.array([], pa.binary())
+        self._known = Memo(pa.binary(), REMEMBERED_BYTES)
 
         added = self._tokenizer.get_added_tokens_decoder().values()
         # The first bytes of all Unicode white space, and those of tokens that are matched as given.
@@ -67,7 +65,8 @@ class Encoder:
         """
         text_bounds, data = bytes_of(texts)
         cuts = self._piece_bounds(text_bounds, data) if self._may_cut else text_bounds
-        id_bounds, id_bytes = bytes_of(self._ids_of(binaries(cuts, data)))
+        by_piece = self._known.apply(self._tokenize, binaries(cuts, data))
+        id_bounds, id_bytes = bytes_of(by_piece.dictionary_decode())
         bounds = id_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         ids = id_bytes.view(ID_TYPE)
         if end_id is None:
@@ -84,26 +83,10 @@ class Encoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        # A dictionary lists values as they first appear, so remembered pieces keep their numbers.
-        known = len(self._pieces)
-        encoded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        unknown = encoded.dictionary[known:]
-        learned = [self._tokenize(unknown[rows]) for rows in chunks(unknown, 1 << 14)]
-        self._pieces = encoded.dictionary
-        self._piece_ids = pa.concat_arrays([self._piece_ids, *learned])
-        found = self._piece_ids.take(encoded.indices[known:])
-
-        # Frequent pieces appear early, so the latest ones are the ones to forget.
-        while self._pieces.nbytes + self._piece_ids.nbytes > REMEMBERED_BYTES:
-            kept = len(self._pieces) * 9 // 10
-            self._pieces, self._piece_ids = self._pieces[:kept], self._piece_ids[:kept]
-        return found
-
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        strings = pieces.to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         bounds = bounds_of(np.fromiter(map(len, ids), np.int64))

@@ -8,8 +8,9 @@ with the most telling words are taken to be the toxic ones.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence, Set
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.columns import computed_once
-from gridspark.llm.documents import labelled_sample, spare_name, whole_text
-from gridspark.llm.string_kernel import KernelMachine, SubsequenceKernel
+from gridspark.llm.batches import bounds_of, share
+from gridspark.llm.documents import labelled_sample, spare_name, whole_text, words_of
+from gridspark.llm.string_kernel import KernelMachine, Landmarks, Margins, SubsequenceKernel
 from gridspark.storage import scratch_table
 
 # The slope of the logistic curve that turns margins into scores; a margin of 1 gives 0.95.
@@ -27,10 +29,10 @@ SCORE_SLOPE = 3.0
 # A toxic document supplies at most this many training sentences.
 _SENTENCES_PER_DOCUMENT = 3
 
-# The words of toxic documents are compared whole and by their first letters. This many of the
-# most telling ones are broadcast.
+# A word is telling from these odds on. At most so many of those words are broadcast.
+_TELLING_ODDS = 5
+_TELLING_WORDS = 20_000
 _STEM_LETTERS = 4
-_CUES = 20_000
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,9 @@ class ToxicityTraining:
     """
 
     max_documents: int = 6_000
-    landmarks: int = 512
-    rounds: int = 3
-    cost: float = 1.0
+    landmarks: int = 384
+    rounds: int = 2
+    cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -65,8 +67,8 @@ def train_toxicity(
 ) -> KernelMachine:
     """Fit a model to `labels(doc_id, toxic)`; the documents may as well be single sentences.
 
-    Null labels and labels without a document are ignored. Unless there are sentences of both
-    kinds, the model finds nothing toxic. The same rows give the same model.
+    Null labels and labels without a document are ignored. Unless some word is clearly more common
+    in toxic documents than in clean ones, nothing is toxic. The same rows give the same model.
     """
     sample = labelled_sample(docs, labels, "toxic", training.max_documents // 2)
     split = sample.select(
@@ -74,7 +76,7 @@ def train_toxicity(
     )
     examples = scratch_table(split, "labelled-sentences").where(F.size("sentences") > 0)
     clean_docs = examples.where(~F.col("label"))
-    limit = training.max_documents * _SENTENCES_PER_DOCUMENT
+    limit = training.max_documents // 2 * _SENTENCES_PER_DOCUMENT
 
     def gathered(rows: DataFrame) -> list:
         return rows.distinct().orderBy(F.xxhash64("sentence"), *rows.columns).take(limit)
@@ -82,25 +84,45 @@ def train_toxicity(
     witnesses = gathered(_toxic_sentences(examples))
     any_one = F.get("sentences", F.pmod("doc", F.size("sentences")).cast("int"))
     clean = {row.sentence for row in gathered(clean_docs.select(any_one.alias("sentence")))}
-    model = KernelMachine(training.kernel, (), (), -1.0)
     if not witnesses or not clean:
-        return model
-
-    toxic = sorted({row.sentence for row in witnesses} | set(_disguised(witnesses)))
-    insults = _most_common(Counter(row.word for row in witnesses), training.landmarks // 2)
-    for number in range(training.rounds):
-        if number:
-            worst = _worst_sentence(docs.sparkSession, F.col("sentences"), model)["sentence"]
-            clean |= {row.sentence for row in gathered(clean_docs.select(worst.alias("sentence")))}
-        look_alikes = _look_alikes(insults, clean, training)
-        sentences = [*toxic, *sorted(clean)]
-        positive = np.arange(len(sentences)) < len(toxic)
-        model = KernelMachine.fit(
-            training.kernel, [*insults, *look_alikes], sentences, positive, training.cost
-        )
+        return KernelMachine(training.kernel, (), (), -1.0)
+
+    model = fit_sentences(witnesses, clean, training)
+    for _ in range(training.rounds - 1):
+        worst = _worst_sentence(docs.sparkSession, F.col("sentences"), model)["sentence"]
+        clean |= {row.sentence for row in gathered(clean_docs.select(worst.alias("sentence")))}
+        model = fit_sentences(witnesses, clean, training)
     return model
 
 
+def fit_sentences(
+    toxic: Sequence[tuple[str, str]], clean: Set[str], training: ToxicityTraining
+) -> KernelMachine:
+    """Fit a model to clean sentences and to toxic ones, each given with its offending word.
+
+    The landmarks are those words and their harmless look-alikes. Lest the model learn the rest of
+    a toxic sentence, it also sees the word alone, plain and disguised, as toxic, and the sentence
+    without its offending words as clean (Zaidan, Eisner and Piatko 2007).
+    """
+    counts = Counter(word for _, word in toxic)
+    insults = _most_common(counts, training.landmarks // 2)
+    harmless = Counter(word for s in clean for word in s.split() if word not in counts)
+    look_alikes = _look_alikes(insults, harmless, training)
+
+    sentences, sentence_with = {s for s, _ in toxic}, {word: s for s, word in sorted(toxic)}
+    disguised = (
+        text.replace(word, variant)
+        for word, variant in _disguises(insults, look_alikes, training.kernel)
+        for text in (word, sentence_with[word])
+    )
+    positives = sorted(sentences.union(insults, disguised))
+    defused = {" ".join(word for word in s.split() if word not in counts) for s in sentences}
+    examples = [*positives, *sorted(defused.union(clean, look_alikes))]
+    is_toxic = np.arange(len(examples)) < len(positives)
+    landmarks = [*insults, *look_alikes]
+    return KernelMachine.fit(training.kernel, landmarks, examples, is_toxic, training.cost)
+
+
 def score_toxicity(docs: DataFrame, model: KernelMachine) -> DataFrame:
     """Add `score`, from 0 to 1 with 0.5 on the model's border, and the `worst_sentence`.
 
@@ -125,19 +147,19 @@ def _score(margin: Column) -> Column:
 
 def _worst_sentence(spark: SparkSession, sentences: Column, model: KernelMachine) -> Column:
     """The highest `margin` in a list of sentences, and the first `sentence` that has it."""
-    kernel, bias, table = model.kernel, model.bias, spark.sparkContext.broadcast(model.weight_table())
+    evaluator, bias = share(spark, Margins(model)), model.bias
 
     @F.arrow_udf("margin double, sentence string")
     def worst(sentence_lists: pa.Array) -> pa.Array:
         flat = sentence_lists.flatten()
-        sizes = sentence_lists.value_lengths().to_numpy()
-        sums = kernel.weighted_sums(flat, table.value)
-        by_list = np.split(sums, np.cumsum(sizes)[:-1])
-        firsts = np.cumsum(sizes) - sizes
-        places = [first + own.argmax() if len(own) else None for first, own in zip(firsts, by_list)]
+        margins = evaluator.value.of(flat)
+        places = [
+            first + margins[first:end].argmax() if end > first else None
+            for first, end in pairwise(bounds_of(sentence_lists.value_lengths().to_numpy()))
+        ]
         chosen = pa.array(places, pa.int64())
-        margins = pa.array(sums + bias).take(chosen).fill_null(bias)
-        return pa.StructArray.from_arrays([margins, flat.take(chosen)], ["margin", "sentence"])
+        fields = [pa.array(margins).take(chosen).fill_null(bias), flat.take(chosen)]
+        return pa.StructArray.from_arrays(fields, ["margin", "sentence"])
 
     return worst(sentences)
 
@@ -145,57 +167,66 @@ def _worst_sentence(spark: SparkSession, sentences: Column, model: KernelMachine
 def _toxic_sentences(examples: DataFrame) -> DataFrame:
     """The sentences that best explain why their documents are toxic, each with its telling word.
 
-    A word tells much if it is common in toxic documents and rare in clean ones. It counts once for
-    each different word before it, so that copies of one text do not make its rare words telling.
+    A word's odds compare its uses in toxic and in clean documents, and a rare word borrows from
+    the words that begin like it. A use counts once for each different word before it, so that
+    copies of one text do not make its rare words telling.
     """
     sentences = examples.select("doc", "label", F.explode("sentences").alias("sentence"))
-    split = F.split("sentence", r"\s+")
-    words = sentences.withColumn("words", split).select(
-        *sentences.columns,
-        F.inline(F.arrays_zip(F.array_prepend("words", ""), "words")).alias("before", "word"),
+    in_context = F.inline(F.arrays_zip(F.array_prepend("words", ""), "words"))
+    uses = (
+        sentences.withColumn("words", words_of(F.col("sentence")))
+        .select(*sentences.columns, in_context.alias("before", "word"))
+        .dropna(subset="word")
+    )
+    contexts = uses.select("word", "label", F.hash("before")).distinct()
+    counts = contexts.groupBy("word").agg(
+        F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
+    )
+    same_stem = Window.partitionBy(F.left("word", F.lit(_STEM_LETTERS)))
+    stem_odds = F.sum("toxic").over(same_stem) / (F.sum("clean").over(same_stem) + 1)
+    telling = (
+        counts.withColumn("odds", (F.col("toxic") + stem_odds) / (F.col("clean") + 1))
+        .where((F.col("toxic") > 0) & (F.col("odds") >= _TELLING_ODDS))
+        .orderBy(F.desc("odds"), "word")
+        .limit(_TELLING_WORDS)
     )
-    stem = F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("-"))
-    uses = words.where(F.col("word") != "").withColumn("cue", F.explode(F.array("word", stem)))
-
-    contexts = uses.select("cue", "label", F.hash("before").alias("context")).distinct()
-    odds = F.count_if("label") / (F.count_if(~F.col("label")) + 1)
-    cues = contexts.groupBy("cue").agg(odds.alias("odds")).orderBy(F.desc("odds"), "cue")
-    telling = uses.where("label").join(F.broadcast(cues.limit(_CUES)), "cue")
 
     best_first = Window.partitionBy("doc").orderBy(F.desc("odds"), F.xxhash64("word", "sentence"))
-    rank, best = F.row_number().over(best_first), F.first("odds").over(best_first)
-    nearly_as_telling = F.col("odds") >= F.greatest(best / 2, F.lit(3))
-    chosen = (rank == 1) | (nearly_as_telling & (rank <= _SENTENCES_PER_DOCUMENT))
+    is_among_best = (F.dense_rank().over(best_first) <= _SENTENCES_PER_DOCUMENT) & (
+        2 * F.col("odds") >= F.first("odds").over(best_first)
+    )
     return (
-        telling.groupBy("doc", "sentence", "word")
-        .agg(F.max("odds").alias("odds"))
-        .withColumn("chosen", chosen)
+        uses.where("label")
+        .join(F.broadcast(telling), "word")
+        .select("sentence", "word", is_among_best.alias("chosen"))
         .where("chosen")
-        .select("sentence", "word")
+        .drop("chosen")
     )
 
 
-def _disguised(witnesses: Sequence[tuple[str, str]]) -> list[str]:
-    """The toxic sentences again, with a character slipped into each telling word."""
-    random = np.random.default_rng(0)
-    disguised = []
-    for sentence, word in witnesses:
-        if len(word) > 3:
-            place = random.integers(1, len(word))
-            extra = random.choice([word[place], " ", "�"])
-            disguised.append(sentence.replace(word, word[:place] + extra + word[place:]))
-    return disguised
-
-
-def _look_alikes(insults: Sequence[str], clean: set[str], training: ToxicityTraining) -> list[str]:
-    """The words of clean sentences that most resemble the insults, favouring frequent ones."""
-    counts = Counter(word for sentence in clean for word in sentence.split())
-    words = sorted(counts.keys() - set(insults))
-    table = training.kernel.weight_table(insults, np.ones(len(insults)))
-    likeness = training.kernel.weighted_sums(pa.array(words, pa.string()), np.sqrt(table))
-    weights = {word: value * counts[word] ** 0.5 for word, value in zip(words, likeness)}
+def _look_alikes(
+    insults: Sequence[str], harmless: Counter[str], training: ToxicityTraining
+) -> list[str]:
+    """The harmless words that most resemble the insults, favouring frequent ones."""
+    words = list(harmless)
+    any_insult = KernelMachine(training.kernel, tuple(insults), (1.0,) * len(insults), 0.0)
+    likeness = Margins(any_insult).of(pa.array(words, pa.string()))
+    weights = {word: value * harmless[word] ** 0.25 for word, value in zip(words, likeness)}
     return _most_common(Counter(weights), training.landmarks - len(insults))
 
 
+def _disguises(
+    insults: Sequence[str], look_alikes: Sequence[str], kernel: SubsequenceKernel
+) -> Iterator[tuple[str, str]]:
+    """Each insult and its forms with a stray character or gap, unless a harmless word is close."""
+    index = Landmarks(kernel, insults)
+    nearest_harmless = index.word_kernel(pa.array(look_alikes, pa.string())).max(0, initial=0)
+    for number, word in enumerate(insults):
+        forms = [word[:cut] + extra + word[cut:] for cut in range(1, len(word)) for extra in "* "]
+        likeness = index.sentence_kernel(pa.array(forms, pa.string()))[:, number]
+        for form in compress(forms, likeness > 2 * nearest_harmless[number]):
+            yield word, form
+
+
 def _most_common(weights: Counter[str], count: int) -> list[str]:
     return sorted(weights, key=lambda word: (-weights[word], word))[:count]
