@@ -55,7 +55,8 @@ def sentences_of(text: Column) -> Column:
     """The lower-cased sentences of a text; long ones come in pieces of up to 200 characters.
 
     Punctuation is removed and spaced-out letters are joined, which undoes `i.d.i.o.t` and
-    `i d i o t`. Inserted letters and digits are left to the kernel.
+    `i d i o t`. Inserted letters and digits are left to the kernel. An insult that is split into
+    two words only half resembles itself, and may be missed.
     """
     lines = F.regexp_replace(F.lower(text), r"[.!?]\s", "\n")
     plain = F.regexp_replace(lines, r"[^\p{L}\p{N}\s]+| (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))", "")
