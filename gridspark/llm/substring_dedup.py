@@ -17,11 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridspark.llm.batches import Words, chunks, lists, run_bounds, text_udf
 from gridspark.llm.documents import WHITE_SPACE, spare_name, whole_text, with_fields
+from gridspark.storage import scratch_table
 
 # A bucket receives the windows of about this much text.
 BUCKET_TEXT_BYTES = 16 << 20
@@ -59,9 +60,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     texts = docs.select(owner.alias("owner"), whole_text().alias("text"))
     found = spare_name(docs)
     repeats = _repeated_hashes(texts, window_words).select(F.struct("*").alias(found))
-    # Wrapping the key shuffles both sides afresh; only then does Spark split a much-copied text.
-    same_text = F.array(owner) == F.array(F.col(found)["owner"])
-    joined = docs.join(repeats.hint("shuffle_hash"), same_text, "left")
+    joined = docs.join(repeats.hint("shuffle_hash"), owner == F.col(found)["owner"], "left")
     cut = text_udf(lambda texts, hashes: _cut(texts, hashes, window_words), _RESULT)
     return with_fields(joined, cut(whole_text(), F.col(found)["hashes"])).drop(found)
 
@@ -88,14 +87,16 @@ def _repeated_hashes(texts: DataFrame, width: int) -> DataFrame:
             for rows in chunks(batch["text"], FOLDED_TEXT_BYTES):
                 yield _deal_windows(batch[rows], width, buckets)
 
-    return (
-        texts.mapInArrow(deal, _DEALT)
-        .repartitionById(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, _REPEATS)
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
-    )
+    def count(bucket: pa.Table) -> pa.Table:
+        hashes, owners = _unpacked(bucket)
+        repeated = _repeats_by_owner(hashes, owners)
+        return pa.table(_packed(hashes[repeated], owners[repeated], owners[repeated], buckets))
+
+    def by_bucket(dealt: DataFrame) -> GroupedData:
+        return dealt.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    reports = by_bucket(texts.mapInArrow(deal, _DEALT)).applyInArrow(count, _DEALT)
+    return scratch_table(by_bucket(reports).applyInArrow(_gather, _REPEATS), "repeated-windows")
 
 
 def _deal_windows(texts: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
@@ -118,28 +119,36 @@ def _deal_windows(texts: pa.RecordBatch, width: int, buckets: int) -> pa.RecordB
     twice = np.repeat(settled, 2)
     sent = np.concatenate([np.flatnonzero(is_first), twice])
     route = np.concatenate([routes[is_first], routes[twice] ^ owners[twice]])
-    bucket = ((route >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return _packed(hashes[sent], owners[sent], route, buckets)
+
 
+def _packed(
+    hashes: np.ndarray, owners: np.ndarray, routes: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """One row per bucket that the hashes `routes` pick."""
+    bucket = ((routes >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     # A stable sort leaves the owners in runs, which the shuffle's compression all but removes.
     order = np.argsort(bucket, kind="stable")
-    bucket, sent = bucket[order], sent[order]
-    bounds = run_bounds(bucket)
+    bounds = run_bounds(bucket[order])
     return pa.record_batch(
         {
-            "bucket": bucket[bounds[:-1]].astype(np.int32),
-            "hashes": lists(bounds, hashes[sent].view(np.int64)),
-            "owners": lists(bounds, owners[sent].view(np.int64)),
+            "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
+            "hashes": lists(bounds, hashes[order].view(np.int64)),
+            "owners": lists(bounds, owners[order].view(np.int64)),
         }
     )
 
 
-def _count_bucket(dealt: pa.Table) -> pa.Table:
-    hashes, owners = (pc.list_flatten(dealt[name]).to_numpy() for name in ("hashes", "owners"))
-    repeated = _repeats_by_owner(hashes, owners)
-    bounds = run_bounds(owners[repeated])
-    return pa.table(
-        {"owner": owners[repeated[bounds[:-1]]], "hashes": lists(bounds, hashes[repeated])}
-    )
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    columns = bucket["hashes"], bucket["owners"]
+    return [pc.list_flatten(column).to_numpy().view(np.uint64) for column in columns]
+
+
+def _gather(bucket: pa.Table) -> pa.Table:
+    hashes, owners = (values.view(np.int64) for values in _unpacked(bucket))
+    order = np.argsort(owners, kind="stable")
+    bounds = run_bounds(owners[order])
+    return pa.table({"owner": owners[order[bounds[:-1]]], "hashes": lists(bounds, hashes[order])})
 
 
 def _repeats_by_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
