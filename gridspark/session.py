@@ -5,7 +5,8 @@ Nothing depends on it: every entry point takes the caller's own session.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,16 @@ def build_session(
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen.update(settings or {})
     return SparkSession.builder.appName("gridspark").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

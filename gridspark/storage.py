@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.errors import CellError
+from gridspark.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,10 +65,12 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` as Parquet and read it back.
 
     Loops use this instead of `checkpoint`: Spark knows the true size of files, whereas a
-    checkpoint inherits an estimate that every further self-join squares.
+    checkpoint inherits an estimate that every further self-join squares. The shuffles that led
+    to the table are not needed again, so Spark frees their disk space at once.
     """
     folder = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
+    with session_settings(frame.sparkSession, {_FREE_SHUFFLES: "true"}):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
