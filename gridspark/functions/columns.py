@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from itertools import chain, count
 from typing import Any
@@ -81,6 +81,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` within one expression, computing `value` once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def with_unique_names(frame: DataFrame) -> DataFrame:
     """The frame with repeated column names numbered: `n`, `n_1`, `n_2`."""
     names, taken = [], set()

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.functions.columns import finite
+from gridspark.functions.columns import finite, let
 
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _GROUPED = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
@@ -24,12 +24,14 @@ PLAIN_DECIMAL_TEXT = rf"\A{_PLAIN}\z"
 INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
 
 _LONG_RANGE = 2**63
+_FORMATTER_PLACES = 15
+_LIMB_DIGITS = 9
 
 # Java's formatter takes 0.0005 to three places for an exact tie, although the double is a little
 # more than that. These are the numbers of places at which half a unit is stored too high.
 _HALF_STORED_HIGH = [
     places
-    for places in range(1, 16)
+    for places in range(1, _FORMATTER_PLACES + 1)
     if Decimal(float(f"5e-{places + 1}")) > Decimal(f"5e-{places + 1}")
 ]
 
@@ -58,9 +60,9 @@ def parse_integer(text: Column, dtype: T.DataType | str = "bigint") -> Column:
 def format_double(value: Column, places: Column | int, thousands: bool = False) -> Column:
     """Print a double with fixed decimals, by its exact binary value with ties to even.
 
-    So 0.125 gives `0.12`, 2.675 gives `2.67` and -0.001 gives `-0.00`. The whole part and the
-    fraction are printed apart, which keeps every digit exact up to 8e37 and 15 places. Both
-    arguments are used many times and should be plain columns.
+    So 0.125 gives `0.12`, 2.675 gives `2.67` and -0.001 gives `-0.00`. Java's formatter gets the
+    whole part and the fraction apart, which is exact up to 9e18 and 15 places; longer numbers are
+    multiplied out. Both arguments are used many times and should be plain columns.
     """
     places = F.lit(places)
     size = F.when(places == 0, F.rint(F.abs(value))).otherwise(F.abs(value))
@@ -69,11 +71,11 @@ def format_double(value: Column, places: Column | int, thousands: bool = False)
     above_tie = (fraction == half_unit) & places.isin(_HALF_STORED_HIGH)
     tail = _with_commas(F.when(above_tie, half_unit * 2).otherwise(fraction), places)
     # The fraction may be printed as 1.00, which carries into the whole part.
-    whole = _exact_integer(size) + F.substring(tail, 1, 1).cast("int")
-    exact = F.concat(_with_commas(whole, 0), F.substr(tail, F.lit(2)))
+    whole = F.floor(size) + F.substring(tail, 1, 1).cast("int")
+    short = F.concat(_with_commas(whole, 0), F.substr(tail, F.lit(2)))
     digits = (
-        F.when(size < float(_LONG_RANGE**2), exact)
-        .when(size < float("inf"), _with_commas(size, places))
+        F.when((size < float(_LONG_RANGE)) & (places <= _FORMATTER_PLACES), short)
+        .when(size < float("inf"), _multiplied_out(size, places))
         .when(F.isnan(size), "nan")
         .when(size.isNotNull(), "inf")
     )
@@ -103,8 +105,50 @@ def _with_commas(value: Column, places: Column | int) -> Column:
     return F.call_function("format_number", value, F.lit(places))
 
 
-def _exact_integer(size: Column) -> Column:
-    """The whole part of a double; a direct cast to decimal keeps only 17 digits."""
-    high = F.floor(size / float(_LONG_RANGE))
-    low = F.floor(size % float(_LONG_RANGE))
-    return high * F.lit(Decimal(_LONG_RANGE)) + low
+def _multiplied_out(size: Column, places: Column) -> Column:
+    """Any finite double that is not negative, with commas and that many exact decimals."""
+    exponent = F.greatest(F.floor(F.log2(size)) - 53, F.lit(-1074)).cast("int")
+    decimals = F.greatest(-exponent, F.lit(0))
+
+    def rounded(digits: Column) -> Column:
+        kept = F.left(digits, F.length(digits) - decimals)
+        rest = F.rtrim(F.right(digits, decimals), F.lit("0"))
+        goes_up = (rest > "5") | (rest == "5") & kept.rlike(r"[13579]\z")
+        return F.when(goes_up, _plus_one(kept)).otherwise(kept)
+
+    def with_point(units: Column) -> Column:
+        whole = F.regexp_replace(F.left(units, F.length(units) - places), r"\A0+(?=\d)", "")
+        grouped = F.regexp_replace(whole, r"\B(?=(?:\d{3})+\z)", ",")
+        return F.concat_ws(".", grouped, F.when(places > 0, F.right(units, places)))
+
+    scaled = F.concat(_all_digits(size, exponent), F.repeat(F.lit("0"), places))
+    return let(let(scaled, rounded), with_point)
+
+
+def _all_digits(size: Column, exponent: Column) -> Column:
+    """The digits of `size`, a whole multiple of 2^exponent, with leading zeros and no point.
+
+    Halving is multiplying by 5 and moving the point. Since 2 and 5 divide the limbs' base, a carry
+    never travels further than one limb.
+    """
+    base, steps = 10**_LIMB_DIGITS, F.abs(exponent)
+    multiple = (size / F.pow(F.lit(2.0), exponent)).cast("bigint")
+    lowest = F.array(*(F.call_function("div", multiple, F.lit(base**n)) % base for n in range(3)))
+    room = F.array_repeat(F.lit(0).cast("bigint"), (steps / _LIMB_DIGITS).cast("int") + 1)
+
+    def times(limbs: Column, factor: Column) -> Column:
+        def limb(own: Column, place: Column) -> Column:
+            carry = F.floor(F.coalesce(F.get(limbs, place - 1), F.lit(0)) * factor / base)
+            return own * factor % base + carry
+
+        return F.transform(limbs, limb)
+
+    factors = F.array_repeat(F.when(exponent < 0, 5).otherwise(2), steps)
+    limbs = F.reverse(F.aggregate(factors, F.concat(lowest, room), times)).cast("array<string>")
+    return F.array_join(F.transform(limbs, lambda limb: F.lpad(limb, _LIMB_DIGITS, "0")), "")
+
+
+def _plus_one(digits: Column) -> Column:
+    stem = F.rtrim(digits, F.lit("9"))
+    last = (F.right(stem, F.lit(1)).cast("int") + 1).cast("string")
+    return F.rpad(F.concat(F.left(stem, F.length(stem) - 1), last), F.length(digits), "0")

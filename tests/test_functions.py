@@ -79,6 +79,9 @@ def test_doubles_print_by_their_exact_value(spark):
     ]
     cases += [(1234567890123456.75, 2), (2.5, 0), (3.5, 0), (0.1, 15)]
     cases += [(float(f"5e-{places + 1}"), places) for places in range(16)]
+    cases += [(0.1, 17), (1e40, 2), (0.0, 20), (5e-324, 330), (1 - 2**-53, 16), (2.0**63, 0)]
+    cases += [(odd / 2**18, 17) for odd in (1, 3, 5, 7)] + [(1.7976931348623157e308, 1)]
+    cases += [(chance.random() * 10 ** chance.randrange(-30, 60), 16 + n % 40) for n in range(300)]
     for _ in range(3000):
         places = chance.randrange(7)
         near_tie = (chance.randrange(10 ** chance.randrange(1, 13)) + 0.5) / 10**places
@@ -93,9 +96,9 @@ def test_doubles_print_by_their_exact_value(spark):
     assert printed == [f"{value:,.{places}f}" for value, places in cases]
 
 
-def test_huge_doubles_keep_their_leading_digits(apply):
+def test_huge_doubles_keep_all_their_digits(apply):
     printed = apply(lambda value: numbers.format_double(value, 1), [-1.25e300, None], "double")
-    assert printed == ["-125" + "0" * 298 + ".0", None]
+    assert printed == [f"{-1.25e300:.1f}", None]
 
 
 def test_hundredths_follow_the_binary_value(apply):
