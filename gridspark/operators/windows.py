@@ -1,8 +1,8 @@
 """Positions and running windows that stay parallel when one group holds most of the rows.
 
-A Spark window sends each group to a single task. Here the rows are sorted into slices of even
-size instead, wherever the groups begin and end. Every slice computes its own part of a window,
-and the few groups that cross a border receive a small carry from their other slices.
+A Spark window sends each group to a single task, which is right for all but the hot ones. Their
+rows are sorted into slices of even size instead, wherever the groups begin and end. Every slice
+computes its own part of a window, and receives a small carry from its group's other slices.
 
 The slices are checkpointed. Spark chooses their borders by sampling, so two evaluations of one
 sort need not agree, and the carries only fit the slices they were computed from.
@@ -17,15 +17,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridspark.functions.columns import column, column_types
-from gridspark.storage import checkpoint
+from gridspark.storage import checkpoint, counted_checkpoint, estimated_bytes
 
 # A frame that was counted and has no more rows than this is handled as a single slice.
 SINGLE_SLICE_ROWS = 50_000
 
+# A group with more rows than this is hot. Inputs of up to that many bytes are not searched.
+HOT_GROUP_ROWS = 1_000_000
+SMALL_INPUT_BYTES = 16 << 20
+
+# Hot groups are found in a sample that holds about so many rows of each.
+_SAMPLED_ROWS = 200
+
 _SLICE = "__slice"
 _PLACE = "__place"
 _PART = "__part"
 _CARRY = "__carry"
+_ROWS = "__rows"
 
 
 @dataclass(frozen=True)
@@ -113,38 +121,44 @@ def with_running(
     """Add one column per entry of `functions`, over the groups `partition_by` in `order_by`.
 
     Rows that tie in the order stay in one slice, so it should end in a column that tells them
-    apart. Every column of `frame` is checkpointed; select the needed ones first. A caller that
-    has counted the rows passes `row_count`, which spares small frames the sort and checkpoint.
+    apart. `frame` is read more than once, and all columns of its hot groups are checkpointed. A
+    caller that has counted the rows passes `row_count`, which spares small frames the shuffle.
     """
-    keys = [column(name) for name in partition_by]
+    if not partition_by or _fits_one_slice(row_count):
+        return _sliced(frame, partition_by, order_by, functions, row_count)
 
-    def with_own_parts(slices: DataFrame, order: Sequence[Column]) -> DataFrame:
-        part = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-        return slices.select("*", *(fn.own(part).alias(name) for name, fn in functions.items()))
+    def in_one_task_each(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*map(column, partition_by)).orderBy(*order_by)
+        own = rows.select("*", *(fn.own(group).alias(name) for name, fn in functions.items()))
+        return own.withColumns(_uncarried(functions))
 
-    uncarried = {name: fn.result(column(name), None) for name, fn in functions.items()}
-    if _fits_one_slice(row_count):
-        return with_own_parts(_single_slice(frame), order_by).withColumns(uncarried).drop(_SLICE)
+    if (hot := hot_groups(frame, partition_by)) is None:
+        return in_one_task_each(frame)
+    key = F.struct(*map(column, partition_by))
+    listed = F.broadcast(hot.select(key.alias(_PART)))
+    ordinary, crowded = (frame.join(listed, key == F.col(_PART), how) for how in ("anti", "semi"))
+    return in_one_task_each(ordinary).union(_sliced(crowded, partition_by, order_by, functions))
 
-    slices = _sorted_slices(frame, [*keys, *order_by])
-    if (slice_count := slices.rdd.getNumPartitions()) <= 1:
-        rows = with_own_parts(_single_slice(slices), [F.col(_PLACE)])
-        return rows.withColumns(uncarried).drop(_SLICE, _PLACE)
 
-    # Left to itself the window would hash the slices, and some would collide in one task.
-    rows = with_own_parts(slices.repartitionById(slice_count, _SLICE), [F.col(_PLACE)])
-    types = column_types(rows.withColumns(uncarried))
-    carried = {
-        name: fn.result(column(name), F.col(_CARRY)[name]).cast(types[name])
-        for name, fn in functions.items()
-    }
-    # Only a slice's first and last group can cross a border: at most two carries per slice.
-    carries = F.broadcast(_carries(slices, keys, functions))
-    return (
-        rows.join(carries, F.struct(_SLICE, *keys) == F.col(_PART), "left")
-        .withColumns(carried)
-        .drop(_SLICE, _PLACE, _PART, _CARRY)
+def hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are too large for one task; None if there are none.
+
+    They are at most as many as there are shuffle partitions: any further group is smaller than an
+    even share of the rows. Sizes come from a sample, which decides only how a group is processed.
+    """
+    if estimated_bytes(frame) <= SMALL_INPUT_BYTES:
+        return None
+    share = min(1.0, _SAMPLED_ROWS / HOT_GROUP_ROWS)
+    sample = frame.select(*map(column, keys)).sample(share, seed=0)
+    largest, count = counted_checkpoint(
+        sample.groupBy(*map(column, keys))
+        .agg(F.count("*").alias(_ROWS))
+        .where(F.col(_ROWS) > share * HOT_GROUP_ROWS)
+        .orderBy(F.desc(_ROWS))
+        .limit(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .drop(_ROWS)
     )
+    return largest if count else None
 
 
 def with_positions(
@@ -185,6 +199,44 @@ def with_value_ranks(
     return frame.join(ranks, value == F.col(_PART)).drop(_PART)
 
 
+def _sliced(
+    frame: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    functions: Mapping[str, Running],
+    row_count: int | None = None,
+) -> DataFrame:
+    keys = [column(name) for name in partition_by]
+
+    def with_own_parts(slices: DataFrame, order: Sequence[Column]) -> DataFrame:
+        part = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+        return slices.select("*", *(fn.own(part).alias(name) for name, fn in functions.items()))
+
+    uncarried = _uncarried(functions)
+    if _fits_one_slice(row_count):
+        return with_own_parts(_single_slice(frame), order_by).withColumns(uncarried).drop(_SLICE)
+
+    slices = _sorted_slices(frame, [*keys, *order_by])
+    if (slice_count := slices.rdd.getNumPartitions()) <= 1:
+        rows = with_own_parts(_single_slice(slices), [F.col(_PLACE)])
+        return rows.withColumns(uncarried).drop(_SLICE, _PLACE)
+
+    # Left to itself the window would hash the slices, and some would collide in one task.
+    rows = with_own_parts(slices.repartitionById(slice_count, _SLICE), [F.col(_PLACE)])
+    types = column_types(rows.withColumns(uncarried))
+    carried = {
+        name: fn.result(column(name), F.col(_CARRY)[name]).cast(types[name])
+        for name, fn in functions.items()
+    }
+    # Only a slice's first and last group can cross a border: at most two carries per slice.
+    carries = F.broadcast(_carries(slices, keys, functions))
+    return (
+        rows.join(carries, F.struct(_SLICE, *keys) == F.col(_PART), "left")
+        .withColumns(carried)
+        .drop(_SLICE, _PLACE, _PART, _CARRY)
+    )
+
+
 def _cumulative(
     value: Column,
     aggregate: Callable[[Column], Column],
@@ -200,6 +252,10 @@ def _cumulative(
     )
 
 
+def _uncarried(functions: Mapping[str, Running]) -> dict[str, Column]:
+    return {name: fn.result(column(name), None) for name, fn in functions.items()}
+
+
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

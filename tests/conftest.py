@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     """One session for all tests. Its zone is not UTC, which must make no difference."""
     settings = {
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -24,9 +26,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """A copy of the tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := os.path.join(os.path.dirname(data_dir), "odd")):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return folder
+
+
 @pytest.fixture
 def notebook(spark, tmp_path):
     return Notebook(spark, files=str(tmp_path))
@@ -54,6 +66,8 @@ def configure(spark):
 def at_scale(configure, monkeypatch):
     """Make small frames take the paths of large ones: many slices and no automatic broadcasts."""
     monkeypatch.setattr("gridspark.operators.windows.SINGLE_SLICE_ROWS", -1)
+    monkeypatch.setattr("gridspark.operators.windows.SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr("gridspark.operators.windows.HOT_GROUP_ROWS", 4)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
