@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,42 +18,52 @@ from gridspark.operators.text import fetch_json
 
 SUCCESS, EMPTY, OVERLOADED = "SUCCESS", "EMPTY", "OVERLOADED"
 
-# The most cells, rows times columns, that a browser is asked to draw in one layer.
+# The most cells, marks times their data fields, that a browser is asked to draw in one layer.
 MAX_CELLS = 50_000
 
 
+def is_overloaded[N: (int, Column)](marks: N, fields: N) -> bool | Column:
+    return marks * fields > MAX_CELLS
+
+
 @dataclass(frozen=True)
 class Layer:
-    """All `count` marks of one series. `order` decides which are drawn if they are too many."""
+    """All `count` marks of one series. `order` decides which are drawn if they are too many.
+
+    `fields` is the number of a mark's data fields; labels, colors and positions are derived.
+    """
 
     marks: DataFrame
     count: int
+    fields: int
     order: Sequence[Column] = ()
 
     @property
     def is_overloaded(self) -> bool:
-        return self.count * len(self.marks.columns) > MAX_CELLS
+        return is_overloaded(self.count, self.fields)
 
     def drawn(self) -> DataFrame:
         """The marks in order, as many of them as fit into `MAX_CELLS`."""
         ordered = self.marks.orderBy(*self.order) if self.order else self.marks
-        return ordered.limit(max(1, MAX_CELLS // len(self.marks.columns)))
+        return ordered.limit(max(1, MAX_CELLS // self.fields))
 
 
 class Chart:
     """A chart over `source`. On its own, this is a chart whose fields have not been chosen.
 
     Aggregation always covers every row and `layers` hold every mark; only `Layer.drawn` is cut.
-    Each part is computed when it is first asked for.
+    Each part is computed when it is first asked for. Charts of one source can share their
+    `find_schema`, which takes a scan.
     """
 
     def __init__(self, source: DataFrame):
         self.source = source
+        self.find_schema: Callable[[], dict[str, str]] = partial(semantic_schema, source)
 
     @cached_property
     def schema(self) -> dict[str, str]:
         """The semantic type of each column of the source."""
-        return semantic_schema(self.source)
+        return self.find_schema()
 
     @cached_property
     def layers(self) -> list[Layer]:

@@ -27,7 +27,7 @@ class Histogram(Chart):
 
     @cached_property
     def layers(self) -> list[Layer]:
-        return [Layer(*counted_checkpoint(self.bins()), [F.col("bin_no")])]
+        return [Layer(*counted_checkpoint(self.bins()), fields=3, order=[F.col("bin_no")])]
 
     def bins(self) -> DataFrame:
         """The bins that hold values, with edges, label, `row_count` and, if asked for, `share`."""
@@ -88,4 +88,4 @@ class Pie(Chart):
             (F.try_divide("so_far", total) * math.tau).alias("end_angle"),
             palette_color(F.col("place") - 1).alias("color_hex"),
         )
-        return [Layer(marks, count, order)]
+        return [Layer(marks, count, fields=2, order=order)]

@@ -215,8 +215,9 @@ class SeriesChart(Chart):
         series, values = self._series(number), self.values(number)
         is_raw = series.value.aggregate == NO_AGGREGATE
         row_order = [column(name) for name in self._row_order] if is_raw else []
+        fields = len(set(values.columns) - {"x_label"})
         if is_raw and series.mark in ("point", "line"):
-            return Layer(values, values.count(), row_order)
+            return Layer(values, values.count(), fields, row_order)
 
         marks, count = counted_checkpoint(values)
         order = row_order or [F.col("value")]
@@ -231,4 +232,5 @@ class SeriesChart(Chart):
         elif series.mark.startswith("grouped"):
             marks = layout.side_by_side(marks, count, self._panel_keys, series, backwards)
         along_axis = F.desc("x") if backwards else F.asc("x")
-        return Layer(marks, count, row_order or [along_axis, *self._panel_keys[:-1], *order])
+        drawing_order = row_order or [along_axis, *self._panel_keys[:-1], *order]
+        return Layer(marks, count, fields, drawing_order)

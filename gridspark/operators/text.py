@@ -21,7 +21,7 @@ from gridspark.functions.templates import render_each, render_row
 # The settings fields that hold templates, by kind of cell.
 TEMPLATE_FIELDS = {"text": ["html"], "prompt": ["system", "user"]}
 
-# A frame with more rows than this cannot be turned into one template variable.
+# By default, a frame with more rows than this cannot be turned into one template variable.
 VARIABLE_ROWS = 50_000
 
 
@@ -76,14 +76,14 @@ def fetch_json(frame: DataFrame, max_rows: int = VARIABLE_ROWS) -> str:
     return "[" + ",".join(text for (text,) in rows) + "]"
 
 
-def plain_json(value: Any) -> Any:
+def plain_json(value: Any, max_rows: int = VARIABLE_ROWS) -> Any:
     """A Python value in the types that JSON has, by the same rules as a frame's values."""
     if isinstance(value, DataFrame):
-        return json.loads(fetch_json(value))
+        return json.loads(fetch_json(value, max_rows))
     if isinstance(value, Mapping):
-        return {str(key): plain_json(item) for key, item in value.items()}
+        return {str(key): plain_json(item, max_rows) for key, item in value.items()}
     if isinstance(value, (list, tuple, set, frozenset)):
-        return [plain_json(item) for item in value]
+        return [plain_json(item, max_rows) for item in value]
     if isinstance(value, float):
         return value if math.isfinite(value) else None
     if isinstance(value, (date, time)):
