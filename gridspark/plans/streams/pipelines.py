@@ -71,7 +71,7 @@ def notable_events(events: DataFrame, folder: str) -> DataFrame:
 def published_warnings(logs: DataFrame, folder: str) -> DataFrame:
     """Each warning and error once, without its secrets."""
     serious = logs.where(F.col("severity").isin("WARNING", "ERROR"))
-    with state_partitions(logs.sparkSession):
+    with state_partitions(logs.sparkSession, on_disk=True):
         drain(redacted_log(serious, "log_id", "message", f"{folder}/log", f"{folder}/progress"))
     columns = serious.withColumnRenamed("message", "redacted").schema
     return logs.sparkSession.read.schema(columns).parquet(f"{folder}/log")

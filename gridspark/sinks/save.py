@@ -15,7 +15,7 @@ from gridspark.functions.columns import column, union_all
 from gridspark.functions.json_text import as_text
 from gridspark.operators.table import POSITION
 from gridspark.sinks.alignment import align, first_misfit, missing_columns
-from gridspark.sinks.tables import Table
+from gridspark.sinks.tables import FolderTable, Table
 from gridspark.storage import checkpoint
 
 APPEND, OVERWRITE = "append", "overwrite"
@@ -53,6 +53,7 @@ def save(
     *,
     create: bool = False,
     strict: bool = False,
+    allow_empty: bool = False,
     token: str | None = None,
     now: datetime | None = None,
 ) -> Receipt:
@@ -61,6 +62,7 @@ def save(
     A missing table is made from the frame's columns if `create` is set. Values that do not convert
     become null, or refuse the whole save if it is `strict`. A save whose `token` was used before
     writes nothing, which makes it safe to retry. `now` fills required date and time columns.
+    A frame without rows changes nothing, unless `allow_empty` lets an overwrite clear the table.
     """
     if mode not in WRITE_MODES:
         raise SaveRefused(f"Unknown write mode '{mode}'; use append or overwrite")
@@ -80,7 +82,7 @@ def save(
     else:
         staged = table.stage(rows)
 
-    if staged.row_count == 0 and mode == APPEND:
+    if staged.row_count == 0 and not (allow_empty and mode == OVERWRITE):
         table.discard(staged)
         return Receipt(rows, 0)
     is_published = table.publish(staged, mode == OVERWRITE, token)
@@ -121,19 +123,33 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: Sequence[str]
 def upsert(frame: DataFrame, table: Table, keys: Sequence[str], version: Sequence[str]) -> Receipt:
     """Merge rows into a table that keeps each key's latest version. Nothing is deleted.
 
-    The outcome depends neither on the order of arrival nor on repeats. The table is rewritten as
-    a whole, so a failed merge leaves the earlier rows.
+    The outcome depends neither on the order of arrival nor on repeats, and a failed merge leaves
+    the earlier rows. Of a folder table, only the files that hold an incoming key are rewritten.
     """
     incoming = align(frame, _checked_target(frame, table, create=False))
-    merged = latest_versions(union_all([table.read(), incoming]), keys, version)
-    return save(merged, table, OVERWRITE)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return latest_versions(union_all([stored, incoming]), keys, version)
+
+    if not isinstance(table, FolderTable):
+        return save(merged(table.read()), table, OVERWRITE)
+    key = F.struct(*map(column, keys))
+    arriving = incoming.select(key.alias("__key")).distinct()
+    touched = table.read_with_files().join(arriving, key == F.col("__key"), "left_semi")
+    staged = table.rewrite(touched, merged)
+    return Receipt(staged.rows, staged.row_count)
+
+
+def storable_schema(schema: T.StructType) -> T.StructType:
+    """The columns of a table made for such rows: none is required, and untyped ones hold text."""
+    return T.StructType([_new_column(field) for field in schema])
 
 
 def _checked_target(frame: DataFrame, table: Table, create: bool) -> T.StructType:
     if not table.exists():
         if not create or not frame.columns:
             raise SaveRefused(f"Table {table.name} does not exist")
-        table.create(T.StructType([_new_column(field) for field in frame.schema]))
+        table.create(storable_schema(frame.schema))
     target = table.schema()
     if missing := missing_columns(frame.columns, target):
         raise SaveRefused(f"The frame lacks required columns: {', '.join(missing)}")

@@ -6,16 +6,27 @@ then *publishes* them. A save that fails or is stopped in between leaves the tab
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple, Protocol
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.errors import CellError
-from gridspark.storage import Journal, write_parquet
+from gridspark.errors import CellError, SaveRefused
+from gridspark.storage import Folder, Journal, write_parquet
+
+FILE_COLUMN = "__file"
+
+# Every so many notes of a journal, one sums up all earlier ones.
+SNAPSHOT_INTERVAL = 16
+
+_FILE_IN_TABLE = r"parts/\w+/[^/]+$"
 
 
 class Staged(NamedTuple):
@@ -59,40 +70,61 @@ class FolderTable:
 
     Files are never changed or removed. A frame from `read` therefore keeps its rows while later
     saves go on, and a table can be overwritten with something computed from itself. Housekeeping
-    may delete any folder under `parts` that `published_folders` does not list.
+    may delete whatever under `parts` is not among the `published_paths`.
+
+    Opening a table reads only the notes since the last snapshot. The tokens of older ones are
+    empty files under `tokens`, which are looked up one at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.name = folder
         self._spark = spark
         self._journal = Journal(spark, f"{folder}/journal")
+        self._old_tokens = Folder(spark, f"{folder}/tokens")
+        self._notes: dict[int, dict[str, Any]] = {}
 
     def exists(self) -> bool:
-        return bool(self._journal.notes())
+        return self._journal.length() > 0
 
     def create(self, schema: T.StructType) -> None:
-        if not self._journal.append({"created": True, "schema": schema.jsonValue()}, "created"):
+        if not self._journal.write(0, {"schema": schema.jsonValue(), "parts": []}):
             raise CellError(f"Table {self.name} exists already")
 
     def schema(self) -> T.StructType:
-        if not (notes := self._journal.notes()):
-            raise CellError(f"Table {self.name} does not exist")
-        return T.StructType.fromJson(notes[0]["schema"])
+        notes = self._recent_notes()
+        return T.StructType.fromJson(notes[min(notes)]["schema"])
 
-    def published_folders(self) -> list[str]:
-        """The folders that hold the table's current rows."""
-        folders = []
-        for note in self._journal.notes()[1:]:
-            if note["overwrite"]:
-                folders.clear()
-            folders.append(f"{self.name}/{note['part']}")
-        return folders
+    def published_paths(self) -> list[str]:
+        """The folders and files that hold the table's current rows."""
+        return [f"{self.name}/{part}" for part in _parts_after(self._recent_notes())]
 
     def read(self) -> DataFrame:
-        return self._read(self.published_folders())
+        return self._read(self.published_paths())
+
+    def read_with_files(self) -> DataFrame:
+        """The rows, with the file of each in `FILE_COLUMN`."""
+        rows = self.read()
+        path = rows.metadataColumn("_metadata")["file_path"]
+        return rows.withColumn(FILE_COLUMN, F.regexp_extract(path, _FILE_IN_TABLE, 0))
+
+    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Staged:
+        """Replace the rows of the files that `touched` names by `change(rows)`; keep the others.
+
+        The names of the table's files pass through the calling process.
+        """
+        version = max(self._recent_notes())
+        replaced = {name for (name,) in touched.select(FILE_COLUMN).distinct().collect()}
+        files = {re.search(_FILE_IN_TABLE, path)[0] for path in self.read().inputFiles()}
+        staged = self.stage(change(self._read([f"{self.name}/{name}" for name in replaced])))
+        note = {"parts": [*sorted(files - replaced), staged.location], "overwrite": True}
+        notes = self._recent_notes()
+        if max(notes) != version or not replaced <= files or not self._write_note(notes, note):
+            raise SaveRefused(f"Table {self.name} was changed by another save meanwhile")
+        return staged
 
     def has_token(self, token: str) -> bool:
-        return any(note.get("token") == token for note in self._journal.notes())
+        is_recent = any(note.get("token") == token for note in self._recent_notes().values())
+        return is_recent or self._old_tokens.has_file(_token_file(token))
 
     def stage(self, rows: DataFrame) -> Staged:
         part = f"parts/{uuid.uuid4().hex}"
@@ -100,15 +132,48 @@ class FolderTable:
         return Staged(part, row_count, self._read([f"{self.name}/{part}"]))
 
     def publish(self, staged: Staged, overwrite: bool = False, token: str | None = None) -> bool:
-        note = {"part": staged.location, "overwrite": overwrite, "token": token}
-        return self._journal.append(note, unique_by=None if token is None else "token")
+        note = {"parts": [staged.location], "overwrite": overwrite, "token": token}
+        while True:
+            earlier = self._recent_notes()
+            if token is not None and self.has_token(token):
+                return False
+            if self._write_note(earlier, note):
+                return True
 
     def discard(self, staged: Staged) -> None:
         """Nothing needs undoing: a folder that the journal does not name is never read."""
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _recent_notes(self) -> dict[int, dict[str, Any]]:
+        """The last snapshot and the notes after it, by number."""
+        if not (length := self._journal.length()):
+            raise CellError(f"Table {self.name} does not exist")
+        numbers = range(length - 1 - (length - 1) % SNAPSHOT_INTERVAL, length)
+        self._notes = {n: self._notes.get(n) or self._journal.note(n) for n in numbers}
+        return self._notes
+
+    def _write_note(self, earlier: dict[int, dict[str, Any]], note: dict[str, Any]) -> bool:
+        number = max(earlier) + 1
+        if number % SNAPSHOT_INTERVAL == 0:
+            for token in {other.get("token") for other in earlier.values()} - {None}:
+                self._old_tokens.create_text(_token_file(token), "")
+            parts = _parts_after(earlier | {number: note})
+            note = note | {"parts": parts, "schema": earlier[min(earlier)]["schema"]}
+        return self._journal.write(number, note)
+
+    def _read(self, paths: list[str]) -> DataFrame:
         plain = T.StructType([T.StructField(field.name, field.dataType) for field in self.schema()])
-        return self._spark.read.schema(plain).parquet(*folders)
+        return self._spark.read.schema(plain).parquet(*paths)
+
+
+def _parts_after(notes: dict[int, dict[str, Any]]) -> list[str]:
+    parts = []
+    for note in notes.values():
+        parts = note["parts"] if note.get("overwrite") else parts + note["parts"]
+    return parts
+
+
+def _token_file(token: str) -> str:
+    return hashlib.sha256(token.encode()).hexdigest()
 
 
 @dataclass(frozen=True)

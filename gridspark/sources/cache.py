@@ -81,11 +81,10 @@ class ResultCache:
         return {"part": part, "rows": rows, "schema": numbered.schema.jsonValue()}
 
     def _read(self, entry: dict[str, Any]) -> DataFrame:
-        """Spark reads files in order of size, so several of them must be sorted back."""
+        """Spark reads files in order of size, so the rows must be sorted back."""
         reader = self._spark.read.schema(T.StructType.fromJson(entry["schema"]))
-        stored = reader.parquet(f"{self._folder}/{entry['part']}")
-        return (stored.orderBy(_PLACE) if len(stored.inputFiles()) > 1 else stored).drop(_PLACE)
+        return reader.parquet(f"{self._folder}/{entry['part']}").orderBy(_PLACE).drop(_PLACE)
 
     def _journal(self, key: str) -> Journal:
-        generation = len(self._clearings.notes())
+        generation = self._clearings.length()
         return Journal(self._spark, f"{self._folder}/entries/{generation}/{key}")

@@ -103,6 +103,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def has_file(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
         path = self._new_path(self._path, name)
@@ -133,33 +136,42 @@ class Folder:
 class Journal:
     """Numbered JSON notes in a folder, which record what has been completed.
 
-    Notes are never changed, so each is read only once. Two writers are kept apart where renaming
-    refuses to replace a file, as on HDFS; elsewhere a journal should have one writer at a time.
+    Notes are never changed, and finding the newest takes logarithmically many looks. Two writers
+    are kept apart where renaming refuses to replace a file, as on HDFS; elsewhere a journal should
+    have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._notes: list[dict[str, Any]] = []
+        self._known = 0
+
+    def length(self) -> int:
+        """The number of notes just now."""
+        step = 1
+        while self._exists(self._known + step - 1):
+            self._known, step = self._known + step, step * 2
+        while step := step // 2:
+            self._known += step * self._exists(self._known + step - 1)
+        return self._known
 
-    def notes(self) -> list[dict[str, Any]]:
-        """All notes, oldest first."""
-        while (text := self._folder.read_text(self._next_name())) is not None:
-            self._notes.append(json.loads(text))
-        return list(self._notes)
+    def note(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_note_name(number)))
 
     def latest(self) -> dict[str, Any]:
         """The newest note; empty if there is none."""
-        notes = self.notes()
-        return notes[-1] if notes else {}
-
-    def append(self, note: dict[str, Any], unique_by: str | None = None) -> bool:
-        """Add a note, unless an earlier one has the same value under the key `unique_by`."""
-        while True:
-            earlier = self.notes()
-            if unique_by and any(other.get(unique_by) == note[unique_by] for other in earlier):
-                return False
-            if self._folder.create_text(self._next_name(), json.dumps(note)):
-                return True
-
-    def _next_name(self) -> str:
-        return f"{len(self._notes):010d}.json"
+        return self.note(length - 1) if (length := self.length()) else {}
+
+    def write(self, number: int, note: dict[str, Any]) -> bool:
+        """Add the note that follows `number` others. False if another writer was faster."""
+        return self._folder.create_text(_note_name(number), json.dumps(note))
+
+    def append(self, note: dict[str, Any]) -> None:
+        while not self.write(self.length(), note):
+            continue
+
+    def _exists(self, number: int) -> bool:
+        return self._folder.has_file(_note_name(number))
+
+
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridspark.session import session_settings
+from gridspark.storage import Folder
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: T.StructType | str, files_per_batch: int = 1000
@@ -27,27 +38,28 @@ def for_each_batch(
     """Call `handle(batch, token)` for every batch.
 
     Spark repeats a batch that was in progress when the stream stopped. It then has the same
-    token, so a save under that token happens exactly once.
+    token, so a save under that token happens exactly once. Tokens hold the stream's own id, since
+    a new stream counts its batches from 0 again, even in a folder that another one once used.
     """
-    return stream.writeStream.option("checkpointLocation", progress_folder).foreachBatch(
-        lambda batch, number: handle(batch, f"{progress_folder} batch {number}")
-    )
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        about = Folder(batch.sparkSession, progress_folder).read_text("metadata")
+        handle(batch, f"stream {json.loads(about)['id']} batch {number}")
+
+    writer = stream.writeStream.option("checkpointLocation", progress_folder)
+    return writer.foreachBatch(handle_batch)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+def state_partitions(
+    spark: SparkSession, count: int | None = None, on_disk: bool = False
+) -> AbstractContextManager[None]:
     """Streams that first start in here keep their state in `count` parts, by default one per core.
 
     Spark would use `spark.sql.shuffle.partitions` and never coalesce them, and every part costs
-    several files in every batch.
+    several files in every batch. State that keeps growing belongs `on_disk`, in RocksDB.
     """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count or spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    parts = {"spark.sql.shuffle.partitions": str(count or spark.sparkContext.defaultParallelism)}
+    return session_settings(spark, parts | _STATE_ON_DISK if on_disk else parts)
 
 
 def drain(writer: DataStreamWriter) -> None:

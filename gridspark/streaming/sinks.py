@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +23,9 @@ from gridspark.sources.uploads.columns import typed_rows
 from gridspark.sources.uploads.records import FORMATS, read_records, set_aside
 from gridspark.streaming.runner import for_each_batch
 
+# The copies of one message are first thinned out in this many tasks.
+_THINNING_LANES = 32
+
 
 def chart_table(
     stream: DataFrame, settings: Settings, table: Table, progress_folder: str
@@ -42,7 +42,7 @@ def chart_table(
     marks = SeriesChart(stream, chosen).side_by_side()
 
     def replace_marks(batch: DataFrame, _: str) -> None:
-        save(batch, table, OVERWRITE, create=True)
+        save(batch, table, OVERWRITE, create=True, allow_empty=True)
 
     return for_each_batch(marks, progress_folder, replace_marks).outputMode("complete")
 
@@ -65,20 +65,16 @@ def redacted_log(
     """Append each `key` once to a Parquet folder, with `redacted` in place of the column `text`.
 
     Secrets are removed before the shuffle, so they reach neither the state nor the output. A copy
-    may come at any time, so the state keeps every key: use the RocksDB state store for long runs.
+    may come at any time, so the state keeps every key and should be kept on disk.
     """
-    thinned = stream.mapInArrow(partial(_first_of_each, key), stream.schema)
-    clean = thinned.withColumn(text, redact(column(text))).withColumnRenamed(text, "redacted")
-    writer = clean.dropDuplicates([key]).writeStream.format("parquet")
+    clean = stream.withColumn(text, redact(column(text))).withColumnRenamed(text, "redacted")
+    # A stream's `dropDuplicates` has no map side, so a flood of copies would hit one task.
+    in_lanes = clean.withColumn("__lane", F.spark_partition_id() % _THINNING_LANES)
+    thinned = in_lanes.dropDuplicates([key, "__lane"]).drop("__lane")
+    writer = thinned.dropDuplicates([key]).writeStream.format("parquet")
     return writer.options(path=folder, checkpointLocation=progress_folder)
 
 
-def _first_of_each(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `dropDuplicates` has no map side, so a flood of copies would hit one task."""
-    for batch in batches:
-        yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
-
-
 @dataclass(frozen=True)
 class RunningTotals:
     """A table of sums by `keys`, to which the `summarise` of every batch is added."""

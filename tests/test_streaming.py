@@ -14,7 +14,7 @@ from support import NAN, assert_rows, table_rows
 from gridspark import CellError
 from gridspark.plans.streams import pipelines
 from gridspark.sinks.tables import FolderTable
-from gridspark.streaming.runner import read_arrivals
+from gridspark.streaming.runner import drain, read_arrivals
 from gridspark.streaming.sinks import filtered_save
 
 
@@ -116,6 +116,16 @@ def test_uploads_are_ingested_once(spark, deliver, stop_after_second_publish, da
     assert 0 < rejects.count() == rejects.select("file_id", "record_no").distinct().count()
 
 
+def test_a_new_stream_under_a_used_path_loses_no_rows(spark, tmp_path):
+    table, progress = FolderTable(spark, str(tmp_path / "table")), tmp_path / "progress"
+    table.create(spark.range(0).schema)
+    for run in range(2):
+        spark.range(run, run + 1).write.parquet(arrivals := str(tmp_path / f"in {run}"))
+        drain(filtered_save(read_arrivals(spark, arrivals, "id bigint"), {}, table, str(progress)))
+        progress.rename(tmp_path / f"retired {run}")
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_unique_filters_cannot_stream(spark, tmp_path):
     stream = read_arrivals(spark, str(tmp_path), "id int")
     with pytest.raises(CellError, match="unique"):
