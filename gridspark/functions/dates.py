@@ -8,6 +8,7 @@ computed directly.
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column
@@ -52,6 +53,7 @@ YEAR, QUARTER, MONTH, WEEK, DAY, HOUR, MINUTE, SECOND = TIME_UNITS
 # Workbooks count days from here, up to the end of the year 9999.
 _SHEET_EPOCH = date(1899, 12, 30)
 _SHEET_DAYS = 2_958_466
+_DAY_MICROSECONDS = 86_400_000_000
 
 _CALENDAR_PERIODS = {YEAR: "year", QUARTER: "quarter", MONTH: "month"}
 _CALENDAR_LABELS = {YEAR: "yyyy", QUARTER: "yyyy 'Q'Q", MONTH: "MMM yyyy", DAY: "MMM dd, yyyy"}
@@ -143,16 +145,25 @@ def as_day(value: Column, dtype: T.DataType) -> Column:
     return value if isinstance(dtype, T.DateType) else as_utc_time(value, dtype).cast("date")
 
 
-def sheet_time(days: Column) -> Column:
-    """A workbook's count of days as a time, to the millisecond that workbooks keep."""
-    milliseconds = F.rint(F.when(F.abs(days) < _SHEET_DAYS, days) * 86_400_000)
-    return F.timestamp_add("MILLISECOND", milliseconds.cast("bigint"), time_literal(_SHEET_EPOCH))
+def sheet_time(days_text: Column) -> Column:
+    """A workbook's count of days as a time.
+
+    Spreadsheet programs store a float, in which anything below a millisecond is noise. A count
+    with all the decimals of `sheet_days` is exact to the microsecond.
+    """
+    days = days_text.try_cast("double")
+    exact = F.round(days_text.try_cast("decimal(25,18)") * F.lit(Decimal(_DAY_MICROSECONDS)))
+    rough = F.rint(days * (_DAY_MICROSECONDS // 1000)).try_cast("decimal(20,0)") * 1000
+    microseconds = F.when(days_text.rlike(r"\.\d{18}\z"), exact).otherwise(rough)
+    in_range = F.when(F.abs(microseconds) < _SHEET_DAYS * _DAY_MICROSECONDS, microseconds)
+    return F.timestamp_add("MICROSECOND", in_range.cast("bigint"), time_literal(_SHEET_EPOCH))
 
 
 def sheet_days(utc_time: Column) -> Column:
-    """The inverse of `sheet_time`."""
-    milliseconds = F.floor(_seconds_since(time_literal(_SHEET_EPOCH), utc_time) * 1000)
-    return milliseconds.cast("double") / 86_400_000
+    """A time as a workbook's count of days, written with 18 decimals."""
+    microseconds = _seconds_since(time_literal(_SHEET_EPOCH), utc_time) * 1_000_000
+    days = microseconds.cast("decimal(24,6)") / F.lit(Decimal(_DAY_MICROSECONDS))
+    return F.call_function("format_number", days, F.lit("0." + "0" * 18))
 
 
 def month_of(moment: Column) -> Column:

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridspark.functions.columns import union_all
 from gridspark.functions.paths import extension
 from gridspark.notebook import Notebook
 from gridspark.plans.inputs import load
 from gridspark.sources.datasource import frame_source
 from gridspark.sources.uploads import records
 from gridspark.sources.uploads.columns import profile_files, records_for_sql, typed_rows
+from gridspark.sources.uploads.parquet import read_parquet_columns
 from gridspark.sources.uploads.unknown import UnknownDelimited
 from gridspark.sql.statements import SPARK
 
@@ -65,7 +67,9 @@ def read_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_parquet_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses in all Parquet files, whose columns and types drift."""
-    return _expenses(spark, data_dir, records.PARQUET).drop("record_no")
+    is_parquet = records.file_format(F.col("file_path")).isin(*records.PARQUET)
+    rows = read_parquet_columns(_uploads(spark, data_dir).where(is_parquet), EXPENSE)
+    return rows.where(F.col("problem").isNull()).drop("problem")
 
 
 def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +78,12 @@ def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_unknown_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every upload that turns out to be delimited text, with the layout detected."""
-    return UnknownDelimited(_uploads(spark, data_dir)).records()
+    """The records of every upload that is delimited text, with the layout detected.
+
+    All other files and all ragged records are there too, with their `problem`.
+    """
+    opened = UnknownDelimited(_uploads(spark, data_dir))
+    return union_all([opened.records(), opened.set_aside()])
 
 
 def upload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

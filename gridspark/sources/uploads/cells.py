@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+
 # The kinds of cell. They keep what a format knows about a value, so that the JSON text "5" is
 # not taken for a number. Delimited text knows nothing and has no kinds.
 STRING = "string"
@@ -19,4 +21,7 @@ SHEET_DATE = "sheet_date"
 
 # A record's number, its cells and their kinds.
 Record = tuple[int, list[str | None], list[str | None] | None]
+RECORD = pa.struct(
+    {"record_no": pa.int32(), "cells": pa.list_(pa.string()), "kinds": pa.list_(pa.string())}
+)
 Decoded = tuple[list[str], Iterable[Record]]

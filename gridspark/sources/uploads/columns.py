@@ -120,7 +120,7 @@ def _converted(text: Column, kind: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, (T.DateType, T.TimestampNTZType)):
         written = parse_iso_day(text) if isinstance(dtype, T.DateType) else parse_iso_time(text)
         is_written = untyped | kind.isin(cells.STRING, cells.DATE, cells.TIMESTAMP)
-        cases = [(is_written, written), (is_sheet_number, sheet_time(number).cast(dtype))]
+        cases = [(is_written, written), (is_sheet_number, sheet_time(text).cast(dtype))]
     else:
         raise CellError(f"Uploaded files cannot be read as {dtype.simpleString()}")
     return first_match(cases)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import zlib
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from itertools import batched, product
+from typing import NamedTuple, TextIO
 
 from gridspark.sources.uploads.cells import Decoded
 
@@ -15,6 +18,9 @@ SEPARATORS = (",", "\t", ";", "|")
 QUOTES = ('"', "'")
 GZIP_MAGIC = b"\x1f\x8b"
 
+# What reading a damaged file raises. Failures of the storage are left to Spark's retries.
+DAMAGE = (EOFError, UnicodeDecodeError, gzip.BadGzipFile, zlib.error, csv.Error)
+
 _MAX_FIELD_CHARACTERS = 2**31 - 1
 
 
@@ -24,7 +30,17 @@ class Dialect(NamedTuple):
     width: int
 
 
-def text_lines(content: bytes, compressed: bool) -> Iterable[str]:
+class Trial(NamedTuple):
+    """How a text splits in one dialect. `widths` counts records; a misquoted one has width 0."""
+
+    separator: str
+    quote: str
+    first_width: int
+    widths: Counter[int]
+    quoted_fields: int
+
+
+def text_lines(content: bytes, compressed: bool) -> TextIO:
     """The lines of UTF-8 text, unpacked and decoded as they are read."""
     stream = gzip.open(io.BytesIO(content)) if compressed else io.BytesIO(content)
     return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
@@ -42,30 +58,58 @@ def decode_delimited(content: bytes, separator: str, compressed: bool) -> Decode
     return header, ((number, cells, None) for number, cells in enumerate(records, start=1))
 
 
-def detect_dialect(open_lines: Callable[[], Iterable[str]]) -> Dialect:
-    """The separator and quote under which the records agree best on their number of fields.
+def detect_dialect(
+    open_lines: Callable[[], Iterable[str]],
+    separators: Sequence[str] = SEPARATORS,
+    quotes: Sequence[str] = QUOTES,
+) -> Dialect:
+    """The dialect that splits the first record and most others, into the most even records.
 
-    On a tie, the reading that leaves fewer quotes around fields wins, then the wider one.
+    On a tie, the one with more quoted fields wins, then the wider one. The width is that of the
+    first record, unless that is a lone field such as a title.
     """
-    present = {mark for line in open_lines() for mark in (*SEPARATORS, *QUOTES) if mark in line}
-    trials = [
-        _trial(open_lines(), separator, quote)
-        for separator in SEPARATORS
-        for quote in QUOTES
-        if separator in present and (quote in present or quote == QUOTES[0])
-    ]
-    splitting = [trial for trial in trials if trial[1].width > 1]
-    if splitting:
-        return max(splitting, key=lambda trial: trial[0])[1]
-    unused = [separator for separator in SEPARATORS if separator not in present]
-    return Dialect((unused or SEPARATORS)[0], QUOTES[0], 1)
-
-
-def _trial(lines: Iterable[str], separator: str, quote: str) -> tuple[tuple, Dialect]:
-    widths, left_quoted = Counter({1: 0}), 0
-    for fields in split_fields(lines, separator, quote):
-        widths[len(fields)] += 1
-        left_quoted += sum(field.startswith(QUOTES) for field in fields)
-    width, agreeing = max(widths.items(), key=lambda item: (item[1], item[0] > 1))
-    score = agreeing / max(1, widths.total()), -left_quoted, width
-    return score, Dialect(separator, quote, width)
+
+    def merit(trial: Trial) -> tuple:
+        agreeing, width = max((count, width) for width, count in trial.widths.items())
+        share = agreeing / max(1, trial.widths.total())
+        return trial.first_width > 1, width > 1, share, trial.quoted_fields, width
+
+    best = max(try_dialects(open_lines, separators, quotes), key=merit)
+    width = best.first_width if best.first_width > 1 else max(merit(best)[-1], 1)
+    return Dialect(best.separator, best.quote, width)
+
+
+def try_dialects(
+    open_lines: Callable[[], Iterable[str]], separators: Sequence[str], quotes: Sequence[str]
+) -> Iterator[Trial]:
+    """Split all lines in every dialect; those that differ only in unused marks share a pass."""
+    dialects = list(product(separators, quotes))
+    present, quoted = set(), Counter()
+    for some in batched(open_lines(), 10_000):
+        text = "\n" + "".join(some)
+        present.update(separator for separator in separators if separator in text)
+        for separator, quote in dialects:
+            quoted[separator, quote] += text.count(separator + quote) + text.count("\n" + quote)
+
+    @cache
+    def widths(separator: str | None, quote: str | None) -> tuple[int, Counter[int]]:
+        counts = _record_widths(open_lines(), separator or (set(separators) - present).pop(), quote)
+        return next(iter(counts), 1), counts or Counter({1: 0})
+
+    for dialect in dialects:
+        separator, quote = dialect
+        used = separator if separator in present else None, quote if quoted[dialect] else None
+        yield Trial(separator, quote, *widths(*used), quoted[dialect])
+
+
+def _record_widths(lines: Iterable[str], separator: str, quote: str | None) -> Counter[int]:
+    """The number of records of each width, in order of first appearance."""
+    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
+    records = csv.reader(lines, delimiter=separator, quotechar=quote, strict=True)
+    counts: Counter[int] = Counter()
+    while True:
+        try:
+            counts.update(map(len, filter(None, records)))
+            return counts
+        except csv.Error:
+            counts[0] += 1

@@ -1,12 +1,16 @@
-"""Decoding a Parquet file that is held in memory."""
+"""Decoding Parquet files that are held in memory, a column at a time."""
 
 from __future__ import annotations
 
-import io
 import json
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridspark.sources.uploads import cells
 
@@ -22,16 +26,81 @@ _KINDS = (
     (pa.types.is_string_view, cells.STRING),
 )
 
+# A stored kind, and the wider one that it may also be read as.
+_WIDER = {cells.INTEGER: cells.FRACTION, cells.DATE: cells.TIMESTAMP}
 
-def decode_parquet(content: bytes) -> cells.Decoded:
-    file = pq.ParquetFile(io.BytesIO(content))
+_BATCH_ROWS = 10_000
+
+
+def read_parquet_columns(files: DataFrame, schema: T.StructType) -> DataFrame:
+    """`file_id`, `problem` and the columns of `schema`, for every record of `files(content)`.
+
+    Only those columns are decoded. One that a file lacks, or holds as another kind of value, is
+    null. An unreadable file, or one whose numbers overflow, gives a single row with its `problem`.
+    """
+    columns = [files.schema["file_id"], T.StructField("problem", T.StringType()), *schema]
+    result = T.StructType(columns).toNullable()
+    layout = to_arrow_schema(result)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, rows = [], 0
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                tables.append(_typed_table(file_id, content.as_buffer(), layout))
+                if (rows := rows + len(tables[-1])) >= _BATCH_ROWS:
+                    yield from pa.concat_tables(tables).combine_chunks().to_batches(_BATCH_ROWS)
+                    tables, rows = [], 0
+        if tables:
+            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    return files.select("file_id", "content").mapInArrow(read, result)
+
+
+def decode_parquet(content: bytes) -> tuple[list[str], Iterator[pa.StructArray]]:
+    """The header, and chunks of `cells.RECORD`s with all columns as text."""
+    file = pq.ParquetFile(pa.BufferReader(content))
     kinds = [_kind(dtype) for dtype in file.schema_arrow.types]
-    rows = (
-        row
-        for batch in file.iter_batches(use_threads=False)
-        for row in zip(*map(_texts, batch.columns, kinds))
-    )
-    return file.schema_arrow.names, ((number, row, kinds) for number, row in enumerate(rows, 1))
+
+    def chunks() -> Iterator[pa.StructArray]:
+        done = 0
+        for batch in file.iter_batches(_BATCH_ROWS, use_threads=False):
+            rows, width = batch.shape
+            by_column = pa.concat_arrays(list(map(_texts, batch.columns, kinds)))
+            by_row = by_column.take(np.arange(rows * width).reshape(width, rows).T.ravel())
+            fields = [
+                pa.array(done + 1 + np.arange(rows), pa.int32()),
+                pa.ListArray.from_arrays(np.arange(rows + 1) * width, by_row),
+                pa.repeat(pa.scalar(kinds), rows),
+            ]
+            yield pa.StructArray.from_arrays(fields, fields=list(cells.RECORD))
+            done += rows
+
+    return file.schema_arrow.names, chunks()
+
+
+def _typed_table(file_id: pa.Scalar, content: pa.Buffer, layout: pa.Schema) -> pa.Table:
+    try:
+        file = pq.ParquetFile(pa.BufferReader(content))
+        stored = {field.name: _kind(field.type) for field in file.schema_arrow}
+        wanted = {
+            field.name: field.type
+            for field in list(layout)[2:]
+            if _kind(field.type) in (kind := stored.get(field.name), _WIDER.get(kind))
+        }
+        table, rows = file.read(list(wanted), use_threads=False), file.metadata.num_rows
+        found = {name: _converted(table[name], dtype) for name, dtype in wanted.items()}
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, KeyError) as error:
+        found, rows = {"problem": pa.array([str(error)])}, 1
+    found["file_id"] = pa.repeat(file_id, rows)
+    columns = [found.get(field.name, pa.nulls(rows, field.type)) for field in layout]
+    return pa.table(columns, schema=layout)
+
+
+def _converted(values: pa.ChunkedArray, dtype: pa.DataType) -> pa.ChunkedArray:
+    # Only by way of text does an exact number become the nearest float.
+    if pa.types.is_floating(dtype) and not pa.types.is_floating(values.type):
+        values = values.cast(pa.string())
+    return values.cast(dtype, safe=not pa.types.is_timestamp(dtype))
 
 
 def _kind(dtype: pa.DataType) -> str:
@@ -40,8 +109,9 @@ def _kind(dtype: pa.DataType) -> str:
     return next((kind for applies, kind in _KINDS if applies(dtype)), cells.NESTED)
 
 
-def _texts(values: pa.Array, kind: str) -> list[str | None]:
+def _texts(values: pa.Array, kind: str) -> pa.Array:
     """Arrow prints numbers with as many digits as it takes to read them back unchanged."""
     if kind != cells.NESTED:
-        return values.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    return [None if item is None else json.dumps(item, default=str) for item in values.to_pylist()]
+        return values.cast(pa.string())
+    nested = [json.dumps(item, default=str) for item in values.to_pylist()]
+    return pa.array(nested, pa.string(), mask=values.is_null())

@@ -7,15 +7,16 @@
 - `cells` and `kinds`: the values as text and what they were; see `cells`.
 - `problem`: why the file (row 0) or the record is set aside, else null.
 
-Only unpacking bytes happens in Python, inside tasks. JSON never leaves the JVM.
+Only unpacking bytes happens in Python, inside tasks. JSON is parsed in the JVM.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator
-from itertools import batched, chain, islice
+from itertools import accumulate, batched, chain
 from typing import Any
 from zipfile import ZipFile
 
@@ -25,27 +26,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gridspark.functions.columns import first_match, lookup, union_all
-from gridspark.functions.json_text import parse_json
+from gridspark.functions.columns import computed_once, first_match, union_all
+from gridspark.functions.json_text import nested_object, parse_json
 from gridspark.sources.uploads import cells
-from gridspark.sources.uploads.delimited import decode_delimited
+from gridspark.sources.uploads.delimited import DAMAGE, decode_delimited
 from gridspark.sources.uploads.parquet import decode_parquet
 from gridspark.sources.uploads.workbook import decode_workbook, sheet_parts
 
 DELIMITED = ("csv", "tsv", "csv.gz", "tsv.gz")
-JSON = ("json",)
+JSON = ("json", "json.gz")
 PARQUET = ("parquet",)
 WORKBOOK = ("xlsx",)
-FORMATS = (*DELIMITED, "gz", "json.gz", *JSON, *PARQUET, *WORKBOOK)
+FORMATS = (*DELIMITED, "gz", *JSON, *PARQUET, *WORKBOOK)
 
 UNSUPPORTED = "unsupported extension; supported are .csv, .tsv, .gz, .json, .parquet and .xlsx"
 EMPTY_FILE = "the file is empty"
+NO_OBJECT = "not a JSON object"
 
 CHUNK_RECORDS = 256
 _CHUNKS_PER_BATCH = 128
-_BUFFERED_RECORDS = 50_000
+_BATCH_BYTES = 8 << 20
+_BUFFERED_BYTES = 256 << 20
 
-_JSON_OBJECT = "map<string,variant>"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _CHUNK_COLUMNS = """header array<string>, problem string,
     records array<struct<record_no int, cells array<string>, kinds array<string>>>"""
 
@@ -64,8 +67,8 @@ def read_records(files: DataFrame, formats: Collection[str] = FORMATS) -> DataFr
     parts = []
     if unpacked := [name for name in formats if name not in JSON]:
         parts.append(_unpacked_records(files.where(F.col("format").isin(unpacked))))
-    if set(JSON) <= set(formats):
-        parts.append(_json_records(files.where(F.col("format").isin(*JSON))))
+    if parsed := [name for name in formats if name in JSON]:
+        parts.append(_json_records(files.where(F.col("format").isin(parsed))))
     return union_all(parts).select("file_id", "record_no", "header", "cells", "kinds", "problem")
 
 
@@ -89,7 +92,10 @@ def list_sheets(files: DataFrame) -> DataFrame:
 
 
 def map_files(
-    files: DataFrame, rows_of: Callable[[dict[str, Any]], Iterable[tuple]], columns: str
+    files: DataFrame,
+    rows_of: Callable[[dict[str, Any]], Iterable[tuple]],
+    columns: str,
+    batch_rows: int = _CHUNKS_PER_BATCH,
 ) -> DataFrame:
     """`file_id` and the `columns` that `rows_of` yields per file, streamed in Arrow batches."""
     schema = T.StructType([files.schema["file_id"], *T.StructType.fromDDL(columns)])
@@ -102,7 +108,7 @@ def map_files(
             for file in batch.to_pylist()
             for row in rows_of(file)
         )
-        for some in batched(rows, _CHUNKS_PER_BATCH):
+        for some in batched(rows, batch_rows):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return files.mapInArrow(convert, schema)
@@ -112,46 +118,69 @@ def _unpacked_records(files: DataFrame) -> DataFrame:
     needed = files.select("file_id", "format", "sheet_name", "content")
     found, expected = F.array_size("cells"), F.array_size("header")
     misfit = F.when(found != expected, F.format_string("%d fields instead of %d", found, expected))
+    schema = T.StructType([files.schema["file_id"], *T.StructType.fromDDL(_CHUNK_COLUMNS)])
+    layout = to_arrow_schema(schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for header, problem, chunk in _chunks(file):
+                waiting.append((file["file_id"], header, problem, chunk))
+                if (size := size + chunk.get_total_buffer_size()) >= _BATCH_BYTES:
+                    yield _chunk_batch(waiting, layout)
+                    waiting, size = [], 0
+        if waiting:
+            yield _chunk_batch(waiting, layout)
+
     return (
-        map_files(needed, _chunks, _CHUNK_COLUMNS)
+        needed.mapInArrow(unpack, schema)
         .select("file_id", "header", "problem", F.inline("records"))
         .withColumn("problem", F.coalesce("problem", misfit))
     )
 
 
+def _chunk_batch(rows: list[tuple], layout: pa.Schema) -> pa.RecordBatch:
+    *plain, chunks = zip(*rows)
+    bounds = list(accumulate(map(len, chunks), initial=0))
+    records = pa.ListArray.from_arrays(bounds, pa.concat_arrays(chunks))
+    return pa.record_batch([*map(pa.array, plain, layout.types), records], schema=layout)
+
+
 def _chunks(file: dict[str, Any]) -> Iterator[tuple]:
-    """A file's records, some hundred to a row so that its header is not sent with each."""
+    """A file's records, many to a row so that its header is not sent with each."""
     try:
-        (header, records), problem = _decode_whole(file), None
+        (header, chunks), problem = _decode_whole(file), None
     except MemoryError:
         raise
     except Exception as error:
-        header, records, problem = None, [], str(error) or type(error).__name__
-    for chunk in batched(chain([(0, None, None)], records), CHUNK_RECORDS):
+        header, chunks, problem = None, [], str(error) or type(error).__name__
+    for chunk in chain([pa.array([(0, None, None)], cells.RECORD)], chunks):
         yield header, problem, chunk
 
 
-def _decode_whole(file: dict[str, Any]) -> cells.Decoded:
-    """Fail before the first record if there is damage anywhere; read a long file twice for that."""
-    header, records = _decode(file)
-    start = list(islice(records, _BUFFERED_RECORDS))
-    if len(start) < _BUFFERED_RECORDS:
-        return header, start
-    deque(records, maxlen=0)
-    return _decode(file)
+def _decode_whole(file: dict[str, Any]) -> tuple[list[str], Iterable[pa.StructArray]]:
+    """Fail before the first record if there is damage anywhere; read a huge file twice for that."""
+    (header, chunks), held, size = _decode(file), [], 0
+    for chunk in chunks:
+        held.append(chunk)
+        if (size := size + chunk.get_total_buffer_size()) > _BUFFERED_BYTES:
+            deque(chunks, maxlen=0)
+            return _decode(file)
+    return header, held
 
 
-def _decode(file: dict[str, Any]) -> cells.Decoded:
+def _decode(file: dict[str, Any]) -> tuple[list[str], Iterator[pa.StructArray]]:
     content, name = file["content"], file["format"]
     if not content:
         raise ValueError(EMPTY_FILE)
-    if name == "json.gz":
-        raise ValueError("gzipped JSON can only be read by its path")
     if name in PARQUET:
         return decode_parquet(content)
     if name in WORKBOOK:
-        return decode_workbook(content, file["sheet_name"])
-    return decode_delimited(content, "\t" if name.startswith("tsv") else ",", name.endswith("gz"))
+        header, records = decode_workbook(content, file["sheet_name"])
+    else:
+        separator = "\t" if name.startswith("tsv") else ","
+        header, records = decode_delimited(content, separator, name.endswith("gz"))
+    return header, (pa.array(some, cells.RECORD) for some in batched(records, CHUNK_RECORDS))
 
 
 def _sheet_names(file: dict[str, Any]) -> Iterable[tuple[int, str]]:
@@ -165,53 +194,74 @@ def _sheet_names(file: dict[str, Any]) -> Iterable[tuple[int, str]]:
 
 def _json_records(files: DataFrame) -> DataFrame:
     """A file holds one array, or else one value per line that is not blank."""
-    text, objects, fields = F.col("text"), F.col("objects"), F.col("fields")
+    text, values, value = F.col("text"), F.col("values"), F.col("value")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    lists = F.when(text.rlike(r"\A\s*+\["), F.array(_json_objects(text))).otherwise(
+    lists = F.when(text.rlike(r"\A\s*+\["), F.array(_json_values(text))).otherwise(
         F.transform(lines, _json_line)
     )
-    file_problem = first_match(
-        [(F.col("is_empty"), EMPTY_FILE), (objects.isNull(), "invalid JSON")]
-    )
-    file_row_first = F.concat(F.array(F.lit(None)), F.coalesce(objects, F.array()))
-    no_object = F.when((F.col("record_no") > 0) & fields.isNull(), "not a JSON object")
-    decoded = F.try_validate_utf8(F.col("content").cast("string"))
+    file_problem = first_match([(F.col("is_empty"), EMPTY_FILE), (values.isNull(), "invalid JSON")])
+    file_row_first = F.concat(F.array(F.lit(None)), F.coalesce(values, F.array()))
+    is_object = F.coalesce(value["outline"].startswith("{"), F.lit(False))
+    no_object = F.when((F.col("record_no") > 0) & ~is_object, NO_OBJECT)
+    fields, outlines = (F.when(is_object, nested_object(value[n])) for n in ("text", "outline"))
+
+    is_packed = F.col("format").endswith("gz")
+    unpacked = F.arrow_udf(_gunzip, "binary")(F.when(is_packed, F.col("content")))
+    content = F.when(is_packed, unpacked).otherwise(F.col("content"))
     return (
         files.withColumn("is_empty", F.length("content") == 0)
-        .withColumn("text", F.ltrim(decoded, F.lit("\ufeff")))
-        .select("file_id", "is_empty", F.flatten(lists).alias("objects"))
+        .withColumn("text", computed_once(F.try_validate_utf8(content.cast("string"))))
+        .withColumn("text", F.ltrim(text, F.lit("\ufeff")))
+        .select("file_id", "is_empty", computed_once(F.flatten(lists)).alias("values"))
         .withColumn("problem", file_problem)
-        .select("file_id", "problem", F.posexplode(file_row_first).alias("record_no", "fields"))
+        .select("file_id", "problem", F.posexplode(file_row_first).alias("record_no", "value"))
+        .withColumn("fields", fields)
         .select(
             "file_id",
             "record_no",
-            F.map_keys(fields).alias("header"),
-            F.map_values(fields).cast("array<string>").alias("cells"),
-            F.transform(F.map_values(fields), _json_kind).alias("kinds"),
+            F.map_keys("fields").alias("header"),
+            F.map_values("fields").alias("cells"),
+            F.transform(F.map_values(outlines), _json_kind).alias("kinds"),
             F.coalesce("problem", no_object).alias("problem"),
         )
     )
 
 
-def _json_objects(array_text: Column) -> Column:
-    """The elements of a JSON array as maps, null where one is no object; null if it is invalid."""
-    of_anything = parse_json(array_text, "array<variant>").try_cast(f"array<{_JSON_OBJECT}>")
-    return F.coalesce(parse_json(array_text, f"array<{_JSON_OBJECT}>"), of_anything)
+def _gunzip(contents: pa.Array) -> pa.Array:
+    """Null for null and for damaged content."""
+
+    def unpack(content: bytes | None) -> bytes | None:
+        try:
+            return content and gzip.decompress(content)
+        except DAMAGE:
+            return None
+
+    return pa.array(map(unpack, contents.to_pylist()), pa.binary())
+
+
+def _json_values(array_text: Column) -> Column:
+    """The `text` and `outline` of each element of a JSON array; null if that is invalid.
+
+    As text, the string "5" looks like the number. An outline has `s` in place of every string.
+    """
+    outlines = F.from_json(F.regexp_replace(array_text, _JSON_STRING, '"s"'), "array<string>")
+    texts = parse_json(array_text, "array<string>")
+    return F.arrays_zip(texts, outlines).cast("array<struct<text string, outline string>>")
 
 
 def _json_line(line: Column) -> Column:
-    """`_json_objects` for a line, which must hold exactly one value."""
-    listed = F.array(_json_objects(F.concat(F.lit("["), line, F.lit("]"))))
-    return F.get(F.filter(listed, lambda objects: F.size(objects) == 1), 0)
-
-
-def _json_kind(value: Column) -> Column:
-    kinds = {
-        "STRING": cells.STRING,
-        "BIGINT": cells.INTEGER,
-        "DECIMAL": cells.FRACTION,
-        "DOUBLE": cells.FRACTION,
-        "BOOLEAN": cells.BOOLEAN,
-    }
-    named = lookup(F.substring_index(F.schema_of_variant(value), "(", 1), kinds)
-    return F.coalesce(named, F.lit(cells.NESTED))
+    """`_json_values` for a line, which must hold exactly one value."""
+    listed = F.array(_json_values(F.concat(F.lit("["), line, F.lit("]"))))
+    return F.get(F.filter(listed, lambda values: F.size(values) == 1), 0)
+
+
+def _json_kind(outline: Column) -> Column:
+    return first_match(
+        [
+            (outline == "s", cells.STRING),
+            (outline.isin("true", "false"), cells.BOOLEAN),
+            (outline.rlike(r"\A-?\d+\z"), cells.INTEGER),
+            (outline.rlike(r"\A-?\d"), cells.FRACTION),
+        ],
+        cells.NESTED,
+    )

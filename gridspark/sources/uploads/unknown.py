@@ -1,50 +1,64 @@
 """Opening delimited text of unknown layout, whatever the file is called.
 
-Separator and quote are found per file inside its task, from all of its lines. Column types and
-the header are then decided by an aggregation over all cells.
+Separator and quote are found per file, from all of its lines. Column types and the header are then
+decided by an aggregation over all cells.
 """
 
 from __future__ import annotations
 
-import csv
-import zlib
-from collections.abc import Iterator
-from functools import partial
+import json
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial
 from itertools import batched
-from typing import Any
+from typing import Any, TextIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.columns import first_match, non_empty
+from gridspark.errors import CellError
+from gridspark.functions.columns import first_match, non_empty, union_all
 from gridspark.functions.dates import parse_iso_day, parse_iso_time
 from gridspark.functions.numbers import SCIENTIFIC_TEXT, parse_integer
 from gridspark.operators.joins import with_lookup
-from gridspark.sources.uploads.delimited import GZIP_MAGIC, detect_dialect, split_fields, text_lines
-from gridspark.sources.uploads.records import CHUNK_RECORDS, map_files
-from gridspark.storage import checkpoint
+from gridspark.sources.uploads.delimited import (
+    DAMAGE,
+    GZIP_MAGIC,
+    QUOTES,
+    SEPARATORS,
+    detect_dialect,
+    split_fields,
+    text_lines,
+)
+from gridspark.sources.uploads.records import CHUNK_RECORDS, EMPTY_FILE, map_files
+from gridspark.storage import checkpoint, scratch_table
+
+# Files that have more differently named columns than this are refused as one table.
+MAX_COLUMNS = 16_384
+
+CHUNK_COLUMNS = """separator string, quote string, width int, problem string,
+    records array<struct<line bigint, cells array<string>>>"""
 
 # A bit for each type that a value may fit, narrowest first. What fits none is a string.
 _BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp_ntz": 16}
 
-# How workbooks, Parquet files and JSON texts begin.
+# How workbooks and Parquet files begin.
 _BINARY_STARTS = (b"PK\x03\x04", b"PAR1")
-_JSON_STARTS = ("{", "[")
 
-_CHUNK_COLUMNS = """separator string, quote string, width int,
-    records array<struct<line int, cells array<string>>>"""
 
+class DelimitedText:
+    """Files that are split into `chunks` of `CHUNK_COLUMNS`; line 0 is a file's first record.
 
-class UnknownDelimited:
-    """The delimited text files among `files`, gzipped or not. Other files are ignored.
-
-    Records whose number of fields differs from the file's usual one are left out.
+    A file with a `problem` in any chunk gives no records. `has_header` spares the guessing.
     """
 
-    def __init__(self, files: DataFrame):
-        chunks = map_files(files.select("file_id", "content"), _chunks, _CHUNK_COLUMNS)
-        # Dealing out the chunks lets all tasks share the typing of one very long file.
-        self._chunks = checkpoint(chunks.repartition("file_id", F.col("records")[0]["line"]))
+    def __init__(self, chunks: DataFrame, has_header: bool | None = None, null_text: str = ""):
+        stored = scratch_table(chunks, "delimited")
+        problems = stored.dropna(subset="problem").groupBy("file_id")
+        self._unreadable = problems.agg(F.min("problem").alias("problem"))
+        self._chunks = stored.drop("problem").join(self._unreadable, "file_id", "left_anti")
+        self._has_header = has_header
+        self._null_text = null_text
 
     def layouts(self) -> DataFrame:
         """Per file: `separator`, `quote`, `has_header`, `column_names` and `column_types`.
@@ -53,12 +67,63 @@ class UnknownDelimited:
         breaks the type of at least half of the typed columns; where no column is typed, if all
         its cells are plain text.
         """
+        types = F.transform("type_bits", _narrowest)
+        return self._layouts.withColumn("column_types", types).drop("type_bits")
+
+    def records(self) -> DataFrame:
+        """Every well-formed record's `record_no` and `cells`, beside its file's layout."""
+        layouts = self.layouts()
+        lines = _well_formed(self._lines_with(layouts))
+        cells = F.transform("cells", self._value).alias("cells")
+        return lines.select(*layouts.columns, "record_no", cells)
+
+    def set_aside(self) -> DataFrame:
+        """The unreadable files (`record_no` 0) and the ragged records, each with its `problem`."""
+        found, expected = F.size("cells"), F.col("width")
+        problem = F.format_string("%d fields instead of %d", found, expected).alias("problem")
+        lines = self._lines_with(self._layouts.select("file_id", "has_header"))
+        ragged = lines.where(found != expected).select("file_id", "record_no", "cells", problem)
+        return union_all([ragged, self._unreadable.withColumn("record_no", F.lit(0))])
+
+    def table(self, file_column: str, as_text: bool = False) -> DataFrame:
+        """All files as one table, their columns matched by name and typed by all their values."""
+        named = F.posexplode(F.arrays_zip("column_names", "type_bits")).alias("place", "column")
+        columns = (
+            self._layouts.select(named)
+            .groupBy(F.col("column.column_names").alias("name"))
+            .agg(_narrowest(F.bit_and("column.type_bits")), F.min("place").alias("place"))
+            .orderBy("place", "name")
+            .take(MAX_COLUMNS + 1)
+        )
+        if len(columns) > MAX_COLUMNS:
+            raise CellError(f"The files have more than {MAX_COLUMNS:,} different columns")
+
+        def typed(name: str, dtype: str) -> Column:
+            text = F.get("cells", F.array_position("column_names", name).cast("int") - 1)
+            return parse_iso_time(text) if dtype == "timestamp_ntz" else text.cast(dtype)
+
+        values = [typed(name, "string" if as_text else dtype) for name, dtype, _ in columns]
+        names = [name for name, _, _ in columns]
+        return self.records().select(*values, "file_id").toDF(*names, file_column)
+
+    def _value(self, cell: Column) -> Column:
+        return F.when(~cell.isin("", self._null_text), cell)
+
+    def _lines_with(self, layouts: DataFrame) -> DataFrame:
+        chunks = with_lookup(self._chunks.drop("separator", "quote"), layouts, ["file_id"])
+        number = F.col("line") + F.when(F.col("has_header"), 0).otherwise(1)
+        lines = chunks.select("*", F.inline("records")).withColumn("record_no", number)
+        return lines.where(F.col("record_no") > 0)
+
+    @cached_property
+    def _layouts(self) -> DataFrame:
         is_first, fits = F.col("line") == 0, F.col("fits")
         top, below = F.col("top_fits"), F.col("below_fits")
-        file, lines = ["file_id", "separator", "quote"], _well_formed_lines(self._chunks)
+        file = ["file_id", "separator", "quote"]
+        lines = _well_formed(self._chunks.select("*", F.inline("records")))
         columns = (
             lines.select(*file, "line", F.posexplode("cells").alias("position", "text"))
-            .withColumn("fits", _fitting_types(F.col("text")))
+            .withColumn("fits", _fitting_types(self._value(F.col("text"))))
             .groupBy(*file, "position")
             .agg(
                 F.max(F.when(is_first, fits)).alias("top_fits"),
@@ -69,50 +134,78 @@ class UnknownDelimited:
         vote = F.when(
             (below > 0) & top.isNotNull(), F.when(top.bitwiseAND(below) == 0, 1).otherwise(-1)
         )
+        guess = F.coalesce(F.sum(vote) >= 0, F.bool_and(top.eqNullSafe(0)))
         judged = columns.groupBy(*file).agg(
-            F.coalesce(F.sum(vote) >= 0, F.bool_and(top.eqNullSafe(0))).alias("has_header"),
+            F.coalesce(F.lit(self._has_header), guess).alias("has_header"),
             F.sort_array(F.collect_list(F.struct("position", below, "all_fits"))).alias("columns"),
         )
 
         def name(item: Column) -> Column:
             given = F.when(F.col("has_header"), non_empty(F.get("cells", item.position)))
-            return F.coalesce(given, F.format_string("column%d", item.position))
+            is_repeat = F.array_position("cells", given) <= item.position
+            distinct = F.when(is_repeat, F.concat_ws("_", given, item.position)).otherwise(given)
+            return F.coalesce(distinct, F.format_string("column%d", item.position))
 
-        def narrowest(item: Column) -> Column:
-            bits = F.when(F.col("has_header"), item.below_fits).otherwise(item.all_fits)
-            return first_match(
-                [(bits.bitwiseAND(bit) > 0, dtype) for dtype, bit in _BITS.items()], "string"
-            )
+        def bits(item: Column) -> Column:
+            return F.when(F.col("has_header"), item.below_fits).otherwise(item.all_fits)
 
         first_lines = lines.where(is_first).select("file_id", "cells")
-        return judged.join(first_lines, "file_id", "left").select(
-            *file,
-            "has_header",
-            F.transform("columns", name).alias("column_names"),
-            F.transform("columns", narrowest).alias("column_types"),
+        return checkpoint(
+            judged.join(first_lines, "file_id", "left").select(
+                *file,
+                "has_header",
+                F.transform("columns", name).alias("column_names"),
+                F.transform("columns", bits).alias("type_bits"),
+            )
         )
 
-    def records(self) -> DataFrame:
-        """Every record's `record_no` from 1 and its `cells`, beside its file's layout."""
-        layouts = self.layouts()
-        chunks = with_lookup(self._chunks.drop("separator", "quote"), layouts, ["file_id"])
-        return (
-            _well_formed_lines(chunks)
-            .withColumn("record_no", F.col("line") + (~F.col("has_header")).cast("int"))
-            .where(F.col("record_no") > 0)
-            .select(*layouts.columns, "record_no", F.transform("cells", non_empty).alias("cells"))
-        )
 
+class UnknownDelimited(DelimitedText):
+    """The delimited text among uploaded `files`, gzipped or not. Other files are set aside."""
+
+    def __init__(self, files: DataFrame):
+        super().__init__(map_files(files.select("file_id", "content"), _upload, CHUNK_COLUMNS))
+
+
+def text_chunks(
+    open_text: Callable[[], TextIO],
+    separators: Sequence[str] = SEPARATORS,
+    quotes: Sequence[str] = QUOTES,
+) -> Iterator[tuple]:
+    """A whole file as rows of `CHUNK_COLUMNS`."""
+    try:
+        if not any(line.strip("\r\n") for line in open_text()):
+            yield damaged(EMPTY_FILE)
+            return
+        separator, quote, _ = dialect = detect_dialect(open_text, separators, quotes)
+        yield from chunks_of(dialect, enumerate(split_fields(open_text(), separator, quote)))
+    except DAMAGE as error:
+        yield damaged(error)
+
+
+def chunks_of(dialect: Sequence, records: Iterable[tuple[int, list[str]]]) -> Iterator[tuple]:
+    """Numbered records as rows of `CHUNK_COLUMNS`."""
+    return ((*dialect, None, chunk) for chunk in batched(records, CHUNK_RECORDS))
 
-def _well_formed_lines(chunks: DataFrame) -> DataFrame:
-    return chunks.select("*", F.inline("records")).where(F.size("cells") == F.col("width"))
+
+def damaged(problem: Exception | str) -> tuple:
+    """The row of `CHUNK_COLUMNS` that sets a file aside."""
+    return None, None, None, str(problem), None
+
+
+def _well_formed(lines: DataFrame) -> DataFrame:
+    return lines.where(F.size("cells") == F.col("width"))
+
+
+def _narrowest(bits: Column) -> Column:
+    return first_match([(bits.bitwiseAND(bit) > 0, name) for name, bit in _BITS.items()], "string")
 
 
 def _fitting_types(text: Column) -> Column:
-    """The bits of the types that a cell fits; null if it is empty. `007` is no number."""
+    """The bits of the types that a cell fits; null if it is null. `007` is no number."""
     return first_match(
         [
-            (text == "", None),
+            (text.isNull(), None),
             (text.rlike(r"(?i)\A(?:true|false)\z"), _BITS["boolean"]),
             (text.rlike(r"\A0[0-9]"), 0),
             (parse_integer(text).isNotNull(), _BITS["bigint"] | _BITS["double"]),
@@ -124,17 +217,23 @@ def _fitting_types(text: Column) -> Column:
     )
 
 
-def _chunks(file: dict[str, Any]) -> Iterator[tuple]:
+def _upload(file: dict[str, Any]) -> Iterable[tuple]:
     content = file["content"] or b""
-    if content.startswith(_BINARY_STARTS):
-        return
-    open_lines = partial(text_lines, content, content.startswith(GZIP_MAGIC))
+    open_text = partial(text_lines, content, content.startswith(GZIP_MAGIC))
+    if content.startswith(_BINARY_STARTS) and b"\0" in content:
+        return [damaged("not delimited text but a workbook or Parquet file")]
+    if _is_json(open_text):
+        return [damaged("not delimited text but JSON")]
+    return text_chunks(open_text)
+
+
+def _is_json(open_text: Callable[[], TextIO]) -> bool:
+    """Whether the text is a JSON array or begins with a JSON object, if only a damaged one."""
     try:
-        if next(filter(str.strip, open_lines()), "").lstrip().startswith(_JSON_STARTS):
-            return
-        dialect = detect_dialect(open_lines)
-    except (OSError, EOFError, UnicodeDecodeError, zlib.error, csv.Error):
-        return
-    lines = enumerate(split_fields(open_lines(), dialect.separator, dialect.quote))
-    for chunk in batched(lines, CHUNK_RECORDS):
-        yield *dialect, chunk
+        stream = open_text()
+        start = stream.read(1024)
+        if re.match(r'\s*(?:\[\s*)?\{\s*(?:"[^"]*"\s*:|})', start):
+            return True
+        return start.lstrip().startswith("[") and json.loads(start + stream.read()) is not None
+    except (ValueError, *DAMAGE):
+        return False

@@ -12,6 +12,7 @@ from support import INF, NAN, assert_rows, values
 from gridspark import CellError, file_source
 from gridspark.sources.uploads import records
 from gridspark.sources.uploads.columns import profile_files, records_for_sql, typed_rows
+from gridspark.sources.uploads.parquet import read_parquet_columns
 from gridspark.sources.uploads.unknown import UnknownDelimited
 
 SHEET = """
@@ -70,8 +71,7 @@ def test_a_long_file_gives_all_its_records_or_none(files):
     assert aside == [(1, 0)]
 
 
-def test_json_values_must_have_the_type_of_their_column(files, configure):
-    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+def test_json_values_must_have_the_type_of_their_column(files):
     typed = b'{"n": 1, "x": 2, "ok": true, "text": ""}'
     mistyped = b'{"n": "1", "x": "2", "ok": "true", "text": 5}'
     rows, aside = read(
@@ -82,8 +82,9 @@ def test_json_values_must_have_the_type_of_their_column(files, configure):
             ("cut.json", b'[{"n": 1}, {"n"'),
             ("empty.json", b""),
             ("none.json", b"[]"),
-            ("repeated key.json", b'{"n": 4, "text": "a", "text": "a"}'),
-            ("not delimited.json.gz", gzip.compress(typed)),
+            ("repeated key.json", b'{"n": 4, "text": "a", "text": "a", "z": {"k": 1, "k": 2}}'),
+            ("cut.json.gz", gzip.compress(typed)[:-9]),
+            ("whole.json.gz", gzip.compress(typed)),
         ),
         "n bigint, x double, ok boolean, text string",
     )
@@ -94,7 +95,7 @@ def test_json_values_must_have_the_type_of_their_column(files, configure):
         (1, 1, None, 100.0, None, None),
         (1, 3, *nothing),
     ]
-    assert_rows(rows, [*expected, (6, 1, 4, None, None, "a")])
+    assert_rows(rows, [*expected, (6, 1, 4, None, None, "a"), (8, 1, 1, 2.0, True, "")])
     assert aside == [(1, 2), (2, 0), (3, 0), (4, 0), (7, 0)]
 
 
@@ -103,10 +104,12 @@ def test_parquet_types_may_drift(files):
         x=[0.1 + 0.2, NAN, -INF, None], text=["", None, "é", "a"], tags=[[1]] * 4
     )
     decimals = parquet_bytes(day=[date(2024, 3, 5)], x=[Decimal("19.99")])
-    rows, aside = read(
-        files(("a.parquet", doubles), ("b.PARQUET", decimals), ("cut.parquet", doubles[:-5])),
-        "x double, text string, day date",
-    )
+    uploads = files(("a.parquet", doubles), ("b.PARQUET", decimals), ("cut.parquet", doubles[:-5]))
+    rows, aside = read(uploads, columns := "x double, text string, day date")
+    by_column = read_parquet_columns(uploads, T.StructType.fromDDL(columns))
+    readable = by_column.where("problem IS NULL").drop("problem")
+    assert_rows(readable, rows.drop("record_no").collect())
+    assert values(by_column.where("problem IS NOT NULL")) == [2]
     expected = [(0.1 + 0.2, "", None), (NAN, None, None), (-INF, "é", None), (None, "a", None)]
     assert_rows(rows.drop("file_id", "record_no"), [*expected, (19.99, None, date(2024, 3, 5))])
     assert 0.1 + 0.2 in values(rows, "x") and aside == [(2, 0)]
@@ -170,14 +173,17 @@ def test_unknown_layouts_are_detected(files):
             ("one column.txt", b"zip\n01234\n99999\n"),
             ("a.json", b'\n[{"a": 1, "b": 2}]'),
             ("picture.csv", b"\x89PNG\r\n"),
+            ("brackets.csv", b"[id],amount\n1,2\n"),
         )
     )
     expected = [
         (0, ";", '"', True, ["id", "price", "at"], ["bigint", "string", "timestamp_ntz"]),
         (1, "|", "'", False, ["column0", "column1", "column2"], ["double", "string", "boolean"]),
         (2, ",", '"', True, ["zip"], ["string"]),
+        (5, ",", '"', True, ["[id]", "amount"], ["bigint", "bigint"]),
     ]
     assert_rows(opened.layouts(), expected)
+    assert_rows(opened.set_aside().select("file_id", "record_no"), [(0, 3), (3, 0), (4, 0)])
     headless = opened.records().where("file_id = 1").select("record_no", "cells")
     assert_rows(headless, [(1, ["1", "a|b", "true"]), (2, ["2.5", "c", "FALSE"])])
 
