@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,6 +28,8 @@ FOLDER_NAMESPACE = "420dde7c-3102-5d8f-86bc-aaabd7920150"
 # A task lists this many of the directories it discovers and hands the rest to the next pass.
 FOLLOWED_DIRECTORIES = 128
 
+ANY_DEPTH = 2**31 - 1
+
 _BATCH_ENTRIES = 10_000
 _ENTRY = pa.schema(
     {
@@ -44,27 +45,14 @@ _ENTRY = pa.schema(
 def list_folder(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
     """The files and directories under `root`, whose own entries have `depth` 0.
 
-    No file is opened. Paths start with a slash, and `node_id` depends on the path alone. Each pass
-    spreads the directories still to be listed over all tasks, so a large subtree is shared out.
+    No file is opened. Paths start with a slash, and `node_id` depends on the path alone.
     """
     folder = Folder(spark, root)
     if not folder.exists():
         raise CellError(f"'{root}' is missing or not a directory")
-    walk = partial(_walk, folder.address, max_depth)
-    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    passes = []
-    while True:
-        seen = Observation()
-        entries = pending.mapInArrow(walk, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
-        passes.append(checkpoint(entries.observe(seen, F.count_if("is_pending").alias("left"))))
-        if not (left := seen.get["left"]):
-            break
-        tasks = min(left, spark.sparkContext.defaultParallelism)
-        pending = passes[-1].where("is_pending").select("path").repartition(tasks, "path")
-
     relative, is_file = F.substr("path", F.lit(2)), F.col("size_bytes").isNotNull()
     namespace = F.lit(FOLDER_NAMESPACE)
-    return union_all(passes).select(
+    return walk_folder(spark, *task_file_system(folder.address), max_depth).select(
         "path",
         paths.last_segment(relative).alias("name"),
         F.when(is_file, FILE).otherwise(DIRECTORY).alias("node_type"),
@@ -77,14 +65,33 @@ def list_folder(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame
     )
 
 
-def _walk(root: str, max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    given = [path for batch in batches for path in batch["path"].to_pylist()]
-    for some in batched(_entries(root, max_depth, given), _BATCH_ENTRIES):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_ENTRY)))
+def walk_folder(spark: SparkSession, files: FileSystem, base: str, max_depth: int) -> DataFrame:
+    """The `path` below `base`, `depth`, `modified_at` and, for files, `size_bytes` of all entries.
+
+    Each pass spreads the directories still to be listed over all tasks, so a large subtree is
+    shared out. A missing folder has no entries.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = [path for batch in batches for path in batch["path"].to_pylist()]
+        for some in batched(_entries(files, base, max_depth, given), _BATCH_ENTRIES):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_ENTRY)))
+
+    pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    passes = []
+    while True:
+        seen = Observation()
+        entries = pending.mapInArrow(walk, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
+        passes.append(checkpoint(entries.observe(seen, F.count_if("is_pending").alias("left"))))
+        if not (left := seen.get["left"]):
+            return union_all(passes).drop("is_pending")
+        tasks = min(left, spark.sparkContext.defaultParallelism)
+        pending = passes[-1].where("is_pending").select("path").repartition(tasks, "path")
 
 
-def _entries(root: str, max_depth: int, directories: list[str]) -> Iterator[tuple]:
-    files, base = task_file_system(root)
+def _entries(
+    files: FileSystem, base: str, max_depth: int, directories: list[str]
+) -> Iterator[tuple]:
     queue, allowance = deque(directories), FOLLOWED_DIRECTORIES
     while queue:
         directory = queue.popleft()

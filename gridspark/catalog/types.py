@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.columns import first_match
+from gridspark.functions.columns import first_match, lookup
 from gridspark.operators.inference import BOOLEAN, DATE, NUMBER, STRING
 
 COLUMN_KEY = ["connector_id", "table_schema", "table_name", "column_name"]
@@ -42,6 +43,9 @@ SEMANTIC_TYPES = {
     },
 }
 
+# Engines without patterns of their own, and the engine whose type names they share.
+_NAMED_LIKE = {"mysql": "postgres", "redshift": "postgres"}
+
 # The engines whose booleans arrive as 0 and 1.
 NUMERIC_BOOLEAN_ENGINES = ("clickhouse", "databricks")
 
@@ -87,7 +91,8 @@ def semantic_type(engine: Column, type_name: Column) -> Column:
 
 def result_type(engine: Column, type_name: Column) -> Column:
     """NUMBER, DATE or STRING: what a chart makes of such a column in a query's result."""
-    label = semantic_type(engine, type_name)
+    unsized = F.regexp_replace(type_name, r"\([\d\s,]*\)", "")
+    label = semantic_type(F.coalesce(lookup(engine, _NAMED_LIKE), engine), unsized)
     for_booleans = F.when(engine.isin(*NUMERIC_BOOLEAN_ENGINES), NUMBER).otherwise(STRING)
     return F.coalesce(F.replace(label, F.lit(BOOLEAN), for_booleans), F.lit(STRING))
 
@@ -102,6 +107,14 @@ def read_type(engine: Column, type_name: Column) -> Column:
     )
 
 
+def read_type_of(engine: str, type_name: str) -> str | None:
+    """`read_type` for the bare type name that JDBC gives a result column."""
+    for pattern, dtype in READ_TYPES.get(engine, {}).items():
+        if re.search(pattern.replace(r"\z", r"\Z"), type_name, re.IGNORECASE):
+            return dtype
+    return None
+
+
 def with_semantic_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:
     """The `semantic_type` of every catalog column whose engine is known."""
     label = semantic_type(F.col("engine"), F.col("data_type")).alias("semantic_type")
@@ -111,7 +124,8 @@ def with_semantic_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:
 def with_result_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:
     """The `result_type` of every catalog column whose engine is known."""
     label = result_type(F.col("engine"), F.col("data_type")).alias("result_type")
-    return _of_engines(columns, connectors, SEMANTIC_TYPES).select(*COLUMN_KEY, label)
+    known = _of_engines(columns, connectors, SEMANTIC_TYPES | _NAMED_LIKE)
+    return known.select(*COLUMN_KEY, label)
 
 
 def with_read_types(columns: DataFrame, connectors: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from gridspark.errors import CellError
 from gridspark.sinks.tables import FolderDatabase, Table
 from gridspark.sinks.warehouse import WarehouseTable
 from gridspark.sources.datasource import FILE, Datasource
-from gridspark.sources.files import read_file
+from gridspark.sources.files import FileOptions, FileTable, read_file
 from gridspark.sources.object_store import ObjectStore
 from gridspark.sources.warehouse import Warehouse
 
@@ -24,7 +25,15 @@ class Connectors:
     def __init__(self, spark: SparkSession, by_id: Mapping[str, Connector], files: str):
         self._spark = spark
         self._by_id = dict(by_id)
-        self._files = files
+        self.files = files
+
+    def of_kind[C: Connector](self, kind: type[C], only: str | None = None) -> dict[str, C]:
+        """The connectors of one kind by id; with `only`, at most that one."""
+        return {
+            key: connector
+            for key, connector in self._by_id.items()
+            if isinstance(connector, kind) and only in (None, key)
+        }
 
     def warehouse(self, source: Datasource) -> Warehouse:
         return self._find(source.database_id, Warehouse)
@@ -42,10 +51,8 @@ class Connectors:
             return (source.file_path or "").lower().endswith(".parquet")
         return isinstance(self._by_id.get(source.database_id), FolderDatabase)
 
-    def read(self, source: Datasource) -> DataFrame:
-        """All rows of a file or table."""
-        if source.kind == FILE:
-            return self.open_file(source, source.file_path or source.need("file_info", "file_id"))
+    def read_table(self, source: Datasource) -> DataFrame:
+        """All rows of a table in a database."""
         schema_name = source.get("database_table_info", "schema_name")
         table_name = source.need("database_table_info", "table_name")
         if self.is_parquet(source):
@@ -57,26 +64,24 @@ class Connectors:
             or source.get("database_info", "database_name")
         )
         full_name = warehouse.full_name(schema_name, table_name, database=database)
-        return warehouse.read_table(self._spark, full_name)
+        return warehouse.read_table(self._spark, full_name, for_cell=True)
 
     def open_file(
-        self,
-        source: Datasource,
-        path: str,
-        sheet: str | None = None,
-        options: Mapping[str, str] | None = None,
-        extension: str | None = None,
-    ) -> DataFrame:
-        """A file in the datasource's store. The datasource's own file may go by its bare name."""
-        if source.file_path and path in (source.file_path, posixpath.basename(source.file_path)):
-            path, sheet = source.file_path, sheet or source.get("file_info", "layer_name")
+        self, source: Datasource, path: str | None = None, options: FileOptions = FileOptions()
+    ) -> FileTable:
+        """A file in the datasource's store. Its own file, the default, may go by its bare name."""
+        own = source.file_path
+        if path is None or own and path in (own, posixpath.basename(own)):
+            path = own or source.need("file_info", "file_id")
+            options = replace(options, sheet=options.sheet or source.get("file_info", "layer_name"))
+        store = None
         if source.get("file_info", "connector_info", "connector_type") == "s3bucket":
             store_id = source.get("file_info", "connector_info", "connector_id")
             store = self._find(store_id, ObjectStore)
-            path, options = store.address(path), {**store.reader_options(), **(options or {})}
+            path = store.address(path)
         elif "://" not in path:
-            path = posixpath.join(self._files, path)
-        return read_file(self._spark, path, sheet, options, extension)
+            path = posixpath.join(self.files, path)
+        return read_file(self._spark, path, options, store)
 
     def _find(self, connector_id: str | None, *kinds: type) -> Connector:
         connector = self._by_id.get(connector_id)

@@ -18,6 +18,10 @@ class CellError(ValueError):
         super().__init__(redact_message(message))
 
 
+class NoReadableFile(CellError):
+    """A path names no file, or only empty and damaged ones."""
+
+
 class SaveRefused(CellError):
     """A save was turned down and its target is unchanged."""
 

@@ -5,26 +5,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridspark.catalog.browse import Browser
 from gridspark.charts.base import Chart
 from gridspark.charts.build import build_chart, describe_source
 from gridspark.connectors import Connector, Connectors
 from gridspark.errors import CellError, redacted_errors
 from gridspark.functions.templates import PLACEHOLDER, render
+from gridspark.operators.inference import semantic_schema
 from gridspark.operators.kpi import evaluate_cell
 from gridspark.operators.table import TableView
-from gridspark.operators.text import fetch_json, plain_json
+from gridspark.operators.text import VARIABLE_ROWS, fetch_json, plain_json
 from gridspark.results import TableResult
 from gridspark.settings import Settings, parse_settings
 from gridspark.sinks.export import CSV, Export, export
 from gridspark.sinks.save import Receipt, save
 from gridspark.sinks.schedule import may_save
 from gridspark.sources.cache import CacheInfo, ResultCache, cache_key
-from gridspark.sources.datasource import DATABASE, DATABASE_TABLE, FRAME, Datasource
+from gridspark.sources.datasource import DATABASE, DATABASE_TABLE, FILE, FRAME, Datasource
+from gridspark.sources.statement_text import is_query
+from gridspark.sql.session_tables import SessionTables
 from gridspark.sql.statements import DUCKDB, run_sql
 from gridspark.storage import checkpoint, shared_folder
 
@@ -34,8 +38,11 @@ class Notebook:
 
     Datasources and settings are JSON texts or mappings. `connectors` are looked up by the ids in
     them, and relative file paths lie in `files`. `run_context` says what started this run:
-    `logic` (the editor), `scheduled` or `webhook`. Failures are raised as `CellError`, with
-    secrets removed from the message.
+    `logic` (the editor), `scheduled` or `webhook`. `inventory` lists the objects of the stores;
+    see `Browser`. A frame becomes a variable of a text or canvas only if it has at most
+    `variable_rows` rows, as it must fit into this process; a longer one is refused, never cut.
+
+    Failures are raised as `CellError`, with secrets removed from the message.
     """
 
     def __init__(
@@ -45,28 +52,36 @@ class Notebook:
         files: str = "",
         cache: ResultCache | None = None,
         run_context: str = "logic",
+        inventory: DataFrame | None = None,
+        variable_rows: int = VARIABLE_ROWS,
     ):
         self.spark = spark
         self.connectors = Connectors(spark, connectors or {}, files)
         self.cache = cache
         self.run_context = run_context
+        self.inventory = inventory
+        self.variable_rows = variable_rows
+        self._tables = SessionTables()
         self._frames: dict[str, DataFrame] = {}
+        self._schemas: dict[DataFrame, Callable[[], dict[str, str]]] = {}
         self._row_orders: dict[str, Sequence[str]] = {}
 
     def bind(self, name: str, frame: DataFrame, row_order: Sequence[str] = ()) -> None:
         """Make a frame available to cells. The columns `row_order` order and identify rows."""
+        self._schemas.pop(self._frames.get(name), None)
+        self._schemas[frame] = cache(partial(semantic_schema, frame))
         self._frames[name] = frame
         self._row_orders[name] = row_order
 
     def require(self, *names: str) -> None:
-        """Fail unless all these frames are bound."""
+        """Fail unless all these frames are bound, or are tables or views of SQL cells."""
         for name in names:
-            if name not in self._frames:
+            if name not in self._frames and name.lower() not in list(self._tables):
                 raise CellError(f"'{name}' is not available; run the cell that defines it first")
 
     def __getitem__(self, name: str) -> DataFrame:
         self.require(name)
-        return self._frames[name]
+        return self._frames[name] if name in self._frames else self._tables[name.lower()]
 
     @redacted_errors()
     def sql(
@@ -86,23 +101,24 @@ class Notebook:
     ) -> TableResult:
         """Fill in `variables`, run the SQL, and apply table `settings` to its result.
 
-        A warehouse runs the text itself; see `Warehouse.read_query` for `split_on`. Otherwise
-        Spark runs it over the bound frames and files; see `run_sql` for `dialect`. Later cells
-        find the whole result under `name`. It is lazy, so every use runs the query again, unless
-        it is cached or `materialise` has it checkpointed.
+        A warehouse runs the text itself; see `Warehouse.run`. Otherwise Spark runs it over the
+        bound frames, the tables of earlier SQL cells, and files; see `run_sql`. Later cells find
+        the whole result under `name`. It is lazy, so every use runs the query again, unless it is
+        cached or `materialise` has it stored. Statements that change something are never cached.
         """
         source = Datasource.parse(datasource)
         text = self.text(query, variables)
-        in_warehouse = source.kind in (DATABASE, DATABASE_TABLE)
+        in_warehouse, set_aside = source.kind in (DATABASE, DATABASE_TABLE), []
         if in_warehouse:
-            warehouse = self.connectors.warehouse(source)
-            compute = partial(warehouse.read_query, self.spark, text, split_on)
+            compute = partial(self.connectors.warehouse(source).run, self.spark, text, split_on)
+            use_cache = use_cache and is_query(text)
         else:
-            open_file = partial(self.connectors.open_file, source)
-            compute = partial(run_sql, self.spark, text, self._frames, dialect, open_file)
-        frame, cache = self._cached(source, text, compute, use_cache)
+            files = partial(self._open_file, source, set_aside)
+            compute = partial(run_sql, self.spark, text, self._frames, dialect, files, self._tables)
+            use_cache = use_cache and not self._tables.concerns(text)
+        frame, cached = self._cached(source, text, compute, use_cache)
         view = TableView(checkpoint(frame) if materialise else frame, settings)
-        result = TableResult(view, limit, offset, cache, in_warehouse)
+        result = TableResult(view, limit, offset, cached, in_warehouse, set_aside)
         if name:
             self.bind(name, result.frame)
         return result
@@ -119,9 +135,9 @@ class Notebook:
     ) -> TableResult:
         """A frame, file or table with filters, styles, sort and calculations applied."""
         source = Datasource.parse(datasource)
-        frame, cache = self._read(source, use_cache)
+        frame, cached = self._read(source, use_cache, set_aside := [])
         view = TableView(frame, settings, self._row_order(source))
-        return TableResult(view, limit, offset, cache, source.kind == DATABASE_TABLE)
+        return TableResult(view, limit, offset, cached, source.kind == DATABASE_TABLE, set_aside)
 
     @redacted_errors()
     def chart(
@@ -134,15 +150,46 @@ class Notebook:
     ) -> Chart:
         """The data of a chart, with its status and the semantic schema of its source."""
         source = Datasource.parse(datasource)
-        frame, _ = self._read(source, use_cache)
-        return build_chart(frame, settings, interactions, self._row_order(source))
+        frame, _ = self._read(source, use_cache, [])
+        chart = build_chart(frame, settings, interactions, self._row_order(source))
+        chart.find_schema = self._schemas.get(frame, chart.find_schema)
+        return chart
 
     @redacted_errors()
     def chart_schema(self, datasource: Settings) -> DataFrame:
         """Each column's semantic type and scale, and which one a new chart plots."""
-        frame, _ = self._read(Datasource.parse(datasource), use_cache=False)
+        frame, _ = self._read(Datasource.parse(datasource), use_cache=False, set_aside=[])
         return describe_source(frame)
 
+    @redacted_errors()
+    def browse(
+        self,
+        path: str | Sequence[str] = "",
+        source_type: str | None = None,
+        connector_id: str | None = None,
+    ) -> DataFrame:
+        """What lies directly in a folder, or in each of several, of one connector or of all.
+
+        `source_type` is `s3bucket`, `runtime` (the notebook's files) or `database`. Without it,
+        the roots of all are listed. Unknown connectors and folders have no entries.
+        """
+        browser = Browser(self.spark, self.connectors, self.inventory, connector_id)
+        if source_type is None and not path:
+            return browser.roots()
+        return browser.children([path] if isinstance(path, str) else path, source_type)
+
+    @redacted_errors()
+    def search(
+        self,
+        text: str,
+        source_type: str | None = None,
+        connector_id: str | None = None,
+        max_results: int = 50,
+    ) -> DataFrame:
+        """The objects, files and tables with `text` in their name; see `search_nodes`."""
+        browser = Browser(self.spark, self.connectors, self.inventory, connector_id)
+        return browser.search(text, source_type, max_results)
+
     @redacted_errors()
     def kpi(self, settings: Settings, variables: Mapping[str, Any]) -> dict[str, Any]:
         """A single-value cell: `formatted_value`, `comparison` and `error`."""
@@ -154,7 +201,9 @@ class Notebook:
         known = {**self._frames, **(variables or {})}
         used = {name: known[name] for name in re.findall(PLACEHOLDER, template) if name in known}
         frames = {
-            name: fetch_json(value) for name, value in used.items() if isinstance(value, DataFrame)
+            name: fetch_json(value, self.variable_rows)
+            for name, value in used.items()
+            if isinstance(value, DataFrame)
         }
         return render(template, used | frames)
 
@@ -167,7 +216,7 @@ class Notebook:
     @redacted_errors()
     def canvas(self, variables: Mapping[str, Any]) -> dict[str, Any]:
         """The variables of a canvas cell as plain JSON values; frames become lists of rows."""
-        return plain_json(variables)
+        return plain_json(variables, self.variable_rows)
 
     @redacted_errors()
     def export(
@@ -194,8 +243,8 @@ class Notebook:
     ) -> Receipt | None:
         """Save a frame, or return None if `run_settings` do not list this run's context.
 
-        The other settings are `database_id`, `schema_name`, `table_name`, `write_mode` and
-        `table_is_new`. For the keywords see `sinks.save.save`.
+        The other settings are `database_id`, `schema_name`, `table_name`, `write_mode`,
+        `table_is_new` and `allow_empty`. For the last and the keywords see `sinks.save.save`.
         """
         chosen = parse_settings(settings, "save settings")
         if not may_save(self.run_context, chosen.get("run_settings")):
@@ -204,20 +253,33 @@ class Notebook:
             raise CellError("The save settings name no table")
         target = map(chosen.get, ("database_id", "schema_name", "table_name"))
         table, mode = self.connectors.table(*target), chosen.get("write_mode")
-        create = bool(chosen.get("table_is_new"))
-        return save(frame, table, mode, create=create, strict=strict, token=token, now=now)
+        create, allow_empty = bool(chosen.get("table_is_new")), bool(chosen.get("allow_empty"))
+        options = {"create": create, "allow_empty": allow_empty, "strict": strict}
+        return save(frame, table, mode, token=token, now=now, **options)
 
     def _row_order(self, source: Datasource) -> Sequence[str]:
         if source.kind != FRAME:
             return ()
-        return self._row_orders[source.need("dataframe_info", "df_name")]
+        return self._row_orders.get(source.need("dataframe_info", "df_name"), ())
 
-    def _read(self, source: Datasource, use_cache: bool) -> tuple[DataFrame, CacheInfo]:
+    def _read(
+        self, source: Datasource, use_cache: bool, set_aside: list[DataFrame]
+    ) -> tuple[DataFrame, CacheInfo]:
         """All rows of a datasource. Only those that are slow to scan are worth caching."""
         if source.kind == FRAME:
             return self[source.need("dataframe_info", "df_name")], CacheInfo()
-        use_cache = use_cache and not self.connectors.is_parquet(source)
-        return self._cached(source, "", partial(self.connectors.read, source), use_cache)
+        if source.kind == FILE:
+            read = partial(self._open_file, source, set_aside)
+        else:
+            read = partial(self.connectors.read_table, source)
+        return self._cached(source, "", read, use_cache and not self.connectors.is_parquet(source))
+
+    def _open_file(self, source: Datasource, set_aside: list[DataFrame], *file: Any) -> DataFrame:
+        """The rows of `Connectors.open_file`. What cannot be read is added to `set_aside`."""
+        opened = self.connectors.open_file(source, *file)
+        if opened.set_aside is not None:
+            set_aside.append(opened.set_aside)
+        return opened.rows
 
     def _cached(
         self, source: Datasource, query: str, compute: Callable[[], DataFrame], use_cache: bool

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,10 @@ DEFAULT_STYLE_COLOR = "#FFFFFF"
 # Pages that end within this many rows come from a top-k scan, deeper ones from a sort.
 TOP_K_ROWS = 1_000
 
+# Steps of a logical plan that pass rows on in order, and leaves whose rows have a fixed order.
+_ORDER_KEEPING = {"Project", "Filter", "Generate", "GlobalLimit", "LocalLimit", "Offset", "WithCTE"}
+_STORED = {"LogicalRDD", "LocalRelation", "Range", "OneRowRelation"}
+
 
 @dataclass(frozen=True)
 class StyleRule:
@@ -86,7 +91,8 @@ class TableView:
     """Table settings applied to a frame: filters first, then styles, sort and calculations.
 
     `row_order` names the columns that hold the frame's own order and tell its rows apart. They
-    break ties in a sort; without them all other columns do, so that pages never overlap. Text
+    break ties in a sort; without them all other columns do, so that pages never overlap. The pages
+    of a frame that has no order at all, such as a file's or a table's, go by all columns too. Text
     columns that look like dates take date filters unless `promote_dates` is off.
 
     `rows` are the rows that pass, unordered. `skipped` lists the conditions that could not apply.
@@ -153,14 +159,15 @@ class TableView:
 
     def numbered(self, name: str = POSITION) -> DataFrame:
         """All rows with their 0-based position in the order."""
-        return with_positions(self.rows, self.order, name)[0]
+        return with_positions(self.rows, self._paging_order, name)[0]
 
     def page(self, limit: int, offset: int = 0) -> DataFrame:
         """Rows `offset` to `offset + limit` in order, with `POSITION` and `STYLES`."""
         if limit < 0 or offset < 0:
             raise CellError("A page's limit and offset cannot be negative")
         if offset + limit <= TOP_K_ROWS:
-            rows = self.sorted().offset(offset).limit(limit)
+            order = self._paging_order
+            rows = (self.rows.orderBy(*order) if order else self.rows).offset(offset).limit(limit)
             rows = rows.withColumn(POSITION, F.monotonically_increasing_id() + offset)
         else:
             rows = self._deep_page(limit, offset).orderBy(POSITION)
@@ -173,6 +180,18 @@ class TableView:
     def footer(self) -> Footer:
         return Footer(self.rows, self.settings.calculations)
 
+    @cached_property
+    def _paging_order(self) -> list[Column]:
+        """An order that every page repeats; empty if the frame is sorted already."""
+        if order := self.order:
+            return order
+        step = self.rows._jdf.queryExecution().optimizedPlan()
+        while step.nodeName() in _ORDER_KEEPING:
+            step = step.children().last()
+        if step.nodeName() in _STORED:
+            return [F.monotonically_increasing_id()]
+        return [] if step.nodeName() == "Sort" else list(map(column, sortable_columns(self.rows)))
+
     def _deep_page(self, limit: int, offset: int) -> DataFrame:
         """Where rows have keys, only those are sorted, and a second scan fetches the page."""
         wanted = F.col(POSITION).between(offset, offset + limit - 1)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
 from gridspark.errors import redacted_errors
+from gridspark.functions.columns import union_all
 from gridspark.operators.inference import semantic_schema, stored_type
 from gridspark.operators.table import TableView
 from gridspark.operators.text import fetch_json, plain_json
@@ -19,17 +21,32 @@ class TableResult:
     """A cell's whole result and one page of it. Each part is computed when it is first used.
 
     `typed_source` says that the source declares its types, as a warehouse does, so that its text
-    columns need not be examined.
+    columns need not be examined. `set_aside` has what could not be read of each path.
     """
 
     def __init__(
-        self, view: TableView, limit: int, offset: int, cache: CacheInfo, typed_source: bool = False
+        self,
+        view: TableView,
+        limit: int,
+        offset: int,
+        cache: CacheInfo,
+        typed_source: bool = False,
+        set_aside: Sequence[DataFrame] = (),
     ):
         self.view = view
         self.limit = limit
         self.offset = offset
         self.cache = cache
         self._typed_source = typed_source
+        self._set_aside = list(set_aside)
+
+    @property
+    def set_aside(self) -> DataFrame | None:
+        """`path`, `problem` and `cells` of the unreadable files and malformed records.
+
+        None unless this run of the cell has read delimited or JSON files.
+        """
+        return union_all(self._set_aside) if self._set_aside else None
 
     @property
     def frame(self) -> DataFrame:
@@ -82,6 +99,7 @@ class TableResult:
                 for item in self.view.skipped
             ],
             "calculations": plain_json(self.calculations),
+            "set_aside": sum(part.count() for part in self._set_aside),
         }
 
     @cached_property

@@ -10,7 +10,8 @@ class Engine:
     """An engine's quote, type names and statement templates.
 
     `names_database` says whether a table's full name starts with its database. `create_schema` is
-    None where creating a table also creates its schema.
+    None where creating a table also creates its schema. `reads_like` names another engine whose
+    read types apply.
     """
 
     quote: str = '"'
@@ -22,6 +23,8 @@ class Engine:
     table_options: str = ""
     create_schema: str | None = "CREATE SCHEMA IF NOT EXISTS {schema}"
     empty_copy: str = "CREATE TABLE {copy} AS SELECT * FROM {table} WHERE 1 = 0"
+    reads_like: str | None = None
+    orders_windows: bool = True
 
     def quoted(self, name: str) -> str:
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
@@ -49,5 +52,7 @@ ENGINES = {
         text_type="VARCHAR(32672)",
         create_schema=None,
         empty_copy="CREATE TABLE {copy} AS SELECT * FROM {table} WITH NO DATA",
+        reads_like="postgres",
+        orders_windows=False,
     ),
 }

@@ -1,75 +1,132 @@
-"""Reading one file, or a folder or pattern of like files, with Spark's own readers."""
+"""Reading one file, or a folder or pattern of like files, as a table."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.errors import CellError
+from gridspark.errors import CellError, NoReadableFile
+from gridspark.functions.columns import with_unique_names
+from gridspark.sources.object_store import ObjectStore
+from gridspark.sources.stored.delimited import delimited_chunks
+from gridspark.sources.stored.json_objects import JsonObjects
+from gridspark.sources.stored.listing import StoredFiles
 from gridspark.sources.uploads.columns import sheet_schema, typed_columns
-from gridspark.sources.uploads.delimited import detect_dialect
-from gridspark.sources.uploads.records import UNSUPPORTED, WORKBOOK, accepted, read_records
-from gridspark.storage import checkpoint
+from gridspark.sources.uploads.delimited import QUOTES, SEPARATORS
+from gridspark.sources.uploads.records import (
+    UNSUPPORTED,
+    WORKBOOK,
+    accepted,
+    map_files,
+    read_records,
+)
+from gridspark.sources.uploads.unknown import DelimitedText
+from gridspark.storage import Folder, checkpoint, task_file_system
 
-# The separator and quote of a file at a path are chosen from this many lines.
-SNIFFED_LINES = 1_000
+_FILE = "__file"
+
+
+@dataclass(frozen=True)
+class FileOptions:
+    """What is known about files beforehand; the rest is detected.
+
+    `format` stands in for the extension; `json_objects` gives each JSON object as one text.
+    `as_text` leaves the columns of delimited files untyped, and `null_text` is read as null there.
+    `with_filename` adds that column. `sheet` chooses a workbook's sheet.
+    """
+
+    format: str | None = None
+    separator: str | None = None
+    quote: str | None = None
+    has_header: bool | None = None
+    null_text: str = ""
+    as_text: bool = False
+    with_filename: bool = False
+    sheet: str | None = None
+
+
+class FileTable(NamedTuple):
+    """The rows of files, and the `path`, `problem` and `cells` of what had to be set aside."""
+
+    rows: DataFrame
+    set_aside: DataFrame | None = None
 
 
 def read_file(
     spark: SparkSession,
     path: str,
-    sheet: str | None = None,
-    options: Mapping[str, str] | None = None,
-    extension: str | None = None,
-) -> DataFrame:
-    """A file in the format of its extension, or of `extension`, with inferred column types.
+    options: FileOptions = FileOptions(),
+    store: ObjectStore | None = None,
+) -> FileTable:
+    """The files at `path` in the format of its extension, read with the keys of their `store`.
 
-    `options` go to Spark's reader and win over what is detected. `sheet` chooses a workbook's
-    sheet.
+    Every delimited or JSON file has its own layout, and columns match by name. Layouts and types
+    follow from all values. Ragged records and damaged files are set aside; if no file is left,
+    that is an error.
     """
-    ending = f".{extension}" if extension else path.rstrip("/").lower()
-    found = re.search(r"\.(?:(csv|tsv|json)(?:\.gz)?|(gz|parquet|xlsx))\Z", ending)
-    if not found:
+    found = re.search(r"\.(?:(csv|tsv|json)(?:\.gz)?|(gz|parquet|xlsx))/?\Z", path.lower())
+    if not (kind := options.format or found and (found[1] or found[2])):
         raise CellError(f"Cannot read '{path}': {UNSUPPORTED}")
-    kind, options = found[1] or found[2], dict(options or {})
-    reader = spark.read.options(**options)
     if kind == "parquet":
-        return reader.parquet(path)
-    if kind == "xlsx":
-        return _read_workbooks(reader.format("binaryFile").load(path), sheet)
-
-    lines = spark.read.options(**options).text(path).where(F.col("value").rlike(r"\S"))
-    if kind == "json":
-        first = "".join(row.value for row in lines.take(1)).strip()
-        is_one_per_line = first.endswith("}") and not first.startswith("[")
-        return reader.json(path, multiLine=not is_one_per_line, mode="FAILFAST")
-    return _for_delimited(reader, lines, kind).options(**options).csv(path)
-
-
-def _for_delimited(reader: DataFrameReader, lines: DataFrame, kind: str) -> DataFrameReader:
-    start = [row.value + "\n" for row in lines.take(SNIFFED_LINES)]
-    dialect = detect_dialect(lambda: start)
-    # Spark cannot split a file whose fields may span lines, so a parallel scan asks if any does.
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(dialect.quote)))
-    return reader.options(
-        sep="\t" if kind == "tsv" else dialect.separator,
-        quote=dialect.quote,
-        escape=dialect.quote,
-        multiLine=not lines.where(quotes % 2 == 1).isEmpty(),
-        header=True,
-        inferSchema=True,
-    )
+        rows, aside = _read_parquet(spark, path, store), None
+    elif kind == "xlsx":
+        records = checkpoint(workbook_records(spark, path, options.sheet, store))
+        columns = typed_columns(sheet_schema(records))
+        rows, aside = accepted(records).select(*columns, F.col("file_id").alias(_FILE)), None
+    else:
+        files = StoredFiles.find(spark, *locate(spark, path, store))
+        rows, aside = _read_text(files, kind, options)
+    rows = rows.withColumnRenamed(_FILE, "filename") if options.with_filename else rows.drop(_FILE)
+    return FileTable(with_unique_names(rows), aside)
+
 
+def locate(spark: SparkSession, path: str, store: ObjectStore | None) -> tuple[FileSystem, str]:
+    """The file system that tasks reach a path with, and the path within it."""
+    if store and path.startswith("s3a://"):
+        return store.file_system(), path.removeprefix("s3a://")
+    return task_file_system(Folder(spark, path).address)
 
-def _read_workbooks(files: DataFrame, sheet: str | None) -> DataFrame:
-    uploads = files.select(
-        F.col("path").alias("file_id"),
-        F.lit(".xlsx").alias("file_path"),
-        F.lit(sheet or None).cast("string").alias("sheet_name"),
-        "content",
+
+def workbook_records(
+    spark: SparkSession, path: str, sheet: str | None = None, store: ObjectStore | None = None
+) -> DataFrame:
+    """One sheet of every workbook at `path`, as `uploads.records` describes."""
+    files = StoredFiles.find(spark, *locate(spark, path, store), splittable=False)
+    reader = files.reader
+    contents = map_files(
+        files.whole, lambda file: [(reader.open(file["file_id"]).read(),)], "content binary", 1
     )
-    records = checkpoint(read_records(uploads, WORKBOOK))
-    return accepted(records).select(*typed_columns(sheet_schema(records)))
+    named = {"file_path": F.lit(".xlsx"), "sheet_name": F.lit(sheet or None).cast("string")}
+    return read_records(contents.withColumns(named), WORKBOOK)
+
+
+def _read_parquet(spark: SparkSession, path: str, store: ObjectStore | None) -> DataFrame:
+    if re.search(r"[\[{]", path):
+        file_system, inner_path = locate(spark, path, store)
+        if file_system.get_file_info(inner_path).type != FileType.NotFound:
+            path = re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
+    rows = spark.read.options(**(store.reader_options() if store else {})).parquet(path)
+    return rows.withColumn(_FILE, rows.metadataColumn("_metadata")["file_path"])
+
+
+def _read_text(files: StoredFiles, kind: str, options: FileOptions) -> FileTable:
+    if kind.startswith("json"):
+        text = JsonObjects(files)
+        as_objects = text.texts().select("json", F.col("file_id").alias(_FILE))
+        rows = text.table(_FILE) if kind == "json" else as_objects
+    else:
+        if any(mark is not None and len(mark) != 1 for mark in (options.separator, options.quote)):
+            raise CellError("A separator or quote must be a single character")
+        separators = options.separator or ("\t" if kind == "tsv" else SEPARATORS)
+        chunks = delimited_chunks(files, separators, options.quote or QUOTES)
+        text = DelimitedText(chunks, options.has_header, options.null_text)
+        rows = text.table(_FILE, options.as_text)
+    aside = text.set_aside().select(F.col("file_id").alias("path"), "problem", "cells")
+    if rows.columns == [_FILE] and (first := aside.first()):
+        raise NoReadableFile(f"Cannot read '{first.path}': {first.problem}")
+    return FileTable(rows, aside)

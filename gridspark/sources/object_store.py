@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyarrow.fs import S3FileSystem
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -17,10 +19,24 @@ class ObjectStore:
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
 
+    @property
+    def root(self) -> str:
+        """The bucket and the prefix."""
+        return f"{self.bucket_name}/{self.path_prefix or ''}".rstrip("/")
+
     def address(self, path: str) -> str:
         """Where a path relative to the prefix lies."""
-        parts = self.bucket_name, (self.path_prefix or "").rstrip("/"), path.strip("/")
-        return "s3a://" + "/".join(filter(None, parts))
+        return f"s3a://{self.root}/{path.strip('/')}".rstrip("/")
+
+    def file_system(self) -> S3FileSystem:
+        """The store as Python tasks reach it, with the same settings as `reader_options`."""
+        return S3FileSystem(
+            access_key=self.access_key,
+            secret_key=self.secret_key,
+            region=self.region,
+            endpoint_override=self.endpoint_url,
+            force_virtual_addressing=self.virtual_hosted,
+        )
 
     def reader_options(self) -> dict[str, str]:
         """Hadoop settings for this bucket alone, so that one session can read several stores."""

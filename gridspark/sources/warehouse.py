@@ -5,21 +5,34 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice, pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from gridspark.catalog.types import read_type_of
 from gridspark.errors import CellError, redacted_errors
+from gridspark.functions.columns import column
 from gridspark.sources.engines import ENGINES, Engine
+from gridspark.sources.statement_text import is_query, sort_keys
+from gridspark.storage import scratch_table
 
 FETCH_ROWS = 10_000
 MAX_DECIMAL_DIGITS = 38
 
+# What SHOW, RETURNING and the like give passes through the calling process. More is refused.
+STATEMENT_ROWS = 50_000
+
+_PLACE = "cell_row_number"
+
 # Codes of java.sql.Types.
 _INTEGER_CODES = {-6, 5, 4, -5}
 _DECIMAL_CODES = {2, 3}
 _UNTYPED_CODES = {0, 1111, 2000}
 
+_CAST_TO = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double")
+
 _PUBLIC_PROPERTIES = {"user", "driver", "db", "warehouse", "stringtype"}
 
 
@@ -63,21 +76,46 @@ class Warehouse:
         outer = database or self.database if self.engine.names_database else None
         return ".".join(self.engine.quoted(name) for name in (outer, *names) if name)
 
+    def run(self, spark: SparkSession, sql: str, split_on: str | None = None) -> DataFrame:
+        """Run a cell's statement, and give its rows in the engine's read types.
+
+        A query is lazy; see `read_query`. If it has an ORDER BY, the warehouse numbers its rows,
+        and they are fetched once and kept in that order. Any other statement runs right away, as
+        one transaction, and its result is empty unless it returns rows.
+        """
+        if not is_query(sql):
+            return self._execute(spark, sql)
+        result = _as_table(sql)
+        columns = self.describe(spark, result)
+        keys = sort_keys(sql, [item.name for item in columns], self.engine)
+        if keys is None:
+            return self._in_read_types(self._read(spark, result, columns, split_on), columns)
+
+        # An empty window follows the subquery's order, where its keys are no result columns.
+        order = f"ORDER BY {', '.join(keys)}" if keys and self.engine.orders_windows else ""
+        place = f"ROW_NUMBER() OVER ({order}) AS {self.engine.quoted(_PLACE)}"
+        ordered = f"(SELECT {place}, cell_result.* FROM {result}) numbered"
+        rows = self._read(spark, ordered, self.describe(spark, ordered), None)
+        stored = scratch_table(self._in_read_types(rows, columns), "ordered-result")
+        return stored.orderBy(_PLACE).drop(_PLACE)
+
     def read_query(self, spark: SparkSession, sql: str, split_on: str | None = None) -> DataFrame:
         """The whole result of `sql`, which the warehouse runs. Later filters are pushed into it.
 
         With `split_on`, an integer column of the result, tasks read ranges of it in parallel.
         Each of them runs the query, so it must give the same rows every time.
         """
-        result = f"({sql.strip().rstrip(';')}\n) cell_result"
+        result = _as_table(sql)
         return self._read(spark, result, self.describe(spark, result), split_on)
 
-    def read_table(self, spark: SparkSession, full_name: str) -> DataFrame:
-        """A whole table, split on its widest integer column if it has one."""
+    def read_table(self, spark: SparkSession, full_name: str, for_cell: bool = False) -> DataFrame:
+        """A whole table, split on the integer column whose ranges are the most even.
+
+        Columns keep their exact types, unless they are `for_cell` and get the engine's read types.
+        """
         columns = self.describe(spark, full_name)
-        integers = [item for item in columns if item.type_code in _INTEGER_CODES]
-        widest = max(integers, key=lambda item: item.precision, default=None)
-        return self._read(spark, full_name, columns, widest and widest.name)
+        rows = self._read(spark, full_name, columns, self._most_even(spark, full_name, columns))
+        return self._in_read_types(rows, columns) if for_cell else rows
 
     def describe(self, spark: SparkSession, relation: str) -> list[ResultColumn]:
         """The columns of a table or aliased subquery, without reading rows."""
@@ -85,17 +123,7 @@ class Warehouse:
             empty = connection.createStatement().executeQuery(
                 f"SELECT * FROM {relation} WHERE 1 = 0"
             )
-            about = empty.getMetaData()
-            return [
-                ResultColumn(
-                    about.getColumnLabel(number),
-                    about.getColumnTypeName(number),
-                    about.getColumnType(number),
-                    about.getPrecision(number),
-                    about.isNullable(number) != 0,
-                )
-                for number in range(1, about.getColumnCount() + 1)
-            ]
+            return _result_columns(empty)
 
     def fetch(self, spark: SparkSession, sql: str, *parameters: str) -> list[list[str | None]]:
         """The few rows of a metadata query, as text."""
@@ -103,11 +131,7 @@ class Warehouse:
             statement = connection.prepareStatement(sql)
             for number, parameter in enumerate(parameters, start=1):
                 statement.setString(number, parameter)
-            result = statement.executeQuery()
-            numbers = range(1, result.getMetaData().getColumnCount() + 1)
-            return [
-                [result.getString(number) for number in numbers] for _ in iter(result.next, False)
-            ]
+            return list(_text_rows(statement.executeQuery()))
 
     @contextmanager
     def connection(self, spark: SparkSession) -> Iterator[Any]:
@@ -133,6 +157,50 @@ class Warehouse:
         hidden = [value for key, value in self.properties.items() if key not in _PUBLIC_PROPERTIES]
         return redacted_errors(*hidden)
 
+    def _execute(self, spark: SparkSession, sql: str) -> DataFrame:
+        with self.connection(spark) as connection:
+            statement = connection.createStatement()
+            if not statement.execute(sql.strip().rstrip(";")):
+                return spark.range(0).drop("id")
+            columns = _result_columns(result := statement.getResultSet())
+            rows = list(islice(_text_rows(result), STATEMENT_ROWS + 1))
+            if len(rows) > STATEMENT_ROWS:
+                raise CellError(f"Only a SELECT can return more than {STATEMENT_ROWS:,} rows")
+        texts = T.StructType([T.StructField(item.name, T.StringType()) for item in columns])
+        return self._in_read_types(spark.createDataFrame(rows, texts), columns)
+
+    def _in_read_types(self, rows: DataFrame, columns: list[ResultColumn]) -> DataFrame:
+        """Numbers and booleans go by their type's name; JDBC knows best about the others."""
+        engine = self.engine.reads_like or self.engine_name
+        chosen = {item.name: read_type_of(engine, item.type_name) for item in columns}
+        return rows.withColumns(
+            {name: column(name).cast(dtype) for name, dtype in chosen.items() if dtype in _CAST_TO}
+        )
+
+    def _most_even(
+        self, spark: SparkSession, relation: str, columns: list[ResultColumn]
+    ) -> str | None:
+        """The integer column whose fullest range holds the fewest rows, found in two scans."""
+        names = [item.name for item in columns if item.type_code in _INTEGER_CODES]
+        if len(names) < 2:
+            return next(iter(names), None)
+        keys, parts = list(map(self.engine.quoted, names)), self.max_connections
+        extents = ", ".join(f"MIN({key}), MAX({key})" for key in keys)
+        ends = [int(end or 0) for end in self.fetch(spark, f"SELECT {extents} FROM {relation}")[0]]
+        from_border_on = [
+            f"COUNT(CASE WHEN {key} >= {low + (high - low) * part // parts} THEN 1 END)"
+            for key, low, high in zip(keys, ends[::2], ends[1::2])
+            for part in range(1, parts)
+        ]
+        counting = f"SELECT {', '.join(['COUNT(*)', *from_border_on])} FROM {relation}"
+        total, *counts = map(int, self.fetch(spark, counting)[0])
+
+        def fullest_range(number: int) -> int:
+            own = counts[number * (parts - 1) : (number + 1) * (parts - 1)]
+            return max(more - fewer for more, fewer in pairwise([total, *own, 0]))
+
+        return names[min(range(len(names)), key=fullest_range)]
+
     def _read(
         self, spark: SparkSession, relation: str, columns: list[ResultColumn], split_on: str | None
     ) -> DataFrame:
@@ -164,3 +232,26 @@ class Warehouse:
             return {}
         ranges = min(self.max_connections, int(high) - int(low))
         return dict(partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=ranges)
+
+
+def _as_table(sql: str) -> str:
+    return f"({sql.strip().rstrip(';')}\n) cell_result"
+
+
+def _result_columns(result: Any) -> list[ResultColumn]:
+    about = result.getMetaData()
+    return [
+        ResultColumn(
+            about.getColumnLabel(number),
+            about.getColumnTypeName(number),
+            about.getColumnType(number),
+            about.getPrecision(number),
+            about.isNullable(number) != 0,
+        )
+        for number in range(1, about.getColumnCount() + 1)
+    ]
+
+
+def _text_rows(result: Any) -> Iterator[list[str | None]]:
+    numbers = range(1, result.getMetaData().getColumnCount() + 1)
+    return ([result.getString(number) for number in numbers] for _ in iter(result.next, False))

@@ -1,5 +1,6 @@
 """SQL cells over frames and files. Spark parses, plans and runs them.
 
 Existing cells are written in DuckDB's dialect, so their text is first respelled (`spelling`) and
-the few clauses that Spark lacks are replaced one by one. `statements.run_sql` is the entry point.
+the few clauses that Spark lacks are replaced one by one (`queries`). `statements.run_sql` is the
+entry point.
 """

@@ -1,4 +1,4 @@
-"""The PIVOT and UNPIVOT statements, and `* REPLACE`. All text here is folded."""
+"""The PIVOT and UNPIVOT statements, `* REPLACE` and COLUMNS. All text here is folded."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridspark.errors import CellError
 from gridspark.functions.columns import quote
-from gridspark.sql.clauses import Clauses, join_clauses
+from gridspark.sql.clauses import Clauses, join_clauses, with_except
 from gridspark.sql.fragments import HIDDEN, NAME, split_list, string_literal
 from gridspark.sql.scope import Scope
 from gridspark.sql.table_functions import bind_tables
@@ -20,6 +20,7 @@ _PIVOT = rf"""\s* PIVOT\b (?P<table>.*?) \bON\b (?P<key>.*?) (?:\s+IN\s*\((?P<va
 _UNPIVOT = rf"""\s* UNPIVOT\b (?P<table>.*?) \bON\b (?P<columns>.*?)
                 (?:\bINTO\s+NAME\s+(?P<name>{NAME})\s+VALUES?\s+(?P<value>{NAME}))? \s*"""
 _REPLACING_STAR = rf"(?i)(\*\s*(?:EXCEPT\s*\({HIDDEN}\)\s*)?)REPLACE\s*\(({HIDDEN})\)"
+_COLUMNS = r"(?i)\bCOLUMNS\s*\(\s*(?:(?P<pattern>'[^']*')|(?P<star>\*[^()]*(?:\([^()]*\))?))\s*\)"
 _ALIASED = rf"(?is)(.*?)(?:\s+AS\s+({NAME}))?"
 
 
@@ -75,6 +76,26 @@ def with_replacements(clauses: Clauses, scope: Scope) -> str | None:
     return f"SELECT * FROM {scope.bind(widened.withColumns(moved).drop(*helpers.values()))}"
 
 
+def expand_columns(clauses: Clauses, scope: Scope) -> None:
+    """Repeat each select item with `COLUMNS('pattern')` or `COLUMNS(*)` for every such column."""
+    parts = scope.parts
+    if not re.search(_COLUMNS, parts.unfold(clauses["SELECT"])):
+        return
+    distinct, select_list = re.fullmatch(r"(?is)(\s*DISTINCT\b|)(.*)", clauses["SELECT"]).groups()
+    items = []
+    for item in map(parts.unfold, split_list(select_list)):
+        if not (found := re.search(_COLUMNS, item)):
+            items.append(item)
+            continue
+        star = with_except(parts.fold(found["star"] or "*"))
+        pattern = parts.string(parts.fold(found["pattern"] or ""))
+        names = scope.frame(f"SELECT {star} FROM {clauses['FROM']}").columns
+        if not (chosen := [quote(name) for name in names if re.search(pattern, name)]):
+            raise CellError(f"No column matches {found[0]}")
+        items += [f"{item.replace(found[0], name)} AS {name}" for name in chosen]
+    clauses["SELECT"] = parts.fold(f"{distinct} {', '.join(items)} ")
+
+
 def _distinct_labels(keys: DataFrame) -> list[str]:
     most = int(keys.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     labels = keys.dropna().distinct().take(most + 1)

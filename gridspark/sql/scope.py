@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, MutableMapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.columns import quote
 from gridspark.sql.fragments import Fragments
+from gridspark.sql.overloads import plan
 
-# Takes the arguments of `files.read_file` after the session.
+DUCKDB, SPARK = "duckdb", "spark"
+
+# Takes a path and optionally `FileOptions`.
 OpenFile = Callable[..., DataFrame]
 
 
@@ -23,7 +27,7 @@ class Scope:
     spark: SparkSession
     dialect: str
     parts: Fragments
-    frames: dict[str, DataFrame]
+    frames: MutableMapping[str, DataFrame]
     open_file: OpenFile
     with_clauses: tuple[str, ...] = ()
 
@@ -45,14 +49,17 @@ class Scope:
         for with_clause in reversed(self.with_clauses):
             query = f"{with_clause} ({query})"
         sql = self.parts.unfold(query)
-        mentioned = [name for name in self.frames if name.lower() in sql.lower()]
-        views = {name: f"__view_{uuid.uuid4().hex}" for name in mentioned}
+        views = {
+            name: f"__view_{uuid.uuid4().hex}"
+            for name in {name.lower(): name for name in self.frames}.values()
+            if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", sql)
+        }
         named = [f"{quote(name)} AS (SELECT * FROM {view})" for name, view in views.items()]
         try:
             for name, view in views.items():
                 # Dropping a view uncaches its plan; the filter makes that differ from the user's.
                 self.frames[name].where(F.lit(True)).createTempView(view)
-            return self.spark.sql(f"WITH {', '.join(named)} ({sql})" if named else sql)
+            return plan(self.spark, f"WITH {', '.join(named)} ({sql})" if named else sql)
         finally:
             for view in views.values():
                 self.spark.catalog.dropTempView(view)

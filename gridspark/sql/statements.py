@@ -2,50 +2,18 @@
 
 from __future__ import annotations
 
-import re
+from collections import ChainMap
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.errors import CellError
-from gridspark.functions.columns import with_unique_names
 from gridspark.sources.files import read_file
-from gridspark.sql import reshaping
-from gridspark.sql.asof import bind_asof_joins
-from gridspark.sql.clauses import (
-    Clauses,
-    join_clauses,
-    select_aliases,
-    split_clauses,
-    with_except,
-    with_expanded,
-)
-from gridspark.sql.fragments import HIDDEN, NAME, Fragments
-from gridspark.sql.scope import OpenFile, Scope
+from gridspark.sql.fragments import Fragments
+from gridspark.sql.queries import select
+from gridspark.sql.scope import DUCKDB, SPARK, OpenFile, Scope
+from gridspark.sql.session_tables import SessionTables
 from gridspark.sql.spelling import respell
-from gridspark.sql.table_functions import bind_tables
-from gridspark.storage import checkpoint
-
-DUCKDB, SPARK = "duckdb", "spark"
-
-_FLAGS = re.IGNORECASE | re.DOTALL
-_CREATE = re.compile(
-    rf"\s*CREATE\s+(?:OR\s+REPLACE\s+)?(?:TEMP(?:ORARY)?\s+)?(TABLE|VIEW)\s+({NAME})\s+AS\b(.*)",
-    _FLAGS,
-)
-_WITH = re.compile(r"\s*WITH\b(\s+RECURSIVE\b)?", _FLAGS)
-_DEFINITION = re.compile(
-    rf"\s*({NAME}(?:\s*\({HIDDEN}\))?)\s*AS\s*"
-    rf"(?:(MATERIALIZED)|NOT\s+MATERIALIZED)?\s*\(({HIDDEN})\)\s*,?",
-    _FLAGS,
-)
-_SET_OPERATOR = re.compile(
-    r"(?<![*\s])\s*\b((?:UNION|INTERSECT|EXCEPT)(?:\s+(?:ALL|DISTINCT))?(?:\s+BY\s+NAME)?)\b",
-    _FLAGS,
-)
-_TAIL = re.compile(r"(.*?)((?:\b(?:ORDER\s+BY|LIMIT|OFFSET)\s.*)?)", _FLAGS)
 
 
 def run_sql(
@@ -54,100 +22,25 @@ def run_sql(
     frames: Mapping[str, DataFrame] | None = None,
     dialect: str = DUCKDB,
     open_file: OpenFile | None = None,
+    tables: SessionTables | None = None,
 ) -> DataFrame:
     """The result of the last statement in `sql`, which can name `frames` and files as tables.
 
     `dialect` says how expressions are spelled. Both dialects have QUALIFY, ASOF JOIN, PIVOT and
-    UNPIVOT statements, `* EXCLUDE` and `* REPLACE`, DISTINCT ON, UNION BY NAME, USING SAMPLE,
-    queries that start with FROM, and `running_window`. `CREATE TABLE name AS` and
-    `WITH name AS MATERIALIZED` checkpoint their rows; such names last until the cell ends.
+    UNPIVOT statements, `* EXCLUDE`, `* REPLACE` and COLUMNS, DISTINCT ON, UNION BY NAME, USING
+    SAMPLE, DESCRIBE and SUMMARIZE, queries that start with FROM, and `running_window`. CREATE,
+    INSERT, UPDATE, DELETE and DROP work on `tables`, which come before frames of the same name.
     """
     if dialect not in (DUCKDB, SPARK):
         raise CellError(f"Unknown dialect '{dialect}'; use {DUCKDB} or {SPARK}")
-    open_file = open_file or partial(read_file, spark)
-    scope = Scope(spark, dialect, Fragments(), dict(frames or {}), open_file)
+    open_file = open_file or (lambda *file: read_file(spark, *file).rows)
+    tables = SessionTables() if tables is None else tables
+    scope = Scope(spark, dialect, Fragments(), ChainMap({}, tables, frames or {}), open_file)
     result = None
     text = scope.parts.fold(respell(sql) if dialect == DUCKDB else sql)
     for statement in filter(str.strip, text.split(";")):
-        created = _CREATE.fullmatch(statement)
-        query = _query(created[3] if created else statement, scope)
-        result = with_unique_names(scope.frame(query))
-        if created:
-            result = checkpoint(result) if created[1].upper() == "TABLE" else result
-            scope.frames[scope.parts.name(created[2])] = result
+        if (result := tables.run(statement, scope)) is None:
+            result = select(statement, scope)
     if result is None:
         raise CellError("The cell has no SQL")
     return result
-
-
-def _query(text: str, scope: Scope) -> str:
-    """One level of brackets and all levels inside it, as SQL that Spark accepts."""
-    with_clause, text = _with_clause(text, scope)
-    if with_clause:
-        scope = scope.inside(with_clause)
-    for inner in re.findall(rf"\(({HIDDEN})\)", text):
-        scope.parts[inner] = _query(scope.parts[inner], scope)
-
-    body, tail = _TAIL.fullmatch(text).groups()
-    if reshaped := reshaping.pivot(body, scope) or reshaping.unpivot(body, scope):
-        body = reshaped
-    elif _SET_OPERATOR.search(body):
-        body = _set_operation(_SET_OPERATOR.split(body), scope)
-    else:
-        body, tail = _select(text, scope), ""
-    return f"{with_clause} {body} {tail}".strip()
-
-
-def _with_clause(text: str, scope: Scope) -> tuple[str, str]:
-    """The leading WITH clause, rewritten, and the text after it."""
-    if not (head := _WITH.match(text)):
-        return "", text
-    clause, definitions, end = "", [], head.end()
-    while definition := _DEFINITION.match(text, end):
-        name, is_materialized, inner = definition.groups()
-        visible = scope.inside(clause) if clause else scope
-        body = _query(scope.parts[inner], visible)
-        if is_materialized:
-            body = f"SELECT * FROM {scope.bind(checkpoint(visible.frame(body)))}"
-        definitions.append(f"{name} AS ({body})")
-        clause, end = f"{head[0]} {', '.join(definitions)}", definition.end()
-    return clause, text[end:]
-
-
-def _set_operation(pieces: list[str], scope: Scope) -> str:
-    combined = _select(pieces[0], scope)
-    for operator, operand in zip(map(str.upper, pieces[1::2]), pieces[2::2]):
-        if operator.endswith("NAME"):
-            rows = scope.frame(combined).unionByName(scope.frame(_select(operand, scope)), True)
-            combined = f"SELECT {'' if 'ALL' in operator else 'DISTINCT'} * FROM {scope.bind(rows)}"
-        else:
-            combined += f" {operator} {_select(operand, scope)}"
-    return combined
-
-
-def _select(text: str, scope: Scope) -> str:
-    clauses = split_clauses(text)
-    if clauses is None or "FROM" not in clauses:
-        return text
-    clauses["SELECT"] = scope.parts.fold(with_except(clauses["SELECT"]))
-    clauses["FROM"] = bind_tables(clauses["FROM"], scope)
-    bind_asof_joins(clauses, scope)
-    if scope.dialect == DUCKDB and "WHERE" in clauses:
-        clauses["WHERE"] = _where(clauses, scope)
-    return reshaping.with_replacements(clauses, scope) or join_clauses(clauses, scope.parts)
-
-
-def _where(clauses: Clauses, scope: Scope) -> str:
-    """WHERE may use an alias of the select list, if no column has that name."""
-    condition, aliases = clauses["WHERE"], select_aliases(clauses["SELECT"], scope.parts)
-    words = scope.parts.unfold(condition)
-    if scope.parts.unfold(with_expanded(condition, aliases, scope.parts)) == words:
-        return condition
-    try:
-        columns = scope.frame(f"SELECT * FROM {clauses['FROM']}").columns
-    except AnalysisException:
-        # The tables make sense only within the whole statement, as in a recursive query.
-        return condition
-    for name in columns:
-        aliases.pop(name.lower(), None)
-    return with_expanded(condition, aliases, scope.parts)

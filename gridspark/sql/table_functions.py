@@ -1,4 +1,4 @@
-"""What a FROM clause can name besides tables: files, and windows that survive hot keys."""
+"""What a FROM clause can name besides tables: files, samples, and windows over hot keys."""
 
 from __future__ import annotations
 
@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from gridspark.errors import CellError
 from gridspark.operators import windows
+from gridspark.sources.files import FileOptions
+from gridspark.sql.clauses import Clauses
 from gridspark.sql.fragments import HIDDEN, NAME, Fragments, split_list
 from gridspark.sql.scope import Scope
 
-# The named arguments of read_csv, and Spark's options for them.
-CSV_OPTIONS = {
-    "delim": "sep",
-    "sep": "sep",
-    "header": "header",
+# The named arguments of read_csv and its kin, and the `FileOptions` that they set.
+_TEXT_ARGUMENTS = {
+    "delim": "separator",
+    "sep": "separator",
     "quote": "quote",
-    "nullstr": "nullValue",
+    "nullstr": "null_text",
+    "sheet": "sheet",
 }
-_OTHER_ARGUMENTS = ("sheet", "ignore_errors", "auto_detect")
+_SWITCHES = {"header": "has_header", "all_varchar": "as_text", "filename": "with_filename"}
+_ALWAYS_ON = ("auto_detect", "ignore_errors", "union_by_name")
 
 RUNNING_FUNCTIONS = {
     "row_number": windows.running_count,
@@ -40,7 +43,8 @@ _RUNNING_USAGE = (
 _TABLE = re.compile(
     rf"""(?P<before> \A | , | \bJOIN ) \s*
          (?: (?P<path> '{HIDDEN}' )
-           | (?: read_(?P<format> csv|json|parquet|xlsx )(?:_auto)? | running_window )
+           | (?: read_(?P<format> csv|json|json_objects|parquet|xlsx )(?:_auto)?
+               | running_window )
              \s* \( (?P<arguments> {HIDDEN} ) \) )""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -64,16 +68,42 @@ def bind_tables(from_clause: str, scope: Scope) -> str:
     return from_clause if lists_values else _TABLE.sub(table, from_clause)
 
 
-def _read_file(extension: str, arguments: str, scope: Scope) -> DataFrame:
+def bind_sample(clauses: Clauses, scope: Scope) -> None:
+    """Replace USING SAMPLE: a share of the rows, each with that chance, or an exact number.
+
+    With a seed, the same table gives the same rows.
+    """
+    if not (sample := scope.parts.unfold(clauses.pop("USING SAMPLE", ""))):
+        return
+    if not (numbers := re.findall(r"[\d.]+", sample)):
+        raise CellError("USING SAMPLE needs a share or a number of rows")
+    size, chance = numbers[0], f"rand({''.join(numbers[1:2])})"
+    if re.search(r"(?i)%|PERCENT", sample):
+        kept = f"{chance} * 100 < {size} AND ({clauses.get('WHERE', 'true')})"
+        clauses["WHERE"] = scope.parts.fold(kept)
+        return
+    rows = scope.frame(f"SELECT * FROM {clauses['FROM']}").withColumn("__lot", F.expr(chance))
+    # With near certainty enough lots lie below this, so that few rows need sorting.
+    enough = (1.1 * int(size) + 1000) / max(rows.count(), 1)
+    lots, _ = windows.with_positions(rows.where(F.col("__lot") < enough), [F.col("__lot")], "__lot")
+    alias = re.search(rf"({NAME})?\s*\Z", clauses["FROM"])[1] or ""
+    clauses["FROM"] = f"{scope.bind(lots.where(F.col('__lot') < int(size)).drop('__lot'))} {alias}"
+
+
+def _read_file(kind: str, arguments: str, scope: Scope) -> DataFrame:
     path, _, named = arguments.partition(",")
-    given = {}
+    options = {}
     for item in split_list(named):
-        key, _, value = item.partition("=")
-        given[key.strip(" :").lower()] = scope.parts.string(value.lstrip(">"))
-    if unknown := given.keys() - {*CSV_OPTIONS, *_OTHER_ARGUMENTS}:
-        raise CellError(f"read_{extension} does not take {', '.join(sorted(unknown))}")
-    options = {CSV_OPTIONS[key]: value for key, value in given.items() if key in CSV_OPTIONS}
-    return scope.open_file(scope.parts.string(path), given.get("sheet"), options, extension)
+        key, _, written = item.partition("=")
+        key, value = key.strip(" :").lower(), scope.parts.string(written.lstrip(">"))
+        is_on = value.lower() in ("true", "1")
+        if key in _TEXT_ARGUMENTS:
+            options[_TEXT_ARGUMENTS[key]] = value.replace(r"\t", "\t")
+        elif key in _SWITCHES:
+            options[_SWITCHES[key]] = is_on
+        elif key not in _ALWAYS_ON or not is_on:
+            raise CellError(f"read_{kind} does not take {key} = {value}")
+    return scope.open_file(scope.parts.string(path), FileOptions(kind, **options))
 
 
 def _running_window(arguments: str, scope: Scope) -> DataFrame:

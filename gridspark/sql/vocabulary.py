@@ -19,22 +19,28 @@ TYPE_NAMES = {
     "BOOL": "BOOLEAN",
 }
 
-# DuckDB casts to these by taking the nearest integer, as Spark does only for decimals.
+# DuckDB casts to these by taking the nearest integer. A tie goes to the even one for floats, and
+# otherwise away from zero, as in Spark's casts to decimals.
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "INTEGER", "BIGINT")
-NEAREST_INTEGER = "DECIMAL(38,0)"
+NEAREST_INTEGER = (
+    "if(typeof({0}) IN ('double', 'float'), {cast}(rint(double({0})) AS DECIMAL(38,0)), "
+    "{cast}({0} AS DECIMAL(38,0)))"
+)
+
+# Division is that of floats, so dividing by zero gives an infinity or NaN.
+DIVISION = "coalesce(try_divide(({0}) * 1D, double({1})), ({0}) * power({1}, -1))"
+
+FULL_MATCH = r"'\\A(?:' || {} || ')\\z'"
+
+# Spark has functions of these names that compute something else.
+REFUSED_FUNCTIONS = ("date_sub", "datesub", "decode", "hash", "histogram", "make_interval")
 
 RENAMED_FUNCTIONS = {
     "approx_quantile": "approx_percentile",
-    "arg_max": "max_by",
-    "arg_min": "min_by",
-    "argmax": "max_by",
-    "argmin": "min_by",
     "array_length": "array_size",
     "array_to_string": "array_join",
     "ends_with": "endswith",
-    "generate_series": "sequence",
-    "list": "collect_list",
-    "list_contains": "array_contains",
+    "json_keys": "json_object_keys",
     "list_filter": "filter",
     "list_max": "array_max",
     "list_min": "array_min",
@@ -51,14 +57,113 @@ RENAMED_FUNCTIONS = {
 }
 
 # Aggregates with an ORDER BY inside, of {value} by {key}: ascending, then descending.
-_SORTED = "sort_array(collect_list(struct({key}, {value} AS item)), %s).item"
+_LIST = "if(count(*){over} > 0, (%s).item, NULL)"
+_SORTED = _LIST % "sort_array(collect_list({distinct} struct({key}, {value} AS item)){over}, %s)"
 ORDERED_AGGREGATES = {
-    "first": ("min_by({value}, {key})", "max_by({value}, {key})"),
-    "last": ("max_by({value}, {key})", "min_by({value}, {key})"),
+    "first": ("min_by({value}, {key}){over}", "max_by({value}, {key}){over}"),
+    "last": ("max_by({value}, {key}){over}", "min_by({value}, {key}){over}"),
     "list": (_SORTED % "true", _SORTED % "false"),
     "array_agg": (_SORTED % "true", _SORTED % "false"),
 }
 
+# Spark leaves nulls out of lists, and has only the population forms of the higher moments.
+_LIST_WITH_NULLS = _LIST % "collect_list({distinct} struct({0} AS item)){over}"
+_N = "double(count({0}){over})"
+_SKEWNESS = f"try_divide(skewness({{0}}){{over}} * sqrt({_N} * ({_N} - 1)), {_N} - 2)"
+_KURTOSIS = (
+    f"try_divide((({_N} + 1) * kurtosis({{0}}){{over}} + 6) * ({_N} - 1), ({_N} - 2) * ({_N} - 3))"
+)
+
+# Spark stops reading JSON after the first value, so the text is parsed inside a wrapper.
+JSON_VALID = (
+    """(CASE WHEN ({0}) IS NOT NULL THEN map_values(transform_values(from_json("""
+    """concat('{{"value":[', {0}, '],"end of text":[]}}'), 'map<string,array<string>>', """
+    """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')), """
+    """(key, items) -> size(items))) <=> array(1, 0) END)"""
+)
+JSON_LENGTH = "get(transform(array({0}), j -> nvl2(j, nvl(json_array_length(j), 0), NULL)), 0)"
+JSON_TYPE = """get(transform(array({0}), json -> CASE
+    WHEN json LIKE '{{%' THEN 'OBJECT' WHEN json LIKE '[%' THEN 'ARRAY'
+    WHEN json LIKE '"%' THEN 'VARCHAR' WHEN json IN ('true', 'false') THEN 'BOOLEAN'
+    WHEN json = 'null' THEN 'NULL' WHEN json RLIKE '^[0-9]+$' THEN 'UBIGINT'
+    WHEN json RLIKE '^-[0-9]+$' THEN 'BIGINT' WHEN json IS NOT NULL THEN 'DOUBLE' END), 0)"""
+
+
+def _series(first: str, last: str, step: str) -> str:
+    """Both ends are included, and a series that runs the wrong way is empty."""
+    arrives = f"({first}) = ({last}) OR (({first}) + ({step}) > ({first})) = (({last}) > ({first}))"
+    values = f"sequence({first}, {last}, {step})"
+    return f"(CASE {arrives} WHEN true THEN {values} WHEN false THEN array() END)"
+
+
+def _between(cut: str, size: str, first: str, last: str) -> str:
+    """Positions `first` to `last` of {0}, counted from 1 or, if negative, from the end."""
+    start = f"greatest(if({first} < 0, {size} + {first} + 1, {first}), 1)"
+    count = f"if({last} < 0, {size} + {last} + 1, {last}) - {start} + 1"
+    return f"{cut}({{0}}, {start} + 0 * ({first} + {last}), greatest({count}, 0))"
+
+
+def _bucket(origin: str, month_origin: str) -> list[str]:
+    """The start of the period of length {0} that holds {1}: by time or months, day or time."""
+    moment, origin = "CAST({1} AS TIMESTAMP_NTZ)", f"CAST({origin} AS TIMESTAMP_NTZ)"
+    seconds = "CAST({0} + INTERVAL '0' SECOND AS DECIMAL(18,6))"
+    past = f"pmod(CAST({moment} - {origin} AS DECIMAL(18,6)), {seconds})"
+    months = "CAST({0} + INTERVAL '0' MONTH AS INT)"
+    month = "trunc(date({1}), 'month')"
+    first_month = f"trunc(date({month_origin}), 'month')"
+    months_past = f"pmod(int(months_between({month}, {first_month})), {months})"
+    starts = f"({moment} - {past} * INTERVAL '1' SECOND)", f"add_months({month}, -{months_past})"
+    forms = "date_add(date(%s), 0 * unix_date({1}))", "CAST(%s AS TIMESTAMP_NTZ)"
+    return [form % start for start in starts for form in forms]
+
+
+_SERIES = {1: ("0", "{0}", "1"), 2: ("{0}", "{1}", "1"), 3: ("{0}", "{1}", "{2}")}
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_EPOCH_SECONDS = f"CAST(CAST({{0}} AS TIMESTAMP_NTZ) - {_EPOCH} AS DECIMAL(18,6))"
+
+# In `substr`, position 0 lies before the text, and a negative length reaches backwards.
+_SUBSTRING_AT = "if(({1}) < 0, length({0}) + ({1}) + 1, {1})"
+_SUBSTRING_FROM = f"greatest({_SUBSTRING_AT} + least({{2}}, 0), 1)"
+_SUBSTRING = (
+    f"substr({{0}}, {_SUBSTRING_FROM}, "
+    f"{_SUBSTRING_AT} + if(({{2}}) < 0, 0, {{2}}) - {_SUBSTRING_FROM})"
+)
+
+# The forms of each expression that `overloads` chooses from, the most particular first.
+OVERLOADS = {
+    "concat": ["flatten(array_compact({0}))", "{1}"],
+    "difference": ["bigint(unix_date({0}) - unix_date({1}))", "{0} - {1}"],
+    "element": [
+        "try_element_at(flatten(array({0})), nullif(int({1}), 0))",
+        "try_element_at({0}, {1})",
+        _between("substr", "length({0})", "({1})", "({1})"),
+    ],
+    "epoch": ["double(CAST(({0}) * 1 AS DECIMAL(18,6)))", f"double({_EPOCH_SECONDS})"],
+    "epoch_ms": [
+        f"timestampadd(MILLISECOND, ({{0}}) | 0L, {_EPOCH})",
+        f"bigint(round({_EPOCH_SECONDS} * 1000))",
+    ],
+    "floor_division": ["((({0}) | 0) DIV (({1}) | 0))", DIVISION],
+    "length": ["bigint(array_size({0}))", "bigint(length({0}))"],
+    "slice": [
+        _between("slice", "array_size({0})", "({1})", "({2})"),
+        _between("substr", "length({0})", "({1})", "({2})"),
+    ],
+    "time_bucket": _bucket("'2000-01-03'", "'2000-01-01'"),
+    "time_bucket_from": _bucket("{2}", "{2}"),
+}
+OVERLOADED_FUNCTIONS = {
+    ("array_slice", 3): "slice",
+    ("epoch", 1): "epoch",
+    ("epoch_ms", 1): "epoch_ms",
+    ("len", 1): "length",
+    ("length", 1): "length",
+    ("list_extract", 2): "element",
+    ("list_slice", 3): "slice",
+    ("time_bucket", 2): "time_bucket",
+    ("time_bucket", 3): "time_bucket_from",
+}
+
 _SPLIT = r"split({0}, '\\Q' || {1} || '\\E')"
 _BOUNDARIES = "timestampdiff({unit}, date_trunc({0}, {1}), date_trunc({0}, {2}))"
 _FROM_SUNDAY = "(dayofweek({0}) - 1)"
@@ -73,8 +178,16 @@ REPLACE_FIRST = (
     + " || '$' || '{{rest}}')"
 )
 
-# Calls that need more than another name, by name and number of arguments.
+# Calls that need more than another name, by name and number of arguments. {over} stands for the
+# FILTER and OVER clauses of an aggregate.
 REWRITTEN_FUNCTIONS = {
+    **{("generate_series", n): _series(*ends) for n, ends in _SERIES.items()},
+    **{("range", n): f"array_remove({_series(*ends)}, {ends[1]})" for n, ends in _SERIES.items()},
+    ("any_value", 1): "any_value({0}, true)",
+    ("arg_max", 2): "max_by({0}, nvl2({0}, {1}, NULL))",
+    ("arg_min", 2): "min_by({0}, nvl2({0}, {1}, NULL))",
+    ("array_agg", 1): _LIST_WITH_NULLS,
+    ("array_position", 2): "nullif(array_position({0}, {1}), 0)",
     ("count", 0): "count(*)",
     ("date_add", 2): "(({0}) + ({1}))",
     ("date_diff", 3): _BOUNDARIES,
@@ -83,10 +196,15 @@ REWRITTEN_FUNCTIONS = {
     ("dayname", 1): "date_format({0}, 'EEEE')",
     ("dayofweek", 1): _FROM_SUNDAY,
     ("dow", 1): _FROM_SUNDAY,
-    ("epoch", 1): "double((({0}) - TIMESTAMP_NTZ '1970-01-01')::DECIMAL(18,6))",
     ("isfinite", 1): "(abs({0}) < double('inf'))",
+    ("isinf", 1): "(abs({0}) = double('inf'))",
     ("isnan", 1): "(({0}) = double('nan'))",
     ("isodow", 1): "(weekday({0}) + 1)",
+    ("json_valid", 1): JSON_VALID,
+    ("kurtosis", 1): _KURTOSIS,
+    ("left", 2): "left({0}, if(({1}) < 0, length({0}) + ({1}), {1}))",
+    ("list", 1): _LIST_WITH_NULLS,
+    ("list_contains", 2): "(array_position({0}, {1}) > 0)",
     ("list_distinct", 1): "array_distinct(array_compact({0}))",
     ("log", 1): "log10({0})",
     ("ltrim", 2): "trim(LEADING {1} FROM {0})",
@@ -95,19 +213,34 @@ REWRITTEN_FUNCTIONS = {
     ("quantile_disc", 2): _DISCRETE_QUANTILE,
     ("regexp_extract", 2): "regexp_extract({0}, {1}, 0)",
     ("regexp_extract_all", 2): "regexp_extract_all({0}, {1}, 0)",
-    ("regexp_full_match", 2): r"regexp_like({0}, '\\A(?:' || {1} || ')\\z')",
+    ("regexp_full_match", 2): f"regexp_like({{0}}, {FULL_MATCH.format('{1}')})",
     ("regexp_replace", 3): REPLACE_FIRST,
+    ("right", 2): "right({0}, if(({1}) < 0, length({0}) + ({1}), {1}))",
     ("rtrim", 2): "trim(TRAILING {1} FROM {0})",
+    ("second", 1): "bigint(extract(SECOND FROM {0}))",
+    ("skewness", 1): _SKEWNESS,
     ("split", 2): _SPLIT,
     ("string_agg", 1): "string_agg({0}, ',')",
     ("string_split", 2): _SPLIT,
     ("struct_extract", 2): "({0})[{1}]",
+    ("substr", 3): _SUBSTRING,
     ("trim", 2): "btrim({0}, {1})",
     ("weekday", 1): _FROM_SUNDAY,
 }
 
-TIME_TEXT_FUNCTIONS = {
-    "strftime": "date_format({0}, {1})",
+# Other names of the functions above.
+SYNONYMS = {
+    "argmax": "arg_max",
+    "argmin": "arg_min",
+    "array_contains": "list_contains",
+    "list_position": "array_position",
+    "max_by": "arg_max",
+    "min_by": "arg_min",
+    "seconds": "second",
+    "substring": "substr",
+}
+
+TIME_PARSERS = {
     "strptime": "to_timestamp_ntz({0}, {1})",
     "try_strptime": "CAST(try_to_timestamp({0}, {1}) AS TIMESTAMP_NTZ)",
 }
@@ -133,3 +266,11 @@ TIME_DIRECTIVES = {
     "%f": "SSSSSS",
     "%%": "%",
 }
+COMPUTED_DIRECTIVES = {
+    "%W": "lpad(string((dayofyear({0}) + 6 - weekday({0})) DIV 7), 2, '0')",
+    "%U": "lpad(string((dayofyear({0}) + 7 - dayofweek({0})) DIV 7), 2, '0')",
+    "%V": "lpad(string(weekofyear({0})), 2, '0')",
+    "%G": "string(extract(YEAROFWEEK FROM {0}))",
+    "%u": "string(weekday({0}) + 1)",
+    "%w": "string(dayofweek({0}) - 1)",
+}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import assert_rows, values
 
-from gridspark import CellError
+from gridspark import CellError, Notebook, ObjectStore
 from gridspark.catalog import folders, types
 from gridspark.catalog.buckets import bucket_tree
 from gridspark.catalog.search import search_nodes
@@ -166,3 +166,35 @@ def test_search_options(search):
     assert len(search("*", source_type="s3bucket", max_results=5000)) == 4
     with pytest.raises(CellError, match="blank"):
         search("  ")
+
+
+def test_sized_types_are_numbers_to_a_chart(spark):
+    expected = [
+        ("clickhouse", "Nullable(Decimal(18, 2))", "NUMBER"),
+        ("clickhouse", "FixedString(16)", "STRING"),
+        ("clickhouse", "Bool", "NUMBER"),
+        ("bigquery", "NUMERIC(12, 2)", "NUMBER"),
+        ("bigquery", "BOOL", "STRING"),
+        ("snowflake", "TIMESTAMP_NTZ(9)", "DATE"),
+        ("mysql", "decimal(9,2)", "NUMBER"),
+    ]
+    columns = spark.createDataFrame(expected, "engine string, name string, label string")
+    label = types.result_type(F.col("engine"), F.col("name"))
+    assert_rows(columns.withColumn("label", label), expected)
+
+
+def test_a_notebook_browses_and_searches_its_stores_and_files(spark, tmp_path, monkeypatch):
+    for path in ("store/raw/2024/report.csv", "store/raw/a.csv", "files/docs/report.md"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("x")
+    monkeypatch.setattr(ObjectStore, "address", lambda store, path: f"{tmp_path}/store/{path}")
+    notebook = Notebook(spark, {"s3": ObjectStore("lake", "team/")}, files=f"{tmp_path}/files")
+
+    roots = notebook.browse().select("source", "name", "node_type")
+    assert_rows(roots, [("s3bucket", "lake", "root"), ("runtime", "docs", "directory")])
+    level = notebook.browse("/raw/", "s3bucket", "s3").select("path", "node_type", "size_bytes")
+    assert_rows(level, [("raw/2024", "directory", None), ("raw/a.csv", "file", 1)])
+    assert notebook.browse("raw", "s3bucket", "unknown").isEmpty()
+    assert notebook.browse("absent", "runtime").isEmpty()
+    found = values(notebook.search("REPORT"), "path")
+    assert sorted(found) == ["/docs/report.md", "lake/team/raw/2024/report.csv"]

@@ -8,6 +8,7 @@ import pytest
 from support import assert_rows
 
 from gridspark import CellError, FolderDatabase, Notebook
+from gridspark.charts.build import build_chart
 from gridspark.operators.text import fetch_json
 from gridspark.reports.cells import (
     MonthlyKpiCell,
@@ -147,10 +148,38 @@ def test_chart_cells_with_odd_settings(spark, entries):
     cells = stored(
         spark, "{broken", {"xAxis": {}}, {"xAxis": {"field": "name"}, "yAxis": {"primary": series}}
     )
-    assert_rows(
-        ChartRefresh(entries, cells).marks(), [(2, 2, "a", None, 1.5), (2, 2, "b", None, 4.0)]
-    )
+    by_default_measure = [(2, 1, "a", None, 3.0), (2, 1, "b", None, 4.0)]
+    medians = [(2, 2, "a", None, 1.5), (2, 2, "b", None, 4.0)]
+    assert_rows(ChartRefresh(entries, cells).marks(), by_default_measure + medians)
     assert_rows(
         ChartRefresh(entries, cells).statuses(),
-        [(0, "EMPTY", 0), (1, "EMPTY", 0), (2, "SUCCESS", 2)],
+        [(0, "EMPTY", 0), (1, "EMPTY", 0), (2, "SUCCESS", 4)],
     )
+
+
+def test_a_report_gives_each_chart_the_status_that_it_has_alone(spark, monkeypatch):
+    monkeypatch.setattr("gridspark.charts.base.MAX_CELLS", 100)
+    frame = spark.range(100).selectExpr("id", "date_from_unix_date(id % 50) AS day", "'a' AS kind")
+
+    def chart(*series):
+        axis = {"field": "day", "temporalFormat": "yearmonthdate"}
+        return {"xAxis": axis, "yAxis": {"primary": [{"field": "id"} | item for item in series]}}
+
+    charts = [
+        chart({"aggregate": "none", "mark": "point"}),
+        chart({"mark": "stacked_column"}, {"field": "day", "aggregate": "max"}),
+        chart({"color_by": {"field": "kind"}}),
+        {"chartType": "histogram", "histogramSettings": {"field": "id"}},
+    ]
+    alone = [build_chart(frame, settings) for settings in charts]
+    assert [item.status for item in alone] == ["OVERLOADED", "SUCCESS", "OVERLOADED", "SUCCESS"]
+    counts = [sum(layer.count for layer in item.layers) for item in alone]
+    report = ChartRefresh(frame, stored(spark, *charts))
+    assert_rows(report.statuses(), [(n, alone[n].status, count) for n, count in enumerate(counts)])
+    assert_rows(report.marks().groupBy("cell_id").count(), enumerate(counts[:3]))
+
+
+def test_the_row_limit_of_variables_can_be_set(spark):
+    with pytest.raises(CellError, match="more than 2 rows"):
+        Notebook(spark, variable_rows=2).canvas({"rows": [spark.range(3)]})
+    assert Notebook(spark, variable_rows=1).text("{{ n }}", {"n": spark.range(1)}) == '[{"id":0}]'

@@ -3,8 +3,10 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from support import INF, NAN, assert_rows, plan_of, values
 
@@ -15,6 +17,8 @@ from gridspark.sinks.save import save
 from gridspark.sinks.warehouse import WarehouseTable
 from gridspark.sources.connections import embedded_warehouse
 from gridspark.sources.datasource import database_source, file_source, frame_source
+from gridspark.sources.engines import ENGINES
+from gridspark.sources.statement_text import is_query, sort_keys
 from gridspark.sources.warehouse import ResultColumn
 
 SECRET = "made-up-secret"
@@ -69,6 +73,44 @@ def test_rows_that_a_repeated_task_inserted_twice_are_not_published(spark, wareh
     assert len(attempts) == 2 and sorted(values(table.read())) == [0, 1, 2, 3, 4]
 
 
+def test_statements_run_once_and_queries_keep_their_order(spark, warehouse, tmp_path):
+    notebook = Notebook(spark, {"db": warehouse}, cache=ResultCache(spark, str(tmp_path)))
+    run = partial(notebook.sql, datasource=database_source("db"))
+    run("CREATE TABLE prices (n INTEGER, price DECIMAL(5,2))")
+    for _ in range(2):
+        response = run("INSERT INTO prices VALUES (1, 0.5), (3, 2), (2, 9)").response()
+        assert (response["rows"], response["total_rows"]) == ([], 0)
+    cell = run("SELECT * FROM prices -- a comment\nORDER BY -price", limit=3, offset=1)
+    assert cell.frame.dtypes == [("N", "bigint"), ("PRICE", "double")]
+    assert (values(cell.page), cell.total_rows) == ([2, 3, 3], 6)
+    assert "items" in values(notebook.browse("shop", "database", "db"), "name")
+
+
+@pytest.mark.parametrize(
+    "sql, keys",
+    [
+        ('SELECT * FROM t ORDER BY 2 DESC NULLS LAST, "A" LIMIT 5', ['"b" DESC NULLS LAST', '"a"']),
+        ("SELECT a, rank() OVER (ORDER BY a) AS b FROM t WHERE c = 'ORDER BY a'", None),
+        ("SELECT a, b FROM t ORDER BY a, abs(b)", []),
+    ],
+)
+def test_a_query_s_own_sort_keys(sql, keys):
+    assert is_query(sql) and sort_keys(sql, ["a", "b"], ENGINES["postgres"]) == keys
+    assert not is_query(f"WITH gone AS (DELETE FROM t RETURNING *) {sql}")
+
+
+def test_a_table_is_split_on_its_most_even_column(spark, warehouse):
+    rows = spark.range(400).selectExpr("7L AS constant", "if(id < 9, id, 0) AS hot", "int(id) AS n")
+    save(rows, table := WarehouseTable(spark, warehouse, "shop", "uneven"), create=True)
+    sizes = values(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 400 and max(sizes) < 110
+
+
+def test_the_embedded_warehouse_checks_its_details(spark, tmp_path):
+    with pytest.raises(CellError, match="port"):
+        embedded_warehouse(spark, str(tmp_path), port=70_000)
+
+
 def test_the_login_reaches_the_warehouse(spark, warehouse):
     as_me = replace(warehouse, properties={"user": "me", "password": SECRET})
     found = as_me.read_query(spark, "SELECT CURRENT_USER AS name FROM sysibm.sysdummy1")

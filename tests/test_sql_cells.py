@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from support import assert_matches_sql, assert_rows, database, plan_of, values
+from support import INF, NAN, assert_matches_sql, assert_rows, database, plan_of, values
 
 from gridspark import CellError, file_source, frame_source
 from gridspark.plans.sql_cells import jobs
@@ -93,6 +94,57 @@ ANY_ORDER = [
               list(sym ORDER BY "Unit Price" DESC) AS c FROM trades""",
     "SELECT id * 2 AS twice, id AS sym FROM trades WHERE (twice > 2) AND sym = 'a'",
     "SELECT id AS day, try_strptime(note, '%Y') AS a FROM trades WHERE extract(day FROM ts) > day",
+    "SELECT DISTINCT ON (1) sym, id AS n FROM trades ORDER BY 1, 2 DESC",
+    "SELECT DISTINCT ON (sym) sym, id FROM trades ORDER BY ALL DESC",
+    "SELECT sym FROM trades INTERSECT SELECT sym FROM quotes",
+    "SELECT sym FROM trades EXCEPT ALL SELECT sym FROM quotes",
+    "SELECT id FROM trades t WHERE NOT EXISTS (SELECT 1 FROM quotes q WHERE q.sym = t.sym)",
+    "SELECT id FROM trades t ANTI JOIN quotes q ON q.sym = t.sym",
+    """SELECT id FROM trades t
+       WHERE id > (SELECT avg(id - len(note)) FROM trades o WHERE o.sym = t.sym) - id / 4""",
+    """SELECT id, bid FROM trades t JOIN quotes q
+       ON t.sym = q.sym AND q.ts BETWEEN t.ts - INTERVAL 2 DAY AND t.ts""",
+    """SELECT arg_max(ts, id) AS a, min_by(sym, abs(id - 4) + id / 9) AS b, skewness(id * id) AS c,
+              kurtosis(id * id) AS d, list_sort(list(sym)) AS e, list(id) FILTER (id > 9) AS f,
+              list_sort(array_agg(DISTINCT sym)) AS g, kurtosis(id) FILTER (WHERE id < 4) AS h
+       FROM trades""",
+    "SELECT id, list(sym) OVER (ORDER BY id) AS a, id / sum(id) OVER () AS b FROM trades",
+    """SELECT generate_series(3, id) AS a, range(id) AS b, generate_series(id, 2, -2) AS c,
+              concat([id], NULL, [2]) AS d, array_position([1, 2], id) AS e, concat(id, ts) AS f,
+              list_contains([1, NULL], id) AS g FROM trades""",
+    """SELECT 7.5 // 2 AS a, (id + 0.5)::DOUBLE::INT AS b, (id + 0.5)::INT AS c, -id // 4 AS d,
+              100 * id / 7 % 3 - id - -id AS e, CASE WHEN id > 2 THEN id END / 4 / 2 AS f,
+              1.00 / 3 AS g, -id - id * 2 AS h, ts + INTERVAL (id) DAY / 2 AS i FROM trades""",
+    """SELECT left(note, 2 - id) AS a, right(note, 2 - id) AS b, substr('hello', id - 3, 3) AS c,
+              substring('hello', 2 * id - 9, id - 3) AS d, note[2:id] AS e, note[-id] AS f,
+              substr('hello', -7, id) AS g FROM trades""",
+    r"""SELECT note LIKE '%a\b' AS a, 'a_b' LIKE 'a\_b' AS b, 'a_b' LIKE 'a!_b' ESCAPE '!' AS c,
+               sym ~ 'a|b' AS d, note !~ 'x.*' AS e, note NOT SIMILAR TO 'x' || '.*' AS f,
+               sym ~~* 'A%' AS g FROM trades""",
+    """SELECT ts::DATE - DATE '2023-12-01' AS a, ts - TIMESTAMP '2024-01-01' AS b,
+              epoch_ms(ts) AS c,
+              extract(second FROM ts + INTERVAL '5.5' SECOND) AS d, epoch_ms(id * 1500) AS e,
+              epoch(ts - TIMESTAMP '2024-01-01') AS f, strftime(ts, '%G-%V-%u %W/%U/%w') AS g
+       FROM trades WHERE ts::DATE - DATE '2024-01-01' > 1 OR ts IS NULL""",
+    """SELECT time_bucket(INTERVAL '2 days', ts) AS a, time_bucket(INTERVAL 1 WEEK, ts::DATE) AS b,
+              time_bucket(INTERVAL 5 MONTH, ts) AS c, time_bucket(INTERVAL 7 MONTH, ts::DATE) AS d,
+              time_bucket(INTERVAL 5 HOUR, ts, TIMESTAMP '2024-06-01 00:30:00') AS e FROM trades""",
+    """SELECT len(note) AS a, length(range(id)) AS b, range(5)[id:] AS c, range(5)[-id:3] AS d,
+              range(5)[:id - 3] AS e, [1, 2][id - 1] AS f,
+              list_transform([note], lambda x: len(x)) AS g FROM trades""",
+    """SELECT json_extract(j, '$.s') AS a, j -> 'n' AS b, j -> 'k' -> 1 AS c, j -> 'absent' AS d,
+              json_type(j, '$.k[0]') AS e, json_type(j) AS f, json_array_length(j, 'k') AS g,
+              j -> '$.k' AS h, json_valid(j) AS i, json_valid(j || ',1') AS k, j -> '$.k[2]' AS l
+       FROM (SELECT '{"s": "é", "n": null, "k": [-1, {"x": 1, "x": 2}, "s"]}' AS j)""",
+    "SELECT format('{}: {:.2f} {:,} {:03d}', sym, id / 3, id * 1000, id) AS a FROM trades",
+    "SELECT range, generate_series FROM range(3), generate_series(1, range)",
+    "SELECT COLUMNS('^s|d$'), COLUMNS('Price') * 2 FROM trades",
+    "SELECT max(COLUMNS(* EXCLUDE (note))) FROM trades",
+    "SELECT sym, sum(id), len(sym) FROM trades GROUP BY sym, len(sym)",
+    "DESCRIBE trades",
+    "DESCRIBE SELECT [id] AS a, {'x': ts::DATE} AS b, id::DECIMAL(9,2) AS c FROM trades",
+    "SELECT * EXCLUDE (avg, std, q25, q50, q75, approx_unique) FROM (SUMMARIZE trades)",
+    "SELECT avg, approx_unique, q50 FROM (SUMMARIZE SELECT id FROM trades WHERE id < 6)",
 ]
 IN_ORDER = [
     "SELECT sym, count(*) AS rows FROM trades GROUP BY sym ORDER BY sym IS NULL, rows DESC, sym",
@@ -127,6 +179,24 @@ def test_same_order_as_duckdb(spark, folder, frames, sql):
     assert_rows(run_sql(spark, sql, frames), database(folder).sql(sql).fetchall(), ordered=True)
 
 
+def test_dividing_by_zero_gives_what_floats_give(spark):
+    assert_rows(run_sql(spark, "SELECT 1 / 0, -1.5 / 0, 0 / 0, NULL / 0"), [(INF, -INF, NAN, None)])
+
+
+def test_tildes_and_arrows_mean_what_they_do_in_duckdb_1(spark):
+    sql = "SELECT 'ab' ~ 'a', 'ab' !~ 'a', ~1, list_filter([1, 3], x -> 2 < x)"
+    assert_rows(run_sql(spark, sql), [(False, True, -2, [3])])
+
+
+@pytest.mark.parametrize("size", ["10% (bernoulli, {})", "50 ROWS REPEATABLE ({})"])
+def test_a_sample_follows_its_seed(spark, size):
+    def sample(seed):
+        sql = f"FROM numbers USING SAMPLE {size.format(seed)}"
+        return sorted(values(run_sql(spark, sql, {"numbers": spark.range(5000)})))
+
+    assert sample(42) == sample(42) != sample(43)
+
+
 def test_files_are_tables(spark, folder):
     sql = f"""SELECT id, bid FROM '{folder}/trades.parquet'
               JOIN read_parquet('{folder}/quotes.parquet') USING (sym)"""
@@ -138,6 +208,37 @@ def test_duckdb_runs_the_stale_cells_report_unchanged(spark, data_dir):
     assert_matches_sql(jobs.sql_source_dialect(spark, data_dir), sql, data_dir)
 
 
+def test_duckdb_runs_the_json_report_unchanged(spark, data_dir):
+    assert_matches_sql(jobs.sql_json_extract(spark, data_dir), jobs.PROPERTIES, data_dir)
+
+
+def test_json_may_repeat_a_nested_key(spark):
+    props = '{"plan": "pro", "more": {"a": 1, "a": 2}}'
+    frames = {"frame_rows": spark.createDataFrame([(1, props)], "row_id int, props string")}
+    assert run_sql(spark, jobs.PROPERTIES, frames).first()[:3] == (1, True, "pro")
+
+
+def test_column_profile_is_within_its_error_bounds(spark, data_dir):
+    profile = {row.column_name: row for row in jobs.sql_column_profile(spark, data_dir).collect()}
+    entries = database(data_dir).table("frame_rows")
+    assert list(profile) == entries.columns
+    for name, row in profile.items():
+        exact = f"count(*), round(100 - 100 * count({name}) / count(*), 2), count(DISTINCT {name})"
+        count, nulls, distinct = entries.aggregate(exact).fetchall()[0]
+        assert (row.row_count, float(row.null_percentage)) == (count, nulls)
+        assert abs(row.approx_unique - distinct) <= max(2, 0.05 * distinct)
+    for name in ("amount", "quantity", "score", "ratio"):
+        row, filled = profile[name], entries.filter(f"{name} IS NOT NULL").order(name)
+        numbers = filled.select(f"{name}::DOUBLE AS number").fetchnumpy()["number"]
+        with np.errstate(invalid="ignore"):
+            expected = numbers[0], numbers[-1], numbers.mean(), numbers.std(ddof=1)
+        found = float(row.min_value), float(row.max_value), row.mean_value, row.std_value
+        assert_rows([found], [expected])
+        for share, estimate in zip((0.25, 0.5, 0.75), (row.q25, row.q50, row.q75)):
+            low, high = np.quantile(numbers[np.isfinite(numbers)], [share - 0.002, share + 0.002])
+            assert low <= estimate <= high
+
+
 def test_spark_dialect_is_left_alone(spark, frames):
     sql = r'''SELECT array(id)[0], "a\tb", `Unit Price` FROM trades |> WHERE `Unit Price` = 3'''
     assert_rows(run_sql(spark, sql, frames, SPARK), [(3, "a\tb", 3.0)])
@@ -161,6 +262,12 @@ def test_asof_join_forms_no_pairs(spark, data_dir):
         ("FROM running_window(trades, (ORDER BY id), median(id) AS m)", "running_window takes"),
         ("FROM 'notes.txt'", r"supported are \.csv"),
         ("FROM read_csv('a.csv', skip = 2)", "does not take skip"),
+        ("FROM read_csv('a.csv', ignore_errors = false)", "does not take ignore_errors"),
+        ("SELECT DISTINCT ON (sym) * FROM trades ORDER BY 2", "name the column"),
+        ("SELECT hash(id) FROM trades", "hash is not supported"),
+        ("SELECT strftime(ts, sym) FROM trades", "must be a constant"),
+        ("SELECT format('{:^9}', id) FROM trades", "is not supported"),
+        ("SELECT note -> '$..k' FROM trades", "is not supported"),
     ],
 )
 def test_mistakes_are_explained(spark, frames, sql, message):
