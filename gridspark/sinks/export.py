@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 from gridspark.errors import CellError
 from gridspark.functions.columns import NESTED_TYPES, column
 from gridspark.functions.json_text import as_text
-from gridspark.sinks.workbooks import write_workbooks
-from gridspark.sources.files import read_file
+from gridspark.sinks.workbooks import read_workbooks, write_workbooks
 
 CSV, XLSX = "csv", "xlsx"
 MAX_NAME_CHARACTERS = 100
@@ -40,7 +39,8 @@ class Export:
     def read(self, spark: SparkSession) -> DataFrame:
         """The exported rows with their types; nested and binary columns stay text."""
         if self.path.endswith(XLSX):
-            return read_file(spark, self.path).select(*map(_restored, self.schema))
+            cells = read_workbooks(spark, self.path, self.schema)
+            return cells.select(*map(_restored, self.schema))
         texts = T.StructType([T.StructField(name, T.StringType()) for name in self.schema.names])
         # Unless some other text stands for null, Spark reads "" as null too.
         reader = spark.read.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)

@@ -15,16 +15,23 @@ from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.functions.columns import FLOAT_TYPES, TEMPORAL_TYPES, column, finite
-from gridspark.functions.dates import as_utc_time, sheet_days
+from gridspark.functions.columns import FLOAT_TYPES, TEMPORAL_TYPES, column, finite, non_empty
+from gridspark.functions.dates import as_instant, as_utc_time, sheet_days, sheet_time
 from gridspark.functions.json_text import as_text
+from gridspark.sources.files import workbook_records
+from gridspark.sources.uploads.records import accepted
 from gridspark.storage import Folder, task_file_system
 
+# Excel's limits: rows below the header, UTF-16 units in a cell, and exact digits of a number.
 SHEET_ROWS = 1_048_575
+CELL_UNITS = 32_767
+NUMBER_DIGITS = 15
+
+_CONTINUED = " (continued)"
 
 _SPEC = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SPEC}/spreadsheetml/2006/main"'
@@ -63,38 +70,85 @@ def write_workbooks(frame: DataFrame, path: str) -> None:
     """Write all rows into a new folder. In the order of their names the workbooks hold the rows.
 
     Every workbook starts with the header. Nested values become JSON, times are UTC, and NaN and
-    infinities leave their cell empty. Texts stay whole, though Excel takes only 32,767 characters.
+    infinities leave their cell empty. Exact numbers with more digits than Excel keeps become text.
+    A text that is too long for its cell goes on in further columns, which a first scan counts.
     """
-    spark = frame.sparkSession
-    names = _row(_cell(F.lit(name), T.StringType()) for name in frame.columns)
-    header = spark.range(1, numPartitions=1).select(names)
+    spark, names, cells = frame.sparkSession, [], []
+    for field, width in zip(frame.schema, _columns_needed(frame)):
+        value, dtype = column(field.name), field.dataType
+        names += [field.name, *[field.name + _CONTINUED] * (width - 1)]
+        cells += [_cell(value, dtype)] if width == 1 else _text_cells(as_text(value, dtype), width)
+    header = spark.range(1, numPartitions=1).select(_row(_text_cell(F.lit(n)) for n in names))
     folder = Folder(spark, path).address
     write = partial(_write_partition, folder, header.first()[0], SHEET_ROWS)
-    rows = frame.select(_row(_cell(column(field.name), field.dataType) for field in frame.schema))
+    rows = frame.select(_row(cells))
     if rows.mapInArrow(write, "name string").count() == 0:
         _write_workbook(folder, "part-0000000-0000.xlsx", header.first())
 
 
+def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What `write_workbooks` wrote of a frame with that schema: times as such, the rest as text."""
+
+    def restored(field: T.StructField) -> Column:
+        names = field.name, field.name + _CONTINUED
+        parts = F.filter("cells", lambda _, place: F.get("header", place).isin(*names))
+        text = F.when(F.get(parts, 0).isNotNull(), F.array_join(parts, ""))
+        if isinstance(field.dataType, T.TimestampType):
+            return as_instant(sheet_time(text))
+        return sheet_time(text) if isinstance(field.dataType, TEMPORAL_TYPES) else text
+
+    records = accepted(workbook_records(spark, path))
+    return records.select(*map(restored, schema)).toDF(*schema.names)
+
+
+def _columns_needed(frame: DataFrame) -> list[int]:
+    def needed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, (T.BooleanType, T.NumericType, *TEMPORAL_TYPES)):
+            return F.max(F.lit(1))
+        text = as_text(column(field.name), field.dataType)
+        return F.max(F.ceil(F.length(text) / _cell_characters(text)))
+
+    return [count or 1 for count in frame.agg(*map(needed, frame.schema)).first()]
+
+
+def _cell_characters(text: Column) -> Column:
+    """How many characters of a text surely fit a cell; those beyond U+FFFF count double."""
+    is_risky = (F.octet_length(text) > CELL_UNITS) & text.rlike(r"[\x{10000}-\x{10FFFF}]")
+    return F.when(is_risky, CELL_UNITS // 2).otherwise(CELL_UNITS)
+
+
 def _row(cells: Iterable[Column]) -> Column:
     return F.concat(F.lit("<row>"), *cells, F.lit("</row>")).alias("xml")
 
 
 def _cell(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
-        form, content = '<c t="b"><v>{}</v></c>', value.cast("int")
-    elif isinstance(dtype, T.NumericType):
-        form, content = (
-            "<c><v>{}</v></c>",
-            finite(value) if isinstance(dtype, FLOAT_TYPES) else value,
-        )
-    elif isinstance(dtype, TEMPORAL_TYPES):
+        return _filled('<c t="b"><v>{}</v></c>', value.cast("int"))
+    if isinstance(dtype, FLOAT_TYPES):
+        return _filled("<c><v>{}</v></c>", finite(value))
+    if isinstance(dtype, TEMPORAL_TYPES):
         style = 1 if isinstance(dtype, T.DateType) else 2
-        form, content = f'<c s="{style}"><v>{{}}</v></c>', sheet_days(as_utc_time(value, dtype))
-    else:
-        form = '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'
-        content = as_text(value, dtype)
-        for character, escape in _XML_ESCAPES.items():
-            content = F.replace(content, F.lit(character), F.lit(escape))
+        return _filled(f'<c s="{style}"><v>{{}}</v></c>', sheet_days(as_utc_time(value, dtype)))
+    text = as_text(value, dtype)
+    if not isinstance(dtype, T.NumericType):
+        return _text_cell(text)
+    is_wide = F.length(F.replace(F.btrim(text, F.lit("-0.")), F.lit("."))) > NUMBER_DIGITS
+    return F.when(is_wide, _text_cell(text)).otherwise(_filled("<c><v>{}</v></c>", text))
+
+
+def _text_cells(text: Column, count: int) -> list[Column]:
+    size = _cell_characters(text)
+    first, *rest = (F.substr(text, size * part + 1, size) for part in range(count))
+    return [_text_cell(first), *(_text_cell(non_empty(part)) for part in rest)]
+
+
+def _text_cell(text: Column) -> Column:
+    for character, escape in _XML_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return _filled('<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>', text)
+
+
+def _filled(form: str, content: Column) -> Column:
     before, after = map(F.lit, form.split("{}"))
     return F.coalesce(F.concat(before, content.cast("string"), after), F.lit("<c/>"))
 

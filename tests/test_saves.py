@@ -17,9 +17,10 @@ from gridspark.sinks.alignment import align, enumeration, uuid_field
 from gridspark.sinks.export import export, export_name
 from gridspark.sinks.save import OVERWRITE, save, save_clean_batches, upsert
 from gridspark.sinks.schedule import LAST_SCHEDULED_RUN, IncrementalSave, ReportVariables
-from gridspark.sinks.tables import FolderTable
+from gridspark.sinks.tables import SNAPSHOT_INTERVAL, FolderTable
 from gridspark.sources.connections import embedded_warehouse
 from gridspark.sources.uploads.workbook import decode_workbook
+from gridspark.storage import Folder
 
 NOW = datetime(2025, 2, 1, 12)
 
@@ -68,9 +69,11 @@ def test_overwrite_keeps_the_definition_and_may_read_its_own_table(table, reopen
     assert not reopen().schema()["id"].nullable
 
 
-def test_an_empty_frame_appends_nothing_but_overwrites_all(spark, table):
-    assert save(texts(spark), table).rows_written == 0 and table.read().count() == 1
-    assert save(texts(spark), table, OVERWRITE).rows_written == 0 and table.read().isEmpty()
+def test_an_empty_frame_clears_a_table_only_if_that_is_allowed(spark, table):
+    assert save(texts(spark), table, allow_empty=True).rows_written == 0
+    assert save(texts(spark), table, OVERWRITE).rows_written == 0 and table.read().count() == 1
+    save(texts(spark), table, OVERWRITE, allow_empty=True)
+    assert table.read().isEmpty()
 
 
 def test_refused_and_failed_saves_leave_the_rows(spark, table):
@@ -126,6 +129,31 @@ def test_upsert_ignores_order_and_repeats(spark, reopen):
     assert_rows(reopen().read(), [(1, 3, None), (2, 5, 20), (3, 1, 30)])
 
 
+def test_a_merge_rewrites_only_the_files_with_its_keys(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "a table"))
+    save(spark.range(0, 100, numPartitions=4).withColumn("version", F.lit(1)), table, create=True)
+    before = set(table.read().inputFiles())
+    newer = spark.range(99, 101).withColumn("version", F.lit(2))
+    receipt = upsert(newer, table, ["id"], ["version"])
+    assert receipt.rows_written == 26 and len(before & set(table.read().inputFiles())) == 3
+    assert_rows(table.read(), [(n, 1 + (n >= 99)) for n in range(101)])
+
+
+def test_opening_a_table_reads_few_notes_however_many_saves_it_had(spark, tmp_path, monkeypatch):
+    table = FolderTable(spark, str(tmp_path))
+    table.create(spark.range(1).schema)
+    staged = table.stage(spark.range(1))
+    for number in range(70):
+        table.publish(staged, overwrite=number == 60, token=f"save {number}")
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *file: opened.append(file) or read_text(*file))
+    again = FolderTable(spark, str(tmp_path))
+    assert again.read().count() == 10
+    assert [again.has_token(f"save {n}") for n in (0, 15, 62, 63, 69, 70)] == [True] * 5 + [False]
+    assert len(opened) <= SNAPSHOT_INTERVAL
+
+
 def test_save_cell_obeys_its_settings(spark, connected):
     settings = {
         "database_id": "db",
@@ -210,7 +238,7 @@ def test_any_text_survives_an_export(spark, tmp_path, extension):
         *("".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(1500)),
         "x" * 70_000,
     ]
-    moment = datetime(2024, 3, 10, 2, 30, 0, {"csv": 120, "xlsx": 1000}[extension])
+    moment = datetime(2024, 3, 10, 2, 30, 0, 120)
     rows = [(first, last, moment) for first, last in zip(given, reversed(given))]
     frame = spark.createDataFrame(rows, "`a,b` string, c string, at timestamp_ntz").select(
         "`a,b`", "at", "c"
@@ -264,6 +292,20 @@ def test_rows_beyond_one_sheet_go_to_further_workbooks(spark, tmp_path, monkeypa
     assert export(spark.range(0), str(tmp_path), extension="xlsx").read(spark).isEmpty()
 
 
+def test_workbooks_lose_nothing_to_the_limits_of_a_cell(spark, tmp_path):
+    rows = [
+        (2**53 + 1, Decimal("12345678901234567.89"), datetime.max, "🙂" * 40_000),
+        (-7, Decimal("0.10"), datetime(1890, 1, 1, 5), "x" * 32_767),
+    ]
+    frame = spark.createDataFrame(rows, "n bigint, d decimal(20,2), at timestamp_ntz, text string")
+    written = export(frame.coalesce(1), str(tmp_path), extension="xlsx")
+    assert_rows(written.read(spark), rows)
+    (book,) = Path(written.path).iterdir()
+    (_, wide, wide_kinds), (_, plain, plain_kinds) = decode_workbook(book.read_bytes(), None)[1]
+    assert max(len(cell.encode("utf-16-le")) // 2 for cell in wide + plain if cell) == 32_767
+    assert (wide_kinds[:2], plain_kinds[:2]) == (["sheet_string"] * 2, ["sheet_number"] * 2)
+
+
 def test_workbooks_hold_the_rows_in_sort_order(spark, tmp_path, at_scale):
     written = export(spark.range(200).orderBy(F.desc("id")), str(tmp_path), extension="xlsx")
     paths = sorted(Path(written.path).iterdir())
