@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.catalog import buckets, search, tree, types
+from gridspark.notebook import Notebook
 from gridspark.operators.inference import DATE, NUMBER, STRING
 from gridspark.plans.inputs import load
+from gridspark.sources.object_store import ObjectStore
 
 
 def catalog_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,9 @@ def catalog_chartable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("result_type") == label).alias(f"{label.lower()}_columns")
         for label in (NUMBER, DATE, STRING)
     ]
-    return columns.groupBy("connector_id", "table_schema", "table_name").agg(*counts)
+    key = ["connector_id", "table_schema", "table_name"]
+    tables = load(spark, data_dir, "catalog_tables").select(*key).distinct()
+    return tables.join(columns.groupBy(*key).agg(*counts), key, "left").fillna(0)
 
 
 def catalog_read_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +58,18 @@ def node_search(spark: SparkSession, data_dir: str, text: str = "report") -> Dat
     )
 
 
+def store_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lies directly in the root and in two folders of every object store."""
+    connectors, objects = _tables(spark, data_dir, "connectors", "bucket_objects")
+    stores = {
+        row.connector_id: ObjectStore(
+            row.bucket_name, row.path_prefix, row.endpoint_url, None, bool(row.virtual_hosted)
+        )
+        for row in connectors.dropna(subset="bucket_name").toLocalIterator()
+    }
+    notebook = Notebook(spark, stores, inventory=objects)
+    return notebook.browse(["/", "raw", "/raw/invoices/"], search.OBJECT_STORES).drop("source")
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load(spark, data_dir, name) for name in names]

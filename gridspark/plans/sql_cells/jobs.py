@@ -1,7 +1,7 @@
 """SQL cells over the billing entries, the order tables and the event log.
 
 The statements are written for large, skewed tables: they aggregate before they join, and none
-opens a window over the raw rows of a whole account or user.
+opens a window over the raw rows of an account or user that is too large for one task.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspark.notebook import Notebook
 from gridspark.operators.hierarchy import roll_up
 from gridspark.operators.table import POSITION
+from gridspark.operators.windows import hot_groups
 from gridspark.plans.inputs import ENTRIES, load, open_notebook
 from gridspark.sources.datasource import file_source, frame_source
 from gridspark.sql.statements import SPARK
@@ -29,7 +31,7 @@ ACCOUNT_TOTALS = """
     WHERE tier <> '{{ skip_tier }}'
 """
 
-# Written for DuckDB, which runs this very text.
+# The following statements are written for DuckDB, which runs these very texts.
 STALE_CELLS = """
     WITH runs AS (
         SELECT DISTINCT * EXCLUDE (datasource, query_text, settings, variables)
@@ -57,6 +59,53 @@ STALE_CELLS = """
     GROUP BY report_id, "month"
 """
 
+PROPERTIES = """
+    WITH objects AS (
+        SELECT row_id,
+               if(json_valid(props) AND regexp_matches(props, '^\\s*[{]'), props, NULL) AS doc
+        FROM frame_rows
+    )
+    SELECT row_id, doc IS NOT NULL AS is_object,
+           if(json_type(doc, 'plan') = 'VARCHAR', doc ->> 'plan', NULL) AS plan,
+           if(json_type(doc, '$.device.os') = 'VARCHAR', doc ->> '$.device.os', NULL) AS os,
+           try_cast(regexp_extract(doc -> '$.device.build', '^-?[0-9]+$') AS BIGINT) AS build,
+           try_cast(regexp_extract(doc -> 'seats', '^-?[0-9]+$') AS BIGINT) AS seats,
+           if(json_type(doc, 'flags') = 'ARRAY', json_array_length(doc, 'flags'), NULL)
+               AS flag_count,
+           if(json_type(doc, '$.flags[0]') = 'VARCHAR', doc ->> '$.flags[0]', NULL) AS first_flag
+    FROM objects
+"""
+
+EVERYDAY_COLUMNS = """
+    SELECT row_id,
+           due_date - happened_at::DATE AS days_to_due,
+           amount / quantity AS unit_price,
+           time_bucket(INTERVAL '14 days', happened_at) AS fortnight,
+           epoch_ms(time_bucket(INTERVAL '14 days', happened_at)) AS fortnight_ms,
+           strftime(happened_at, '%Y-%W') AS week_label,
+           len(tags) AS tag_count,
+           tags[2:3] AS middle_tags,
+           CASE WHEN json_valid(props) THEN json_extract(props, '$.seats') END AS seats_json,
+           left(label, -5) AS label_stem,
+           label SIMILAR TO '[a-z]+ [a-z]+ [A-Z]-[0-9]+' AS is_coded
+    FROM frame_rows
+"""
+
+LEDGER_CELLS = [
+    """CREATE TABLE ledger AS FROM frame_rows WHERE entry_id IS NOT NULL
+       QUALIFY row_number() OVER (
+           PARTITION BY entry_id ORDER BY loaded_at DESC, row_id DESC
+       ) = 1""",
+    """CREATE VIEW channels AS
+           SELECT channel, count(*) AS row_count, sum(amount) AS total_amount
+           FROM ledger GROUP BY channel;
+       CREATE TABLE first_channels AS FROM channels""",
+    "INSERT INTO ledger FROM frame_rows WHERE entry_id IS NULL",
+    """DELETE FROM ledger WHERE amount < 0;
+       UPDATE ledger SET amount = -amount WHERE NOT is_active""",
+    "SELECT 'copy' AS origin, * FROM first_channels UNION ALL SELECT 'view', * FROM channels",
+]
+
 
 def sql_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of paying accounts with several entries since March, largest total first."""
@@ -81,6 +130,29 @@ def sql_source_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_notebook(spark, data_dir).sql(STALE_CELLS, file_source("cell_runs.parquet")).frame
 
 
+def sql_everyday_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date, ratio, list, JSON and text columns of every entry, with DuckDB's own results."""
+    notebook = open_notebook(spark, data_dir, "frame_rows", spread=True)
+    return notebook.sql(EVERYDAY_COLUMNS, ENTRIES).frame
+
+
+def sql_session_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel totals as copied early on, and as a view shows them after later cells' changes."""
+    notebook = open_notebook(spark, data_dir, "frame_rows")
+    return [notebook.sql(cell, ENTRIES) for cell in LEDGER_CELLS][-1].frame
+
+
+def sql_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls, extremes, distinct count, mean, deviation and quartiles of every column."""
+    query = """
+        SELECT column_name, column_type, "count" AS row_count, null_percentage,
+               "min" AS min_value, "max" AS max_value, approx_unique,
+               "avg"::DOUBLE AS mean_value, std::DOUBLE AS std_value, COLUMNS('^q')::DOUBLE
+        FROM (SUMMARIZE frame_rows)
+    """
+    return open_notebook(spark, data_dir, "frame_rows", spread=True).sql(query, ENTRIES).frame
+
+
 def sql_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their net price and size band in place of the pricing details."""
     query = """
@@ -279,15 +351,26 @@ def sql_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's place, predecessor, running and moving totals and rank within its account.
 
-    The weekly window runs over one row per day, and the rank over one row per distinct amount.
+    Ordinary accounts take plain windows, and one shuffle. For hot ones, the weekly window runs over
+    one row per day, and the rank over one row per distinct amount.
     """
-    query = """
-        WITH entries AS (
-            SELECT row_id, account_id, happened_at, amount
-            FROM frame_rows
-            WHERE account_id IS NOT NULL AND happened_at IS NOT NULL
-        ),
-        days AS (
+    ordinary_accounts = """
+        SELECT row_id, account_id,
+               bigint(row_number() OVER in_time) AS sequence_no,
+               lag(amount) OVER in_time AS previous_amount,
+               sum(amount) OVER in_time AS running_total,
+               sum(amount) OVER last_three AS last_three_total,
+               sum(amount) OVER week AS week_total,
+               bigint(rank() OVER by_amount) AS amount_rank
+        FROM ordinary
+        WINDOW in_time AS (PARTITION BY account_id ORDER BY happened_at, row_id),
+               last_three AS (PARTITION BY account_id ORDER BY happened_at, row_id
+                              ROWS 2 PRECEDING),
+               week AS (PARTITION BY account_id ORDER BY happened_at::DATE RANGE 6 PRECEDING),
+               by_amount AS (PARTITION BY account_id ORDER BY amount DESC NULLS LAST)
+    """
+    hot_accounts = """
+        WITH days AS (
             SELECT account_id, happened_at::DATE AS day, sum(amount) AS total
             FROM entries
             GROUP BY ALL
@@ -322,7 +405,18 @@ def sql_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         JOIN weeks ON e.account_id = weeks.account_id AND e.happened_at::DATE = weeks.day
         JOIN ranks ON e.account_id = ranks.account_id AND e.amount <=> ranks.amount
     """
-    return _run(spark, data_dir, query, "frame_rows")
+    notebook = Notebook(spark)
+
+    def run(query: str, name: str, rows: DataFrame) -> DataFrame:
+        notebook.bind(name, rows)
+        return notebook.sql(query, frame_source(name), dialect=SPARK).frame
+
+    entries = load(spark, data_dir, "frame_rows").dropna(subset=["account_id", "happened_at"])
+    entries = entries.select("row_id", "account_id", "happened_at", "amount")
+    if (hot := hot_groups(entries, ["account_id"])) is None:
+        return run(ordinary_accounts, "ordinary", entries)
+    rest, crowded = (entries.join(F.broadcast(hot), "account_id", how) for how in ("anti", "semi"))
+    return run(ordinary_accounts, "ordinary", rest).union(run(hot_accounts, "entries", crowded))
 
 
 def sql_top_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,45 +515,8 @@ def sql_unnest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fields of the entries' JSON properties; broken text and wrong types give null.
-
-    Spark ignores whatever follows the first JSON value, so the text is parsed inside a list.
-    """
-    query = """
-        WITH lists AS (
-            SELECT row_id, from_json(
-                '[' || props || ', {"end of text": 0}]',
-                'array<map<string, variant>>',
-                map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
-            ) AS items
-            FROM frame_rows
-        ),
-        objects AS (
-            SELECT row_id,
-                   if(size(items) = 2 AND map_contains_key(items[1], 'end of text'), items[0], NULL)
-                       AS fields
-            FROM lists
-        ),
-        found AS (
-            SELECT row_id, fields IS NOT NULL AS is_object,
-                   fields['plan'] AS plan,
-                   variant_get(fields['device'], '$.os') AS os,
-                   variant_get(fields['device'], '$.build') AS build,
-                   fields['seats'] AS seats,
-                   try_cast(fields['flags'] AS array<variant>) AS flags
-            FROM objects
-        )
-        SELECT row_id, is_object,
-               if(schema_of_variant(plan) = 'STRING', plan::STRING, NULL) AS plan,
-               if(schema_of_variant(os) = 'STRING', os::STRING, NULL) AS os,
-               if(schema_of_variant(build) = 'BIGINT', build::BIGINT, NULL) AS build,
-               if(schema_of_variant(seats) = 'BIGINT', seats::BIGINT, NULL) AS seats,
-               array_size(flags) AS flag_count,
-               if(schema_of_variant(get(flags, 0)) = 'STRING', get(flags, 0)::STRING, NULL)
-                   AS first_flag
-        FROM found
-    """
-    return _run(spark, data_dir, query, "frame_rows", spread=True)
+    """Typed fields of the entries' JSON properties; broken text and wrong types give null."""
+    return open_notebook(spark, data_dir, "frame_rows", spread=True).sql(PROPERTIES, ENTRIES).frame
 
 
 def sql_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

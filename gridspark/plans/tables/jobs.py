@@ -45,6 +45,30 @@ def table_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_cell_deep_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The middle and last page of the entries by category, and the middle one in their order."""
+    notebook = open_notebook(spark, data_dir, "frame_rows")
+    unsorted = {"filters": [_test("amount", "notNull")]}
+    by_category = unsorted | {"sort": {"column": "category", "direction": "desc"}}
+    total = notebook.table(ENTRIES, unsorted).total_rows
+    requests = {
+        "middle": (by_category, total // 2),
+        "last": (by_category, max(total - 4, 0)),
+        "unsorted": (unsorted, total // 2),
+    }
+    return union_all(
+        notebook.table(ENTRIES, settings, limit=10, offset=offset).page.select(
+            F.lit(name).alias("page"),
+            F.col(POSITION).alias("position"),
+            "row_id",
+            "category",
+            "amount",
+            F.lit(total).cast("bigint").alias("total_rows"),
+        )
+        for name, (settings, offset) in requests.items()
+    )
+
+
 def filter_null_empty_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that each of the null, empty and boolean filters keeps."""
     filters = {

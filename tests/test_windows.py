@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from support import NAN, assert_rows, values
+from support import NAN, assert_rows, plan_of, values
 
 from gridspark import CellError
 from gridspark.operators import windows
 from gridspark.operators.aggregation import Mode, Quantile, aggregate
 from gridspark.operators.asof import asof_join
 from gridspark.operators.hierarchy import roll_up
+from gridspark.plans.sql_cells.jobs import sql_window_frames
 
 
 def odd_rows(count, seed):
@@ -63,6 +64,19 @@ def test_a_hot_group_is_shared_by_several_tasks(spark, at_scale):
     assert sum(sizes) == 9000 and max(sizes) < 4500
 
 
+def test_only_hot_groups_are_sliced(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(windows, "HOT_GROUP_ROWS", 1000)
+    frame = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 50))
+    assert values(windows.hot_groups(frame, ["key"])) == [None]
+    numbers = {"place": windows.running_count()}
+    plan = plan_of(windows.with_running(frame.dropna(), ["key"], [F.col("id")], numbers))
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+def test_window_frames_of_ordinary_accounts_take_one_shuffle(spark, data_dir):
+    assert plan_of(sql_window_frames(spark, data_dir)).count("Exchange") == 1
+
+
 def test_positions_number_every_row_once(spark, at_scale):
     rows = odd_rows(500, seed=3)
     numbered, count = windows.with_positions(
