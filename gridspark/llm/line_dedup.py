@@ -42,7 +42,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, min_chars: int) -> DataFrame:
-    """`row`, `number` and the stripped `line` of every line that the filters may have seen twice."""
+    """`row`, `number` and the stripped `line` of every line that may have been seen twice."""
     lines = _long_lines(texts, min_chars)
     repeats = RepeatFilter.of(lines)
     if repeats.fits_broadcast:

@@ -52,7 +52,9 @@ def pack_documents(
     return placed.select("doc_id", "start", "n_tokens", "ids").mapInArrow(cut, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """`sequence_id`, its `ids` as a list, and the `boundaries` of its pieces in order.
 
     A short sequence is filled up with `pad_id`, unless its length is a power of two.

@@ -4,13 +4,15 @@ WITH split AS (
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), counted AS (
     SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
 ), judged AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

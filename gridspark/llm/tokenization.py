@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_BYTES = 24 << 20
 
 # Has every kind of place at which `_piece_bounds` cuts.
-_PROBE = "It's a  b\n c.\n\nDe, f.g,\"h\" 1 23 .5 'll i.'s \t é ΟΔΟΣ ́j  k  l. \n m\n"
+_PROBE = "It's a  b\n c.\n\nDe, f.g,\"h\" 1 23 .5 'll i.'s \t é ΟΔΟΣ \u0301j\xa0 k \xa0l. \n m\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:

@@ -23,7 +23,8 @@ def prose(seed: int, count: int) -> str:
     """That many random words; different seeds share no passage."""
     chance = random.Random(seed)
     syllables = "ka to mi ra en ul so be di an or es th in".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(count))
+    made_up = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(count))
+    return " ".join(map("".join, made_up))
 
 
 def words(text: str | None) -> list[str]:
@@ -43,7 +44,7 @@ ODD_ROWS: Rows = [
     (9002, ""),
     (9003, " \t\r\n\v\f \n"),
     (9004, "one"),
-    (9005, "Ünï cödé 😀 İstanbul ΟΔΟΣ \x00 two words\x1c\x85 <|endoftext|>"),
+    (9005, "Ünï\xa0cödé 😀 İstanbul ΟΔΟΣ \x00 two\u2003words\x1c\x85 <|endoftext|>"),
     (9006, prose(9006, 60)),
     (9006, prose(9006, 60)),
     (9007, prose(9007, 40)),

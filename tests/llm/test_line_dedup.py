@@ -15,7 +15,7 @@ SHARED_LINES = [
     "All rights reserved.",
     "  ALL RIGHTS reserved.\r",
     "\vall rights reserved.\f",
-    " all rights reserved.",
+    "\xa0all rights reserved.",
     "nine char",
     "ten chars.",
     "😀" * 9,

@@ -94,7 +94,10 @@ def test_crowded_buckets_lose_no_connection(spark, limit):
     crowd = {2**63 + 2**40 + chance.getrandbits(12) * 16 for _ in range(300)}
     lane = {sum(chance.getrandbits(1) << bit for bit in range(0, 44, limit + 1)) for _ in range(99)}
     loners = [chance.getrandbits(64) for _ in range(60)]
-    twins = [x ^ sum(1 << bit for bit in chance.sample(range(64), i % 5)) for i, x in enumerate(loners)]
+    twins = [
+        loner ^ sum(1 << bit for bit in chance.sample(range(64), number % 5))
+        for number, loner in enumerate(loners)
+    ]
     prints = [signed(bits) for bits in {*crowd, *lane, *loners, *twins}]
     frame = spark.createDataFrame([(bits,) for bits in prints], "fingerprint bigint")
     links = close_links(frame, len(prints), limit).collect()

@@ -20,7 +20,8 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(own, own[1:], own[2:]))
     times = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if times[window] > 1]
+    repeats = {start + step for start in starts for step in range(3)}
     return (
         len(own),
         sum(map(len, own)),

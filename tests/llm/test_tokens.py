@@ -27,7 +27,7 @@ from .corpus import ODD_ROWS, documents, id_order, prose
 
 BYTES, WORDS = vocabulary_file(BYTE_VOCABULARY), vocabulary_file(WORD_VOCABULARY)
 ROWS = [*((doc_id, prose(doc_id, doc_id % 7 * 90)) for doc_id in range(30)), *ODD_ROWS]
-FRAGMENTS = [*" \n\t.,'aZ1é<Σ  　\x85\x1ć", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'aZ1é<Σ\xa0\u2003\u3000\x85\x1c\u0301", "  ", "'s", "the", "<|endoftext|>"]
 
 tokenizer, encoder = cache(Tokenizer.from_file), cache(Encoder)
 
@@ -109,10 +109,9 @@ def test_histogram_answers_like_the_lengths_themselves(spark, at_scale):
 
     assert_rows(histogram, [row(*entry) for entry in Counter(lengths).items()])
     limits = [0, 1, 100, lengths[20], 10**7]
-    assert_rows(
-        truncated_totals(histogram, limits),
-        [(n, sum(x > n for x in lengths), sum(lengths) - truncated(n), truncated(n)) for n in limits],
-    )
+    cut = [sum(length > limit for length in lengths) for limit in limits]
+    lost = [sum(lengths) - truncated(limit) for limit in limits]
+    assert_rows(truncated_totals(histogram, limits), zip(limits, cut, lost, map(truncated, limits)))
     shares = [0.0, 0.25, 0.5, 0.99, 1.0]
     assert_rows(
         length_quantiles(histogram, shares),
