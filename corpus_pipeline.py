@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each reads its predecessor's Parquet in the shared folder."""
+    """Apply the stages to `documents`; each result goes through Parquet in the shared folder."""
     docs = load(spark, sf_dir, "documents", spread=True)
     *filters, (_, last) = STAGES
     for name, stage in filters:
