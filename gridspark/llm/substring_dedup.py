@@ -92,10 +92,12 @@ def _repeated_hashes(texts: DataFrame, width: int) -> DataFrame:
         repeated = _repeats_by_owner(hashes, owners)
         return pa.table(_packed(hashes[repeated], owners[repeated], owners[repeated], buckets))
 
-    def by_bucket(dealt: DataFrame) -> GroupedData:
-        return dealt.repartitionById(partitions, "bucket").groupBy("bucket")
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(partitions, "bucket").groupBy("bucket")
 
-    reports = by_bucket(texts.mapInArrow(deal, _DEALT)).applyInArrow(count, _DEALT)
+    # Where a window goes depends on its chunk, so a repeated task must form the same chunks.
+    dealt = texts.sortWithinPartitions("owner").mapInArrow(deal, _DEALT)
+    reports = by_bucket(dealt).applyInArrow(count, _DEALT)
     return scratch_table(by_bucket(reports).applyInArrow(_gather, _REPEATS), "repeated-windows")
 
 
