@@ -25,7 +25,7 @@ HASHES_PER_WORD = 3
 BITS_PER_HASH = 4
 
 # `twice` is broadcast only if it has at most this many words that can match: some 100 MB.
-BROADCAST_WORDS = 2_000_000
+BROADCAST_WORDS = 1_000_000
 
 # A task folds this many hashes into one pair of filters, and merges this many words at a time.
 _HASHES_AT_ONCE = 1 << 20
