@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.functions.columns import let
 from gridspark.llm.decision_list import Rule, first_rule, learn_rules
 from gridspark.llm.documents import WHITE_SPACE, labelled_sample, whole_text, with_fields, words_of
 
@@ -44,7 +45,8 @@ def with_quality_counts(docs: DataFrame) -> DataFrame:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    counted = with_fields(docs, F.zip_with(F.array(words_of(text)), F.array(lines), counts)[0])
+    record = let(words_of(text), lambda words: let(lines, lambda own: counts(words, own)))
+    counted = with_fields(docs, record)
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     return counted.withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
@@ -139,5 +141,4 @@ def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
             | (key(value) == key(F.get(ordered, place + 1))),
         )
 
-    # Passing the sorted array through a lambda computes it once instead of once per element.
-    return F.transform(F.array(F.sort_array(values)), twins)[0]
+    return let(F.sort_array(values), twins)
