@@ -51,7 +51,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all rows into the pieces of 1,024-token sequences; a null text is its end id alone."""
-    return pack_documents(docs, vocabulary_file(BYTE_VOCABULARY), sequence_length=1024, end_id=0)
+    pieces = pack_documents(docs, vocabulary_file(BYTE_VOCABULARY), sequence_length=1024, end_id=0)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
