@@ -27,6 +27,11 @@ def time_pattern(form: str) -> str:
     return string_literal(re.sub(r"%-?.|[A-Za-z\[\]{}#]+|'", convert, form))
 
 
+def parsing_pattern(form: str) -> str:
+    """`time_pattern` for reading, where a number between separators may lack its leading zero."""
+    return time_pattern(re.sub(r"(?<!%\w)%([dmHIMS])(?!%)", r"%-\1", form))
+
+
 def time_text(moment: str, form: str) -> str:
     """`strftime`. Spark's patterns have no week numbers, so those are computed."""
     pieces = [

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from logging import LogRecord
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.sql.fragments import HIDDEN, Fragments, split_list
 from gridspark.sql.vocabulary import OVERLOADS
 
 _PREFIX = "__overloaded_"
+_MISMATCH = "DATATYPE_MISMATCH"
 _BRACKET = re.compile(rf"(?:{_PREFIX}(\w+))?([(\[])({HIDDEN})([)\]])")
 _BORDER = re.compile(r"/\* (begin|end) (\d+) \*/")
 
@@ -44,7 +47,7 @@ def plan(spark: SparkSession, sql: str) -> DataFrame:
     while True:
         text = parts.unfold(_BRACKET.sub(spell, folded))
         try:
-            return spark.sql(text)
+            return _plan_quietly(spark, text)
         except AnalysisException as error:
             mark = _blamed_mark(error, text)
             if mark is None or refused[mark] + 1 == len(OVERLOADS[names[mark]]):
@@ -52,10 +55,24 @@ def plan(spark: SparkSession, sql: str) -> DataFrame:
             refused[mark] += 1
 
 
+def _plan_quietly(spark: SparkSession, sql: str) -> DataFrame:
+    """PySpark logs every failed analysis, but a form that does not fit is no failure."""
+
+    def is_unexpected(record: LogRecord) -> bool:
+        return _MISMATCH not in record.getMessage()
+
+    log = PySparkLogger.getLogger("SQLQueryContextLogger")
+    log.addFilter(is_unexpected)
+    try:
+        return spark.sql(sql)
+    finally:
+        log.removeFilter(is_unexpected)
+
+
 def _blamed_mark(error: AnalysisException, text: str) -> str | None:
     """The innermost mark around an expression whose types do not fit."""
     places = error.getQueryContext()
-    if not places or not (error.getCondition() or "").startswith("DATATYPE_MISMATCH"):
+    if not places or not (error.getCondition() or "").startswith(_MISMATCH):
         return None
     start, stop, begun = places[0].startIndex(), places[0].stopIndex(), set()
     for border in _BORDER.finditer(text):

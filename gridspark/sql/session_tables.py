@@ -53,6 +53,8 @@ class SessionTables(Mapping[str, DataFrame]):
         }
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._in_use:
+            raise KeyError(name)
         if isinstance(entry := self._entries[name], FolderTable):
             return entry.read()
         self._in_use.add(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,25 +114,34 @@ def _running_window(arguments: str, scope: Scope) -> DataFrame:
     window = given and re.fullmatch(_WINDOW, parts[given[2]])
     if not window:
         raise CellError(_RUNNING_USAGE)
-    return windows.with_running(
-        scope.frame(f"SELECT * FROM {bind_tables(given[1], scope)}"),
-        [parts.name(key) for key in split_list(window["keys"] or "")],
-        [_sort_order(parts.unfold(item)) for item in split_list(window["order"])],
-        dict(_running_function(call, parts) for call in split_list(given[3])),
-    )
+    inputs: dict[str, str] = {}
 
+    def as_input(expression: str) -> Column:
+        if re.fullmatch(NAME, expression):
+            return F.expr(parts.unfold(expression))
+        return F.col(inputs.setdefault(expression, f"__input_{len(inputs)}"))
 
-def _running_function(call: str, parts: Fragments) -> tuple[str, windows.Running]:
+    keys = [parts.name(key) for key in split_list(window["keys"] or "")]
+    order = [_sort_order(item, as_input) for item in split_list(window["order"])]
+    functions = dict(_running_function(call, parts, as_input) for call in split_list(given[3]))
+    select_list = ", ".join(["*", *(f"{value} AS {name}" for value, name in inputs.items())])
+    rows = scope.frame(f"SELECT {select_list} FROM {bind_tables(given[1], scope)}")
+    return windows.with_running(rows, keys, order, functions).drop(*inputs.values())
+
+
+def _running_function(
+    call: str, parts: Fragments, as_input: Callable[[str], Column]
+) -> tuple[str, windows.Running]:
     found = re.fullmatch(rf"(?i)(\w+)\s*\(({HIDDEN})\)\s+AS\s+({NAME})", call)
     if not found or found[1].lower() not in RUNNING_FUNCTIONS:
         raise CellError(_RUNNING_USAGE)
     given = [item for item in split_list(parts[found[2]]) if item != "*"]
-    value, steps = [F.expr(parts.unfold(item)) for item in given[:1]], map(int, given[1:])
+    value, steps = map(as_input, given[:1]), map(int, given[1:])
     return parts.name(found[3]), RUNNING_FUNCTIONS[found[1].lower()](*value, *steps)
 
 
-def _sort_order(item: str) -> Column:
+def _sort_order(item: str, as_input: Callable[[str], Column]) -> Column:
     value, direction, nulls = re.fullmatch(_SORT_ITEM, item).groups(default="")
     if direction.upper() == "DESC":
-        return (F.desc_nulls_first if nulls.upper() == "FIRST" else F.desc)(F.expr(value))
-    return (F.asc_nulls_last if nulls.upper() == "LAST" else F.asc)(F.expr(value))
+        return (F.desc_nulls_first if nulls.upper() == "FIRST" else F.desc)(as_input(value))
+    return (F.asc_nulls_last if nulls.upper() == "LAST" else F.asc)(as_input(value))

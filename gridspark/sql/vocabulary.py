@@ -27,13 +27,20 @@ NEAREST_INTEGER = (
     "{cast}({0} AS DECIMAL(38,0)))"
 )
 
+# Floats are printed without an exponent from 0.0001 up to 1e16.
+AS_TEXT = """if(typeof({0}) <> 'double', string({0}), get(transform(array(string({0})), n -> CASE
+    WHEN n NOT LIKE '%E%' THEN replace(lower(n), 'infinity', 'inf')
+    WHEN n RLIKE 'E(-4|[7-9]|1[0-5])$' THEN format_number(double(n), '0.0####################')
+    ELSE regexp_replace(n, '([.]0)?E.*', 'e') || format_string('%+03d', int(split_part(n, 'E', 2)))
+    END), 0))"""
+
 # Division is that of floats, so dividing by zero gives an infinity or NaN.
 DIVISION = "coalesce(try_divide(({0}) * 1D, double({1})), ({0}) * power({1}, -1))"
 
 FULL_MATCH = r"'\\A(?:' || {} || ')\\z'"
 
 # Spark has functions of these names that compute something else.
-REFUSED_FUNCTIONS = ("date_sub", "datesub", "decode", "hash", "histogram", "make_interval")
+REFUSED_FUNCTIONS = ("date_sub", "decode", "encode", "hash", "typeof")
 
 RENAMED_FUNCTIONS = {
     "approx_quantile": "approx_percentile",
@@ -41,15 +48,17 @@ RENAMED_FUNCTIONS = {
     "array_to_string": "array_join",
     "ends_with": "endswith",
     "json_keys": "json_object_keys",
-    "list_filter": "filter",
+    "list_append": "array_append",
     "list_max": "array_max",
     "list_min": "array_min",
+    "list_reverse": "reverse",
     "list_sort": "array_sort",
-    "list_transform": "transform",
     "list_value": "array",
     "quantile_cont": "percentile",
     "regexp_matches": "regexp_like",
+    "regexp_split_to_array": "split",
     "starts_with": "startswith",
+    "strlen": "octet_length",
     "strpos": "instr",
     "today": "current_date",
     "unnest": "explode",
@@ -89,6 +98,11 @@ JSON_TYPE = """get(transform(array({0}), json -> CASE
     WHEN json RLIKE '^-[0-9]+$' THEN 'BIGINT' WHEN json IS NOT NULL THEN 'DOUBLE' END), 0)"""
 
 
+def _only_for(probe: str, form: str) -> str:
+    """`form`, for the types that the expression `probe` accepts; that is never evaluated."""
+    return f"if(typeof({probe}) IS NULL, NULL, {form})"
+
+
 def _series(first: str, last: str, step: str) -> str:
     """Both ends are included, and a series that runs the wrong way is empty."""
     arrives = f"({first}) = ({last}) OR (({first}) + ({step}) > ({first})) = (({last}) > ({first}))"
@@ -113,7 +127,7 @@ def _bucket(origin: str, month_origin: str) -> list[str]:
     first_month = f"trunc(date({month_origin}), 'month')"
     months_past = f"pmod(int(months_between({month}, {first_month})), {months})"
     starts = f"({moment} - {past} * INTERVAL '1' SECOND)", f"add_months({month}, -{months_past})"
-    forms = "date_add(date(%s), 0 * unix_date({1}))", "CAST(%s AS TIMESTAMP_NTZ)"
+    forms = _only_for("unix_date({1})", "date(%s)"), "CAST(%s AS TIMESTAMP_NTZ)"
     return [form % start for start in starts for form in forms]
 
 
@@ -131,10 +145,19 @@ _SUBSTRING = (
 
 # The forms of each expression that `overloads` chooses from, the most particular first.
 OVERLOADS = {
+    # Spark would turn a float into a bigint and NaN into 0, and round by the printed digits.
+    "ceil": [_only_for("({0}) DIV 1", "ceil({0})"), "if(abs({0}) < 5e15, ceil({0}), {0})"],
+    "floor": [_only_for("({0}) DIV 1", "floor({0})"), "if(abs({0}) < 5e15, floor({0}), {0})"],
+    "round": [
+        _only_for("({0}) DIV 1", "round({0}, {1})"),
+        "if(abs({0}) < 1e290, round(({0}) * power(10, {1})) / power(10, {1}), {0})",
+    ],
+    # A date becomes a time when an interval is added.
+    "moment": [_only_for("unix_date({0})", "CAST({0} AS TIMESTAMP_NTZ)"), "{0}"],
     "concat": ["flatten(array_compact({0}))", "{1}"],
     "difference": ["bigint(unix_date({0}) - unix_date({1}))", "{0} - {1}"],
     "element": [
-        "try_element_at(flatten(array({0})), nullif(int({1}), 0))",
+        _only_for("array_size({0})", "try_element_at({0}, nullif(int({1}), 0))"),
         "try_element_at({0}, {1})",
         _between("substr", "length({0})", "({1})", "({1})"),
     ],
@@ -154,12 +177,15 @@ OVERLOADS = {
 }
 OVERLOADED_FUNCTIONS = {
     ("array_slice", 3): "slice",
+    ("ceil", 1): "ceil",
     ("epoch", 1): "epoch",
     ("epoch_ms", 1): "epoch_ms",
+    ("floor", 1): "floor",
     ("len", 1): "length",
     ("length", 1): "length",
     ("list_extract", 2): "element",
     ("list_slice", 3): "slice",
+    ("round", 2): "round",
     ("time_bucket", 2): "time_bucket",
     ("time_bucket", 3): "time_bucket_from",
 }
@@ -188,26 +214,33 @@ REWRITTEN_FUNCTIONS = {
     ("arg_min", 2): "min_by({0}, nvl2({0}, {1}, NULL))",
     ("array_agg", 1): _LIST_WITH_NULLS,
     ("array_position", 2): "nullif(array_position({0}, {1}), 0)",
+    ("avg", 1): "avg({distinct} ({0}) * 1D)",
+    ("chr", 1): "decode(unhex(lpad(hex({0}), 8, '0')), 'UTF-32')",
     ("count", 0): "count(*)",
     ("date_add", 2): "(({0}) + ({1}))",
     ("date_diff", 3): _BOUNDARIES,
     ("date_trunc", 2): "CAST(date_trunc({0}, {1}) AS TIMESTAMP_NTZ)",
-    ("datediff", 3): _BOUNDARIES,
     ("dayname", 1): "date_format({0}, 'EEEE')",
     ("dayofweek", 1): _FROM_SUNDAY,
     ("dow", 1): _FROM_SUNDAY,
+    ("flatten", 1): "flatten(array_compact({0}))",
     ("isfinite", 1): "(abs({0}) < double('inf'))",
     ("isinf", 1): "(abs({0}) = double('inf'))",
     ("isnan", 1): "(({0}) = double('nan'))",
     ("isodow", 1): "(weekday({0}) + 1)",
+    ("isoyear", 1): "extract(YEAROFWEEK FROM {0})",
     ("json_valid", 1): JSON_VALID,
     ("kurtosis", 1): _KURTOSIS,
     ("left", 2): "left({0}, if(({1}) < 0, length({0}) + ({1}), {1}))",
     ("list", 1): _LIST_WITH_NULLS,
     ("list_contains", 2): "(array_position({0}, {1}) > 0)",
     ("list_distinct", 1): "array_distinct(array_compact({0}))",
+    ("list_sort", 2): "if(upper({1}) = 'DESC', sort_array({0}, false), array_sort({0}))",
     ("log", 1): "log10({0})",
     ("ltrim", 2): "trim(LEADING {1} FROM {0})",
+    ("map", 2): "map_from_arrays({0}, {1})",
+    ("microsecond", 1): "bigint(extract(SECOND FROM {0}) * 1000000)",
+    ("millisecond", 1): "bigint(extract(SECOND FROM {0}) * 1000)",
     ("monthname", 1): "date_format({0}, 'MMMM')",
     ("quantile", 2): _DISCRETE_QUANTILE,
     ("quantile_disc", 2): _DISCRETE_QUANTILE,
@@ -218,6 +251,7 @@ REWRITTEN_FUNCTIONS = {
     ("right", 2): "right({0}, if(({1}) < 0, length({0}) + ({1}), {1}))",
     ("rtrim", 2): "trim(TRAILING {1} FROM {0})",
     ("second", 1): "bigint(extract(SECOND FROM {0}))",
+    ("sha256", 1): "sha2({0}, 256)",
     ("skewness", 1): _SKEWNESS,
     ("split", 2): _SPLIT,
     ("string_agg", 1): "string_agg({0}, ',')",
@@ -225,6 +259,7 @@ REWRITTEN_FUNCTIONS = {
     ("struct_extract", 2): "({0})[{1}]",
     ("substr", 3): _SUBSTRING,
     ("trim", 2): "btrim({0}, {1})",
+    ("trunc", 1): "(({0}) - ({0}) % 1)",
     ("weekday", 1): _FROM_SUNDAY,
 }
 
@@ -233,10 +268,20 @@ SYNONYMS = {
     "argmax": "arg_max",
     "argmin": "arg_min",
     "array_contains": "list_contains",
+    "array_distinct": "list_distinct",
+    "ceiling": "ceil",
+    "datediff": "date_diff",
+    "datepart": "date_part",
+    "group_concat": "string_agg",
+    "list_concat": "concat",
     "list_position": "array_position",
+    "listagg": "string_agg",
     "max_by": "arg_max",
+    "mean": "avg",
     "min_by": "arg_min",
     "seconds": "second",
+    "str_split": "string_split",
+    "string_to_array": "string_split",
     "substring": "substr",
 }
 
@@ -259,10 +304,14 @@ TIME_DIRECTIVES = {
     "%a": "EEE",
     "%A": "EEEE",
     "%H": "HH",
+    "%-H": "H",
     "%I": "hh",
+    "%-I": "h",
     "%p": "a",
     "%M": "mm",
+    "%-M": "m",
     "%S": "ss",
+    "%-S": "s",
     "%f": "SSSSSS",
     "%%": "%",
 }

@@ -137,6 +137,21 @@ ANY_ORDER = [
               j -> '$.k' AS h, json_valid(j) AS i, json_valid(j || ',1') AS k, j -> '$.k[2]' AS l
        FROM (SELECT '{"s": "é", "n": null, "k": [-1, {"x": 1, "x": 2}, "s"]}' AS j)""",
     "SELECT format('{}: {:.2f} {:,} {:03d}', sym, id / 3, id * 1000, id) AS a FROM trades",
+    """SELECT floor(id / -4) AS a, ceil(id * 0.3) AS b, floor('nan'::DOUBLE) AS c,
+              chr(id * 999) AS d, flatten([[id], NULL]) AS e, map([id], [sym])[id] AS f,
+              datepart('dow', ts) AS g,
+              try_strptime('5/3/2024 7', '%d/%m/%Y %H') AS h, strptime('20240305', '%Y%m%d') AS i
+       FROM trades""",
+    """SELECT avg(id::DECIMAL(3,1)) FILTER (id IN (1, 2, 4)) AS a, mean(DISTINCT id % 4) AS b,
+              length(listagg(sym)) AS c, group_concat(sym, '' ORDER BY id) AS d FROM trades""",
+    """SELECT ts::DATE + INTERVAL 1 DAY AS a, round(80.85 / id, 2) AS b, round(id * 0.125, 2) AS c,
+              (-1.5 * power(1000, 2 * id - 5))::VARCHAR AS d, power(10, id * 4 - 8)::VARCHAR AS e,
+              date_diff('week', DATE '2023-12-30', ts) AS f, extract('year' FROM ts) AS g,
+              ts - '2 hours'::INTERVAL AS h, printf('%s-%d', sym, id) AS i, trunc(id / -4) AS j
+       FROM trades""",
+    """SELECT regexp_matches(note, 'IT', 'i') AS a, list_sort([id, NULL, 3], 'DESC') AS b,
+              list_transform([7, 8], lambda x, i: x * i) AS c, struct_pack(n := id) AS d,
+              [x * 2 FOR x IN range(id) IF x > 1] AS e, 'inf'::DOUBLE::VARCHAR AS f FROM trades""",
     "SELECT range, generate_series FROM range(3), generate_series(1, range)",
     "SELECT COLUMNS('^s|d$'), COLUMNS('Price') * 2 FROM trades",
     "SELECT max(COLUMNS(* EXCLUDE (note))) FROM trades",
@@ -244,6 +259,13 @@ def test_spark_dialect_is_left_alone(spark, frames):
     assert_rows(run_sql(spark, sql, frames, SPARK), [(3, "a\tb", 3.0)])
 
 
+def test_running_windows_take_expressions_of_the_dialect(spark, folder, frames):
+    window, total = "PARTITION BY sym ORDER BY len(note) - id, id", "sum(id - len(sym))"
+    found = f"SELECT id, n FROM running_window(trades, ({window}), {total} AS n)"
+    expected = f"SELECT id, {total} OVER ({window}) AS n FROM trades"
+    assert_matches_sql(run_sql(spark, found, frames), expected, folder)
+
+
 def test_qualify_limits_groups_before_the_shuffle(spark, data_dir):
     assert "row_number(), 3, Partial" in plan_of(jobs.sql_top_per_group(spark, data_dir))
 
