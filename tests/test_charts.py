@@ -116,7 +116,8 @@ def test_an_overloaded_chart_keeps_all_marks_and_draws_the_first(spark, monkeypa
     chart = build_chart(spark.range(30), vertical({"field": "id"}, {"field": "id", "mark": "line"}))
     [layer] = chart.layers
     assert (chart.status, layer.count, layer.marks.count()) == ("OVERLOADED", 30, 30)
-    assert values(layer.drawn(), "x") == [0, 1, 2, 3, 4]
+    # Of a mark's four columns, only x and the value are data.
+    assert values(layer.drawn(), "x") == list(range(10))
 
 
 def test_times_can_be_measured_and_anything_can_be_a_facet(spark):

@@ -198,6 +198,7 @@ def test_response_reports_page_settings_and_failures(spark, notebook):
         "total_rows": 4,
         "cache": {"key": "", "status": "miss"},
         "applied_settings": settings,
+        "set_aside": 0,
         "skipped": [{"id": "f1", "column": "id", "reason": "the value is not a number"}],
         "calculations": {
             "price": {"type": "Sum", "value": "10.00"},
