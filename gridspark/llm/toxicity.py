@@ -21,6 +21,7 @@ from gridspark.functions.columns import computed_once
 from gridspark.llm.batches import bounds_of, share
 from gridspark.llm.documents import labelled_sample, spare_name, whole_text, words_of
 from gridspark.llm.string_kernel import KernelMachine, Landmarks, Margins, SubsequenceKernel
+from gridspark.operators.joins import with_lookup
 from gridspark.storage import scratch_table
 
 # The slope of the logistic curve that turns margins into scores; a margin of 1 gives 0.95.
@@ -180,13 +181,13 @@ def _toxic_sentences(examples: DataFrame) -> DataFrame:
         .dropna(subset="word")
     )
     contexts = uses.select("word", "label", F.hash("before")).distinct()
-    counts = contexts.groupBy("word").agg(
+    counts = contexts.groupBy("word", F.left("word", F.lit(_STEM_LETTERS)).alias("stem")).agg(
         F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     )
-    same_stem = Window.partitionBy(F.left("word", F.lit(_STEM_LETTERS)))
-    stem_odds = F.sum("toxic").over(same_stem) / (F.sum("clean").over(same_stem) + 1)
+    stems = counts.groupBy("stem").agg((F.sum("toxic") / (F.sum("clean") + 1)).alias("stem_odds"))
     telling = (
-        counts.withColumn("odds", (F.col("toxic") + stem_odds) / (F.col("clean") + 1))
+        with_lookup(counts, stems, ["stem"])
+        .withColumn("odds", (F.col("toxic") + F.col("stem_odds")) / (F.col("clean") + 1))
         .where((F.col("toxic") > 0) & (F.col("odds") >= _TELLING_ODDS))
         .orderBy(F.desc("odds"), "word")
         .limit(_TELLING_WORDS)
