@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 
 # Every look into a `Memo` costs in proportion to what it holds, so its chunks are larger.
-MEMO_CHUNK_BYTES = 6 << 20
+MEMO_CHUNK_BYTES = 3 << 20
 _NEW_STRING_BYTES = 1 << 13
 
 # Spark's `xxhash64` uses this seed too.
