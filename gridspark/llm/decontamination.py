@@ -19,12 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.columns import computed_once
+from gridspark.functions.columns import computed_once, union_all
 from gridspark.llm.batches import Words, lists, ranges, share, text_udf
-from gridspark.llm.documents import spare_name, whole_text
+from gridspark.llm.documents import row_key, spare_name, whole_text
 from gridspark.llm.simhash import HammingIndex, run_fingerprints, window_fingerprints
 from gridspark.operators.joins import with_lookup
-from gridspark.storage import checkpoint, scratch_table
+from gridspark.storage import scratch_table
 
 # An index holds about this many benchmark words, which is at most some 300 MB. A larger benchmark
 # is dealt into blocks, and the corpus passes one block's index at a time.
@@ -55,6 +55,9 @@ class LeakSearch:
     template is no leak. Candidates lie within `radius` bits of the item's SimHash of word pairs.
     Items of similar length share one window size, at most `length_slack` shorter than any of them,
     and are indexed by their first and last such window. With a slack of 0, each length has its own.
+
+    A window meets about one in 60 items of its size in the index at a radius of 8 to 11, and one in
+    500 at 4 to 7. For a very large benchmark, the smaller radius is faster but misses more edits.
     """
 
     shingle_words: int = 5
@@ -79,13 +82,19 @@ def mark_leaks(
     Each row is judged by its text alone. Null and empty texts hold no items, items with fewer words
     than a shingle are never found, and repeated benchmark rows count once.
     """
-    marked = docs.withColumn(name, F.array().cast(_LEAKS))
-    for number, index in enumerate(_item_indexes(benchmark, search)):
-        if number:
-            marked = checkpoint(marked)
-        found = _leaks_in(whole_text(), share(docs.sparkSession, index))
-        marked = marked.withColumn(name, computed_once(F.sort_array(F.concat(name, found))))
-    return marked
+    scans = (_leaks_in_text(share(docs.sparkSession, i)) for i in _item_indexes(benchmark, search))
+    found, more = next(scans, F.array().cast(_LEAKS)), spare_name(docs, name)
+    # Each further block takes a scan of its own, of which only the hits are stored.
+    hits = [
+        scratch_table(docs.select(row_key().alias("row"), F.explode(scan).alias("leak")), "leaks")
+        for scan in scans
+    ]
+    if hits:
+        by_row = union_all(hits).groupBy("row").agg(F.collect_set("leak").alias("leaks"))
+        keyed = scratch_table(by_row, "leaks").select(F.struct("*").alias(more))
+        docs = docs.join(keyed, row_key() == F.col(more)["row"], "left")
+        found = F.concat(found, F.coalesce(F.col(more)["leaks"], F.array()))
+    return docs.withColumn(name, computed_once(F.sort_array(found))).drop(more)
 
 
 def drop_contaminated(
@@ -96,8 +105,8 @@ def drop_contaminated(
     return mark_leaks(docs, benchmark, search, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _leaks_in(text: Column, index: Broadcast) -> Column:
-    return text_udf(lambda texts: index.value.leaks(texts), _LEAKS)(text)
+def _leaks_in_text(index: Broadcast) -> Column:
+    return text_udf(lambda texts: index.value.leaks(texts), _LEAKS)(whole_text())
 
 
 def _item_indexes(benchmark: DataFrame, search: LeakSearch) -> Iterator[_ItemIndex]:

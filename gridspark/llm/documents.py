@@ -34,9 +34,9 @@ def row_key() -> Column:
     return F.struct(id_order().alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def spare_name(frame: DataFrame) -> str:
+def spare_name(frame: DataFrame, *reserved: str) -> str:
     """A column name that `frame` does not use."""
-    taken = {name.lower() for name in frame.columns}
+    taken = {name.lower() for name in (*frame.columns, *reserved)}
     return next(name for number in count() if (name := f"_spare{number}") not in taken)
 
 
