@@ -121,7 +121,7 @@ def with_running(
     """Add one column per entry of `functions`, over the groups `partition_by` in `order_by`.
 
     Rows that tie in the order stay in one slice, so it should end in a column that tells them
-    apart. `frame` is read more than once, and all columns of its hot groups are checkpointed. A
+    apart. All columns of `frame` may be checkpointed; select the needed ones first. A
     caller that has counted the rows passes `row_count`, which spares small frames the shuffle.
     """
     if not partition_by or _fits_one_slice(row_count):
@@ -132,6 +132,9 @@ def with_running(
         own = rows.select("*", *(fn.own(group).alias(name) for name, fn in functions.items()))
         return own.withColumns(_uncarried(functions))
 
+    # The frame may be read three times, which is cheap only for a plain scan.
+    if not _is_small(frame) and "Exchange" in frame._jdf.queryExecution().executedPlan().toString():
+        frame = checkpoint(frame)
     if (hot := hot_groups(frame, partition_by)) is None:
         return in_one_task_each(frame)
     key = F.struct(*map(column, partition_by))
@@ -146,7 +149,7 @@ def hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     They are at most as many as there are shuffle partitions: any further group is smaller than an
     even share of the rows. Sizes come from a sample, which decides only how a group is processed.
     """
-    if estimated_bytes(frame) <= SMALL_INPUT_BYTES:
+    if _is_small(frame):
         return None
     share = min(1.0, _SAMPLED_ROWS / HOT_GROUP_ROWS)
     sample = frame.select(*map(column, keys)).sample(share, seed=0)
@@ -260,6 +263,10 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _is_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) <= SMALL_INPUT_BYTES
+
+
 def _fits_one_slice(row_count: int | None) -> bool:
     return row_count is not None and row_count <= SINGLE_SLICE_ROWS
 
