@@ -24,7 +24,7 @@ _WILDCARD = re.compile(r"\*\*/|\*\*|\*|\?|\[[^]/]+]|\{[^}/]*}")
 _WILDCARD_MEANINGS = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 # Writers keep their marks and checksums under such names, beside the data.
-_HIDDEN = r"/(?:\.|_SUCCESS\z|_temporary/|_draft-)"
+_HIDDEN = r"\.crc\z|/_SUCCESS\z|/_temporary/|/_draft-\w+\z"
 
 
 @dataclass(frozen=True)

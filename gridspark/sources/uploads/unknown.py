@@ -13,7 +13,7 @@ from functools import cached_property, partial
 from itertools import batched
 from typing import Any, TextIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridspark.errors import CellError
@@ -53,10 +53,13 @@ class DelimitedText:
     """
 
     def __init__(self, chunks: DataFrame, has_header: bool | None = None, null_text: str = ""):
-        stored = scratch_table(chunks, "delimited")
+        seen = Observation()
+        stored = scratch_table(chunks.observe(seen, F.count("problem").alias("bad")), "delimited")
         problems = stored.dropna(subset="problem").groupBy("file_id")
         self._unreadable = problems.agg(F.min("problem").alias("problem"))
-        self._chunks = stored.drop("problem").join(self._unreadable, "file_id", "left_anti")
+        self._chunks = stored.drop("problem")
+        if seen.get.get("bad"):
+            self._chunks = self._chunks.join(self._unreadable, "file_id", "left_anti")
         self._has_header = has_header
         self._null_text = null_text
 
