@@ -9,7 +9,7 @@ from string import Formatter
 
 from gridspark.errors import CellError
 from gridspark.sql.fragments import string_literal
-from gridspark.sql.vocabulary import COMPUTED_DIRECTIVES, JSON_VALID, TIME_DIRECTIVES
+from gridspark.sql.vocabulary import AS_TEXT, COMPUTED_DIRECTIVES, JSON_VALID, TIME_DIRECTIVES
 
 _JSON_STEP = r"""\.(?:"([^"'?]*)"|([^.\["'*?]+))|\[(\d+)]"""
 
@@ -92,7 +92,7 @@ def _spark_path(start: str, steps: Sequence[str | int]) -> str:
 
 def _styled(value: str, style: str) -> str:
     if not style:
-        return f"string({value})"
+        return AS_TEXT.format(value)
     if re.fullmatch(r"0?\d*d|,d?", style):
         return f"if(isnull({value}), NULL, format_string('%{style.removesuffix('d')}d', {value}))"
     if fixed := re.fullmatch(r"(,?)\.(\d+)f", style):
