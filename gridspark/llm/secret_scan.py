@@ -27,7 +27,7 @@ from gridspark.llm.randomness import ENCODINGS, infer_encoding, randomness
 
 @dataclass(frozen=True)
 class Shape:
-    """The last group of `pattern`, or else its match, is a secret if it has `min_chars`."""
+    """A match of `pattern` counts if its value, the last group or else all, has `min_chars`."""
 
     kind: str
     pattern: str
@@ -50,13 +50,15 @@ RANDOM = Shape("random", r"[A-Za-z0-9+/_-]{16,}", 16)
 _STEPS_PER_DECADE = 20
 _LAST_STEP = 30 * _STEPS_PER_DECADE
 
-_SPANS = "array<struct<kind:string,start:bigint,end:bigint,encoding:string,p_value:double>>"
+_SPANS = """array<struct<
+    kind string, start bigint, end bigint, value_start bigint, encoding string, p_value double>>"""
 _ARROW_SPANS = pa.list_(
     pa.struct(
         {
             "kind": pa.string(),
             "start": pa.int64(),
             "end": pa.int64(),
+            "value_start": pa.int64(),
             "encoding": pa.string(),
             "p_value": pa.float64(),
         }
@@ -68,8 +70,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
     """Add `secrets`: spans with `kind`, `start` and `end`, in code points with the end excluded.
 
     They are ordered by start, then by kind as in `SHAPES`, with `random` last; kinds may overlap.
-    Spans of that kind also have their `encoding` and the tests' `p_value`. Null and empty texts
-    have none. Only `text` is read, and repeated rows are counted and answered like any others.
+    An assignment's span includes the name, and the secret itself begins at `value_start`. Random
+    spans also have their `encoding` and the tests' `p_value`. Null and empty texts have no spans.
+    Only `text` is read, and repeated rows are counted and answered like any others.
     """
     cutoffs = dismissal_steps(docs, false_discovery_rate)
     by_stratum = F.from_json(F.lit(json.dumps(cutoffs)), "map<string,int>")
@@ -83,20 +86,22 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFra
 
 
 def redact_secrets(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
-    """`text` with one `marker` in place of each stretch that the spans of `find_secrets` cover."""
+    """`text` with one `marker` in place of each stretch that the values of `secrets` cover."""
 
     def skip(state: Column, span: Column) -> Column:
         before = F.substring(text, state["done"] + 1, span["start"] - state["done"])
         is_new = (span["start"] > state["done"]) | (state["done"] == 0)
         added = F.when(is_new, F.concat(before, F.lit(marker))).otherwise("")
-        done = F.greatest(state["done"], span["end"].cast("int"))
+        done = F.greatest(state["done"], span["end"])
         return F.struct(F.concat(state["text"], added).alias("text"), done.alias("done"))
 
     def finish(state: Column) -> Column:
         return F.concat(state["text"], F.substr(text, state["done"] + 1))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    return F.aggregate(secrets, start, skip, finish)
+    values = F.transform(secrets, lambda span: F.struct(span["value_start"], span["end"]))
+    in_order = F.sort_array(values.cast("array<struct<start int, end int>>"))
+    return F.aggregate(in_order, start, skip, finish)
 
 
 def dismissal_steps(docs: DataFrame, false_discovery_rate: float) -> dict[str, int]:
@@ -152,10 +157,11 @@ def _spans(text: Column, shapes: tuple[Shape, ...]) -> Column:
 
 def _matches(text: str, shape: Shape) -> Iterator[tuple]:
     for match in re.finditer(shape.pattern, text, re.ASCII):
-        start, end = match.span(match.re.groups)
-        if end - start < shape.min_chars:
+        value_start = match.start(match.re.groups)
+        if match.end() - value_start < shape.min_chars:
             continue
+        span = shape.kind, *match.span(), value_start
         if shape.kind != RANDOM.kind:
-            yield shape.kind, start, end, None, None
+            yield *span, None, None
         elif encoding := infer_encoding(match[0]):
-            yield shape.kind, start, end, encoding, randomness(match[0], ENCODINGS[encoding])
+            yield *span, encoding, randomness(match[0], ENCODINGS[encoding])
