@@ -13,7 +13,7 @@ from .test_toxicity import labels, text
 
 ITEM, FOOTER, ARTICLE = prose(1, 30), "Made-up footer of many pages", prose(2, 4000)
 # The rude texts are made up for the test.
-LABELLED = [(n, text(n, "idiot" if n % 3 == 0 else "")) for n in range(100, 160)]
+LABELLED = [(n, text(n, "idiot" if n % 3 == 0 else "")) for n in range(100, 400)]
 PLANTED = [
     (1, f"{text(1, 'idiot')}\n{FOOTER}"),
     (2, f"{text(2)}\n{FOOTER}"),
