@@ -7,7 +7,6 @@ cut them anyway, and each worker asks the library only for the pieces that it ha
 from __future__ import annotations
 
 import os
-import string
 from itertools import chain
 
 import numpy as np
@@ -23,8 +22,15 @@ ID_TYPE = np.dtype("<u4")
 
 REMEMBERED_BYTES = 24 << 20
 
+# The bytes with which any Unicode white space begins, and the marks that may follow a word.
+_WHITE_SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_PUNCTUATION = b'\n!"#$%&()*+,-./:;=?@[]^{|}~'
+
 # Has every kind of place at which `_piece_bounds` cuts.
-_PROBE = "It's a  b\n c.\n\nDe, f.g,\"h\" 1 23 .5 'll i.'s \t é ΟΔΟΣ \u0301j\xa0 k \xa0l. \n m\n"
+_PROBE = (
+    "It's a  b\n c.\n\nDe, 1 23 .5 'll i.'s \t é ΟΔΟΣ \u0301j\xa0 k \xa0l. \n m\n"
+    + "".join(f" a{mark}b{mark}{mark}" for mark in _PUNCTUATION.decode())
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -49,14 +55,14 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known = Memo(pa.binary(), REMEMBERED_BYTES)
 
+        # Added tokens are matched as they are written, so no cut may come near them.
         added = self._tokenizer.get_added_tokens_decoder().values()
-        # The first bytes of all Unicode white space, and those of tokens that are matched as given.
-        self._starts_word = ~_byte_set(
-            bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3" + bytes(t.content.encode()[0] for t in added)
-        )
-        self._may_cut = self._cuts_like_tokenizer() and not any(
-            token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added
-        )
+        reserved = "".join(token.content for token in added).encode()
+        first_bytes = bytes(token.content.encode()[0] for token in added)
+        self._starts_word = ~_byte_set(_WHITE_SPACE_STARTS + first_bytes)
+        self._ends_word = _byte_set(_PUNCTUATION) & ~_byte_set(reserved)
+        takes_space = b" " in reserved or any(token.lstrip or token.rstrip for token in added)
+        self._may_cut = not takes_space and self._cuts_like_tokenizer()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids begin and the last ones end, and all ids in a row.
@@ -74,12 +80,13 @@ class Encoder:
         return bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], end_id)
 
     def _piece_bounds(self, text_bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """Cut before the space that precedes a word, and between a letter and `.`, `,` or `\\n`."""
+        """Cut before the space that precedes a word, and between a letter and punctuation."""
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
-        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")) | (data == ord("\n")))
-        is_cut[stops] = _byte_set(string.ascii_letters.encode())[data[stops - 1]]
+        is_letter = (data | 0x20) - ord("a") < 26
+        after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+        is_cut[after_letters] |= self._ends_word[data[after_letters]]
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -87,10 +94,10 @@ class Encoder:
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = pieces.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
-        return binaries(bounds * ID_TYPE.itemsize, np.fromiter(chain.from_iterable(ids), ID_TYPE))
+        # Each piece is still encoded on its own, but one result is cheaper than one per piece.
+        encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(strings))
+        return binaries(bounds_of(sizes) * ID_TYPE.itemsize, np.array(encoded.ids, ID_TYPE))
 
     def _cuts_like_tokenizer(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

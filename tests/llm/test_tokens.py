@@ -27,7 +27,8 @@ from .corpus import ODD_ROWS, documents, id_order, prose
 
 BYTES, WORDS = vocabulary_file(BYTE_VOCABULARY), vocabulary_file(WORD_VOCABULARY)
 ROWS = [*((doc_id, prose(doc_id, doc_id % 7 * 90)) for doc_id in range(30)), *ODD_ROWS]
-FRAGMENTS = [*" \n\t.,'aZ1é<Σ\xa0\u2003\u3000\x85\x1c\u0301", "  ", "'s", "the", "<|endoftext|>"]
+CHARACTERS = " \n\t.,'aZ1é<|#=\u0338Σ\xa0\u2003\u3000\x85\x1c\u0301"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "the", "<|endoftext|>"]
 
 tokenizer, encoder = cache(Tokenizer.from_file), cache(Encoder)
 
