@@ -138,7 +138,7 @@ ANY_ORDER = [
        FROM (SELECT '{"s": "é", "n": null, "k": [-1, {"x": 1, "x": 2}, "s"]}' AS j)""",
     "SELECT format('{}: {:.2f} {:,} {:03d}', sym, id / 3, id * 1000, id) AS a FROM trades",
     """SELECT floor(id / -4) AS a, ceil(id * 0.3) AS b, floor('nan'::DOUBLE) AS c,
-              chr(id * 999) AS d, flatten([[id], NULL]) AS e, map([id], [sym])[id] AS f,
+              chr(id::INT * 999) AS d, flatten([[id], NULL]) AS e, map([id], [sym])[id] AS f,
               datepart('dow', ts) AS g,
               try_strptime('5/3/2024 7', '%d/%m/%Y %H') AS h, strptime('20240305', '%Y%m%d') AS i
        FROM trades""",
