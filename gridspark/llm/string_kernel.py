@@ -2,7 +2,8 @@
 
 The kernel (Lodhi et al. 2002) counts the subsequences that two words share, and damps each by the
 characters it skips. A word with a character slipped in thus stays close to the word itself. The
-kernel of two sentences is its sum over all pairs of their distinct words (Haussler 1999).
+kernel of two sentences is its sum over all pairs of their distinct terms (Haussler 1999). Terms are
+words, and listed pairs of words such as `id iot`, whose gap is skipped like any other character.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ class SubsequenceKernel:
     length: int = 3
     max_gap: int = 3
     decay: float = 0.85
-    degree: int = 3
+    degree: int = 5
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' unit vectors, as the word, subsequence code and weight of every entry."""
@@ -74,12 +75,25 @@ class SubsequenceKernel:
 
 
 class Landmarks:
-    """Some words, indexed by their subsequences."""
+    """Some words, indexed by their subsequences, and the `gapped` pairs that count as terms."""
 
-    def __init__(self, kernel: SubsequenceKernel, words: Sequence[str]):
+    def __init__(self, kernel: SubsequenceKernel, words: Sequence[str], gapped: Sequence[str] = ()):
         self._kernel, self._count = kernel, len(words)
         self._word, codes, self._weights = kernel.features(pa.array(words, pa.string()))
         self._postings = Postings(codes, 1 << _CODE_BITS)
+        self._gapped = pa.array(gapped, pa.string())
+        halves = Words(self._gapped).values.dictionary_encode()
+        self._halves = halves.dictionary
+        self._pairs = pa.array(_pair_codes(halves.indices)[::2])
+
+    def terms(self, sentences: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The number of each term's sentence, and the terms: all words, then the gapped pairs."""
+        words = Words(sentences)
+        rows, values = words.rows(), words.values.cast(pa.string())
+        pairs = pc.index_in(_pair_codes(pc.index_in(values, self._halves)), self._pairs)
+        places = np.flatnonzero(np.asarray(pairs.is_valid()) & (rows[:-1] == rows[1:]))
+        gapped = self._gapped.take(pairs.take(places))
+        return np.concatenate([rows, rows[places]]), pa.concat_arrays([values, gapped])
 
     def word_kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel's value for every word (rows) and landmark (columns)."""
@@ -94,22 +108,28 @@ class Landmarks:
         """The same for sentences."""
         values = np.empty((len(sentences), self._count), np.float32)
         for rows in chunks(sentences, _TRAINING_CHUNK_BYTES):
-            words = Words(sentences[rows])
-            encoded = words.values.dictionary_encode()
-            by_word, numbers = self.word_kernel(encoded.dictionary), encoded.indices.to_pylist()
-            for row, (first, end) in zip(values[rows], pairwise(words.bounds)):
-                by_word[list(dict.fromkeys(numbers[first:end]))].sum(axis=0, out=row)
+            owners, terms = self.terms(sentences[rows])
+            encoded = terms.dictionary_encode()
+            by_term = self.word_kernel(encoded.dictionary)
+            owners, numbers = _distinct_uses(owners, encoded)
+            bounds = bounds_of(np.bincount(owners, minlength=len(values[rows])))
+            for row, (first, end) in zip(values[rows], pairwise(bounds)):
+                by_term[numbers[first:end]].sum(axis=0, out=row)
         return values
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A sentence's margin is `bias` plus its kernel values at `landmarks` times `coefficients`."""
+    """A sentence's margin is `bias` plus its kernel values at `landmarks` times `coefficients`.
+
+    `gapped` lists the pairs of words, each joined by a space, that are also compared as one.
+    """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     coefficients: tuple[float, ...]
     bias: float
+    gapped: tuple[str, ...] = ()
 
     @classmethod
     def fit(
@@ -119,22 +139,24 @@ class KernelMachine:
         sentences: Sequence[str],
         positive: np.ndarray,
         cost: float,
+        gapped: Sequence[str] = (),
     ) -> KernelMachine:
         """Train in the span of the landmarks (Williams and Seeger 2001); errors weigh `cost`."""
-        index = Landmarks(kernel, landmarks)
+        index = Landmarks(kernel, landmarks, gapped)
         values, vectors = np.linalg.eigh(index.word_kernel(pa.array(landmarks)).astype(np.float64))
         independent = values > 1e-4
         whitening = vectors[:, independent] / np.sqrt(values[independent])
         features = index.sentence_kernel(pa.array(sentences)) @ whitening.astype(np.float32)
         weights, bias = fit_linear_svm(features, np.where(positive, 1.0, -1.0), cost)
-        return cls(kernel, tuple(landmarks), tuple((whitening @ weights).tolist()), bias)
+        coefficients = tuple((whitening @ weights).tolist())
+        return cls(kernel, tuple(landmarks), coefficients, bias, tuple(gapped))
 
 
 class Margins:
-    """Evaluates a `KernelMachine`, remembering what each word contributes."""
+    """Evaluates a `KernelMachine`, remembering what each term contributes."""
 
     def __init__(self, model: KernelMachine):
-        self._landmarks = Landmarks(model.kernel, model.landmarks)
+        self._landmarks = Landmarks(model.kernel, model.landmarks, model.gapped)
         self._coefficients = np.array(model.coefficients, np.float32)
         self._bias = model.bias
         self._known = Memo(pa.float32(), _REMEMBERED_BYTES)
@@ -142,12 +164,11 @@ class Margins:
     def of(self, sentences: pa.Array) -> np.ndarray:
         margins = np.full(len(sentences), self._bias)
         for rows in chunks(sentences, MEMO_CHUNK_BYTES):
-            words = Words(sentences[rows])
-            found = self._known.apply(self._contributions, words.values)
-            uses = np.sort(words.rows() << 32 | found.indices.to_numpy())
-            uses = uses[run_bounds(uses)[:-1]]
-            contributions = found.dictionary.to_numpy()[uses & 0xFFFFFFFF]
-            margins[rows] += np.bincount(uses >> 32, contributions, len(words.counts))
+            owners, terms = self._landmarks.terms(sentences[rows])
+            found = self._known.apply(self._contributions, terms)
+            owners, numbers = _distinct_uses(owners, found)
+            contributions = found.dictionary.to_numpy()[numbers]
+            margins[rows] += np.bincount(owners, contributions, len(margins[rows]))
         return margins
 
     def _contributions(self, words: pa.Array) -> pa.Array:
@@ -186,6 +207,19 @@ def fit_linear_svm(
     return weights[:-1], float(weights[-1])
 
 
+def _pair_codes(numbers: pa.Array) -> np.ndarray:
+    """One code for each number together with the next; negative if either is null."""
+    values = numbers.fill_null(-1).to_numpy().astype(np.int64)
+    return values[:-1] << 32 | values[1:]
+
+
+def _distinct_uses(owners: np.ndarray, terms: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a sentence's number and a term's, ordered by sentence."""
+    uses = np.sort(owners << 32 | terms.indices.to_numpy())
+    uses = uses[run_bounds(uses)[:-1]]
+    return uses >> 32, uses & 0xFFFFFFFF
+
+
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and characters of the strings, each between two spaces."""
     space, nothing = pa.scalar(" ", strings.type), pa.scalar("", strings.type)

@@ -48,7 +48,7 @@ class ToxicityTraining:
     max_documents: int = 6_000
     landmarks: int = 384
     rounds: int = 2
-    cost: float = 10.0
+    cost: float = 40.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -56,8 +56,7 @@ def sentences_of(text: Column) -> Column:
     """The lower-cased sentences of a text; long ones come in pieces of up to 200 characters.
 
     Punctuation is removed and spaced-out letters are joined, which undoes `i.d.i.o.t` and
-    `i d i o t`. Inserted letters and digits are left to the kernel. An insult that is split into
-    two words only half resembles itself, and may be missed.
+    `i d i o t`. Inserted letters, digits and single gaps are left to the kernel.
     """
     lines = F.regexp_replace(F.lower(text), r"[.!?]\s", "\n")
     plain = F.regexp_replace(lines, r"[^\p{L}\p{N}\s]+| (?<=(?<!\S)\p{L} )(?=\p{L}(?!\p{L}))", "")
@@ -104,7 +103,8 @@ def fit_sentences(
 
     The landmarks are those words and their harmless look-alikes. Lest the model learn the rest of
     a toxic sentence, it also sees the word alone, plain and disguised, as toxic, and the sentence
-    without its offending words as clean (Zaidan, Eisner and Piatko 2007).
+    without its offending words as clean (Zaidan, Eisner and Piatko 2007). Two words that a clean
+    sentence has side by side, such as `worth less`, are no disguise.
     """
     counts = Counter(word for _, word in toxic)
     insults = _most_common(counts, training.landmarks // 2)
@@ -112,17 +112,23 @@ def fit_sentences(
     look_alikes = _look_alikes(insults, harmless, training)
 
     sentences, sentence_with = {s for s, _ in toxic}, {word: s for s, word in sorted(toxic)}
+    innocent = {" ".join(pair) for s in clean for pair in pairwise(s.split())}
+    disguises = {
+        variant: word
+        for word, variant in _disguises(insults, look_alikes, training.kernel)
+        if variant not in innocent
+    }
     disguised = (
         text.replace(word, variant)
-        for word, variant in _disguises(insults, look_alikes, training.kernel)
+        for variant, word in disguises.items()
         for text in (word, sentence_with[word])
     )
     positives = sorted(sentences.union(insults, disguised))
     defused = {" ".join(word for word in s.split() if word not in counts) for s in sentences}
     examples = [*positives, *sorted(defused.union(clean, look_alikes))]
     is_toxic = np.arange(len(examples)) < len(positives)
-    landmarks = [*insults, *look_alikes]
-    return KernelMachine.fit(training.kernel, landmarks, examples, is_toxic, training.cost)
+    landmarks, gapped = [*insults, *look_alikes], [form for form in disguises if " " in form]
+    return KernelMachine.fit(training.kernel, landmarks, examples, is_toxic, training.cost, gapped)
 
 
 def score_toxicity(docs: DataFrame, model: KernelMachine) -> DataFrame:
@@ -225,7 +231,7 @@ def _disguises(
     nearest_harmless = index.word_kernel(pa.array(look_alikes, pa.string())).max(0, initial=0)
     for number, word in enumerate(insults):
         forms = [word[:cut] + extra + word[cut:] for cut in range(1, len(word)) for extra in "* "]
-        likeness = index.sentence_kernel(pa.array(forms, pa.string()))[:, number]
+        likeness = index.word_kernel(pa.array(forms, pa.string()))[:, number]
         for form in compress(forms, likeness > 2 * nearest_harmless[number]):
             yield word, form
 

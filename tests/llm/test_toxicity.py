@@ -14,7 +14,13 @@ from gridspark.llm.string_kernel import (
     SubsequenceKernel,
     fit_linear_svm,
 )
-from gridspark.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from gridspark.llm.toxicity import (
+    ToxicityTraining,
+    drop_toxic,
+    fit_sentences,
+    score_toxicity,
+    train_toxicity,
+)
 
 from .corpus import ODD_ROWS, assert_keeps_other_columns, documents, prose
 
@@ -59,6 +65,20 @@ def test_unseen_and_disguised_insults_are_caught(spark, model):
     assert_keeps_other_columns(scored, "score", "worst_sentence")
 
 
+def test_a_split_insult_is_caught_and_its_halves_are_not(spark, model):
+    split = ["worth less", "w orthless", "stu pid", "id iot", "mo ron"]
+    harmless = ["worth", "less", "pid", "less worth", "worth. Less", "worth to less"]
+    docs = documents(spark, [(n, text(n, words)) for n, words in enumerate(harmless + split)])
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == list(range(6))
+
+
+def test_a_pair_that_clean_sentences_use_is_no_disguise():
+    toxic = [(f"{prose(n, 6)} worthless", "worthless") for n in range(20)]
+    clean = {prose(n, 7) for n in range(20, 80)} | {"coins are worth less now"}
+    margins = Margins(fit_sentences(toxic, clean, ToxicityTraining()))
+    assert list(margins.of(pa.array(["so worth less", "so wor thless"])) >= 0) == [False, True]
+
+
 def test_dropping_keeps_clean_rows_as_they_are(spark, model):
     kept = drop_toxic(documents(spark, [(1, "you idiot"), *ODD_ROWS[:7]]), model)
     assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, _ in ODD_ROWS[:7]]
@@ -95,6 +115,13 @@ def test_kernel_equals_enumerating_subsequences():
     assert Margins(model).of(pa.array(sentences)) == pytest.approx(expected @ (1, -2, 0.5) + 3)
 
 
+def test_listed_pairs_are_terms_within_a_sentence():
+    landmarks = Landmarks(SubsequenceKernel(), ["cart"], gapped=["ca rt", "c art"])
+    rows, terms = landmarks.terms(pa.array(["ca", "rt ca rt", "", "ca art"]))
+    assert len(terms) == 7 and (rows[-1], terms[-1].as_py()) == (1, "ca rt")
+    assert len(landmarks.terms(pa.array([""]))[1]) == 0
+
+
 def test_svm_finds_the_widest_margin():
     points = np.array([[3.0, 0], [3, 5], [9, 1], [1, 0], [1, 5], [-7, 2]])
     weights, bias = fit_linear_svm(points, np.array([1.0, 1, 1, -1, -1, -1]), cost=1000)
