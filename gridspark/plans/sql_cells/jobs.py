@@ -213,38 +213,19 @@ def sql_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries and accounts side by side, keeping what finds no partner on either side.
 
-    Accounts with more than one lane's share of the entries, of which there are fewer than lanes,
-    are copied into every lane and their entries dealt out among the copies.
+    Adaptive execution splits a hot key of a left join but not of a full one. The unused accounts
+    are therefore found apart, against ids that are made distinct before they are shuffled.
     """
     query = """
-        WITH hot AS (
-            SELECT collect_list(account_id) AS ids
-            FROM (SELECT account_id FROM frame_rows GROUP BY ALL
-                  HAVING count(*) * {{ lanes }} > (SELECT count(*) FROM frame_rows))
-        ),
-        entries AS (
-            SELECT row_id, account_id, amount,
-                   if(account_id IS NULL OR array_contains((SELECT ids FROM hot), account_id),
-                      pmod(hash(row_id), {{ lanes }}), -1) AS lane
-            FROM frame_rows
-        ),
-        owners AS (
-            SELECT account_id, account_name, tier, explode(lanes) AS lane
-            FROM (SELECT *, if(array_contains((SELECT ids FROM hot), account_id),
-                               sequence(0, {{ lanes }} - 1), array(-1)) AS lanes
-                  FROM accounts)
-        )
-        SELECT e.row_id,
-               coalesce(e.account_id, o.account_id) AS account_id,
-               CASE WHEN e.row_id IS NULL THEN 'account_only'
-                    WHEN o.account_id IS NULL THEN 'frame_only'
-                    ELSE 'both' END AS match_side,
-               e.amount, o.account_name, o.tier
-        FROM entries e FULL JOIN owners o ON e.account_id = o.account_id AND e.lane = o.lane
-        WHERE e.row_id IS NOT NULL OR o.lane = -1
+        SELECT row_id, e.account_id,
+               if(a.account_id IS NULL, 'frame_only', 'both') AS match_side,
+               amount, account_name, tier
+        FROM frame_rows e LEFT JOIN accounts a ON e.account_id = a.account_id
+        UNION ALL
+        SELECT NULL, account_id, 'account_only', NULL, account_name, tier
+        FROM accounts ANTI JOIN (SELECT DISTINCT account_id FROM frame_rows) USING (account_id)
     """
-    lanes = min(1024, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _run(spark, data_dir, query, "frame_rows", "accounts", lanes=lanes)
+    return _run(spark, data_dir, query, "frame_rows", "accounts")
 
 
 def sql_semi_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
