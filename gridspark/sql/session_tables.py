@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ _FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE
 _CHANGES = r"(?:CREATE|INSERT|UPDATE|DELETE|TRUNCATE|DROP|ALTER|MERGE|COPY)\b"
 _TARGET = rf"(?P<name>{NAME}) (?:\s+ (?:AS\s+)? (?!SET\b|WHERE\b) (?P<alias>{NAME}))?"
 _CONDITION = r"(?:\s* \bWHERE\b (?P<condition>.*))?"
+_ALTER = rf"ALTER\s+TABLE\s+ (?P<name>{NAME}) \s+"
+_COLUMN = rf"\s+ (?:COLUMN\s+)? (?P<column>{NAME})"
 _QUERY_START = r"(?i)\s*(?:SELECT|FROM|WITH|VALUES)\b"
 _MATCHES = "__matches"
 
@@ -49,6 +52,13 @@ class SessionTables(Mapping[str, DataFrame]):
             rf"(?:DELETE\s+FROM|TRUNCATE(?:\s+TABLE)?)\s+ {_TARGET} {_CONDITION}": self._change,
             rf"""DROP\s+ (?P<kind>TABLE|VIEW)\s+ (?P<if_present>IF\s+EXISTS\s+)?
                  (?P<name>{NAME})""": self._drop,
+            rf"{_ALTER} RENAME\s+TO\s+ (?P<new_name>{NAME})": self._rename,
+            rf"{_ALTER} ADD\s+ (?:COLUMN\s+)? (?P<definition>.+)": self._add_column,
+            rf"{_ALTER} RENAME {_COLUMN} \s+TO\s+ (?P<new_name>{NAME})": self._alter_column,
+            rf"{_ALTER} ALTER {_COLUMN} \s+(?:SET\s+DATA\s+)?TYPE\b (?P<dtype>.+)": (
+                self._alter_column
+            ),
+            rf"{_ALTER} DROP {_COLUMN}": self._alter_column,
             r"SHOW\s+TABLES": self._list,
         }
 
@@ -180,7 +190,47 @@ class SessionTables(Mapping[str, DataFrame]):
             del self._entries[name]
         elif name in self._entries or not if_present:
             raise CellError(f"There is no {kind.lower()} named '{name}'")
-        return scope.spark.sql("SELECT true AS Success LIMIT 0")
+        return _success(scope)
+
+    def _rename(self, scope: Scope, name: str, new_name: str) -> DataFrame:
+        if (key := scope.parts.name(new_name).lower()) in self._entries:
+            raise CellError(f"A table or view named '{key}' exists already")
+        self._entries[key] = self._table(name)
+        del self._entries[name]
+        return _success(scope)
+
+    def _add_column(self, scope: Scope, name: str, definition: str) -> DataFrame:
+        kept = [(quote(field.name), field) for field in self._table(name).schema()]
+        return self._rebuild(scope, name, [*kept, ("NULL", _defined_column(definition, scope))])
+
+    def _alter_column(
+        self, scope: Scope, name: str, column: str, new_name: str = "", dtype: str = ""
+    ) -> DataFrame:
+        """Give a column another name or type or, with neither, drop it."""
+        columns = {f.name.lower(): (quote(f.name), f) for f in self._table(name).schema()}
+        if (key := scope.parts.name(column).lower()) not in columns:
+            raise CellError(f"Table '{name}' has no column '{key}'")
+        source, old = columns[key]
+        if new_name or dtype:
+            new_type = _column_type(dtype, scope) if dtype else old.dataType
+            field = T.StructField(scope.parts.name(new_name) or old.name, new_type, old.nullable)
+            columns[key] = source, field
+        else:
+            del columns[key]
+        return self._rebuild(scope, name, list(columns.values()))
+
+    def _rebuild(
+        self, scope: Scope, name: str, columns: list[tuple[str, T.StructField]]
+    ) -> DataFrame:
+        """Replace a table by a copy with these columns, each given with its value in the old."""
+        if not columns or len({field.name.lower() for _, field in columns}) < len(columns):
+            raise CellError("A table needs at least one column, and a different name for each")
+        rows = self._table(name).read().selectExpr(*starmap(_stored, columns))
+        table = FolderTable(scope.spark, scratch_folder(scope.spark, "session-table"))
+        table.create(T.StructType([field for _, field in columns]))
+        table.publish(table.stage(rows))
+        self._entries[name] = table
+        return _success(scope)
 
     def _list(self, scope: Scope) -> DataFrame:
         names = F.explode(F.lit(sorted(self)).cast("array<string>"))
@@ -196,10 +246,14 @@ def _defined_column(definition: str, scope: Scope) -> T.StructField:
     found = re.fullmatch(rf"({NAME}) \s+ (.*?) (\s+NOT\s+NULL)?", definition, _FLAGS)
     if not found:
         raise CellError("Every column of a new table needs a name and a type")
-    dtype = T.DataType.fromDDL(spark_type(scope.parts.unfold(found[2])))
+    dtype = _column_type(found[2], scope)
     return T.StructField(scope.parts.name(found[1]), dtype, nullable=not found[3])
 
 
+def _column_type(written: str, scope: Scope) -> T.DataType:
+    return T.DataType.fromDDL(spark_type(scope.parts.unfold(written)))
+
+
 def _stored(value: str, field: T.StructField) -> str:
     """A value as a column holds it; one that does not fit fails the statement."""
     converted = cast(value, field.dataType.simpleString())
@@ -211,3 +265,7 @@ def _stored(value: str, field: T.StructField) -> str:
 
 def _count(scope: Scope, rows: int) -> DataFrame:
     return scope.spark.sql(f"SELECT {rows}L AS Count")
+
+
+def _success(scope: Scope) -> DataFrame:
+    return scope.spark.sql("SELECT true AS Success LIMIT 0")

@@ -29,7 +29,7 @@ def run_sql(
     `dialect` says how expressions are spelled. Both dialects have QUALIFY, ASOF JOIN, PIVOT and
     UNPIVOT statements, `* EXCLUDE`, `* REPLACE` and COLUMNS, DISTINCT ON, UNION BY NAME, USING
     SAMPLE, DESCRIBE and SUMMARIZE, queries that start with FROM, and `running_window`. CREATE,
-    INSERT, UPDATE, DELETE and DROP work on `tables`, which come before frames of the same name.
+    INSERT, UPDATE, DELETE, ALTER and DROP work on `tables`, which hide frames of the same name.
     """
     if dialect not in (DUCKDB, SPARK):
         raise CellError(f"Unknown dialect '{dialect}'; use {DUCKDB} or {SPARK}")

@@ -39,6 +39,22 @@ def test_cells_change_tables_as_duckdb_does(run):
     assert values(run("SHOW TABLES")) == ["frozen", "stock"]
 
 
+def test_cells_alter_tables_as_duckdb_does(run):
+    expected = duckdb.connect()
+    changes = [
+        "ADD COLUMN due DATE",
+        'RENAME COLUMN "Item Name" TO item',
+        "ALTER price TYPE INTEGER",
+        "ALTER COLUMN id SET DATA TYPE VARCHAR",
+        "DROP item",
+        "RENAME TO goods; ALTER TABLE goods RENAME TO stock",
+    ]
+    for statement in ["; ".join(STATEMENTS[:2]), *(f"ALTER TABLE stock {how}" for how in changes)]:
+        found, wanted = run(f"{statement}; FROM stock"), expected.sql(f"{statement}; FROM stock")
+        assert found.columns == wanted.columns
+        assert_rows(found, wanted.fetchall())
+
+
 def test_a_failed_statement_changes_nothing(run):
     run("CREATE TABLE t (n INTEGER NOT NULL); INSERT INTO t VALUES (1), (2)")
     failures = {
@@ -48,7 +64,12 @@ def test_a_failed_statement_changes_nothing(run):
         "CREATE OR REPLACE TABLE t AS SELECT absent FROM t": "absent",
         "CREATE TABLE t AS SELECT 1": "exists already",
         "DROP VIEW t": "no view",
-        "ALTER TABLE t ADD COLUMN m INTEGER": "not supported",
+        "ALTER TABLE t ALTER n SET DEFAULT 1": "not supported",
+        "ALTER TABLE t ADD COLUMN m INTEGER DEFAULT 1": "not supported",
+        "ALTER TABLE t ADD COLUMN m INTEGER NOT NULL": "cannot hold null",
+        "ALTER TABLE t ADD N INTEGER": "different name",
+        "ALTER TABLE t DROP n": "at least one column",
+        "ALTER TABLE t RENAME m TO k": "no column",
         "DELETE FROM other": "cannot be changed",
     }
     for statement, message in failures.items():
