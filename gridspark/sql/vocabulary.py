@@ -167,6 +167,7 @@ OVERLOADS = {
         f"bigint(round({_EPOCH_SECONDS} * 1000))",
     ],
     "floor_division": ["((({0}) | 0) DIV (({1}) | 0))", DIVISION],
+    "summand": ["positive({0})", _only_for("NOT ({0})", "int({0})")],
     "length": ["bigint(array_size({0}))", "bigint(length({0}))"],
     "slice": [
         _between("slice", "array_size({0})", "({1})", "({2})"),

@@ -156,6 +156,9 @@ ANY_ORDER = [
     "SELECT COLUMNS('^s|d$'), COLUMNS('Price') * 2 FROM trades",
     "SELECT max(COLUMNS(* EXCLUDE (note))) FROM trades",
     "SELECT sym, sum(id), len(sym) FROM trades GROUP BY sym, len(sym)",
+    """SELECT sum(big) AS a, sum(sym = 'a') FILTER (id > 1) AS b, sum(DISTINCT big) AS c
+       FROM (SELECT *, "Unit Price" > 2 AS big FROM trades)""",
+    "SELECT sum(COLUMNS('id|Price')) FROM trades",
     "DESCRIBE trades",
     "DESCRIBE SELECT [id] AS a, {'x': ts::DATE} AS b, id::DECIMAL(9,2) AS c FROM trades",
     "SELECT * EXCLUDE (avg, std, q25, q50, q75, approx_unique) FROM (SUMMARIZE trades)",
