@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, islice, product
-from typing import Any
+from typing import Any, TextIO
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,30 +53,45 @@ def delimited_chunks(
 def _try_block(
     reader: Reader, separators: Sequence[str], quotes: Sequence[str], block: dict[str, Any]
 ) -> Iterator[tuple]:
+    dialects = list(product(separators, quotes))
+
+    def readings_of(data: bytes) -> list[list[tuple]]:
+        data += b"" if data.endswith(b"\n") else b"\n"
+        return [[_reading(data, *one, in_field) for in_field in (False, True)] for one in dialects]
+
     try:
-        text, _ = reader.block(block["file_id"], block["start"], block["end"])
+        readings = readings_of(reader.block(block["file_id"], block["start"], block["end"])[0])
     except DAMAGE:
         # The second pass meets the same damage, and reports it.
-        text = ""
-    text += "" if text.endswith("\n") else "\n"
-    for number, dialect in enumerate(product(separators, quotes)):
-        readings = [_reading(text, *dialect, in_field) for in_field in (False, True)]
-        yield block["start"], block["end"], -number, *dialect, readings
+        readings = readings_of(b"")
+    for number, dialect in enumerate(dialects):
+        yield block["start"], block["end"], -number, *dialect, readings[number]
+
+
+def _reading(data: bytes, separator: str, quote: str, starts_in_field: bool) -> tuple:
+    """The `Trial` of the records that lie wholly in a block, and whether it ends in a field."""
+    rest_of_field, record = _patterns(separator.encode(), quote.encode())
+    found = re.match(b"%b(%b*+)" % ((rest_of_field + record) * starts_in_field, record), data)
+    start, end = found.span(1) if found else (0, 0)
+    (trial,) = try_dialects(partial(_lines, data[start:end]), separator, quote)
+    return trial.first_width, list(trial.widths.items()), trial.quoted_fields, end < len(data)
 
 
-def _reading(text: str, separator: str, quote: str, starts_in_field: bool) -> tuple:
-    """The `Trial` of the records that lie wholly in a block, and whether it ends in a field.
+def _patterns(separator: bytes, quote: bytes) -> tuple[bytes, bytes]:
+    """For a field after its opening quote, and a record. A quote opens a field only at its start.
 
-    A quote opens a field only at its start.
+    A quote outside ASCII shares its first byte with other characters.
     """
-    mark, within = re.escape(quote), rf"[^{re.escape(separator)}\r\n]"
-    field = f"{mark}(?:[^{mark}]++|{mark}{mark})*+{mark}"
-    record = rf"(?:(?:[^{mark}\n]++|(?<={within}){mark}|{field})*+\n)"
-    text = quote * starts_in_field + text
-    whole = re.match(f"{record}{{,{starts_in_field:d}}}+({record}*+)", text)
-    (trial,) = try_dialects(partial(io.StringIO, whole[1], newline=""), separator, quote)
-    ends_in_field = whole.end() < len(text)
-    return trial.first_width, list(trial.widths.items()), trial.quoted_fields, ends_in_field
+    mark, lead = re.escape(quote), re.escape(quote[:1])
+    other = b"(?!%b)%b" % (mark, lead)
+    rest_of_field = b"(?:[^%b]++|%b|%b)*+%b" % (lead, mark * 2, other, mark)
+    stray = rb"(?<=[^\r\n])(?<!%b)%b" % (re.escape(separator), mark)
+    record = rb"(?:(?:[^%b\n]++|%b|%b|%b)*+\n)" % (lead, stray, mark + rest_of_field, other)
+    return rest_of_field, record
+
+
+def _lines(data: bytes) -> TextIO:
+    return io.TextIOWrapper(io.BytesIO(data), encoding="utf-8", newline="")
 
 
 def _best_dialects(trials: DataFrame) -> DataFrame:
@@ -137,12 +152,19 @@ def _read_block(reader: Reader, block: dict[str, Any]) -> Iterator[tuple]:
     """The records that begin in a block, numbered from its first byte on."""
     dialect = separator, quote, _ = block["separator"], block["quote"], block["width"]
     continues = block["starts_in_field"]
+
+    def own_lines(data: bytes) -> Iterator[str]:
+        nonlocal unread
+        for line in _lines(data):
+            unread -= len(line.encode())
+            yield line
+
     try:
-        text, later = reader.block(block["file_id"], block["start"], block["end"])
-        text = quote * continues + text
-        own, last = io.StringIO(text, newline=""), len(text.rstrip("\r\n"))
-        fields = split_fields(chain(own, later), separator, quote)
-        records = iter(lambda: next(fields, None) if own.tell() < last else None, None)
+        data, later = reader.block(block["file_id"], block["start"], block["end"])
+        data = quote.encode() * continues + data
+        unread = len(data.rstrip(b"\r\n"))
+        fields = split_fields(chain(own_lines(data), later), separator, quote)
+        records = iter(lambda: next(fields, None) if unread > 0 else None, None)
         yield from chunks_of(dialect, enumerate(islice(records, continues, None), block["start"]))
     except DAMAGE as error:
         yield damaged(error)

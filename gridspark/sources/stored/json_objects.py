@@ -75,9 +75,9 @@ def _file_chunks(reader: Reader, file: dict[str, Any]) -> Iterator[tuple]:
 
 def _block_chunks(reader: Reader, block: dict[str, Any]) -> Iterator[tuple]:
     def lines() -> Iterator[str]:
-        text, _ = reader.block(block["file_id"], block["start"], block["end"])
+        data, _ = reader.block(block["file_id"], block["start"], block["end"])
         decoder = _strict_decoder()
-        for line in filter(None, (line.strip(" \t\r\n") for line in io.StringIO(text))):
+        for line in filter(None, (line.decode().strip(" \t\r\n") for line in io.BytesIO(data))):
             if not isinstance(decoder.decode(line), dict):
                 raise ValueError(NO_OBJECT)
             yield line

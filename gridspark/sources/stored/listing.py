@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import io
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 from typing import BinaryIO
 
 from pyarrow.fs import FileSystem, FileType
@@ -41,8 +43,11 @@ class Reader:
     def text(self, path: str) -> io.TextIOWrapper:
         return io.TextIOWrapper(self.open(path), encoding="utf-8-sig", newline="")
 
-    def block(self, path: str, start: int, end: int) -> tuple[str, Iterator[str]]:
-        """The text of the lines that begin in a range of bytes, and the lines after those."""
+    def block(self, path: str, start: int, end: int) -> tuple[bytes, Iterator[str]]:
+        """The UTF-8 of the lines that begin in a range of bytes, and the lines after those.
+
+        Decode it line by line: as one text, a single emoji would make it four times as large.
+        """
         stream = self.open(path)
         if start:
             stream.seek(start - 1)
@@ -51,7 +56,7 @@ class Reader:
         if data and not data.endswith(b"\n"):
             data += stream.readline()
         later = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-        return data.decode("utf-8" if start else "utf-8-sig"), later
+        return data if start else data.removeprefix(codecs.BOM_UTF8), later
 
 
 @dataclass(frozen=True)
@@ -79,7 +84,7 @@ class StoredFiles:
         count, total, any_cut = files.agg(F.count("*"), F.sum(size), F.bool_or(is_cut)).first()
         if not count:
             raise NoReadableFile(f"No file matches '{path}'")
-        tasks = max(min(count, spark.sparkContext.defaultParallelism), total // BLOCK_BYTES)
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), ceil(total / BLOCK_BYTES))
         whole = files.where(~is_cut).select("file_id").repartition(tasks, "file_id")
         starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(BLOCK_BYTES))).alias("start")
         blocks = files.where(is_cut).select("file_id", starts).repartition(tasks)

@@ -9,7 +9,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import batched, product
+from itertools import product
 from typing import NamedTuple, TextIO
 
 from gridspark.sources.uploads.cells import Decoded
@@ -22,6 +22,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 DAMAGE = (EOFError, UnicodeDecodeError, gzip.BadGzipFile, zlib.error, csv.Error)
 
 _MAX_FIELD_CHARACTERS = 2**31 - 1
+_SCAN_CHARACTERS = 64 << 10
 
 
 class Dialect(NamedTuple):
@@ -59,7 +60,7 @@ def decode_delimited(content: bytes, separator: str, compressed: bool) -> Decode
 
 
 def detect_dialect(
-    open_lines: Callable[[], Iterable[str]],
+    open_lines: Callable[[], TextIO],
     separators: Sequence[str] = SEPARATORS,
     quotes: Sequence[str] = QUOTES,
 ) -> Dialect:
@@ -80,13 +81,14 @@ def detect_dialect(
 
 
 def try_dialects(
-    open_lines: Callable[[], Iterable[str]], separators: Sequence[str], quotes: Sequence[str]
+    open_lines: Callable[[], TextIO], separators: Sequence[str], quotes: Sequence[str]
 ) -> Iterator[Trial]:
     """Split all lines in every dialect; those that differ only in unused marks share a pass."""
     dialects = list(product(separators, quotes))
     present, quoted = set(), Counter()
-    for some in batched(open_lines(), 10_000):
-        text = "\n" + "".join(some)
+    lines = open_lines()
+    while some := lines.read(_SCAN_CHARACTERS):
+        text = "\n" + some + lines.readline()
         present.update(separator for separator in separators if separator in text)
         for separator, quote in dialects:
             quoted[separator, quote] += text.count(separator + quote) + text.count("\n" + quote)

@@ -5,12 +5,18 @@ import gzip
 import io
 import json
 import random
+import tracemalloc
+from functools import partial
 
 import pytest
 from plain_uploads import parquet_bytes
+from pyarrow.fs import LocalFileSystem
 from support import assert_rows, values
 
 from gridspark import CellError, file_source
+from gridspark.sources.files import FileOptions, read_file
+from gridspark.sources.stored import delimited, json_objects
+from gridspark.sources.stored.listing import Reader
 
 
 @pytest.fixture
@@ -75,6 +81,34 @@ def test_blocks_may_begin_inside_fields(notebook, store, monkeypatch, separator,
     assert set_aside(cell) == []
 
 
+def test_blocks_know_a_quote_from_characters_with_its_first_byte(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridspark.sources.stored.listing.BLOCK_BYTES", 400)
+    rows, path = [(n, "»§\n«°" * n) for n in range(1, 15)], tmp_path / "marks.csv"
+    with path.open("w", encoding="utf-8", newline="") as text:
+        csv.writer(text, delimiter="§", quotechar="«").writerows([("n", "note"), *rows])
+    assert_rows(read_file(spark, str(path), FileOptions(separator="§", quote="«")).rows, rows)
+
+
+@pytest.mark.parametrize("step", ["dialects", "records", "objects"])
+def test_a_block_takes_little_more_memory_than_its_bytes(tmp_path, step):
+    size = (path := tmp_path / "notes").write_bytes(f'{{"a": "🙂{"x" * 400}"}}\n'.encode() * 10_000)
+    reader = Reader(LocalFileSystem())
+    read = {
+        "dialects": partial(delimited._try_block, reader, ",", "'"),
+        "records": partial(delimited._read_block, reader),
+        "objects": partial(json_objects._block_chunks, reader),
+    }[step]
+    dialect = {"separator": ",", "quote": "'", "width": 1, "starts_in_field": False}
+    tracemalloc.start()
+    try:
+        count = sum(1 for _ in read({"file_id": str(path), "start": 0, "end": size, **dialect}))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == (1 if step == "dialects" else 40)
+    assert peak < 3 * size
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500], ids=["whole", "in blocks"])
 def test_each_json_file_has_its_own_layout(notebook, store, monkeypatch, block_bytes):
     monkeypatch.setattr("gridspark.sources.stored.listing.BLOCK_BYTES", block_bytes)
