@@ -16,6 +16,7 @@ import gzip
 import io
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import partial
 from itertools import accumulate, batched, chain
 from typing import Any
 from zipfile import ZipFile
@@ -102,43 +103,47 @@ def map_files(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (file["file_id"], *row)
-            for batch in batches
-            for file in batch.to_pylist()
-            for row in rows_of(file)
-        )
+        rows = ((file["file_id"], *row) for file in _each_file(batches) for row in rows_of(file))
         for some in batched(rows, batch_rows):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return files.mapInArrow(convert, schema)
 
 
+def _each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """The rows of the batches, so that only one file's content is copied at a time."""
+    for batch in batches:
+        names = batch.schema.names
+        for row in zip(*batch.columns):
+            yield {name: value.as_py() for name, value in zip(names, row)}
+
+
 def _unpacked_records(files: DataFrame) -> DataFrame:
     needed = files.select("file_id", "format", "sheet_name", "content")
     found, expected = F.array_size("cells"), F.array_size("header")
     misfit = F.when(found != expected, F.format_string("%d fields instead of %d", found, expected))
     schema = T.StructType([files.schema["file_id"], *T.StructType.fromDDL(_CHUNK_COLUMNS)])
-    layout = to_arrow_schema(schema)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for header, problem, chunk in _chunks(file):
-                waiting.append((file["file_id"], header, problem, chunk))
-                if (size := size + chunk.get_total_buffer_size()) >= _BATCH_BYTES:
-                    yield _chunk_batch(waiting, layout)
-                    waiting, size = [], 0
-        if waiting:
-            yield _chunk_batch(waiting, layout)
-
     return (
-        needed.mapInArrow(unpack, schema)
+        needed.mapInArrow(partial(_unpack, to_arrow_schema(schema)), schema)
         .select("file_id", "header", "problem", F.inline("records"))
         .withColumn("problem", F.coalesce("problem", misfit))
     )
 
 
+def _unpack(layout: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches are bounded in chunks as well as bytes: even a chunk without data takes kilobytes."""
+    waiting, size = [], 0
+    for file in _each_file(batches):
+        for header, problem, chunk in _chunks(file):
+            waiting.append((file["file_id"], header, problem, chunk))
+            size += chunk.get_total_buffer_size()
+            if size >= _BATCH_BYTES or len(waiting) >= _CHUNKS_PER_BATCH:
+                yield _chunk_batch(waiting, layout)
+                waiting, size = [], 0
+    if waiting:
+        yield _chunk_batch(waiting, layout)
+
+
 def _chunk_batch(rows: list[tuple], layout: pa.Schema) -> pa.RecordBatch:
     *plain, chunks = zip(*rows)
     bounds = list(accumulate(map(len, chunks), initial=0))

@@ -4,6 +4,7 @@ import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from plain_uploads import parquet_bytes, workbook_bytes
 from pyspark.sql import types as T
@@ -233,3 +234,20 @@ def test_a_sheet_as_the_datasource_of_cells(notebook, tmp_path):
 def test_unsupported_extensions_are_refused(notebook):
     with pytest.raises(CellError, match=r"\.csv, \.tsv, \.gz, \.json, \.parquet and \.xlsx"):
         notebook.table(file_source("notes.md"))
+
+
+def test_small_files_do_not_pile_up_in_a_task(files, monkeypatch):
+    frame, tasks = files(), []
+    in_tasks = type(frame).mapInArrow
+    monkeypatch.setattr(
+        type(frame), "mapInArrow", lambda *given: tasks.append(given[1]) or in_tasks(*given)
+    )
+    records.read_records(frame, records.DELIMITED)
+    (unpack,) = tasks
+    upload = {"format": "csv", "sheet_name": None, "content": b"n\n1\n"}
+    uploads = pa.RecordBatch.from_pylist([{"file_id": n, **upload} for n in range(2000)])
+    batches = list(unpack(iter([uploads])))
+    assert max(map(len, batches)) <= 128
+    chunks = pa.Table.from_batches(batches).to_pylist()
+    found = [(chunk["file_id"], row["cells"]) for chunk in chunks for row in chunk["records"]]
+    assert found == [(n, cells) for n in range(2000) for cells in (None, ["1"])]
