@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
@@ -32,6 +32,7 @@ CELL_UNITS = 32_767
 NUMBER_DIGITS = 15
 
 _CONTINUED = " (continued)"
+_ROWS_PER_WRITE = 256
 
 _SPEC = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SPEC}/spreadsheetml/2006/main"'
@@ -62,8 +63,9 @@ _FIXED_PARTS = {
 }
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
-# Control characters, and underscores that would be taken for the escape of one.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+# Control characters, and underscores that would be taken for the escape of one. A pattern that
+# starts with a single character class is searched much faster than alternatives are.
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
 
 def write_workbooks(frame: DataFrame, path: str) -> None:
@@ -90,9 +92,7 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """What `write_workbooks` wrote of a frame with that schema: times as such, the rest as text."""
 
     def restored(field: T.StructField) -> Column:
-        names = field.name, field.name + _CONTINUED
-        parts = F.filter("cells", lambda _, place: F.get("header", place).isin(*names))
-        text = F.when(F.get(parts, 0).isNotNull(), F.array_join(parts, ""))
+        text = _whole_text(field.name)
         if isinstance(field.dataType, T.TimestampType):
             return as_instant(sheet_time(text))
         return sheet_time(text) if isinstance(field.dataType, TEMPORAL_TYPES) else text
@@ -101,6 +101,15 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return records.select(*map(restored, schema)).toDF(*schema.names)
 
 
+def _whole_text(name: str) -> Column:
+    """A record's cell in that column, joined with the cells that continue it."""
+    first = F.get("cells", F.array_position("header", name).cast("int") - 1)
+    start = F.array_position("header", name + _CONTINUED).cast("int")
+    count = F.size("header") - F.size(F.array_remove("header", name + _CONTINUED))
+    rest = F.array_join(F.slice("cells", start, count), "")
+    return F.when(start > 0, F.concat(first, rest)).otherwise(first)
+
+
 def _columns_needed(frame: DataFrame) -> list[int]:
     def needed(field: T.StructField) -> Column:
         if isinstance(field.dataType, (T.BooleanType, T.NumericType, *TEMPORAL_TYPES)):
@@ -172,9 +181,8 @@ def _write_workbook(folder: str, name: str, rows: Iterable[str]) -> None:
         for part, xml in _FIXED_PARTS.items():
             book.writestr(part, xml)
         with book.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
-            for xml in chain(
-                [f"<worksheet {_MAIN}><sheetData>"], rows, ["</sheetData></worksheet>"]
-            ):
+            parts = chain([f"<worksheet {_MAIN}><sheetData>"], rows, ["</sheetData></worksheet>"])
+            for xml in map("".join, batched(parts, _ROWS_PER_WRITE)):
                 sheet.write(
                     _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", xml).encode()
                 )

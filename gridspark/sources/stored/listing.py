@@ -85,7 +85,8 @@ class StoredFiles:
         if not count:
             raise NoReadableFile(f"No file matches '{path}'")
         tasks = max(min(count, spark.sparkContext.defaultParallelism), ceil(total / BLOCK_BYTES))
-        whole = files.where(~is_cut).select("file_id").repartition(tasks, "file_id")
+        # Dealt in turn, because hashing a few large files gives some tasks several and others none.
+        whole = files.where(~is_cut).select("file_id").repartition(tasks)
         starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(BLOCK_BYTES))).alias("start")
         blocks = files.where(is_cut).select("file_id", starts).repartition(tasks)
         blocks = blocks.withColumn("end", F.col("start") + BLOCK_BYTES)

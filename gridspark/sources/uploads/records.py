@@ -17,7 +17,7 @@ import io
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
-from itertools import accumulate, batched, chain
+from itertools import accumulate, batched, chain, starmap
 from typing import Any
 from zipfile import ZipFile
 
@@ -164,14 +164,29 @@ def _chunks(file: dict[str, Any]) -> Iterator[tuple]:
 
 
 def _decode_whole(file: dict[str, Any]) -> tuple[list[str], Iterable[pa.StructArray]]:
-    """Fail before the first record if there is damage anywhere; read a huge file twice for that."""
-    (header, chunks), held, size = _decode(file), [], 0
+    """Fail before the first record if there is damage anywhere; read a huge file twice for that.
+
+    The records of a large file wait compressed, so that a full sheet is seldom decoded twice.
+    """
+    (header, chunks), plain, compressed, size = _decode(file), [], [], 0
     for chunk in chunks:
-        held.append(chunk)
-        if (size := size + chunk.get_total_buffer_size()) > _BUFFERED_BYTES:
+        if size < _BATCH_BYTES:
+            plain.append(chunk)
+            size += chunk.get_total_buffer_size()
+        else:
+            data = pa.RecordBatch.from_struct_array(chunk).serialize()
+            packed = pa.compress(data, "zstd", asbytes=True)
+            compressed.append((packed, data.size))
+            size += len(packed)
+        if size > _BUFFERED_BYTES:
             deque(chunks, maxlen=0)
             return _decode(file)
-    return header, held
+    return header, chain(plain, starmap(_decompressed, compressed))
+
+
+def _decompressed(packed: bytes, size: int) -> pa.StructArray:
+    data = pa.decompress(packed, size, "zstd")
+    return pa.ipc.read_record_batch(data, pa.schema(cells.RECORD)).to_struct_array()
 
 
 def _decode(file: dict[str, Any]) -> tuple[list[str], Iterator[pa.StructArray]]:
