sql_cube: count distinct accounts within their partitions

Symptom: sql_cube shuffled almost twice the size of its input table.
Evidence: On 1,000,000 rows (55 MB), 80 of 101 shuffled MB came from the distinct count inside CUBE, which moved 2,535,364 copies of account rows, each carrying its sums.
Fix: Cube the totals without accounts, and count accounts in a second, narrow scan that is partitioned by account before the subsets are expanded, so only counts are shuffled from there on. A hot account is still folded before it is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 301 -> 234 s, shuffle 1.08 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 520 -> 105 MB; at 6 GB of input CPU 1570 -> 518 s, shuffle 4.78 -> 1.11 GB, spill 3.44 -> 0.00 GB, read 0.38 -> 0.46 GB, longest task 67 -> 6 s, peak JVM execution memory of a task 1577 -> 403 MB; with hot keys, at 1 GB of input CPU 246 -> 222 s, shuffle 0.94 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 419 -> 105 MB.

@@ -311,22 +311,49 @@ def sql_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for every combination of channel, category and activity, cubed per account first."""
+    """Totals for every combination of channel, category and activity.
+
+    A distinct count within CUBE would shuffle each account's rows once per subset. Accounts are
+    therefore counted apart: unlike CUBE, `explode` keeps them partitioned, so only counts move on.
+    """
     query = """
-        WITH by_account AS (
-            SELECT channel, category, is_active, account_id,
-                   count(*) AS entries, sum(amount) AS amount
+        WITH combinations AS (
+            SELECT channel, category, is_active, count(*) AS entries, sum(amount) AS amount
             FROM frame_rows
             GROUP BY ALL
+        ),
+        totals AS (
+            SELECT grouping_id()::INT AS grouping_mask, channel, category, is_active,
+                   sum(entries) AS row_count, sum(amount)::DECIMAL(22, 2) AS total_amount
+            FROM combinations
+            GROUP BY CUBE (channel, category, is_active)
+        ),
+        by_account AS (
+            SELECT /*+ REPARTITION({{ partitions }}, account_id) */
+                   DISTINCT channel, category, is_active, account_id
+            FROM frame_rows
+            WHERE account_id IS NOT NULL
+        ),
+        account_counts AS (
+            SELECT grouping_mask,
+                   if(grouping_mask & 4 = 0, channel, NULL) AS channel,
+                   if(grouping_mask & 2 = 0, category, NULL) AS category,
+                   if(grouping_mask & 1 = 0, is_active, NULL) AS is_active,
+                   count(DISTINCT account_id) AS account_count
+            FROM (SELECT *, explode(sequence(0, 7)) AS grouping_mask FROM by_account)
+            GROUP BY ALL
         )
-        SELECT grouping_id()::INT AS grouping_mask, channel, category, is_active,
-               sum(entries) AS row_count,
-               count(DISTINCT account_id) AS account_count,
-               sum(amount)::DECIMAL(22, 2) AS total_amount
-        FROM by_account
-        GROUP BY CUBE (channel, category, is_active)
+        SELECT grouping_mask, channel, category, is_active,
+               max(row_count) AS row_count,
+               coalesce(max(account_count), 0) AS account_count,
+               max(total_amount) AS total_amount
+        FROM (FROM totals UNION ALL BY NAME FROM account_counts)
+        GROUP BY ALL
     """
-    return _run(spark, data_dir, query, "frame_rows")
+    # A given number keeps Spark from merging partitions that are about to grow eightfold. It is
+    # doubled because a task holds both the partial and the final table of the distinct count.
+    partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _run(spark, data_dir, query, "frame_rows", partitions=partitions)
 
 
 def sql_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """The rows that all shuffles wrote when `frame` was computed."""
+
+    def written(node: Any) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        rows = sum(written(children.apply(number)) for number in range(children.size()))
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = database(data_dir).sql(sql)
     assert frame.columns == expected.columns, (frame.columns, expected.columns)
