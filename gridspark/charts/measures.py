chart_aggregates: share running totals beside a distinct count

Symptom: chart_aggregates shuffled 77 MB for a 55 MB table of 1,000,000 rows.
Evidence: 56 MB came from the two shuffles of the distinct count, which carry every other series' running totals, first once per account and score; the four variances and deviations each kept their own copy of the same moments.
Fix: In a chart with a distinct count, derive the mean, variances, deviations and standard error from one count, one sum and one sum of squared deviations, and test the product for zero with a total that compresses better. The arithmetic is unchanged.
Effect: at 1 GB of input CPU 401 -> 395 s, shuffle 0.79 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 275 -> 206 MB; at 6 GB of input CPU 1040 -> 998 s, shuffle 5.25 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 381 -> 365 s, shuffle 0.68 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 208 -> 206 MB.

@@ -48,6 +48,20 @@ _OVER_VALID = {
 AGGREGATES = _COUNTING | _OVER_VALID
 FOR_ANY_TYPE = (*_COUNTING, "valid")
 
+# Beside a distinct count, Spark shuffles every aggregate's running totals once per distinct value.
+# These forms give the very same numbers from one count, one sum and one sum of squared deviations.
+_COMPACT = {
+    # A value's size mostly repeats the totals next to it, so it compresses better than a flag.
+    "product": lambda name: F.when(_least_size(name) == 0, 0.0).otherwise(F.product(name)),
+    "mean": lambda name: _mean(name),
+    "average": lambda name: _mean(name),
+    "variance": lambda name: _variance(name, of_sample=True),
+    "variancep": lambda name: _variance(name, of_sample=False),
+    "stdev": lambda name: F.sqrt(_variance(name, of_sample=True)),
+    "stdevp": lambda name: F.sqrt(_variance(name, of_sample=False)),
+    "stderr": lambda name: F.try_divide(_COMPACT["stdev"](name), F.sqrt(F.count(name))),
+}
+
 
 def as_quantity(value: Column, dtype: T.DataType) -> Column:
     """A column as numbers, NaN being null. Times count in milliseconds since 1970."""
@@ -62,19 +76,31 @@ def as_quantity(value: Column, dtype: T.DataType) -> Column:
     return without_nan(value, dtype)
 
 
-def preparation(aggregate: str) -> Callable[[Column, T.DataType], Column]:
-    """What a column goes through before `aggregate` sees it."""
+def preparation(
+    aggregate: str, dtype: T.DataType | None = None
+) -> Callable[[Column, T.DataType], Column]:
+    """What a column goes through before `aggregate` sees it.
+
+    If its `dtype` is known to be numeric, `valid` counts the same input as the mean does.
+    """
     if aggregate in _COUNTING:
         return _unchanged
+    if aggregate == "valid" and isinstance(dtype, T.NumericType):
+        return as_quantity
     return {"valid": without_nan, "min": _comparable, "max": _comparable}.get(
         aggregate, as_quantity
     )
 
 
-def measure(aggregate: str, source: str) -> Measure:
-    """`aggregate` over the column `source`, which has had its `preparation`."""
+def measure(aggregate: str, source: str, compact: bool = False) -> Measure:
+    """`aggregate` over the column `source`, which has had its `preparation`.
+
+    The `compact` measures of one source share their running totals.
+    """
     if aggregate not in AGGREGATES:
         raise CellError(f"Unknown aggregate '{aggregate}'; use one of {', '.join(AGGREGATES)}")
+    if compact and aggregate in _COMPACT:
+        return _COMPACT[aggregate](source)
     return AGGREGATES[aggregate](source)
 
 
@@ -95,6 +121,19 @@ def palette_color(index: Column) -> Column:
     return F.lit(list(PALETTE))[index % len(PALETTE)]
 
 
+def _least_size(name: str) -> Column:
+    return F.min(F.abs(F.col(name).cast("double")))
+
+
+def _mean(name: str) -> Column:
+    return F.try_divide(F.sum(F.col(name).cast("double")), F.count(name))
+
+
+def _variance(name: str, of_sample: bool) -> Column:
+    squared_deviations, count = F.regr_sxx(name, name), F.count(name)
+    return F.try_divide(squared_deviations, count - 1 if of_sample else count)
+
+
 def _comparable(value: Column, dtype: T.DataType) -> Column:
     return value if isinstance(dtype, TEMPORAL_TYPES) else as_quantity(value, dtype)
 

@@ -189,12 +189,16 @@ class SeriesChart(Chart):
         return marks.withColumns(added)
 
     def _summarise(self, keys: Mapping[str, Column], measured: Mapping[str, Encoding]) -> DataFrame:
+        # Streams have no distinct counts, so their saved totals keep their layout.
+        compact = any(encoding.aggregate == "distinct" for encoding in measured.values())
         inputs, measures = {}, {}
         for name, encoding in measured.items():
             how = "sum" if encoding.aggregate == NO_AGGREGATE else encoding.aggregate
+            dtype = self._encoded(encoding)[1] if compact else None
             # Equal inputs share a column, so that several quantiles of a field share one ranking.
-            needed = preparation(how), replace(encoding, aggregate=NO_AGGREGATE)
-            measures[name] = measure(how, inputs.setdefault(needed, f"input_{len(inputs)}"))
+            needed = preparation(how, dtype), replace(encoding, aggregate=NO_AGGREGATE)
+            source = inputs.setdefault(needed, f"input_{len(inputs)}")
+            measures[name] = measure(how, source, compact)
         prepared = {name: prepare(*self._encoded(item)) for (prepare, item), name in inputs.items()}
         rows = self._project({**keys, **prepared})
         return self._described(aggregate(rows, [*self._panel_keys, *keys], measures))

@@ -42,17 +42,25 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """The rows that all shuffles wrote when `frame` was computed."""
+    return _shuffle_total(frame, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """The size of those rows before compression."""
+    return _shuffle_total(frame, "dataSize")
+
+
+def _shuffle_total(frame: DataFrame, metric: str) -> int:
     def written(node: Any) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return written(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
         children = node.children()
-        rows = sum(written(children.apply(number)) for number in range(children.size()))
+        total = sum(written(children.apply(number)) for number in range(children.size()))
         if node.nodeName() == "Exchange":
-            rows += node.metrics().apply("shuffleRecordsWritten").value()
-        return rows
+            total += node.metrics().apply(metric).value()
+        return total
 
     return written(frame._jdf.queryExecution().executedPlan())
 

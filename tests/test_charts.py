@@ -13,6 +13,7 @@ from gridspark import CellError, frame_source
 from gridspark.charts.bins import Bins
 from gridspark.charts.build import build_chart
 from gridspark.charts.interactions import apply_interactions
+from gridspark.charts.measures import AGGREGATES, QUANTILES, measure
 
 
 def vertical(axis, *series):
@@ -130,6 +131,45 @@ def test_times_can_be_measured_and_anything_can_be_a_facet(spark):
     assert_rows(build_chart(days, settings).side_by_side(), expected)
 
 
+@pytest.mark.parametrize("dtype", ["double", "float", "int", "decimal(12,2)"])
+def test_compact_measures_agree_to_the_last_bit(spark, dtype):
+    chance = random.Random(5)
+    rows = [(chance.randrange(40), round(chance.gauss(3, 4), 1)) for _ in range(600)]
+    rows += [(40, None), (41, 2.5), (42, -(2.0**31))]
+    frame = spark.createDataFrame(rows, "shop int, gain double")
+    plain = [how for how in AGGREGATES if how not in QUANTILES]
+    forms = (F.struct(*(measure(how, "gain", flag) for how in plain)) for flag in (False, True))
+    found = frame.withColumn("gain", F.col("gain").cast(dtype)).groupBy("shop").agg(*forms)
+    for _, usual, compact in found.collect():
+        assert list(map(repr, compact)) == list(map(repr, usual))
+
+
+def test_a_distinct_count_changes_no_other_series_of_odd_values(spark):
+    gains = {
+        "nulls": [None, None],
+        "invalid": [None, NAN, NAN],
+        "single": [2.5, None, NAN],
+        "equal": [0.1] * 3,
+        "zeros": [0.0, -0.0, 3.0, 3.0],
+        "infinite": [INF, 1.0, -2.0],
+        "both infinities": [INF, -INF, 0.0],
+        None: [1.0],
+    }
+    rows = [(shop, gain) for shop, own in gains.items() for gain in own]
+    frame = spark.createDataFrame(rows, "shop string, gain double")
+
+    def summary(source, aggregates):
+        series = ({"field": "gain", "aggregate": how} for how in aggregates)
+        chart = build_chart(source, vertical({"field": "shop", "type": "nominal"}, *series))
+        return chart.side_by_side().toDF("shop", *aggregates)
+
+    alone = summary(frame, [how for how in AGGREGATES if how != "distinct"])
+    beside = summary(frame, AGGREGATES).drop("distinct")
+    assert beside.dtypes == alone.dtypes
+    assert_rows(beside, alone.collect())
+    assert summary(frame.limit(0), AGGREGATES).collect() == []
+
+
 def test_pivot_finds_its_columns(sales):
     chart = build_chart(
         sales, vertical({"field": "shop"}, {"field": "gain", "color_by": {"field": "hue"}})

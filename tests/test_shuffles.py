@@ -4,8 +4,9 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
-from support import assert_matches_sql, shuffled_rows
+from support import assert_matches_sql, shuffled_bytes, shuffled_rows
 
+from gridspark.plans.charts.jobs import chart_aggregates
 from gridspark.plans.registry import expected_sql
 from gridspark.plans.sql_cells.jobs import sql_cube
 
@@ -48,3 +49,9 @@ def test_cube_tells_nulls_from_subtotals_and_keeps_groups_without_accounts(run_j
 def test_cube_of_no_rows_is_empty(spark, tmp_path):
     spark.createDataFrame([], CUBED).write.parquet(str(tmp_path / "frame_rows.parquet"))
     assert sql_cube(spark, str(tmp_path)).collect() == []
+
+
+def test_chart_aggregates_do_not_shuffle_a_total_once_per_series(run_job):
+    rows = list(product(range(10), [number / 64 for number in range(1, 201)]))
+    result = run_job(chart_aggregates, frame_rows=(rows, "account_id long, score double"))
+    assert 0 < shuffled_bytes(result) < 220 * len(rows)
