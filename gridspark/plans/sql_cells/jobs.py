sql_correlated_subquery: fold lines that cannot be small

Symptom: sql_correlated_subquery wrote 9 MB and read 13 MB of shuffle for 600,000 order lines.
Evidence: Every pair of part and quantity was shuffled, read twice through a reused exchange, and shuffled again for a sort-merge join with its own part's totals.
Fix: Fold the lines above a fifth of the largest quantity, which cannot be small, into one row per part before the shuffle, and take each part's totals from a window over those rows instead of a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 298 -> 210 s, shuffle 0.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.25 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 412 -> 201 MB; at 6 GB of input CPU 995 -> 524 s, shuffle 5.00 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 258 -> 166 s, shuffle 0.62 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 344 -> 185 MB.

@@ -477,25 +477,37 @@ def sql_pivot_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_correlated_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, the order lines below a fifth of their own part's mean quantity."""
+    """Per brand, the order lines below a fifth of their own part's mean quantity.
+
+    No mean exceeds the largest quantity, so lines above a fifth of that cannot be small. They only
+    add to their part's totals, and are folded into one row per part before they are shuffled.
+    """
     query = """
-        WITH quantities AS (
-            SELECT l_partkey, l_quantity, count(*) AS lines
-            FROM lineitem
-            WHERE l_partkey IS NOT NULL AND abs(l_quantity) < double('inf')
+        WITH taken AS (
+            SELECT l_partkey, l_quantity FROM lineitem WHERE abs(l_quantity) < double('inf')
+        ),
+        screened AS (
+            SELECT *, if(5 * l_quantity <= (SELECT max(l_quantity) FROM taken), l_quantity, NULL)
+                          AS low_quantity
+            FROM taken
+            WHERE l_partkey IS NOT NULL
+        ),
+        quantities AS (
+            SELECT l_partkey, low_quantity, count(*) AS lines, sum(l_quantity) AS units
+            FROM screened
             GROUP BY ALL
         ),
-        parts AS (
-            SELECT l_partkey, sum(lines) AS all_lines, sum(lines * l_quantity) AS all_units
+        compared AS (
+            SELECT l_partkey, low_quantity, lines,
+                   sum(lines) OVER own_part AS all_lines,
+                   sum(coalesce(lines * low_quantity, units)) OVER own_part AS all_units
             FROM quantities
-            GROUP BY ALL
+            WINDOW own_part AS (PARTITION BY l_partkey)
         ),
         brands AS MATERIALIZED (
             SELECT p_brand, sum(lines) AS small_lines, count(DISTINCT l_partkey) AS part_count
-            FROM quantities
-            JOIN parts USING (l_partkey)
-            JOIN part ON l_partkey = p_partkey
-            WHERE 5 * l_quantity * all_lines < all_units AND p_size <= 25
+            FROM compared JOIN part ON l_partkey = p_partkey
+            WHERE 5 * low_quantity * all_lines < all_units AND p_size <= 25
             GROUP BY ALL
         )
         SELECT *, small_lines / (SELECT sum(small_lines) FROM brands) AS share FROM brands

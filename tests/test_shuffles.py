@@ -4,13 +4,16 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
-from support import assert_matches_sql, shuffled_bytes, shuffled_rows
+from support import INF, NAN, assert_matches_sql, shuffled_bytes, shuffled_rows
 
 from gridspark.plans.charts.jobs import chart_aggregates
 from gridspark.plans.registry import expected_sql
-from gridspark.plans.sql_cells.jobs import sql_cube
+from gridspark.plans.sql_cells.jobs import sql_correlated_subquery, sql_cube
+from gridspark.storage import checkpoint
 
 CUBED = "channel string, category string, is_active boolean, account_id long, amount decimal(12,2)"
+LINES = "l_partkey long, l_quantity double"
+PARTS = "p_partkey long, p_brand string, p_size int"
 
 
 @pytest.fixture
@@ -55,3 +58,35 @@ def test_chart_aggregates_do_not_shuffle_a_total_once_per_series(run_job):
     rows = list(product(range(10), [number / 64 for number in range(1, 201)]))
     result = run_job(chart_aggregates, frame_rows=(rows, "account_id long, score double"))
     assert 0 < shuffled_bytes(result) < 220 * len(rows)
+
+
+def test_lines_that_cannot_be_small_are_shuffled_as_one_row_per_part(run_job, monkeypatch):
+    materialized = []
+
+    def recorded(frame):
+        materialized.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr("gridspark.sql.queries.checkpoint", recorded)
+    lines = list(product(range(100), map(float, [1, *range(30, 60)])))
+    parts = [(key, "plain", 5) for key in range(100)]
+    result = run_job(sql_correlated_subquery, lineitem=(lines, LINES), part=(parts, PARTS))
+    assert 100 < sum(map(shuffled_rows, [*materialized, result])) < len(lines) / 4
+
+
+@pytest.mark.parametrize(
+    "quantities",
+    [
+        [1.0, 1.0, 0.0, -0.0, 2.5, 40.0, 40.0, 50.0, None, NAN, INF, -INF],
+        [1.0, 9.0],
+        [9.75, *[50.0] * 60],
+        [-1.0, -1.0, -2.0, -90.0],
+        [None, NAN],
+        [],
+    ],
+    ids=["odd", "exactly a fifth", "just below a fifth", "negative", "none finite", "empty"],
+)
+def test_small_lines_among_nulls_repeats_and_unknown_parts(run_job, quantities):
+    lines = list(product([1, 2, 3, 4, 5, 6, None], quantities))
+    parts = [(1, "a", 25), (1, "a", 25), (2, None, 1), (3, "a", 26), (4, "b", None), (5, "", 3)]
+    run_job(sql_correlated_subquery, lineitem=(lines, LINES), part=(parts, PARTS))
